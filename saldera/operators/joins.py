@@ -12,10 +12,14 @@ TILE_SIDE = 500
 TILED_KEYS = 10_000
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's idea of the frame's size, which for a stored table starts from the size of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if its files are small, and leave it to be shuffled otherwise."""
-    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(frame) if size <= max_bytes else frame
+    return F.broadcast(frame) if estimated_bytes(frame) <= max_bytes else frame
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Sequence[Column], how: str = "inner") -> DataFrame:

@@ -15,7 +15,7 @@ from saldera.sources.records import judge_files, ledger_rows
 from saldera.storage.files import Folder
 from saldera.storage.keyed import KeyedTable
 from saldera.storage.warehouse import Warehouse
-from saldera.streaming.runtime import BATCH_BYTES, start, upsert_batch
+from saldera.streaming.runtime import BATCH_BYTES, GROWING_STATE, start, upsert_batch
 
 DISTINCT_LINES = "live.distinct_export_lines"
 LATEST_DOCUMENTS = "live.latest_documents"
@@ -39,7 +39,7 @@ def stream_load_exports(
         log_load(warehouse, verdicts, rows, f"batch-{batch_id}")
 
     reader = warehouse.spark.readStream.schema(TEXT_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES)
-    return start(physical_lines(reader.text(folder, lineSep="\n")), warehouse, RAW_LEDGER, store, interval=interval)
+    return start(physical_lines(reader.text(folder, lineSep="\n")), warehouse, RAW_LEDGER, store, interval)
 
 
 def stream_drop_resent_lines(cells: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -54,7 +54,7 @@ def stream_drop_resent_lines(cells: DataFrame, warehouse: Warehouse, interval: s
     def store(batch: DataFrame, batch_id: int) -> None:
         warehouse.append(DISTINCT_LINES, batch, f"batch-{batch_id}")
 
-    return start(unseen, warehouse, DISTINCT_LINES, store, interval=interval)
+    return start(unseen, warehouse, DISTINCT_LINES, store, interval, state=GROWING_STATE)
 
 
 def stream_latest_documents(cells: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -75,7 +75,7 @@ def stream_latest_documents(cells: DataFrame, warehouse: Warehouse, interval: st
     def store(changed: DataFrame, batch_id: int) -> None:
         upsert_batch(_documents(warehouse), changed, batch_id)
 
-    return start(deliveries, warehouse, LATEST_DOCUMENTS, store, "update", interval)
+    return start(deliveries, warehouse, LATEST_DOCUMENTS, store, interval, "update", GROWING_STATE)
 
 
 def read_latest_documents(warehouse: Warehouse) -> DataFrame:

@@ -71,7 +71,7 @@ def stream_match_receipts(
         matches = match_receipts(affected, nearby.where(~is_invoice), max_days)
         _matches(warehouse).upsert(matches.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    return start(receivable_items(journal_lines(raw)), warehouse, RECEIPT_MATCHES, store, interval=interval)
+    return start(receivable_items(journal_lines(raw)), warehouse, RECEIPT_MATCHES, store, interval)
 
 
 def read_receipt_matches(warehouse: Warehouse) -> DataFrame:

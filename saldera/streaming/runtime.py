@@ -1,17 +1,28 @@
 """Sources, sinks and start-up shared by the streaming jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from saldera.session import overriding
 from saldera.storage.keyed import KeyedTable
 from saldera.storage.warehouse import Warehouse
 
 # A backlog is worked off in batches of about this size, so that a failure repeats little.
 BATCH_BYTES = 64 * 1024**3
 
+# State with one row per month needs a single store. Lines are still summed in parallel before they reach it.
+MONTHLY_STATE = {"spark.sql.shuffle.partitions": "1"}
+# State that grows with the ledger lives on disk rather than on the heap, and only its changes are checkpointed.
+GROWING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_parquet_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of the Parquet files that arrive in ``folder``."""
@@ -23,22 +34,25 @@ def start(
     warehouse: Warehouse,
     table: str,
     store: Callable[[DataFrame, int], object],
-    output_mode: str = "append",
     interval: str | None = None,
+    output_mode: str = "append",
+    state: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each batch and its number to ``store``, with its checkpoint beside ``table``.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running; without, it ends once it has caught up. After a stop
-    Spark may hand over the last batch again, so ``store`` has to be idempotent.
+    Spark may hand over the last batch again, so ``store`` has to be idempotent. ``state`` holds the settings for a
+    stateful query, which it keeps for life.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.home(table)}/_checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(store)
-        .start()
-    )
+    with overriding(stream.sparkSession, state or {}):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{warehouse.home(table)}/_checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(store)
+            .start()
+        )
 
 
 def upsert_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:

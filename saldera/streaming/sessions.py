@@ -67,4 +67,4 @@ def stream_entry_sessions(
         warehouse.replace(ENTRY_SESSIONS, join_spans(spans, pause_minutes), {"batch_id": batch_id})
 
     needed = raw.select("entered_by", "entered_at_raw", "amount_pln_raw")
-    return start(needed, warehouse, ENTRY_SESSIONS, store, interval=interval)
+    return start(needed, warehouse, ENTRY_SESSIONS, store, interval)

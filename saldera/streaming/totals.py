@@ -14,7 +14,7 @@ from saldera.reports.vat import input_and_output, vat_gap, vat_lines
 from saldera.staging.ledger import journal_lines, stage_ledger
 from saldera.storage.keyed import KeyedTable
 from saldera.storage.warehouse import Warehouse
-from saldera.streaming.runtime import start, upsert_batch
+from saldera.streaming.runtime import GROWING_STATE, MONTHLY_STATE, start, upsert_batch
 
 LIVE_PL = "live.pl_by_month"
 LIVE_VAT = "live.vat_bounds"
@@ -40,7 +40,7 @@ def stream_account_balances(raw: DataFrame, warehouse: Warehouse, interval: str
     def store(changed: DataFrame, batch_id: int) -> None:
         upsert_batch(_balances(warehouse), changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    return start(account_balances(journal_lines(raw)), warehouse, LIVE_BALANCES, store, "update", interval)
+    return start(account_balances(journal_lines(raw)), warehouse, LIVE_BALANCES, store, interval, "update", GROWING_STATE)
 
 
 def read_account_balances(warehouse: Warehouse) -> DataFrame:
@@ -54,4 +54,8 @@ def _balances(warehouse: Warehouse) -> KeyedTable:
 
 def _keep_months(months: DataFrame, warehouse: Warehouse, table: str, interval: str | None) -> StreamingQuery:
     """A table with one row per month is small enough to replace whole after every batch."""
-    return start(months, warehouse, table, lambda batch, _: warehouse.replace(table, batch), "complete", interval)
+
+    def store(all_months: DataFrame, _: int) -> None:
+        warehouse.replace(table, all_months)
+
+    return start(months, warehouse, table, store, interval, "complete", MONTHLY_STATE)
