@@ -7,7 +7,8 @@ from saldera.conventions import CREDIT_NOTE, RECEIVABLES_PREFIX, SALE
 from saldera.functions.money import total
 from saldera.functions.text import words
 from saldera.operators.graphs import follow_to_roots
-from saldera.operators.joins import lookup_join
+from saldera.operators.hot_keys import hot_keys
+from saldera.operators.joins import lookup_join, with_keys_in
 from saldera.operators.ordered import OrderedGroups
 from saldera.staging.ledger import dated
 from saldera.storage.scratch import materialize
@@ -27,10 +28,11 @@ def reversal_pairs(lines: DataFrame) -> DataFrame:
         .withColumns({"is_reversal": amount < 0, "amount_pln": F.abs(amount)})
         .select(*alike, *order)
     )
-    involved = lookup_join(postings, postings.where(is_reversal).select(*alike).distinct(), alike, "left_semi")
-    counted = OrderedGroups(involved, alike, order).running_totals(open_lines=F.when(is_reversal, -1).otherwise(1))
+    involved = materialize(with_keys_in(postings, postings.where(is_reversal).select(*alike).distinct()))
+    hot = hot_keys(involved, alike)
+    counted = OrderedGroups(involved, alike, order, hot).running_totals(open_lines=F.when(is_reversal, -1).otherwise(1))
     levelled = counted.withColumn("level", F.col("open_lines") + is_reversal.cast("int"))
-    neighbours = OrderedGroups(levelled, [*alike, "level"], order).with_previous()
+    neighbours = OrderedGroups(levelled, [*alike, "level"], order, hot).with_previous()
     return neighbours.where(is_reversal & ~F.col("previous.is_reversal")).select(
         *alike,
         F.col("previous.document_number").alias("original_document"),
@@ -54,7 +56,8 @@ def correction_chains(lines: DataFrame) -> DataFrame:
 
     mentions = note_lines.select("node", F.explode(words(F.col("description"))).alias("target"))
     named = lookup_join(mentions.where(F.col("target") != F.col("node")), known, ["target"])
-    links = materialize(named.groupBy("node").agg(F.min(F.struct("target", "is_root")).alias("link")).select("node", "link.*"))
+    smallest = named.groupBy("node").agg(F.min(F.struct("target", "is_root")).alias("link"))
+    links = materialize(smallest.select("node", "link.*"))
 
     receivable = F.col("debit_account").startswith(RECEIVABLES_PREFIX)
     notes = note_lines.groupBy("node").agg(total("amount_pln", receivable).alias("note_amount"))

@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldera.functions.text import letters_and_digits
-from saldera.operators.joins import lookup_join
+from saldera.operators.hot_keys import hot_keys
+from saldera.operators.joins import lookup_join, with_keys_in
 from saldera.operators.ordered import OrderedGroups
 from saldera.reports.payables import invoice_lines, payment_lines
 from saldera.staging.ledger import dated
+from saldera.storage.scratch import materialize
 
 
 def duplicate_invoices(lines: DataFrame) -> DataFrame:
     """Later bookings of a supplier's invoice under another document number. Case and punctuation do not hide one."""
     invoice = ["supplier_account", "invoice_key"]
-    bookings = (
+    bookings = materialize(
         invoice_lines(lines)
-        .groupBy("supplier_account", letters_and_digits(F.upper("invoice_number")).alias("invoice_key"), "document_number")
+        .withColumn("invoice_key", letters_and_digits(F.upper("invoice_number")))
+        .groupBy(*invoice, "document_number")
         .agg(F.min("posting_date").alias("posting_date"), F.sum("amount_pln").alias("booked_pln"))
-        .where((F.col("invoice_key") != "") & (F.col("booked_pln") > 0))
-    )
+        .where(F.col("booked_pln") > 0)
+    ).where(F.col("invoice_key") != "")
+    repeated = with_keys_in(bookings, bookings.groupBy(*invoice).count().where(F.col("count") > 1).select(*invoice))
     undated_last = F.struct(F.col("posting_date").isNull(), "posting_date", "document_number", "booked_pln")
-    originals = bookings.groupBy(*invoice).agg(F.min(undated_last).alias("original"), F.count("*").alias("bookings"))
-    repeats = lookup_join(bookings, originals.where(F.col("bookings") > 1), invoice)
-    return repeats.where(F.col("document_number") != F.col("original.document_number")).select(
+    compared = lookup_join(repeated, repeated.groupBy(*invoice).agg(F.min(undated_last).alias("original")), invoice)
+    return compared.where(F.col("document_number") != F.col("original.document_number")).select(
         *bookings.columns,
         F.col("original.document_number").alias("original_document"),
         (F.col("booked_pln") == F.col("original.booked_pln")).alias("same_amount"),
@@ -32,17 +35,10 @@ def duplicate_invoices(lines: DataFrame) -> DataFrame:
 def duplicate_payments(lines: DataFrame, within_days: int = 14) -> DataFrame:
     """Payments that repeat the previous one of the same amount to the same supplier ``within_days`` of it."""
     alike, order = ["supplier_account", "currency", "amount_original"], ["payment_date", "document_number"]
-    payments = (
-        payment_lines(dated(lines))
-        .where(F.col("amount_original") > 0)
-        .withColumnRenamed("posting_date", "payment_date")
-        .select(*alike, *order)
-        .distinct()
-    )
-    sequenced = OrderedGroups(payments, alike, order).with_previous().select(
-        *alike,
-        *order,
-        F.col("previous.document_number").alias("previous_document"),
-        F.datediff("payment_date", "previous.payment_date").alias("days_apart"),
+    paid = payment_lines(dated(lines)).where(F.col("amount_original") > 0)
+    payments = paid.withColumnRenamed("posting_date", "payment_date").select(*alike, *order).distinct()
+    sequenced = OrderedGroups(payments, alike, order, hot_keys(paid, alike)).with_previous()
+    days_apart = F.datediff("payment_date", "previous.payment_date")
+    return sequenced.where(days_apart <= within_days).select(
+        *alike, *order, F.col("previous.document_number").alias("previous_document"), days_apart.alias("days_apart")
     )
-    return sequenced.where(F.col("days_apart") <= within_days)

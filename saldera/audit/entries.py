@@ -20,7 +20,7 @@ SKETCH_SIZE = 4096
 
 
 def entry_risk_by_user(lines: DataFrame, late_after_days: int = 30, round_amount: int = 1000) -> DataFrame:
-    """Per user and month, the lines entered at weekends, at night, late, untimed, in a wrong period or suspiciously round."""
+    """Per user and month, the lines entered at weekends, at night, late, untimed, in a wrong period or too round."""
     entered, amount = F.col("entered_at"), F.col("amount_pln")
     risks = {
         "weekend_lines": F.weekday(entered) >= 5,
@@ -45,11 +45,12 @@ def entry_risk_by_user(lines: DataFrame, late_after_days: int = 30, round_amount
 def first_digit_test(lines: DataFrame) -> DataFrame:
     """Each user's leading digits against Benford's law. Invented amounts show as large z-scores."""
     leading = F.substring(F.abs(_smallest_units("amount_pln")).cast("string"), 1, 1)
+    counts = F.array(*(F.count_if(F.col("leading") == digit) for digit in "123456789"))
     users = (
         lines.where(F.col("amount_pln") != 0)
         .withColumn("leading", leading)
         .groupBy("entered_by")
-        .agg(F.count("*").alias("n"), F.array(*(F.count_if(F.col("leading") == digit) for digit in "123456789")).alias("counts"))
+        .agg(F.count("*").alias("n"), counts.alias("counts"))
     )
     digit, n = F.col("position") + 1, F.col("n")
     observed, expected = F.col("line_count") / n, F.log10(1 + 1 / digit)
@@ -90,10 +91,10 @@ def monetary_unit_sample(lines: DataFrame, interval: int = 250_000, start: int =
     value, cumulative = F.col("document_value"), F.col("cumulative_value").cast(TOTAL)
 
     def points_up_to(position: Column) -> Column:
-        return F.call_function("div", position + (interval - start), F.lit(interval))
+        return F.call_function("div", position.cast("bigint") + (interval - start), F.lit(interval))
 
     documents = lines.groupBy("document_number").agg(F.sum(F.abs("amount_pln")).alias("document_value"))
-    laid_out = OrderedGroups(documents, [], ["document_number"]).running_totals(cumulative_value=value)
+    laid_out = OrderedGroups(documents, [], ["document_number"], F.lit(True)).running_totals(cumulative_value=value)
     hits = points_up_to(cumulative) - points_up_to(cumulative - value)
     return laid_out.select("document_number", value, cumulative, hits.alias("hits")).where(F.col("hits") > 0)
 

@@ -1,51 +1,62 @@
-"""Audit procedures over a data folder."""
+"""Audit procedures, as named jobs over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldera.audit import corrections, duplicates, entries, transfers
+from saldera.audit import corrections, duplicates, entries, suppliers, transfers
+from saldera.sources.tables import Source
 from saldera.staging.inputs import read_lines
 
 
-def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_invoices(spark: SparkSession, source: Source) -> DataFrame:
     """Find purchase invoices that were booked again under another document number."""
-    return duplicates.duplicate_invoices(read_lines(spark, data_dir))
+    return duplicates.duplicate_invoices(read_lines(spark, source))
 
 
-def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Find supplier payments that repeat the same amount within two weeks."""
-    return duplicates.duplicate_payments(read_lines(spark, data_dir))
+    return duplicates.duplicate_payments(read_lines(spark, source))
 
 
-def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_purchases(spark: SparkSession, source: Source) -> DataFrame:
+    """Find weeks in which one supplier's small invoices together pass the approval limit."""
+    return suppliers.split_purchases(read_lines(spark, source))
+
+
+def dormant_supplier_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """Find payments to suppliers whose account had long been idle."""
+    return suppliers.dormant_supplier_payments(read_lines(spark, source))
+
+
+def reversal_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Pair each negative posting with the earlier posting that it cancels."""
-    return corrections.reversal_pairs(read_lines(spark, data_dir))
+    return corrections.reversal_pairs(read_lines(spark, source))
 
 
-def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Trace every credit note back to the sales invoice it finally adjusts."""
-    return corrections.correction_chains(read_lines(spark, data_dir))
+    return corrections.correction_chains(read_lines(spark, source))
 
 
-def circular_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def circular_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """Find accounts among which journal entries move money in a circle within one month."""
-    return transfers.circular_transfers(read_lines(spark, data_dir))
+    return transfers.circular_transfers(read_lines(spark, source))
 
 
-def entry_risk_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_risk_by_user(spark: SparkSession, source: Source) -> DataFrame:
     """Count per user and month the entries that auditors question."""
-    return entries.entry_risk_by_user(read_lines(spark, data_dir))
+    return entries.entry_risk_by_user(read_lines(spark, source))
 
 
-def first_digit_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_digit_test(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the leading digits of each user's amounts with Benford's law."""
-    return entries.first_digit_test(read_lines(spark, data_dir))
+    return entries.first_digit_test(read_lines(spark, source))
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate typical and extreme line amounts per main account and year."""
-    return entries.approx_amount_quantiles(read_lines(spark, data_dir))
+    return entries.approx_amount_quantiles(read_lines(spark, source))
 
 
-def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def monetary_unit_sample(spark: SparkSession, source: Source) -> DataFrame:
     """Draw a sample of documents with chances in proportion to their value."""
-    return entries.monetary_unit_sample(read_lines(spark, data_dir))
+    return entries.monetary_unit_sample(read_lines(spark, source))

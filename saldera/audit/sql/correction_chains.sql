@@ -4,10 +4,12 @@ notes AS (
     FROM lines WHERE document_type = 'NK' GROUP BY ALL
 ), targets AS (
     SELECT invoice_number AS note_number, min(word) AS target
-    FROM (SELECT invoice_number, unnest(regexp_split_to_array(description, '[\s\pZ,;]')) AS word FROM lines WHERE document_type = 'NK')
+    FROM (SELECT invoice_number, unnest(regexp_split_to_array(description, '[\s\pZ,;]')) AS word FROM lines
+        WHERE document_type = 'NK')
     WHERE word <> invoice_number AND word IN (SELECT invoice_number FROM lines) GROUP BY ALL
 ), chains AS (
-    SELECT note_number, target AS root_invoice, 1 AS depth FROM targets WHERE target NOT IN (SELECT note_number FROM notes)
+    SELECT note_number, target AS root_invoice, 1 AS depth FROM targets
+    WHERE target NOT IN (SELECT note_number FROM notes)
     UNION ALL
     SELECT targets.note_number, root_invoice, depth + 1 FROM targets JOIN chains ON target = chains.note_number
 )

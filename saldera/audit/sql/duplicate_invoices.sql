@@ -1,5 +1,6 @@
 WITH bookings AS (
-    SELECT supplier_account, regexp_replace(upper(invoice_number), '[^\pL\pN]', '', 'g') AS invoice_key, document_number,
+    SELECT supplier_account, regexp_replace(upper(invoice_number), '[^\pL\pN]', '', 'g') AS invoice_key,
+           document_number,
            min(posting_date) AS posting_date, sum(amount_pln) AS booked_pln
     FROM ${invoice_lines} GROUP BY ALL HAVING booked_pln > 0
 )

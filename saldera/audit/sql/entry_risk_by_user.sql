@@ -6,7 +6,8 @@ WITH lines AS (
     FROM ${dated_lines}
 )
 SELECT entered_by, posting_year, posting_month_num, count(*) AS line_count, count(*) FILTER (weekend) AS weekend_lines,
-       count(*) FILTER (night) AS night_lines, count(*) FILTER (late) AS late_lines, count(*) FILTER (untimed) AS untimed_lines,
+       count(*) FILTER (night) AS night_lines, count(*) FILTER (late) AS late_lines, count(*)
+           FILTER (untimed) AS untimed_lines,
        count(*) FILTER (misfiled) AS wrong_period_lines, count(*) FILTER (is_round) AS round_lines,
        count(*) FILTER (weekend OR night OR late OR untimed OR misfiled OR is_round) AS flagged_lines
 FROM lines GROUP BY ALL

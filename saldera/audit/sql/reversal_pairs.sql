@@ -12,6 +12,8 @@ WITH RECURSIVE lines AS MATERIALIZED (
     SELECT debit_account, credit_account, size, step + 1, if(opens, list_prepend(line, stack), stack[2:])
     FROM stacks JOIN lines USING (debit_account, credit_account, size, step)
 )
-SELECT debit_account, credit_account, size AS amount_pln, stack[1].doc AS original_document, stack[1].posted AS original_date,
-       line.doc AS reversal_document, line.posted AS reversal_date, CAST(reversal_date - original_date AS INT) AS days_between
+SELECT debit_account, credit_account, size AS amount_pln, stack[1].doc AS original_document,
+       stack[1].posted AS original_date,
+       line.doc AS reversal_document, line.posted AS reversal_date,
+       CAST(reversal_date - original_date AS INT) AS days_between
 FROM stacks JOIN lines USING (debit_account, credit_account, size, step) WHERE NOT opens AND len(stack) > 0

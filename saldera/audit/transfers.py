@@ -13,7 +13,7 @@ from saldera.storage.scratch import materialize
 
 
 def circular_transfers(lines: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Per month, the accounts in each circle: a largest set of accounts that all pay into each other, however indirectly.
+    """Per month, the accounts in each circle: a largest set that all pay into each other, however indirectly.
 
     A circle is named after its smallest account, and ``circle_amount`` sums the transfers within it.
     """

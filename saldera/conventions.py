@@ -30,6 +30,7 @@ RECEIVABLES_PREFIX = "200"
 PAYABLES_PREFIX = "210"
 TAX_PREFIX = "22"
 COST_PREFIX = "4"
+REVENUE_PREFIX = "7"
 CUSTOMER_PREFIX = "200-KLIENT-"
 SUPPLIER_PREFIX = "210-DOSTAWCA-"
 CUSTOMER_VAT_PREFIX = "220-KLIENT-"
@@ -38,6 +39,8 @@ CUSTOMER_VAT_PREFIX = "220-KLIENT-"
 EXPORT_VAT_ACCOUNT = "222-0"
 OUTPUT_VAT_ACCOUNT = "222-1"
 INPUT_VAT_ACCOUNT = "223-1"
+# The full VAT rate, which the last two accounts hold.
+VAT_RATE = Decimal("0.23")
 
 # Payroll accounts.
 WAGES_ACCOUNT = "431"

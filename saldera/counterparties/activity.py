@@ -39,7 +39,9 @@ def approx_frequent_counterparties(lines: DataFrame, share: float = 0.002) -> Da
     cut, counters = 0.75 * share, round(16 / share)
     leaders = F.call_function("approx_top_k", F.col("counterparty_nip"), F.lit(round(2 / share)), F.lit(counters))
     years = _identified(lines).groupBy("posting_year").agg(leaders.alias("leaders"), F.count("*").alias("year_lines"))
-    estimates = years.select("posting_year", F.inline("leaders").alias("counterparty_nip", "estimated_lines"), "year_lines")
+    estimates = years.select(
+        "posting_year", F.inline("leaders").alias("counterparty_nip", "estimated_lines"), "year_lines"
+    )
     return estimates.where(F.col("estimated_lines") >= F.col("year_lines") * cut)
 
 

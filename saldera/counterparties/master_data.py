@@ -53,14 +53,14 @@ def counterparty_master(raw: DataFrame) -> DataFrame:
 
 
 def counterparty_groups(raw: DataFrame) -> DataFrame:
-    """Group the customer and supplier accounts of one firm: those linked by shared tax ids, over any number of steps."""
+    """Group the customer and supplier accounts of one firm: those that any chain of shared tax ids links."""
     tax_id = F.when(F.trim("counterparty_nip") != "", F.col("counterparty_nip")).alias("tax_id")
     sides = raw.select(F.explode(F.array("debit_account", "credit_account")).alias("account"), tax_id)
     carried = materialize(sides.where(is_counterparty_account(F.col("account"))).distinct())
 
     # Linking each account to the first account of its id connects the same accounts as linking all pairs would.
     anchors = carried.dropna().groupBy("tax_id").agg(F.min("account").alias("anchor"))
-    links = lookup_join(carried, anchors, ["tax_id"]).select(F.col("account").alias("src"), F.col("anchor").alias("dst"))
+    links = lookup_join(carried, anchors, ["tax_id"]).select("account", "anchor").toDF("src", "dst")
     components = connected_components(links).withColumnRenamed("node", "account")
 
     # Each id is counted once, at its anchor.
@@ -72,7 +72,9 @@ def counterparty_groups(raw: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "account"))
     )
     groups = accounts.groupBy("component").agg(
-        F.min("account").alias("group_account"), F.count("*").alias("account_count"), F.sum("tax_ids").alias("tax_id_count")
+        F.min("account").alias("group_account"),
+        F.count("*").alias("account_count"),
+        F.sum("tax_ids").alias("tax_id_count"),
     )
     return lookup_join(accounts, groups, ["component"]).drop("component", "tax_ids")
 

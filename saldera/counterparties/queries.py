@@ -1,32 +1,32 @@
-"""Counterparty jobs over a data folder."""
+"""Counterparty jobs, as named jobs over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saldera.counterparties import activity, master_data
-from saldera.sources.tables import read_table
+from saldera.sources.tables import Source, read_table
 from saldera.staging.inputs import read_lines
 
 
-def counterparty_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterparty_master(spark: SparkSession, source: Source) -> DataFrame:
     """Derive one master record per tax id."""
-    return master_data.counterparty_master(read_table(spark, data_dir, "raw_ledger"))
+    return master_data.counterparty_master(read_table(spark, source, "raw_ledger"))
 
 
-def counterparty_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterparty_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the supplier and customer accounts that belong to one firm."""
-    return master_data.counterparty_groups(read_table(spark, data_dir, "raw_ledger"))
+    return master_data.counterparty_groups(read_table(spark, source, "raw_ledger"))
 
 
-def similar_counterparty_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_counterparty_names(spark: SparkSession, source: Source) -> DataFrame:
     """Find pairs of nearly equal counterparty names."""
-    return master_data.similar_counterparty_names(read_table(spark, data_dir, "raw_ledger"))
+    return master_data.similar_counterparty_names(read_table(spark, source, "raw_ledger"))
 
 
-def approx_active_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_counterparties(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the active customers and suppliers per month and over the trailing twelve months."""
-    return activity.approx_active_counterparties(read_lines(spark, data_dir))
+    return activity.approx_active_counterparties(read_lines(spark, source))
 
 
-def approx_frequent_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_counterparties(spark: SparkSession, source: Source) -> DataFrame:
     """Find the counterparties that dominate each year's journal lines."""
-    return activity.approx_frequent_counterparties(read_lines(spark, data_dir))
+    return activity.approx_frequent_counterparties(read_lines(spark, source))

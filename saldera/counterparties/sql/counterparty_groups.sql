@@ -8,5 +8,6 @@ reached AS (
     UNION
     SELECT account, linked FROM reached JOIN links USING (member)
 )
-SELECT reached.account, min(member) AS group_account, count(DISTINCT member) AS account_count, count(DISTINCT tax_id) AS tax_id_count
+SELECT reached.account, min(member) AS group_account, count(DISTINCT member) AS account_count,
+       count(DISTINCT tax_id) AS tax_id_count
 FROM reached JOIN carried ON carried.account = member GROUP BY 1

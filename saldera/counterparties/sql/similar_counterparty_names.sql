@@ -1,4 +1,6 @@
-WITH cleaned AS (SELECT DISTINCT regexp_replace(lower(counterparty_name), '[^\pL\pN]', '', 'g') AS name FROM raw_ledger),
+WITH cleaned AS (
+    SELECT DISTINCT regexp_replace(lower(counterparty_name), '[^\pL\pN]', '', 'g') AS name FROM raw_ledger
+),
 pieces AS (
     SELECT *, count(*) OVER (PARTITION BY name) AS size
     FROM (SELECT DISTINCT name, substring(name, unnest(range(1, length(name) - 1)), 3) AS piece FROM cleaned)

@@ -17,9 +17,12 @@ def parent_account(
     account: Column, analytical: Sequence[str] = ANALYTICAL_SEGMENTS, in_code: Sequence[str] = CODE_SEGMENTS
 ) -> Column:
     """The code to look up in the chart of accounts, or null if the second segment is of no known kind."""
-    main = main_account(account)
-    second = F.substr(F.substring_index(account, "-", 2), F.length(main) + 2)
-    return F.when(second.isin("", *in_code), account).when(second.isin(*analytical), main)
+    second = F.substring_index(F.substring_index(account, "-", 2), "-", -1)
+    return (
+        F.when(~account.contains("-"), account)
+        .when(second.isin(*analytical), main_account(account))
+        .when(second.isin("", *in_code), account)
+    )
 
 
 def account_ancestry(account: Column) -> Column:

@@ -40,11 +40,18 @@ def field_count(record: Column, delimiter: str) -> Column:
     """How many fields a record has. Empty ones count, trailing ones too."""
     quoted_field = rf"(?<![^{re.escape(delimiter)}]){_QUOTED}"
     bare = F.when(record.contains('"'), F.regexp_replace(record, quoted_field, "")).otherwise(record)
-    return F.length(bare) - F.length(F.replace(bare, F.lit(delimiter))) + 1
+    delimiter_bytes = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(delimiter)))
+    return (delimiter_bytes / len(delimiter.encode())).cast("int") + 1
+
+
+def first_field(record: Column, delimiter: str) -> Column:
+    """The text of a record's first field."""
+    unquoted = F.replace(F.regexp_extract(record, rf'\A"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
+    return F.when(record.startswith('"'), unquoted).otherwise(F.substring_index(record, delimiter, 1))
 
 
 def parse_fields(record: Column, schema: StructType, delimiter: str) -> Column:
     """The leading fields of a record as a struct of ``schema``. Empty and missing fields are null."""
     # The parser takes the noncharacter U+FFFF for the end of the record, which would shift the fields after it.
-    safe = F.replace(record, F.lit("￿"), F.lit("�"))
+    safe = F.replace(record, F.lit("\uffff"), F.lit("\N{REPLACEMENT CHARACTER}"))
     return F.from_csv(safe, schema.simpleString(), {"sep": delimiter, "escape": '"', "mode": "PERMISSIVE"})

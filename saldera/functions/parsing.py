@@ -23,13 +23,13 @@ class DateOrder(StrEnum):
 
 _YEAR = r"((?!0000)\d{4})"
 _OPTIONAL_TIME = r"((?: \d\d?:\d\d(?::\d\d)?)?)"
+# Groups: first number, separator, second number, year, time.
 _LOCAL_DATE = rf"\A *(\d\d?)([./])(\d\d?)\2{_YEAR}{_OPTIONAL_TIME} *\z"
+# The form that nearly every date has. Its parts stand at fixed places, so it is rearranged without a second match.
+_PADDED_DATE = r"\A\d\d\.\d\d\.[1-9]\d\d\d(?: \d\d:\d\d)?\z"
+_PADDED_PARTS = ((1, 2), (4, 2), (7, 4), (11, 6))
 _ISO_DATE = rf"\A *{_YEAR}-\d\d-\d\d{_OPTIONAL_TIME} *\z"
-# The groups of _LOCAL_DATE rearranged as year-month-day and time, in the order the readings are tried.
-_READINGS = {
-    DateOrder.DAY_FIRST: ("$4-$3-$1$5",),
-    DateOrder.MONTH_FIRST: ("$4-$1-$3$5", "$4-$3-$1$5"),
-}
+_STARTS_WITH_MONTH = r"\A *(?:0?[1-9]|1[0-2])[./]"
 
 _MANTISSA = r"(?:\d+(?:\.\d*)?|\.\d+)"
 _NUMBER = rf"\A *[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})? *\z"
@@ -39,8 +39,16 @@ _VANISHING = rf"\A *[+-]?(?:(?:0+(?:\.0*)?|\.0+)[eE][+-]?\d+|{_MANTISSA}[eE]-0*[
 
 def parse_timestamp(text: Column, order: DateOrder = DateOrder.DAY_FIRST) -> Column:
     """Read ``7.3.2025``, ``07/03/2025`` or ``2025-03-07``, optionally with ``9:40[:00]``, as wall-clock time."""
-    readings = [F.regexp_replace(text, _LOCAL_DATE, iso).try_cast(MOMENT) for iso in _READINGS[DateOrder(order)]]
-    return F.when(text.rlike(_LOCAL_DATE), F.coalesce(*readings)).when(text.rlike(_ISO_DATE), text.try_cast(MOMENT))
+    # A date that starts with a month number and is impossible month first is impossible day first too.
+    month_leads = text.rlike(_STARTS_WITH_MONTH) if DateOrder(order) is DateOrder.MONTH_FIRST else F.lit(False)
+    as_iso = F.when(month_leads, "$4-$1-$3$5").otherwise("$4-$3-$1$5")
+    day, month, year, time = (F.substring(text, start, length) for start, length in _PADDED_PARTS)
+    iso = (
+        F.when(text.rlike(_PADDED_DATE) & ~month_leads, F.concat(year, F.lit("-"), month, F.lit("-"), day, time))
+        .when(text.rlike(_LOCAL_DATE), F.regexp_replace(text, _LOCAL_DATE, as_iso))
+        .when(text.rlike(_ISO_DATE), text)
+    )
+    return iso.try_cast(MOMENT)
 
 
 def parse_decimal(text: Column, decimal_type: DecimalType, decimal_mark: str = ",", group_mark: str = ".") -> Column:
@@ -62,5 +70,6 @@ def strip_punctuation(text: Column) -> Column:
 
 def format_decimal(number: Column, decimal_mark: str = ",") -> Column:
     """Write a decimal without grouping or trailing fractional zeros: ``1520``, ``-0,5``."""
-    shortest = F.regexp_replace(number.cast("string"), r"\.0*\z|(\.\d*[1-9])0+\z", "$1")
+    text = number.cast("string")
+    shortest = F.when(text.contains("."), F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))).otherwise(text)
     return F.replace(shortest, F.lit("."), F.lit(decimal_mark))

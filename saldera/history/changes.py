@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from saldera.functions.money import total
-from saldera.operators.joins import lookup_join
+from saldera.operators.joins import broadcast_if_small
 from saldera.schemas import RAW_NAMES
+from saldera.storage.scratch import materialize
 
 # What a document's version depends on. Rewording a description makes no new one.
 CONTENT = ("posting_date_raw", "debit_account", "credit_account", "amount_pln_raw")
@@ -22,15 +23,16 @@ def export_numbers(exports: DataFrame) -> list[int]:
     return sorted(row.export_no for row in exports.select("export_no").distinct().collect())
 
 
-def delivered_lines(raw: DataFrame, exports: DataFrame) -> DataFrame:
-    """The lines of all deliveries with their ``export_no``. Lines without a document number belong to none."""
-    lines = raw.select(F.lit(0).alias("export_no"), *RAW_NAMES).union(exports.select("export_no", *RAW_NAMES))
-    return lines.where(F.col("document_number") != "")
+def all_lines(raw: DataFrame, exports: DataFrame) -> DataFrame:
+    """``raw`` as ``export_no`` 0, and the export lines that have a document number."""
+    numbered = exports.where(F.col("document_number") != "")
+    return raw.select(F.lit(0).alias("export_no"), *RAW_NAMES).union(numbered.select("export_no", *RAW_NAMES))
 
 
 def document_versions(raw: DataFrame, exports: DataFrame) -> DataFrame:
     """Every version of every document: a new one starts when a delivery's postings differ from the one before."""
-    deliveries = delivered_lines(raw, exports).groupBy("document_number", "export_no").agg(
+    delivered = all_lines(raw, exports).where(F.col("document_number") != "")
+    deliveries = delivered.groupBy("document_number", "export_no").agg(
         _fingerprint().alias("content"), F.count("*").alias("line_count"), total("amount_pln_raw").alias("total_pln")
     )
     # A document has at most one row per export here.
@@ -48,23 +50,27 @@ def document_versions(raw: DataFrame, exports: DataFrame) -> DataFrame:
 
 def export_line_changes(raw: DataFrame, exports: DataFrame) -> DataFrame:
     """The postings that the latest delivery of a document added to, or removed from, its lines in ``raw``."""
-    document, export_no = ["document_number"], F.col("export_no")
-    latest = exports.groupBy(*document).agg(F.max(export_no).alias("latest"))
-    resent = latest.join(raw.select(*document).distinct(), document, "left_semi")
-    before, after = F.col("copies_before"), F.col("copies_after")
-    postings = (
-        lookup_join(delivered_lines(raw, exports), resent, document)
+    document, export_no = "document_number", F.col("export_no")
+    latest = exports.where(F.col(document) != "").groupBy(document).agg(F.max(export_no).alias("latest"))
+    resent = materialize(latest.join(raw.select(document).distinct(), document, "left_semi"))
+    before, after = F.count_if(export_no == 0), F.count_if(export_no == F.col("latest"))
+    return (
+        all_lines(raw, exports)
+        .join(broadcast_if_small(resent), document)
         .groupBy(
-            *document,
+            document,
             F.col("posting_date_raw").cast("date").alias("posting_date"),
             "debit_account",
             "credit_account",
             F.col("amount_pln_raw").alias("amount_pln"),
         )
-        .agg(F.count_if(export_no == 0).alias("copies_before"), F.count_if(export_no == F.col("latest")).alias("copies_after"))
+        .agg(
+            F.when(after > before, "added").otherwise("removed").alias("change"),
+            before.alias("copies_before"),
+            after.alias("copies_after"),
+        )
+        .where(F.col("copies_before") != F.col("copies_after"))
     )
-    change = F.when(after > before, "added").otherwise("removed").alias("change")
-    return postings.where(before != after).select(*postings.columns[:-2], change, before, after)
 
 
 def _fingerprint() -> Column:

@@ -29,7 +29,7 @@ def merge_export(warehouse: Warehouse, lines: DataFrame, export_no: int) -> bool
     ignored, in which case the result is False.
     """
     ledger = merged_ledger(warehouse)
-    if export_no in ledger.applied():
+    if ledger.holds(export_no):
         return False
     unnumbered = F.col("document_number") == ""
     warehouse.append(UNNUMBERED_QUARANTINE, lines.where(unnumbered), f"export-{export_no}")

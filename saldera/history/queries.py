@@ -1,46 +1,46 @@
-"""Jobs on the ledger and its later exports over a data folder."""
+"""Jobs on the ledger and its later exports, as named jobs over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldera.history import changes
 from saldera.history.merged_ledger import merge_export, merge_exports, merged_ledger, start_ledger
-from saldera.history.restatement import restate_pl
+from saldera.history.restatement import restate_pl, restatements
 from saldera.sources.cells import parse_cells
-from saldera.sources.tables import read_table
-from saldera.storage.warehouse import Warehouse
+from saldera.sources.tables import Source, read_table, target_for
 
 
-def dedupe_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_ledger_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Remove exact repeats of journal lines and show how often each came."""
-    return changes.dedupe_ledger_lines(read_table(spark, data_dir, "raw_ledger"))
+    return changes.dedupe_ledger_lines(read_table(spark, source, "raw_ledger"))
 
 
-def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the exports into a stored copy of the ledger, replay the oldest to no effect, and return the table."""
-    warehouse, (raw, exports) = Warehouse.scratch(spark), _ledger_and_exports(spark, data_dir)
+    warehouse, (raw, exports) = target_for(spark, source), _ledger_and_exports(spark, source)
     start_ledger(warehouse, raw)
     if merged := merge_exports(warehouse, exports):
         merge_export(warehouse, exports.where(F.col("export_no") == merged[0]), merged[0])
-    return merged_ledger(warehouse).compact()
+    return merged_ledger(warehouse).read()
 
 
-def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Store the history of every document, with a new version whenever its postings change."""
-    versions = changes.document_versions(*_ledger_and_exports(spark, data_dir))
-    return Warehouse.scratch(spark).replace("history.document_versions", versions)
+    versions = changes.document_versions(*_ledger_and_exports(spark, source))
+    return target_for(spark, source).replace("history.document_versions", versions)
 
 
-def export_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_line_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Show which postings of loaded documents later exports added or removed."""
-    return changes.export_line_changes(*_ledger_and_exports(spark, data_dir))
+    return changes.export_line_changes(*_ledger_and_exports(spark, source))
 
 
-def restate_pl_after_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_pl_after_exports(spark: SparkSession, source: Source) -> DataFrame:
     """Keep a stored monthly profit and loss table current through all exports, and list every restated month."""
-    chart = read_table(spark, data_dir, "chart_of_accounts")
-    return restate_pl(Warehouse.scratch(spark), *_ledger_and_exports(spark, data_dir), chart)
+    warehouse, chart = target_for(spark, source), read_table(spark, source, "chart_of_accounts")
+    restate_pl(warehouse, *_ledger_and_exports(spark, source), chart)
+    return restatements(warehouse)
 
 
-def _ledger_and_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "raw_ledger"), parse_cells(read_table(spark, data_dir, "ledger_export"))
+def _ledger_and_exports(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, source, "raw_ledger"), parse_cells(read_table(spark, source, "ledger_export"))

@@ -1,83 +1,95 @@
-"""Keeping a monthly profit and loss table current as exports arrive, without rebuilding it."""
+"""Keeping a monthly profit and loss table current as exports arrive, without rebuilding it.
+
+The table only grows: every export adds a row for each month that it restates. A month's latest row holds its current
+figures, and all rows together are the log of restatements.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldera.functions.money import or_zero
+from saldera.functions.money import or_zero, total
 from saldera.functions.periods import YEAR_AND_MONTH
-from saldera.history.changes import delivered_lines, export_numbers
+from saldera.history.changes import all_lines, export_numbers
 from saldera.operators.joins import lookup_join
-from saldera.reports.profit_and_loss import COST, REVENUE, category_total, earning_lines, revenue_and_cost
+from saldera.reports.profit_and_loss import COST, REVENUE, earning_lines, revenue_and_cost
 from saldera.staging.ledger import stage_ledger
 from saldera.storage.scratch import materialize
 from saldera.storage.warehouse import Warehouse
 
 MONTHLY_PL = "history.monthly_pl"
-RESTATEMENTS = "history.restatements"
 
-_MONTH = list(YEAR_AND_MONTH)
-_FIGURES = (REVENUE, COST)
+_CHANGES = {REVENUE: "revenue_change", COST: "cost_change"}
 
 
-def restate_pl(warehouse: Warehouse, raw: DataFrame, exports: DataFrame, chart: DataFrame) -> DataFrame:
-    """Apply the exports that the monthly table has not seen, and return the log of all restated months.
+def restate_pl(warehouse: Warehouse, raw: DataFrame, exports: DataFrame, chart: DataFrame) -> list[int]:
+    """Apply the exports that the table has not seen, one by one in ascending order, and return their numbers.
 
-    The first call starts the table from ``raw``. ``exports`` holds the earlier exports too, because a new delivery
-    takes back what the previous one contributed. A run that stops continues with the next call.
+    The first call starts the table from ``raw``, as export 0. ``exports`` holds the earlier exports too, because a new
+    delivery takes back what the previous one contributed. A run that stops continues with the next call.
     """
     applied = warehouse.notes(MONTHLY_PL).get("applied", [])
-    pending = [number for number in export_numbers(exports) if number not in applied]
-    changes = materialize(monthly_changes(raw, exports, chart, pending))
-    if not warehouse.exists(MONTHLY_PL):
-        monthly = earning_lines(stage_ledger(raw, chart)).groupBy(*_MONTH).agg(*revenue_and_cost())
-        warehouse.replace(RESTATEMENTS, _restated(monthly, changes.where(F.lit(False))))
-        warehouse.replace(MONTHLY_PL, monthly)
-    for number in pending:
-        monthly = warehouse.read(MONTHLY_PL)
-        restated = _restated(monthly, changes.where(F.col("export_no") == number))
-        restated = warehouse.append(RESTATEMENTS, restated, f"export-{number}")
-        applied = [*applied, number]
-        updated = monthly.join(restated, _MONTH, "left_anti").union(restated.select(*monthly.columns))
-        warehouse.replace(MONTHLY_PL, updated.coalesce(1), {"applied": applied})
-    return warehouse.read(RESTATEMENTS)
+    pending = [number for number in (0, *export_numbers(exports)) if number not in applied]
+    if not pending:
+        return []
+    sequence = [*applied, *pending]
+    changes = monthly_changes(raw, exports, chart, pending)
+    if applied:
+        changes = changes.union(warehouse.read(MONTHLY_PL).select(*changes.columns))
+    so_far = Window.partitionBy(*YEAR_AND_MONTH).orderBy("step")
+    restated = materialize(
+        changes.withColumn("step", F.array_position(F.lit(sequence), F.col("export_no"))).withColumns(
+            {figure: or_zero(F.sum(change).over(so_far)) for figure, change in _CHANGES.items()}
+        )
+    )
+    for step, number in enumerate(pending, start=len(applied) + 1):
+        rows = restated.where(F.col("step") == step)
+        warehouse.append(MONTHLY_PL, rows, f"export-{number}", {"applied": sequence[:step]})
+    return pending
+
+
+def monthly_pl(warehouse: Warehouse) -> DataFrame:
+    """The current revenue and cost of every month that has ever had any."""
+    months = warehouse.read(MONTHLY_PL).groupBy(*YEAR_AND_MONTH)
+    return months.agg(*(F.max_by(figure, "step").alias(figure) for figure in _CHANGES))
+
+
+def restatements(warehouse: Warehouse) -> DataFrame:
+    """Every month that an export changed, with its new totals and the size of the change."""
+    restated = warehouse.read(MONTHLY_PL).where(F.col("export_no") != 0)
+    return restated.select("export_no", *YEAR_AND_MONTH, *_CHANGES, *_CHANGES.values())
 
 
 def monthly_changes(raw: DataFrame, exports: DataFrame, chart: DataFrame, pending: Sequence[int]) -> DataFrame:
     """By how much each ``pending`` export changes each month's revenue and cost, from one pass for all of them.
 
-    A delivery adds its own lines and takes back those of the delivery it replaces. One that is older than an already
-    applied delivery of its document changes nothing.
+    A delivery adds its lines, and the document's next delivery takes them back. One that is older than an already
+    applied delivery of its document does neither.
     """
-    export_no = F.col("export_no")
-    is_pending = export_no.isin(list(pending))
-    # A document has at most one row per export here.
-    history = Window.partitionBy("document_number")
+    export_no, pending_numbers = F.col("export_no"), F.lit(list(pending))
+    # At most one entry per export.
     deliveries = (
-        exports.select("document_number", "export_no")
-        .distinct()
-        .withColumn("in_force", F.max(F.when(is_pending, 0).otherwise(export_no)).over(history))
-        .where(export_no >= F.col("in_force"))
-        .withColumn("replaced", F.lag(export_no, default=0).over(history.orderBy(export_no)))
-        .where(is_pending)
+        exports.where(F.col("document_number") != "")
+        .groupBy("document_number")
+        .agg(F.sort_array(F.collect_set(export_no)).alias("delivered_in"))
+    )
+    lines = earning_lines(stage_ledger(all_lines(raw, exports), chart))
+    contributions = (
+        lookup_join(lines, deliveries, ["document_number"], "left")
+        .groupBy(export_no, "delivered_in", *YEAR_AND_MONTH)
+        .agg(*revenue_and_cost())
+        .withColumn("later", F.filter(F.coalesce("delivered_in", F.array()), lambda number: number > export_no))
+        .where(F.size(F.array_except("later", pending_numbers)) == 0)
     )
 
-    def effect(source: str, sign: int) -> Column:
-        return F.struct(F.col(source).alias("source"), F.lit(sign).alias("sign"))
+    def effect(number: Column, sign: int) -> Column:
+        return F.struct(number.alias("changed_by"), F.lit(sign).alias("sign"))
 
-    effects = deliveries.select("document_number", export_no, F.inline(F.array(effect("export_no", 1), effect("replaced", -1))))
-    lines = earning_lines(stage_ledger(delivered_lines(raw, exports).withColumnRenamed("export_no", "source"), chart))
     return (
-        lookup_join(lines, effects, ["document_number", "source"])
-        .withColumn("amount_pln", F.col("amount_pln") * F.col("sign"))
-        .groupBy(export_no, *_MONTH)
-        .agg(*(category_total(figure).alias(f"{figure}_change") for figure in _FIGURES))
+        contributions.select("*", F.inline(F.array(effect(export_no, 1), effect(F.array_min("later"), -1))))
+        .where(F.array_contains(pending_numbers, F.col("changed_by")))
+        .groupBy(F.col("changed_by").alias("export_no"), *YEAR_AND_MONTH)
+        .agg(*(total(F.col(figure) * F.col("sign")).alias(change) for figure, change in _CHANGES.items()))
         .where((F.col("revenue_change") != 0) | (F.col("cost_change") != 0))
     )
-
-
-def _restated(monthly: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changed months with their new totals."""
-    totals = (or_zero(or_zero(F.col(figure)) + F.col(f"{figure}_change")).alias(figure) for figure in _FIGURES)
-    return changes.join(monthly, _MONTH, "left").select("export_no", *_MONTH, *totals, "revenue_change", "cost_change")

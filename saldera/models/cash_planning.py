@@ -23,14 +23,20 @@ def predict_payment_delay(lines: DataFrame, cutoff: date, prior_invoices: float
     Suppliers are paid on their own terms, so the prediction is the supplier's median delay. It is drawn towards that of
     the typical supplier as if by ``prior_invoices`` more invoices, and a new supplier gets the typical delay.
     """
-    actual_days = F.datediff("first_payment_date", "invoice_date").alias("actual_days")
-    invoices = materialize(payables_by_reference(lines).select(*INVOICE_KEY, "invoice_date", actual_days, "first_payment_date"))
-    settled = invoices.where((F.col("invoice_date") < cutoff) & (F.col("first_payment_date") < cutoff))
-    suppliers = settled.groupBy("supplier_account").agg(F.median("actual_days").alias("usual"), F.count("*").alias("seen"))
+    booked, paid = F.col("invoice_date"), F.col("first_payment_date")
+    delay = F.datediff(paid, booked)
+    invoices = materialize(payables_by_reference(lines).select(*INVOICE_KEY, booked, paid))
+    suppliers = materialize(
+        invoices.where((booked < cutoff) & (paid < cutoff))
+        .groupBy("supplier_account")
+        # Delays are whole days, so a median holds one counter per day of the calendar at most.
+        .agg(F.median(delay).alias("usual"), F.count("*").alias("seen"))
+    )
     typical, seen = suppliers.agg(F.median("usual")).scalar(), F.col("seen")
     blended = (F.col("usual") * seen + typical * prior_invoices) / (seen + prior_invoices)
-    upcoming = lookup_join(invoices.where(F.col("invoice_date") >= cutoff), suppliers, ["supplier_account"], "left")
-    return upcoming.select(*INVOICE_KEY, "invoice_date", "actual_days", F.coalesce(blended, typical).alias("predicted_days"))
+    return lookup_join(invoices.where(booked >= cutoff), suppliers, ["supplier_account"], "left").select(
+        *INVOICE_KEY, booked, delay.alias("actual_days"), F.coalesce(blended, typical).alias("predicted_days")
+    )
 
 
 def daily_bank_flows(lines: DataFrame) -> DataFrame:

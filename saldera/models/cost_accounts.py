@@ -35,28 +35,34 @@ def learn_weights(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
     seen = examples.select(F.explode(_features()).alias("feature"), F.col("debit_account").alias("account"))
     counts = materialize(seen.groupBy("feature", "account").count())
     per_account = counts.where(F.col("feature") == _ANY_LINE)
-    priors = per_account.select("account", (F.col("count") / per_account.agg(F.sum("count")).scalar()).alias("prior"))
+    all_examples = per_account.agg(F.sum("count")).scalar()
+    priors = per_account.select("account", (F.col("count") / all_examples).alias("prior"))
     evidence = F.log1p(F.col("count") / (F.col("prior") * smoothing))
     weight = F.when(F.col("feature") == _ANY_LINE, F.log("prior")).otherwise(evidence)
-    return counts.join(priors, "account").select("feature", "account", (weight * _PRECISION).cast("bigint").alias("weight"))
+    weighed = counts.join(broadcast_if_small(priors), "account")
+    return weighed.select("feature", "account", (weight * _PRECISION).cast("bigint").alias("weight"))
 
 
 def suggest(weights: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Add ``suggested_account`` and its probability ``confidence``, from ``credit_account`` and ``description`` alone."""
-    cases = purchases.withColumn("case", F.unhex(F.sha2(F.concat(F.sha2("description", 256), "credit_account"), 256)))
-    features = cases.select("case", F.explode(_features()).alias("feature")).distinct()
-    scores = features.join(broadcast_if_small(weights), "feature").groupBy("case", "account").agg(F.sum("weight").alias("score"))
+    """Add ``suggested_account`` and its probability ``confidence``, from supplier account and description alone."""
+    case = F.unhex(F.sha2(F.concat(F.sha2("description", 256), "credit_account"), 256)).alias("case")
+    # Partitioned by case while still one row each, the features and scores of a case need no shuffle of their own.
+    cases = purchases.select("credit_account", "description").distinct().select(case, _features().alias("features"))
+    features = cases.repartition("case").select("case", F.explode_outer("features").alias("feature"))
+    scores = features.join(broadcast_if_small(weights), "feature").groupBy("case", "account").agg(
+        F.sum("weight").alias("score")
+    )
     behind_best = F.max("score").over(Window.partitionBy("case")) - F.col("score")
-    odds = F.exp(-F.col("behind_best") / _PRECISION).cast("decimal(18,15)")
+    odds = (F.exp(-F.col("behind_best") / _PRECISION) * _PRECISION).cast("bigint")
     suggestions = (
         scores.withColumn("behind_best", behind_best)
         .groupBy("case")
         .agg(
             F.min(F.when(F.col("behind_best") == 0, F.col("account"))).alias("suggested_account"),
-            (1 / F.sum(odds).cast("double")).alias("confidence"),
+            (_PRECISION / F.sum(odds)).alias("confidence"),
         )
     )
-    return lookup_join(cases, suggestions, ["case"], "left").drop("case")
+    return lookup_join(purchases.select("*", case), suggestions, ["case"], "left").drop("case")
 
 
 def suggest_cost_account(lines: DataFrame, cutoff: date) -> DataFrame:

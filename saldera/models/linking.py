@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from saldera.counterparties.master_data import comparable_name, is_counterparty_account
 from saldera.functions.tax_ids import normal_tax_id, tax_id_status
+from saldera.functions.text import or_blank
 from saldera.operators.joins import lookup_join
 from saldera.storage.scratch import materialize
 
@@ -28,29 +29,25 @@ def link_unidentified_counterparties(lines: DataFrame, min_confidence: float = 0
     ``linked_nip`` is that firm's normalised id, or null if no firm reaches ``min_confidence``. ``evidence`` names the
     clues that point to it, and ``confidence`` is how often these were right on the trial documents.
     """
-    mentions = materialize(_mentions(lines))
+    mentions, on_trial = materialize(_mentions(lines)), F.col("on_trial")
     identified, unidentified = mentions.where("is_identified"), mentions.where(~F.col("is_identified"))
-    on_trial = F.pmod(F.xxhash64("document_number"), F.lit(_TRIAL_EVERY)) == 0
-    sightings = materialize(_sightings(identified.withColumn("on_trial", on_trial)))
+    trial = mentions.where(on_trial).withColumn("tax_id", _damaged(F.col("tax_id")))
+    candidates = materialize(_candidates(unidentified.union(trial), _pointers(identified)))
 
-    trial = identified.where(on_trial).withColumn("tax_id", _damaged(F.col("tax_id")))
     is_right = F.col("firm") == normal_tax_id(F.col("counterparty_nip"))
-    reliability = (
-        _candidates(trial, _pointers(sightings, "off_trial"))
-        .groupBy("evidence")
-        .agg((F.count_if(is_right) / (F.count("*") + 1)).alias("confidence"))
-    )
-    # One row per combination of clue kinds.
-    rated = _candidates(unidentified, _pointers(sightings, "overall")).join(F.broadcast(reliability), "evidence")
+    share_right = F.count_if(is_right) / (F.count("*") + 1)
+    reliability = candidates.where(on_trial).groupBy("evidence").agg(share_right.alias("confidence"))
     best = (
-        rated.where(F.col("confidence") >= min_confidence)
+        candidates.where(~on_trial)
+        # One row per combination of clue kinds.
+        .join(F.broadcast(reliability), "evidence")
+        .where(F.col("confidence") >= min_confidence)
         .groupBy(*MENTION)
         .agg(F.max(F.struct("confidence", "firm", "evidence")).alias("best"))
     )
     kinds = (F.when(F.bit_get("best.evidence", F.lit(bit)) == 1, kind) for bit, kind in enumerate(CLUE_KINDS))
     return unidentified.join(best, MENTION, "left").select(
         *MENTION,
-        "account",
         "line_count",
         F.col("best.firm").alias("linked_nip"),
         "best.confidence",
@@ -59,38 +56,48 @@ def link_unidentified_counterparties(lines: DataFrame, min_confidence: float = 0
 
 
 def _mentions(lines: DataFrame) -> DataFrame:
-    """The mentions that name a counterparty in some way. Internal entries do not."""
-    sides = (F.col("debit_account"), F.col("credit_account"))
+    """The mentions that name a counterparty in some way, with their clues. Internal entries name none."""
+    sides, name = (F.col("debit_account"), F.col("credit_account")), F.col("counterparty_name")
     account = F.coalesce(*(F.when(is_counterparty_account(side), side) for side in sides))
+    drawn = F.pmod(F.xxhash64("document_number"), F.lit(_TRIAL_EVERY)) == 0
     return (
         lines.groupBy(*MENTION)
-        .agg(F.max(account).alias("account"), F.max(F.abs("amount_original")).alias("amount"), F.count("*").alias("line_count"))
-        .withColumn("tax_id", normal_tax_id(F.col("counterparty_nip")))
-        .where(F.col("account").isNotNull() | (F.trim("counterparty_name") != "") | (F.col("tax_id") != ""))
+        .agg(
+            F.max(_clue("account", account)).alias("account"),
+            _clue("amount", F.max(F.abs("amount_original")).cast("string")).alias("amount"),
+            F.count("*").alias("line_count"),
+        )
+        .where(F.col("account").isNotNull() | (F.trim(F.concat(name, "counterparty_nip")) != ""))
+        .withColumns(
+            {
+                "name": _clue("name", comparable_name(name)),
+                "first_word": _clue("first_word", F.lower(F.regexp_extract(name, r"[\p{L}\p{N}]+", 0))),
+                "tax_id": normal_tax_id(F.col("counterparty_nip")),
+            }
+        )
         .withColumn("is_identified", tax_id_status(F.col("tax_id")).isin("valid", "foreign"))
+        .withColumn("on_trial", F.col("is_identified") & drawn)
     )
 
 
 def _clue(kind: str, value: Column) -> Column:
-    """The bit of the kind, and a hash of the value that is null if there is none."""
-    clue = F.when(value != "", F.xxhash64(F.lit(kind), value))
+    """A hash of the kind and the value, null if the value is missing."""
+    return F.nullif(F.xxhash64(F.lit(kind), or_blank(value)), F.xxhash64(F.lit(kind), F.lit("")))
+
+
+def _tagged(kind: str, clue: Column) -> Column:
     return F.struct(F.lit(1 << CLUE_KINDS.index(kind)).alias("kind"), clue.alias("clue"))
 
 
 def _context_clues() -> Column:
-    name = F.col("counterparty_name")
-    return F.array(
-        _clue("account", F.col("account")),
-        _clue("name", comparable_name(name)),
-        _clue("first_word", F.regexp_extract(F.lower(name), r"[\p{L}\p{N}]+", 0)),
-        _clue("amount", F.col("amount").cast("string")),
-    )
+    return F.array(*(_tagged(kind, F.col(kind)) for kind in CLUE_KINDS if kind != "tax_id"))
 
 
 def _id_clues() -> Column:
     """The id whole and with each character left out. Ids one slip apart have one of these in common."""
     tax_id = F.col("tax_id")
-    return F.transform(F.sequence(F.lit(0), F.length(tax_id)), lambda at: _clue("tax_id", _without_character(tax_id, at)))
+    places = F.sequence(F.lit(0), F.length(tax_id))
+    return F.transform(places, lambda place: _tagged("tax_id", _clue("tax_id", _without_character(tax_id, place))))
 
 
 def _without_character(text: Column, index: Column) -> Column:
@@ -103,22 +110,24 @@ def _damaged(tax_id: Column) -> Column:
     return F.when(draw < F.length(tax_id), _without_character(tax_id, draw)).otherwise("")
 
 
-def _sightings(identified: DataFrame) -> DataFrame:
-    """How often each clue was seen with each firm: ``overall``, and on the documents that are ``off_trial``."""
-    counted = identified.withColumns({"overall": F.lit(1), "off_trial": (~F.col("on_trial")).cast("int")})
-    sums = [F.sum(name).alias(name) for name in ("overall", "off_trial")]
+def _pointers(identified: DataFrame) -> DataFrame:
+    """The firm with the majority of each clue's sightings: ``overall``, and on the documents ``off_trial``."""
+    counts = {"overall": F.lit(1), "off_trial": (~F.col("on_trial")).cast("int")}
+    counted, sums = identified.withColumns(counts), [F.sum(name).alias(name) for name in counts]
     firms = counted.groupBy("tax_id").agg(*sums)
     seen = counted.select(*firms.columns, F.inline(_context_clues())).union(firms.select("*", F.inline(_id_clues())))
-    return seen.dropna(subset="clue").groupBy("clue", F.col("tax_id").alias("firm")).agg(*sums)
+    sightings = seen.dropna(subset="clue").groupBy("clue", "tax_id").agg(*sums)
 
+    def majority(count: str) -> Column:
+        leader = F.max(F.struct(count, "tax_id"))
+        return F.when(leader[count] * 2 > F.sum(count), leader["tax_id"]).alias(count)
 
-def _pointers(sightings: DataFrame, count: str) -> DataFrame:
-    """The firm that holds the majority of each clue, where one does."""
-    leaders = sightings.groupBy("clue").agg(F.max(F.struct(count, "firm")).alias("leader"), F.sum(count).alias("seen"))
-    return leaders.where(F.col("leader")[count] * 2 > F.col("seen")).select("clue", "leader.firm")
+    return sightings.groupBy("clue").agg(*map(majority, counts))
 
 
 def _candidates(mentions: DataFrame, pointers: DataFrame) -> DataFrame:
     """Each firm that a mention's clues point to, with their kinds as the bits of ``evidence``."""
-    clues = mentions.select(*MENTION, F.inline(F.concat(_context_clues(), _id_clues())))
-    return lookup_join(clues, pointers, ["clue"]).groupBy(*MENTION, "firm").agg(F.bit_or("kind").alias("evidence"))
+    clues = mentions.select(*MENTION, "on_trial", F.inline(F.concat(_context_clues(), _id_clues())))
+    firm = F.when(F.col("on_trial"), F.col("off_trial")).otherwise(F.col("overall"))
+    pointed = lookup_join(clues, pointers, ["clue"]).where(firm.isNotNull())
+    return pointed.groupBy(*MENTION, "on_trial", firm.alias("firm")).agg(F.bit_or("kind").alias("evidence"))

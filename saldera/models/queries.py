@@ -1,40 +1,44 @@
-"""Models over a data folder. The default dates hold back the end of 2024, so predictions can be compared with facts."""
+"""Models, as named jobs over the input tables.
+
+The default dates hold back the end of 2024, so predictions can be compared with facts.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saldera.models import cash_planning, cost_accounts, linking, segments, unusual_documents
+from saldera.sources.tables import Source
 from saldera.staging.inputs import read_lines
 
 
-def suggest_cost_account(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
+def suggest_cost_account(spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """Learn from past purchase lines which cost account a new line belongs to."""
-    return cost_accounts.suggest_cost_account(read_lines(spark, data_dir), cutoff)
+    return cost_accounts.suggest_cost_account(read_lines(spark, source), cutoff)
 
 
-def predict_payment_delay(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
+def predict_payment_delay(spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1)) -> DataFrame:
     """Predict how many days after posting each new purchase invoice will be paid."""
-    return cash_planning.predict_payment_delay(read_lines(spark, data_dir), cutoff)
+    return cash_planning.predict_payment_delay(read_lines(spark, source), cutoff)
 
 
 def forecast_daily_cash(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 10, 1), last_day: date = date(2024, 12, 31)
+    spark: SparkSession, source: Source, first_day: date = date(2024, 10, 1), last_day: date = date(2024, 12, 31)
 ) -> DataFrame:
     """Forecast the daily bank inflows and outflows of a quarter from their history."""
-    return cash_planning.forecast_daily_cash(read_lines(spark, data_dir), first_day, last_day)
+    return cash_planning.forecast_daily_cash(read_lines(spark, source), first_day, last_day)
 
 
-def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Cluster customers into five segments by how recently, how often and how much they buy."""
-    return segments.segment_customers(read_lines(spark, data_dir))
+    return segments.segment_customers(read_lines(spark, source))
 
 
-def score_unusual_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_unusual_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all documents for audit review by how unusual their accounts, amounts, users and timing are."""
-    return unusual_documents.score_unusual_documents(read_lines(spark, data_dir))
+    return unusual_documents.score_unusual_documents(read_lines(spark, source))
 
 
-def link_unidentified_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_unidentified_counterparties(spark: SparkSession, source: Source) -> DataFrame:
     """Assign lines with a blank or mistyped tax id to a known firm."""
-    return linking.link_unidentified_counterparties(read_lines(spark, data_dir))
+    return linking.link_unidentified_counterparties(read_lines(spark, source))

@@ -1,6 +1,6 @@
 """Customer segments by how recently, how often and how much they buy."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,24 +36,27 @@ def segment_customers(lines: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     customers = materialize(buying_habits(lines))
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(1))
-    points = customers.withColumn("point", _standardised(customers))
-    cells = materialize(points.groupBy(F.array(*(F.round(F.col("point")[axis] / _CELL) * _CELL for axis in range(len(MEASURES)))).alias("point")).count())
-    # The starting centres are drawn per partition, so a layout fixed by the data makes them the same on any cluster.
-    training = cells.repartition(cells.count() // _CELLS_PER_PARTITION + 1, "point").sortWithinPartitions("point")
-    features = array_to_vector(F.col("point"))
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=0.005).fit(training.withColumn("features", features))
-
-    clustered = model.transform(points.withColumn("features", features))
+    axes = _standardised(customers)
+    model = _fit(customers, axes, KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=0.005))
+    clustered = model.transform(customers.withColumn("features", array_to_vector(F.array(*axes))))
     means = clustered.groupBy("prediction").agg(F.avg("revenue").alias("mean_revenue"))
     # One row per segment.
-    numbers = F.broadcast(means.withColumn("segment", F.row_number().over(Window.orderBy("mean_revenue", "prediction"))))
-    return clustered.join(numbers, "prediction").select(*customers.columns, "segment")
+    numbers = means.withColumn("segment", F.row_number().over(Window.orderBy("mean_revenue", "prediction")))
+    return clustered.join(F.broadcast(numbers), "prediction").select(*customers.columns, "segment")
+
+
+def _fit(customers: DataFrame, axes: list[Column], kmeans: KMeans) -> KMeansModel:
+    """Fit to the occupied cells of a fine grid, so that an iteration costs the same for any number of customers."""
+    cell = F.array(*(F.round(axis / _CELL) * _CELL for axis in axes))
+    cells = materialize(customers.groupBy(cell.alias("cell")).count())
+    # The starting centres are drawn per partition, so a layout fixed by the data makes them the same on any cluster.
+    laid_out = cells.repartition(cells.count() // _CELLS_PER_PARTITION + 1, "cell").sortWithinPartitions("cell")
+    return kmeans.fit(laid_out.withColumn("features", array_to_vector(F.col("cell"))))
 
 
-def _standardised(customers: DataFrame) -> Column:
-    """The logarithms of the measures at mean 0 and variance 1, as an array. A constant measure is 0."""
+def _standardised(customers: DataFrame) -> list[Column]:
+    """The logarithms of the measures at mean 0 and variance 1. A constant measure is 0."""
     logs = [F.log1p(name) for name in MEASURES]
     # Rounding hides the last bits, which depend on the order in which partial sums arrive.
     moments = customers.agg(*(F.array(F.round(F.avg(log), 8), F.round(F.stddev_pop(log), 8)) for log in logs)).first()
-    scaled = ((log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True))
-    return F.array(*scaled)
+    return [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True)]

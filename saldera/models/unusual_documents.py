@@ -42,22 +42,23 @@ def learn_surprises(lines: DataFrame) -> DataFrame:
     counts = _observations(lines).groupBy("context", "observation").count()
     commonest = counts.groupBy("context").agg(F.max("count").alias("commonest"))
     surprise = F.log2(F.col("commonest") / F.col("count")) - ORDINARY_BITS
-    return lookup_join(counts, commonest, ["context"]).where(surprise > 0).select("observation", surprise.alias("surprise"))
+    rare = lookup_join(counts, commonest, ["context"]).where(surprise > 0)
+    return rare.select("observation", surprise.alias("surprise"))
 
 
 def score_unusual_documents(lines: DataFrame) -> DataFrame:
     """All documents with their ``audit_rank`` from 1, their ``score``, and the ``main_reason`` for it."""
     names = list(aspects())
     surprises = broadcast_if_small(materialize(learn_surprises(lines)))
-    once_per_line = F.col("aspect") == 0
+    once_per_line, surprise = F.col("aspect") == 0, F.coalesce("surprise", F.lit(0.0))
+    greatest = (F.max(F.when(F.col("aspect") == index, surprise).otherwise(0.0)) for index in range(len(names)))
     documents = (
         _observations(lines)
         .join(surprises, "observation", "left")
+        .where(once_per_line | (surprise > 0))
         .groupBy("document_number")
         .agg(
-            F.array(
-                *(F.coalesce(F.max(F.when(F.col("aspect") == index, F.col("surprise"))), F.lit(0.0)) for index in range(len(names)))
-            ).alias("surprises"),
+            F.array(*greatest).alias("surprises"),
             F.count_if(once_per_line).alias("line_count"),
             F.sum(F.when(once_per_line, F.abs("amount_pln"))).alias("document_value"),
         )
@@ -73,7 +74,8 @@ def score_unusual_documents(lines: DataFrame) -> DataFrame:
         (-score).alias("by_score"),
         (-F.col("document_value")).alias("by_value"),
     )
-    ranked = OrderedGroups(scored, [], ["by_score", "by_value", "document_number"]).running_totals(audit_rank=F.lit(1))
+    in_order = OrderedGroups(scored, [], ["by_score", "by_value", "document_number"], F.lit(True))
+    ranked = in_order.running_totals(audit_rank=F.lit(1))
     return ranked.select("document_number", "audit_rank", "score", "main_reason", "line_count", "document_value")
 
 
@@ -82,7 +84,8 @@ def _observations(lines: DataFrame) -> DataFrame:
 
     def observed(index: int, context: list[Column], value: list[Column]) -> Column:
         within = F.xxhash64(F.lit(index), *context)
-        return F.struct(F.lit(index).alias("aspect"), within.alias("context"), F.xxhash64(within, *value).alias("observation"))
+        observation = F.xxhash64(within, *value).alias("observation")
+        return F.struct(F.lit(index).alias("aspect"), within.alias("context"), observation)
 
     observations = (observed(index, *aspect) for index, aspect in enumerate(aspects().values()))
     return lines.select("document_number", "amount_pln", F.inline(F.array(*observations)))

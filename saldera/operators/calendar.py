@@ -25,6 +25,5 @@ def _fill(totals: DataFrame, period: str, keys: Sequence[str], until: Column | N
     stretches = totals.withColumn("_last", F.coalesce(before_next, F.col(period) if until is None else until))
     periods = stretches.withColumn("_period", F.explode(F.sequence(period, "_last", step)))
     active = F.col("_period") == F.col(period)
-    return periods.select(
-        *keys, F.col("_period").alias(period), *(F.when(active, F.col(name)).otherwise(0).alias(name) for name in measures)
-    )
+    filled = (F.when(active, F.col(name)).otherwise(0).alias(name) for name in measures)
+    return periods.select(*keys, F.col("_period").alias(period), *filled)

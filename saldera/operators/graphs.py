@@ -123,10 +123,9 @@ def _lowest_reachable(edges: DataFrame, seed: int) -> DataFrame:
     labels = materialize(nodes.withColumn("label", _ranked("node", seed)))
     while True:
         offers = flows.join(labels.withColumnRenamed("node", "src"), [*flow, "src"]).select(*flow, "dst", "label")
-        options = labels.select(*flow, "node", "label", F.col("label").alias("own")).union(offers.select("*", F.lit(None)))
-        labels = materialize(
-            options.groupBy(*flow, "node").agg(F.min("label").alias("label"), (F.min("label") < F.min("own")).alias("fell"))
-        )
+        held = labels.select(*flow, "node", "label", F.col("label").alias("own"))
+        options = held.union(offers.select("*", F.lit(None))).groupBy(*flow, "node")
+        labels = materialize(options.agg(F.min("label").alias("label"), (F.min("label") < F.min("own")).alias("fell")))
         if labels.where("fell").isEmpty():
             break
         feeders = flows.groupBy(*flow, "dst").agg(F.min("src"), F.count("*")).toDF(*flow, "src", "feeder", "feeders")

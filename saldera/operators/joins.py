@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 * 1024 * 1024
+from saldera.session import shuffle_partitions
+from saldera.storage.scratch import materialize
+
+BROADCAST_BYTES = 8 * 1024 * 1024
 # A tile of a many-to-many join pairs about this many rows of one side with as many of the other.
 TILE_SIDE = 500
 # How many of the heaviest keys are tiled. This bounds the broadcast; all other keys are still joined in full.
@@ -22,14 +25,23 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     return F.broadcast(frame) if estimated_bytes(frame) <= max_bytes else frame
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Sequence[Column], how: str = "inner") -> DataFrame:
+def with_keys_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``wanted`` in all of its columns.
+
+    ``wanted`` is stored first so that its size is known. When it is small, as it is for a search of exceptions,
+    ``rows`` are filtered as they are scanned instead of being shuffled.
+    """
+    return rows.join(broadcast_if_small(materialize(wanted)), wanted.columns, "left_semi")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str | Column], how: str = "inner") -> DataFrame:
     """Join many ``rows`` per key with an aggregated ``lookup`` that has one or a few.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an aggregate that is
-    already partitioned by the key does not. Rebalancing gives it that shuffle. A lookup that turns out small is
-    broadcast at run time instead.
+    already partitioned by the key does not. Rebalancing gives it that shuffle, unless it is small enough to broadcast.
     """
-    return rows.join(lookup.hint("rebalance"), list(on), how)
+    is_small = estimated_bytes(lookup) <= BROADCAST_BYTES
+    return rows.join(lookup.hint("broadcast" if is_small else "rebalance"), list(on), how)
 
 
 def tiled_join(
@@ -44,7 +56,7 @@ def tiled_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A tiled join is inner or left, not {how!r}")
     keys = list(keys)
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     strips = F.broadcast(_heavy_keys(left, right, keys, tile_side, partitions))
     tile = [*keys, "_left_strip", "_right_strip"]
 

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldera.operators.hot_keys import hot_keys
 from saldera.operators.joins import lookup_join
 from saldera.operators.ordered import OrderedGroups
+from saldera.storage.scratch import materialize
 
 
 def lower_median(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per key with the median of its non-null values as ``name``, the lower of two middle values."""
-    histogram = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    ordered = OrderedGroups(histogram, keys, [value])
-    sizes = ordered.rows.groupBy(*keys).agg(F.sum("_rows").alias("_size"))
-    ranked = lookup_join(ordered.running_totals(_rank=F.col("_rows")), sizes, keys)
-    half = F.col("_size") / 2
-    holds_middle = (F.col("_rank") >= half) & (F.col("_rank") - F.col("_rows") < half)
-    return ranked.where(holds_middle).select(*keys, F.col(value).alias(name))
+    histogram = materialize(frame.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
+    count, rank, half = F.col("count"), F.col("rank"), F.col("size") / 2
+    ranked = OrderedGroups(histogram, keys, [value], hot_keys(histogram, keys)).running_totals(rank=count)
+    sized = lookup_join(ranked, histogram.groupBy(*keys).agg(F.sum(count).alias("size")), keys)
+    return sized.where((rank >= half) & (rank - count < half)).select(*keys, F.col(value).alias(name))

@@ -5,16 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldera.functions.periods import month_label, month_of
+from saldera.functions.periods import month_label
 from saldera.storage.warehouse import Warehouse
 
 MONTHLY_LEDGER = "staging.monthly_ledger"
 UNDATED = "undated"
 
 
-def posting_month(day: Column | str = "posting_date") -> Column:
+def posting_month() -> Column:
     """The part of the table that a line belongs to: ``yyyy-MM`` or ``undated``."""
-    return F.coalesce(month_label(day), F.lit(UNDATED))
+    return F.coalesce(month_label("posting_date"), F.lit(UNDATED))
 
 
 def completed_months(warehouse: Warehouse) -> dict[str, int]:
@@ -42,20 +42,21 @@ def backfill(
 
     completed = completed_months(warehouse)
     kept = {month: run for month, run in completed.items() if not is_redone(month)}
-    present = staged.select(month_of(day).alias("month")).distinct().select(posting_month("month"))
-    wanted = sorted(month for (month,) in present.collect() if month not in kept)
-
     run = warehouse.notes(MONTHLY_LEDGER).get("runs", 0) + 1
-    notes = {"runs": run, "completed": kept | dict.fromkeys(wanted, run)}
-    rows = staged.where(posting_month().isin(wanted))
-    warehouse.replace_parts(MONTHLY_LEDGER, rows, posting_month(), clear=completed.keys() - kept, notes=notes)
-    return wanted
+    # Lines are stored roughly in order of entry, so a task meets few months and they are written without a shuffle.
+    return warehouse.replace_parts(
+        MONTHLY_LEDGER,
+        staged.where(~posting_month().isin(list(kept))),
+        posting_month(),
+        clear=completed.keys() - kept,
+        notes_for=lambda written: {"runs": run, "completed": kept | dict.fromkeys(written, run)},
+    )
 
 
 def month_summary(warehouse: Warehouse) -> DataFrame:
     """Lines, documents and amount of each stored month, and the run that wrote it."""
     completed = completed_months(warehouse)
-    runs = F.map_from_arrays(F.lit(list(completed)).cast("array<string>"), F.lit(list(completed.values())).cast("array<int>"))
+    runs = F.map_from_arrays(F.lit(list(completed)), F.lit(list(completed.values()))).cast("map<string,int>")
     months = warehouse.read(MONTHLY_LEDGER).groupBy(posting_month().alias("posting_month")).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("document_number").alias("document_count"),

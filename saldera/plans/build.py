@@ -90,7 +90,7 @@ def build(warehouse: Warehouse, raw: DataFrame | None = None, chart: DataFrame |
 
 
 def report_digest(warehouse: Warehouse) -> DataFrame:
-    """The three stored reports on one page: an ``amount`` and a ``row_count`` per ``report``, month number and ``item``."""
+    """The three stored reports on one page: an amount and a row count per report, month number and item."""
     pl, payables, vat = (warehouse.read(report_table(report)) for report in REPORTS)
     by_month_and_status = payables.groupBy(F.month("invoice_date"), "payment_status")
     digests = (

@@ -1,15 +1,15 @@
-"""Runs of several steps over a data folder."""
+"""Runs of several steps, as named jobs over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saldera.plans.backfill import UNDATED, backfill, completed_months, month_summary
+from saldera.sources.tables import Source, target_for
 from saldera.staging.inputs import read_staged
-from saldera.storage.warehouse import Warehouse
 
 
-def backfill_monthly_ledger(spark: SparkSession, data_dir: str, first_run_until: str = "2023-12") -> DataFrame:
+def backfill_monthly_ledger(spark: SparkSession, source: Source, first_run_until: str = "2023-12") -> DataFrame:
     """Store the staged ledger by month in three runs: the old months, whatever is missing, and the latest again."""
-    warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
+    warehouse, staged = target_for(spark, source), read_staged(spark, source)
     backfill(warehouse, staged, last=first_run_until)
     backfill(warehouse, staged)
     if latest := max(completed_months(warehouse).keys() - {UNDATED}, default=None):

@@ -10,6 +10,7 @@ from saldera.functions.accounts import is_cash
 from saldera.functions.money import to_grosz, total
 from saldera.functions.periods import YEAR_AND_MONTH
 from saldera.functions.tax_ids import normal_tax_id, tax_id_status
+from saldera.operators.hot_keys import hot_keys
 from saldera.operators.joins import broadcast_if_small
 from saldera.operators.medians import lower_median
 from saldera.operators.ordered import OrderedGroups
@@ -17,9 +18,9 @@ from saldera.staging.ledger import dated
 from saldera.storage.scratch import materialize
 
 
-def wrong_vat_rates(lines: DataFrame, rate: Decimal = Decimal("0.23"), tolerance: Decimal = Decimal("0.05")) -> DataFrame:
+def wrong_vat_rates(lines: DataFrame, rate: Decimal = books.VAT_RATE, leeway: Decimal = Decimal("0.05")) -> DataFrame:
     """Invoices and credit notes that have full-rate VAT, but not ``rate`` times their net amount."""
-    debit, credit = F.col("debit_account"), F.col("credit_account")
+    debit, credit, amount = F.col("debit_account"), F.col("credit_account"), F.col("amount_pln")
     is_purchase = F.col("document_type") == books.PURCHASE
     is_sales_vat = (debit == books.OUTPUT_VAT_ACCOUNT) & (credit != books.EXPORT_VAT_ACCOUNT)
     is_vat = F.when(is_purchase, debit == books.INPUT_VAT_ACCOUNT).otherwise(is_sales_vat)
@@ -27,10 +28,10 @@ def wrong_vat_rates(lines: DataFrame, rate: Decimal = Decimal("0.23"), tolerance
     documents = (
         lines.where(F.col("document_type").isin(books.PURCHASE, books.SALE, books.CREDIT_NOTE) & (is_vat | is_net))
         .groupBy("document_number", "document_type")
-        .agg(total("amount_pln", is_net).alias("net_amount"), F.sum(F.when(is_vat, F.col("amount_pln"))).alias("vat_amount"))
+        .agg(total(amount, is_net).alias("net_amount"), F.sum(F.when(is_vat, amount)).alias("vat_amount"))
         .withColumn("expected_vat", to_grosz(F.col("net_amount") * rate))
     )
-    return documents.where(F.abs(F.col("vat_amount") - F.col("expected_vat")) > tolerance)
+    return documents.where(F.abs(F.col("vat_amount") - F.col("expected_vat")) > leeway)
 
 
 def wrong_conversions(lines: DataFrame, max_deviation: Decimal = Decimal("0.05")) -> DataFrame:
@@ -44,14 +45,16 @@ def wrong_conversions(lines: DataFrame, max_deviation: Decimal = Decimal("0.05")
         .when(F.abs(product - F.col("amount_pln")) > books.TOLERANCE, "wrong_product")
         .when(F.abs(rate - day_rate) > F.abs(day_rate) * max_deviation, "odd_rate")
     )
-    shown = ["document_number", "document_date", "currency", "amount_original", "exchange_rate", "amount_pln", "day_rate"]
+    shown = ["document_number", "document_date", "currency", "amount_original", rate, "amount_pln", day_rate]
     rated = lines.join(broadcast_if_small(day_rates), day, "left")
     return rated.select(*shown, problem.alias("problem")).dropna(subset="problem")
 
 
 def tax_id_report(lines: DataFrame) -> DataFrame:
     """Every counterparty tax id with its validity, and how much is booked against it."""
-    booked = lines.groupBy("counterparty_nip").agg(F.count("*").alias("line_count"), F.sum("amount_pln").alias("total_pln"))
+    booked = lines.groupBy("counterparty_nip").agg(
+        F.count("*").alias("line_count"), F.sum("amount_pln").alias("total_pln")
+    )
     return booked.withColumn("normal_id", normal_tax_id(F.col("counterparty_nip"))).select(
         "counterparty_nip", "normal_id", tax_id_status(F.col("normal_id")).alias("status"), "line_count", "total_pln"
     )
@@ -87,14 +90,34 @@ def document_number_gaps(raw: DataFrame) -> DataFrame:
     """The runs of missing serials in every series of document numbers, which show an incomplete export."""
     number = F.col("document_number")
     digits = F.substring_index(number, "/", -1)
-    serials = raw.where(number.rlike(r"/[0-9]{1,18}\z")).select(
-        F.left(number, F.length(number) - F.length(digits) - 1).alias("series"), digits.try_cast("bigint").alias("serial")
+    serials = raw.where(number.contains("/") & digits.rlike(r"\A[0-9]{1,18}\z")).select(
+        F.left(number, F.length(number) - F.length(digits) - 1).alias("series"),
+        digits.try_cast("bigint").alias("serial"),
     )
+    edges = materialize(_edges_of_runs(serials))
+    neighbours = OrderedGroups(edges, ["series"], ["serial"], hot_keys(edges, ["series"])).with_previous()
     serial, previous = F.col("serial"), F.col("previous.serial")
-    neighbours = OrderedGroups(serials.distinct(), ["series"], ["serial"]).with_previous()
-    return neighbours.where(serial - previous > 1).select(
+    return neighbours.where(F.col("starts_run") & (serial - previous > 1)).select(
         "series",
         (previous + 1).alias("first_missing"),
         (serial - 1).alias("last_missing"),
         (serial - previous - 1).alias("missing_count"),
     )
+
+
+def _edges_of_runs(serials: DataFrame) -> DataFrame:
+    """The serials that start or end an unbroken run within their block of 64. Only they can border on a gap.
+
+    A block is shuffled as the bits of one number, instead of as a row for each of its documents.
+    """
+    serial, present, offset = F.col("serial"), F.col("present"), F.col("offset")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (serial % 64).cast("int"))
+    blocks = serials.groupBy("series", F.shiftright(serial, 6).alias("block")).agg(F.bit_or(bit).alias("present"))
+    after_another, before_another = F.shiftleft(present, 1), F.shiftrightunsigned(present, 1)
+    edges = present.bitwiseAND(F.bitwise_not(after_another.bitwiseAND(before_another)))
+    places = blocks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    return places.where(F.bit_get(edges, offset) == 1).select(
+        "series",
+        (F.col("block") * 64 + offset).alias("serial"),
+        (F.bit_get(after_another, offset) == 0).alias("starts_run"),
+    )

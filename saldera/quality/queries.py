@@ -1,4 +1,4 @@
-"""Data checks over a data folder."""
+"""Data checks, as named jobs over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,25 +7,24 @@ from saldera.quality.checks import null_rows
 from saldera.reports.payables import payable_status_counts
 from saldera.reports.profit_and_loss import pl_by_period
 from saldera.reports.vat import vat_summary
-from saldera.sources.tables import read_table
+from saldera.sources.tables import Source, read_table, target_for
 from saldera.staging.inputs import read_lines, read_staged
 from saldera.staging.ledger import attach_chart
-from saldera.storage.warehouse import Warehouse
 
 
-def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Run and record all checks on the staged ledger and the three main reports, with the failure count of each."""
-    return suite.record_results(Warehouse.scratch(spark), suite.run_checks(_checked_tables(spark, data_dir)))
+    return suite.record_results(target_for(spark, source), suite.run_checks(_checked_tables(spark, source)))
 
 
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
     """List the values outside the allowed sets in staging and reports."""
-    return suite.all_offending_values(_checked_tables(spark, data_dir))
+    return suite.all_offending_values(_checked_tables(spark, source))
 
 
-def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null_rows(spark: SparkSession, source: Source) -> DataFrame:
     """List the staged lines that break a not-null check, with enough detail to find them in the books."""
-    return null_rows(read_staged(spark, data_dir), suite.CHECKS["stage_ledger"]).select(
+    return null_rows(read_staged(spark, source), suite.CHECKS["stage_ledger"]).select(
         "column_name",
         "document_number",
         "document_category",
@@ -38,44 +37,44 @@ def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_double_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_double_entry(spark: SparkSession, source: Source) -> DataFrame:
     """Find documents whose debit and credit totals differ by more than a grosz."""
-    return suite.unbalanced_documents(read_staged(spark, data_dir))
+    return suite.unbalanced_totals(read_staged(spark, source))
 
 
-def check_vat_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_vat_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Find months whose input and output VAT are implausibly far apart."""
-    return suite.vat_out_of_bounds(vat_summary(read_lines(spark, data_dir)))
+    return suite.vat_out_of_bounds(vat_summary(read_lines(spark, source)))
 
 
-def check_vat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_vat_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Find invoices and credit notes whose full-rate VAT is not 23% of their net amount."""
-    return consistency.wrong_vat_rates(read_lines(spark, data_dir))
+    return consistency.wrong_vat_rates(read_lines(spark, source))
 
 
-def check_fx_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_fx_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """Find lines whose PLN amount does not follow from amount and rate, or whose rate is unusual for the day."""
-    return consistency.wrong_conversions(read_lines(spark, data_dir))
+    return consistency.wrong_conversions(read_lines(spark, source))
 
 
-def check_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_tax_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Validate every counterparty tax id by form and check digit."""
-    return consistency.tax_id_report(read_lines(spark, data_dir))
+    return consistency.tax_id_report(read_lines(spark, source))
 
 
-def payroll_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Give monthly payroll and count the documents that do not clear."""
-    return consistency.payroll_reconciliation(read_lines(spark, data_dir))
+    return consistency.payroll_reconciliation(read_lines(spark, source))
 
 
-def document_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find the missing numbers in every document series."""
-    return consistency.document_number_gaps(read_table(spark, data_dir, "raw_ledger"))
+    return consistency.document_number_gaps(read_table(spark, source, "raw_ledger"))
 
 
-def _checked_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    lines = read_lines(spark, data_dir)
-    staged = attach_chart(lines, read_table(spark, data_dir, "chart_of_accounts"))
+def _checked_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    lines = read_lines(spark, source)
+    staged = attach_chart(lines, read_table(spark, source, "chart_of_accounts"))
     return {
         "stage_ledger": staged,
         "pl_by_period": pl_by_period(staged),

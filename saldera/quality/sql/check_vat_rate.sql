@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, if(document_type = 'FV', debit_account = '223-1', debit_account = '222-1' AND credit_account <> '222-0') AS is_vat,
+    SELECT *, if(document_type = 'FV', debit_account = '223-1', debit_account = '222-1'
+               AND credit_account <> '222-0') AS is_vat,
            if(document_type = 'FV', NOT starts_with(debit_account, '22'), credit_account = '222-1') AS is_net
     FROM ${journal_lines} WHERE document_type IN ('FV', 'FS', 'NK')
 )

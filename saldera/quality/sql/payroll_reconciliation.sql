@@ -5,8 +5,10 @@ WITH lines AS (
     FROM ${dated_lines}
 ), documents AS (
     SELECT posting_year, posting_month_num, sum(if(kind = 'gross', amount_pln, 0)) AS gross_pay,
-           sum(if(kind = '220-ZUS', amount_pln, 0)) AS social_insurance, sum(if(kind = '220-US', amount_pln, 0)) AS income_tax,
-           sum(if(kind = 'net', amount_pln, 0)) AS net_pay, gross_pay - social_insurance - income_tax - net_pay AS uncleared
+           sum(if(kind = '220-ZUS', amount_pln, 0)) AS social_insurance,
+           sum(if(kind = '220-US', amount_pln, 0)) AS income_tax,
+           sum(if(kind = 'net', amount_pln, 0)) AS net_pay,
+           gross_pay - social_insurance - income_tax - net_pay AS uncleared
     FROM lines WHERE kind IS NOT NULL GROUP BY 1, 2, document_number
 )
 SELECT posting_year, posting_month_num, sum(COLUMNS(* EXCLUDE (posting_year, posting_month_num))),

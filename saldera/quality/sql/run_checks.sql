@@ -1,6 +1,7 @@
 WITH nulls AS (
     SELECT 'stage_ledger' AS target, * FROM (
-        SELECT count(*) - count(COLUMNS(['document_number', 'document_category', 'posting_date', 'amount_pln', 'currency',
+        SELECT count(*) - count(COLUMNS(['document_number', 'document_category', 'posting_date', 'amount_pln',
+                   'currency',
                                          'is_correction', 'debit_account', 'credit_account']))
         FROM ${stage_ledger}
     ) UNPIVOT (failures FOR column_name IN (COLUMNS(*)))

@@ -17,6 +17,7 @@ from saldera.conventions import (
     TOLERANCE,
     VAT_GAP_BOUND,
 )
+from saldera.operators.joins import with_keys_in
 from saldera.quality.checks import AcceptedValues, Assertion, Check, NotNull, count_failures, offending_values
 from saldera.reports import payables, vat
 from saldera.reports.general_ledger import side_totals
@@ -29,9 +30,18 @@ log = logging.getLogger(__name__)
 
 
 def unbalanced_documents(staged: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """Documents whose debits and credits differ. A line has one amount, so only a blank account can cause that."""
-    totals = staged.groupBy("document_number").agg(*side_totals())
-    return totals.where(F.abs(F.col("total_debit") - F.col("total_credit")) > tolerance)
+    """The numbers of the documents whose debits and credits differ.
+
+    A line has one amount for both sides, so only the few lines with a blank account have to be added up.
+    """
+    one_sided = staged.where((F.col("debit_account") == "") | (F.col("credit_account") == ""))
+    totals = one_sided.groupBy("document_number").agg(*side_totals())
+    return totals.where(F.abs(F.col("total_debit") - F.col("total_credit")) > tolerance).select("document_number")
+
+
+def unbalanced_totals(staged: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """The debit and credit totals, over all their lines, of the :func:`unbalanced_documents`."""
+    return with_keys_in(staged, unbalanced_documents(staged, tolerance)).groupBy("document_number").agg(*side_totals())
 
 
 def vat_out_of_bounds(vat_summary: DataFrame, bound: Decimal = VAT_GAP_BOUND) -> DataFrame:

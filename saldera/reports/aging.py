@@ -61,6 +61,7 @@ def customer_movements(lines: DataFrame) -> DataFrame:
         F.substr("account", F.length(prefix) + 1).alias("customer"),
         "posting_date",
         "document_number",
+        is_sale.alias("is_invoice"),
         F.when(is_sale, F.col("amount_pln")).otherwise(-F.col("amount_pln")).alias("amount"),
     )
 
@@ -81,11 +82,11 @@ def receivables_month_end_aging(lines: DataFrame) -> DataFrame:
         return F.struct(F.lit(measure).alias("measure"), month_of(on).alias("month"))
 
     ageing = (event(_charged(days), F.date_add(day, days)) for days in AGE_BANDS.values())
-    events = documents.select(
-        "customer", F.abs(net).alias("size"), F.inline(F.when(net > 0, F.array(*ageing)).otherwise(F.array(event("settled", day))))
-    )
+    happenings = F.when(net > 0, F.array(*ageing)).otherwise(F.array(event("settled", day)))
+    events = documents.select("customer", F.abs(net).alias("size"), F.inline(happenings))
     measures = ["settled", *map(_charged, AGE_BANDS.values())]
-    monthly = events.groupBy("customer", "month").agg(*(total("size", F.col("measure") == m).alias(m) for m in measures))
+    sums = (total("size", F.col("measure") == name).alias(name) for name in measures)
+    monthly = events.groupBy("customer", "month").agg(*sums)
 
     history = Window.partitionBy("customer").orderBy("month")
     to_date = monthly.withColumns({name: or_zero(F.sum(name).over(history)) for name in measures})

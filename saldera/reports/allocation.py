@@ -1,19 +1,14 @@
-"""Which supplier invoices a payment settles, when it does not say so itself."""
+"""Settling supplier invoices in order of age, as the law assumes when a payment names none."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldera.functions.money import or_zero
-from saldera.operators.joins import lookup_join, tiled_join
+from saldera.functions.money import or_zero, positive_part
+from saldera.operators.hot_keys import hot_keys
 from saldera.operators.ordered import OrderedGroups
 from saldera.reports.aging import supplier_documents
 from saldera.reports.payables import supplier_lines
 from saldera.schemas import TOTAL
-from saldera.staging.ledger import dated
-from saldera.storage.scratch import materialize
-
-# Payments of one supplier, day and amount have the same matches, so they are searched once.
-_SEARCH = ["supplier_account", "payment_date", "payment_amount"]
 
 
 def payables_oldest_first(lines: DataFrame) -> DataFrame:
@@ -23,13 +18,18 @@ def payables_oldest_first(lines: DataFrame) -> DataFrame:
     of a charge and a settlement, and each overlap begins where one of the two begins. So one sweep over the starting
     points finds them all, without comparing pairs.
     """
-    net = F.col("net")
+    supplier, in_turn = ["supplier_account"], ["posting_date", "document_number"]
+    net, is_charge = F.col("net"), F.col("is_charge")
+    hot = hot_keys(supplier_lines(lines), supplier)
     items = supplier_documents(lines).where(net != 0).withColumn("is_charge", net > 0)
-    in_turn = OrderedGroups(items, ["supplier_account", "is_charge"], ["posting_date", "document_number"])
-    stretches = in_turn.running_totals(end=F.abs(net)).withColumn("start", F.col("end") - F.abs(net))
+    laid_out = OrderedGroups(items, supplier, in_turn, hot).running_totals(
+        charged=positive_part(net), settled=positive_part(-net)
+    )
+    end = or_zero(F.when(is_charge, F.col("charged")).otherwise(F.col("settled")))
+    stretches = laid_out.select(*supplier, *in_turn, is_charge, (end - F.abs(net)).alias("start"), end.alias("end"))
 
-    item, is_charge = F.struct("posting_date", "document_number", "end"), F.col("is_charge")
-    swept = OrderedGroups(stretches.drop("net"), ["supplier_account"], ["start", "is_charge"]).carry_forward(
+    item = F.struct(*in_turn, "end")
+    swept = OrderedGroups(stretches, supplier, ["start", "is_charge"], hot).carry_forward(
         charge=F.when(is_charge, item), settlement=F.when(~is_charge, item)
     )
     overlap = F.least("charge.end", "settlement.end") - F.col("start")
@@ -42,125 +42,3 @@ def payables_oldest_first(lines: DataFrame) -> DataFrame:
         overlap.cast(TOTAL).alias("allocated"),
         F.datediff("settlement.posting_date", "charge.posting_date").alias("days_to_settle"),
     )
-
-
-def match_payments_by_amount(lines: DataFrame, max_age_days: int = 120) -> DataFrame:
-    """For each payment, the smallest sets of one to three recent invoices of its supplier that add up to it exactly.
-
-    Invoices of one supplier, day and amount form a lot and are counted, never enumerated. Only payments without a
-    smaller match go on to the next size. A set is found from its largest invoice, by looking the rest of the amount up
-    among single lots or among pairs of lots, so no triples are built. The work for two and three invoices still grows
-    with the square of the lots that one supplier has within ``max_age_days``; it is spread evenly over the tasks.
-    """
-    documents = materialize(
-        supplier_lines(dated(lines))
-        .groupBy("supplier_account", "is_invoice", "posting_date", "document_number")
-        .agg(F.sum("amount_pln").alias("amount"))
-        .where(F.col("amount") > 0)
-    )
-    payments = documents.where(~F.col("is_invoice")).select(
-        "supplier_account",
-        F.col("posting_date").alias("payment_date"),
-        F.col("document_number").alias("payment_document"),
-        F.col("amount").alias("payment_amount"),
-    )
-    invoices = documents.where("is_invoice").select(
-        "supplier_account", F.struct("amount", "posting_date").alias("lot"), "document_number"
-    )
-    lots = invoices.groupBy("supplier_account", "lot").agg(F.count("*").alias("lot_size"))
-    matches = _SetSearch(lots, max_age_days).smallest_matches(payments.select(*_SEARCH).distinct())
-
-    # A match is unique only if it takes its lots whole, so this names at most three invoices per payment.
-    unique = matches.where(F.col("match_count") == 1).select(*_SEARCH, F.explode(F.array_distinct("lots")).alias("lot"))
-    numbers = F.array_join(F.sort_array(F.collect_list("document_number")), "|")
-    named = unique.join(invoices, ["supplier_account", "lot"]).groupBy(*_SEARCH).agg(numbers.alias("invoice_documents"))
-    return lookup_join(payments, matches.join(named, _SEARCH, "left"), _SEARCH, "left").select(
-        *payments.columns,
-        F.array_size("lots").alias("set_size"),
-        F.coalesce("match_count", F.lit(0)).alias("match_count"),
-        "invoice_documents",
-    )
-
-
-class _SetSearch:
-    """Finds sets of lots by their sum. Time is cut into blocks so that lots within reach meet in an equi-join."""
-
-    _BLOCK = ["supplier_account", "block"]
-
-    def __init__(self, lots: DataFrame, max_age_days: int):
-        self._max_age_days = max_age_days
-        self._lots = lots.withColumn("block", self._block(F.col("lot.posting_date")))
-
-    def smallest_matches(self, searches: DataFrame) -> DataFrame:
-        """Per search that has any: the ``match_count`` of its smallest sets, and the ``lots`` of one of them."""
-        of_one = materialize(self._tally(self._complete(searches.withColumn("rest", F.col("payment_amount")), self._singles())))
-        left = searches.join(of_one, _SEARCH, "left_anti")
-        openings = materialize(self._openings(left))
-        of_two = materialize(self._tally(self._extend(openings, self._singles())))
-        openings = lookup_join(openings, of_two, _SEARCH, "left_anti")
-        of_three = materialize(self._tally(self._extend(openings, self._pairs(openings))))
-        return of_one.union(of_two).union(of_three)
-
-    def _singles(self) -> DataFrame:
-        """Sets of one. Every set has ascending ``lots``, their sum ``rest``, its dates and the ``ways`` to pick it."""
-        return self._lots.select(
-            *self._BLOCK,
-            F.array("lot").alias("lots"),
-            F.col("lot.amount").alias("rest"),
-            F.col("lot.posting_date").alias("first_date"),
-            F.col("lot.posting_date").alias("last_date"),
-            F.col("lot_size").alias("ways"),
-        )
-
-    def _pairs(self, openings: DataFrame) -> DataFrame:
-        """Sets of two, only where and as large as some opening could use them."""
-        demand = self._in_reach(openings).groupBy(*self._BLOCK).agg(F.max("rest").alias("largest_rest"))
-        wanted = lookup_join(self._singles(), demand, self._BLOCK).where(F.col("rest") * 2 <= F.col("largest_rest"))
-        nearby = self._lots.withColumn("block", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)))
-        pairs = self._add_lot(tiled_join(wanted, nearby, self._BLOCK)).withColumns(
-            {
-                "rest": or_zero(F.col("rest") + F.col("lot.amount")),
-                "first_date": F.least("first_date", "lot.posting_date"),
-                "last_date": F.greatest("last_date", "lot.posting_date"),
-            }
-        )
-        usable = (F.col("rest") <= F.col("largest_rest")) & (F.datediff("last_date", "first_date") <= self._max_age_days)
-        return pairs.where(usable).select(*self._singles().columns)
-
-    def _openings(self, searches: DataFrame) -> DataFrame:
-        """Each search with every lot that could be the largest of two or three, and the ``rest`` of the amount."""
-        amount, target = F.col("lot.amount"), F.col("payment_amount")
-        candidates = tiled_join(self._in_reach(searches), self._lots, self._BLOCK)
-        possible = self._is_recent("lot.posting_date") & (amount < target) & (amount * 3 >= target)
-        return candidates.where(possible).select(*_SEARCH, "lot", "lot_size", or_zero(target - amount).alias("rest"))
-
-    def _extend(self, openings: DataFrame, sets: DataFrame) -> DataFrame:
-        return self._add_lot(self._complete(openings, sets))
-
-    def _complete(self, searches: DataFrame, sets: DataFrame) -> DataFrame:
-        """Join the recent sets that add up to each search's ``rest``."""
-        found = lookup_join(self._in_reach(searches), sets, [*self._BLOCK, "rest"])
-        return found.where(self._is_recent("first_date") & self._is_recent("last_date"))
-
-    @staticmethod
-    def _add_lot(sets: DataFrame) -> DataFrame:
-        """Append ``lot`` where it keeps ``lots`` ascending, so that each set arises once. A lot may serve again."""
-        taken = F.size("lots") - F.size(F.array_remove("lots", F.col("lot")))
-        ways = F.call_function("div", F.col("ways") * (F.col("lot_size") - taken), taken + 1)
-        ascending = sets.where((F.col("lot") >= F.element_at("lots", -1)) & (F.col("lot_size") > taken))
-        return ascending.withColumns({"ways": ways, "lots": F.array_append("lots", F.col("lot"))})
-
-    @staticmethod
-    def _tally(matches: DataFrame) -> DataFrame:
-        return matches.groupBy(*_SEARCH).agg(F.sum("ways").alias("match_count"), F.min("lots").alias("lots"))
-
-    def _block(self, day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (self._max_age_days + 1))
-
-    def _in_reach(self, searches: DataFrame) -> DataFrame:
-        """Each search once for its own block and once for the block before."""
-        block = self._block(F.col("payment_date"))
-        return searches.withColumn("block", F.explode(F.array(block - 1, block)))
-
-    def _is_recent(self, day: str) -> Column:
-        return F.datediff("payment_date", day).between(0, self._max_age_days)

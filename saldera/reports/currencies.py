@@ -1,6 +1,6 @@
 """Exchange differences: unrealised on open balances, realised on paid invoices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldera.conventions import FOREIGN_CURRENCIES, PAYABLES_PREFIX, RECEIVABLES_PREFIX
@@ -33,7 +33,7 @@ def fx_revaluation(lines: DataFrame) -> DataFrame:
     account = F.col("account")
     monetary = is_cash(account) | account.startswith(RECEIVABLES_PREFIX) | account.startswith(PAYABLES_PREFIX)
 
-    def balance(amount: str):
+    def balance(amount: str) -> Column:
         return total(F.when(F.col("is_debit"), F.col(amount)).otherwise(-F.col(amount)))
 
     balances = (

@@ -1,13 +1,15 @@
-"""The books by account: trial balance, account statements and turnover along the account tree."""
+"""The books by account: trial balance, account statements, turnover along the account tree and year-end balances."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldera.functions.accounts import account_ancestry
+from saldera.functions.accounts import account_ancestry, parent_account
 from saldera.functions.money import or_zero, total
 from saldera.functions.periods import YEAR_AND_MONTH
+from saldera.operators.hot_keys import hot_keys
 from saldera.operators.ordered import OrderedGroups
 from saldera.schemas import TOTAL
+from saldera.staging.coverage import chart_codes
 from saldera.staging.ledger import account_sides, dated
 
 
@@ -41,7 +43,8 @@ def account_balances(lines: DataFrame) -> DataFrame:
 def trial_balance(lines: DataFrame) -> DataFrame:
     """Opening balance, turnover and closing balance of every account, for each month in which it was used."""
     key = ["account", *YEAR_AND_MONTH]
-    monthly = account_sides(dated(lines), *YEAR_AND_MONTH).groupBy(*key).agg(*turnover("debit_turnover", "credit_turnover"))
+    sides = account_sides(dated(lines), *YEAR_AND_MONTH)
+    monthly = sides.groupBy(*key).agg(*turnover("debit_turnover", "credit_turnover"))
     movement = F.col("debit_turnover") - F.col("credit_turnover")
     closing = F.sum(movement).over(Window.partitionBy("account").orderBy(*YEAR_AND_MONTH))
     return monthly.withColumn("closing_balance", closing.cast(TOTAL)).select(
@@ -56,8 +59,9 @@ def trial_balance(lines: DataFrame) -> DataFrame:
 def account_statement(lines: DataFrame) -> DataFrame:
     """Every document on every account in order of date and number, with its position and the running balance."""
     order = ["posting_date", "document_number"]
-    entries = account_sides(dated(lines), *order).groupBy("account", *order).agg(*turnover("debit", "credit"))
-    running = OrderedGroups(entries, ["account"], order).running_totals(
+    sides = account_sides(dated(lines), *order)
+    entries = sides.groupBy("account", *order).agg(*turnover("debit", "credit"))
+    running = OrderedGroups(entries, ["account"], order, hot_keys(sides, ["account"])).running_totals(
         entry_no=F.lit(1), balance=F.col("debit") - F.col("credit")
     )
     return running.select("account", *order, "entry_no", "debit", "credit", F.col("balance").cast(TOTAL))
@@ -72,3 +76,33 @@ def account_tree_totals(lines: DataFrame) -> DataFrame:
         .groupBy("posting_year", "node", (F.col("level") + 1).alias("depth"))
         .agg(*(total(side).alias(side) for side in sides), F.count("*").alias("account_count"))
     )
+
+
+def year_end_balances(lines: DataFrame, chart: DataFrame) -> DataFrame:
+    """The material for a balance sheet: at each year end, the balances by chart category and type.
+
+    Debit and credit balances are summed apart, sub-account by sub-account, because one customer's overpayment may not
+    hide another's debt. Revenue and cost accumulate over the years, as the retained result. Accounts that the chart
+    lacks have a null category and type.
+    """
+    sides, amount = account_sides(dated(lines), "posting_year"), F.col("amount_pln")
+    movement = F.sum(F.when(F.col("is_debit"), amount).otherwise(-amount))
+    history, balance = Window.partitionBy("account").orderBy("posting_year"), F.col("balance")
+    last_year = dated(lines).agg(F.max("posting_year")).scalar()
+    balances = (
+        sides.groupBy("account", "posting_year")
+        .agg(movement.alias("movement"))
+        .withColumns({"balance": F.sum("movement").over(history), "next_year": F.lead("posting_year").over(history)})
+        .where(balance != 0)
+        .withColumn("held_until", F.coalesce(F.col("next_year") - 1, last_year))
+        .withColumn("posting_year", F.explode(F.sequence("posting_year", "held_until")))
+    )
+    return (
+        balances.join(chart_codes(chart), parent_account(F.col("account")) == F.col("account_code"), "left")
+        .groupBy("posting_year", "account_category", "account_type")
+        .agg(
+            total(balance, balance > 0).alias("debit_balances"),
+            total(-balance, balance < 0).alias("credit_balances"),
+            F.count("*").alias("open_accounts"),
+        )
+    )

@@ -37,8 +37,9 @@ def payment_lines(lines: DataFrame) -> DataFrame:
 
 def supplier_lines(lines: DataFrame) -> DataFrame:
     """Both kinds of line from one scan, with ``supplier_account`` and ``is_invoice``."""
-    account = F.when(_is_invoice(), F.col("credit_account")).otherwise(F.col("debit_account"))
-    return lines.where(_is_invoice() | _is_payment()).withColumns({"supplier_account": account, "is_invoice": _is_invoice()})
+    is_invoice = _is_invoice()
+    account = F.when(is_invoice, F.col("credit_account")).otherwise(F.col("debit_account"))
+    return lines.where(is_invoice | _is_payment()).withColumns({"supplier_account": account, "is_invoice": is_invoice})
 
 
 def latest_invoice_date(lines: DataFrame) -> Column:

@@ -97,21 +97,33 @@ def pl_year_to_date(staged: DataFrame) -> DataFrame:
 def pl_drilldown(staged: DataFrame) -> DataFrame:
     """Revenue and cost for all time, per year, quarter and month, each per category and per account.
 
-    Columns finer than a row's level are null.
+    Columns finer than a row's level are null. Documents that touch the same months and accounts count alike on every
+    level, so they are tallied first, and only these few footprints are expanded to the eight levels.
     """
-    time = ["posting_year", "posting_quarter", "posting_month_num"]
-    account = ["account_category", "account_code"]
+    time, account = ["posting_year", "posting_quarter", "posting_month_num"], ["account_category", "account_code"]
+    cell = [*time, *account]
     levels = [time[:periods] + account[:accounts] for periods in range(4) for accounts in (1, 2)]
-    per_document = (
-        earning_lines(staged)
-        .withColumn("posting_quarter", F.quarter("posting_date"))
-        .groupBy(*time, *account, "document_number")
-        .agg(F.sum("amount_pln").alias("amount_pln"), F.count("*").alias("lines"))
+    lines = earning_lines(staged).withColumn("posting_quarter", F.quarter("posting_date"))
+
+    cells = lines.groupBy(*cell).agg(F.sum("amount_pln").alias("amount"), F.count("*").alias("lines"))
+    sums = cells.groupingSets(levels, *cell).agg(F.sum("amount").alias("amount"), F.sum("lines").alias("lines"))
+
+    touched = lines.groupBy("document_number").agg(F.sort_array(F.collect_set(F.struct(*cell))).alias("cells"))
+    footprints = touched.groupBy("cells").count()
+    tally = ["footprint", "count"]
+    reached = (
+        footprints.select(F.sha2(F.to_json("cells"), 256).alias("footprint"), "count", F.inline("cells"))
+        .groupingSets([[*level, *tally] for level in levels], *cell, *tally)
+        .agg(F.max("count").alias("documents"))
     )
-    return per_document.groupingSets(levels, *time, *account).agg(
-        total("amount_pln").alias("total_pln"),
-        F.sum("lines").alias("line_count"),
-        F.count_distinct("document_number").alias("document_count"),
+    return (
+        sums.unionByName(reached, allowMissingColumns=True)
+        .groupBy(*cell)
+        .agg(
+            total("amount").alias("total_pln"),
+            F.sum("lines").alias("line_count"),
+            F.sum("documents").alias("document_count"),
+        )
     )
 
 

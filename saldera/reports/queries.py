@@ -1,4 +1,4 @@
-"""Reports over a data folder."""
+"""Reports, as named jobs over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,155 +11,182 @@ from saldera.reports import (
     currencies,
     dashboard,
     general_ledger,
+    matching,
     payables,
     profit_and_loss,
     vat,
+    working_capital,
 )
-from saldera.sources.tables import read_table
+from saldera.sources.tables import Source, read_table, target_for
 from saldera.staging.inputs import read_lines, read_staged
-from saldera.storage.warehouse import Warehouse
 
 
-def pl_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def pl_by_period(spark: SparkSession, source: Source) -> DataFrame:
     """Build and store the profit and loss table: revenue, cost and their difference per month number."""
-    report = profit_and_loss.pl_by_period(read_staged(spark, data_dir))
-    return Warehouse.scratch(spark).replace("reports.pl_by_period", report).orderBy(F.asc_nulls_last("posting_month_num"))
+    report = profit_and_loss.pl_by_period(read_staged(spark, source))
+    stored = target_for(spark, source).replace("reports.pl_by_period", report)
+    return stored.orderBy(F.asc_nulls_last("posting_month_num"))
 
 
-def accounts_payable(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounts_payable(spark: SparkSession, source: Source) -> DataFrame:
     """Build and store the payables table: each invoice line against the payments on its supplier account."""
-    report = payables.accounts_payable(read_lines(spark, data_dir))
-    return Warehouse.scratch(spark).replace("reports.accounts_payable", report)
+    report = payables.accounts_payable(read_lines(spark, source))
+    return target_for(spark, source).replace("reports.accounts_payable", report)
 
 
-def vat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def vat_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Build and store the VAT table: input, output and zero-rated export VAT per month number."""
-    return Warehouse.scratch(spark).replace("reports.vat_summary", vat.vat_summary(read_lines(spark, data_dir)))
+    return target_for(spark, source).replace("reports.vat_summary", vat.vat_summary(read_lines(spark, source)))
 
 
-def pl_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def pl_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Give the totals per month number and chart category behind the profit and loss table."""
-    return profit_and_loss.pl_by_category(read_staged(spark, data_dir))
+    return profit_and_loss.pl_by_category(read_staged(spark, source))
 
 
-def pl_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def pl_year_to_date(spark: SparkSession, source: Source) -> DataFrame:
     """Give profit per calendar month with year-to-date, trailing and prior-year figures."""
-    return profit_and_loss.pl_year_to_date(read_staged(spark, data_dir))
+    return profit_and_loss.pl_year_to_date(read_staged(spark, source))
 
 
-def pl_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def pl_drilldown(spark: SparkSession, source: Source) -> DataFrame:
     """Give revenue and cost with subtotals by year, quarter, month and account."""
-    return profit_and_loss.pl_drilldown(read_staged(spark, data_dir))
+    return profit_and_loss.pl_drilldown(read_staged(spark, source))
 
 
-def pl_as_of_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def pl_as_of_close(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each month's profit at its close with the final figure."""
-    return profit_and_loss.pl_as_of_close(read_staged(spark, data_dir))
+    return profit_and_loss.pl_as_of_close(read_staged(spark, source))
 
 
-def pl_by_dated_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def pl_by_dated_chart(spark: SparkSession, source: Source) -> DataFrame:
     """Give monthly revenue and cost under the chart that was in force on each posting date."""
-    chart, edits = (read_table(spark, data_dir, name) for name in ("chart_of_accounts", "chart_edits"))
-    return profit_and_loss.pl_by_dated_chart(read_lines(spark, data_dir), chart, edits)
+    chart, edits = (read_table(spark, source, name) for name in ("chart_of_accounts", "chart_edits"))
+    return profit_and_loss.pl_by_dated_chart(read_lines(spark, source), chart, edits)
 
 
-def reconcile_ledger_to_pl(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_ledger_to_pl(spark: SparkSession, source: Source) -> DataFrame:
     """Show which raw lines reach profit and loss, and why the others do not."""
-    raw, chart = (read_table(spark, data_dir, name) for name in ("raw_ledger", "chart_of_accounts"))
+    raw, chart = (read_table(spark, source, name) for name in ("raw_ledger", "chart_of_accounts"))
     return profit_and_loss.reconcile_ledger_to_pl(raw, chart)
 
 
-def vat_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def vat_register(spark: SparkSession, source: Source) -> DataFrame:
     """List VAT per document and counterparty."""
-    return vat.vat_register(read_lines(spark, data_dir))
+    return vat.vat_register(read_lines(spark, source))
 
 
-def vat_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def vat_settlement(spark: SparkSession, source: Source) -> DataFrame:
     """Work out the VAT payable per calendar month, carrying excess input VAT forward."""
-    return vat.vat_settlement(read_lines(spark, data_dir))
+    return vat.vat_settlement(read_lines(spark, source))
 
 
-def payables_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_rated_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """List export sales per month and customer tax id, showing those whose id does not support the zero rate."""
+    return vat.zero_rated_sales(read_lines(spark, source))
+
+
+def unpaid_input_vat(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the deducted VAT that has to be paid back because its purchase invoice stayed unpaid too long."""
+    return vat.unpaid_input_vat(read_lines(spark, source))
+
+
+def payables_by_supplier(spark: SparkSession, source: Source) -> DataFrame:
     """Give what is invoiced, paid and still owed per supplier."""
-    return payables.payables_by_supplier(read_lines(spark, data_dir))
+    return payables.payables_by_supplier(read_lines(spark, source))
 
 
-def payables_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def payables_by_reference(spark: SparkSession, source: Source) -> DataFrame:
     """Give each purchase invoice its status from the payments that quote its number."""
-    return payables.payables_by_reference(read_lines(spark, data_dir))
+    return payables.payables_by_reference(read_lines(spark, source))
 
 
-def payables_oldest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def payables_oldest_first(spark: SparkSession, source: Source) -> DataFrame:
     """Allocate each supplier's payments to its invoices, oldest first."""
-    return allocation.payables_oldest_first(read_lines(spark, data_dir))
+    return allocation.payables_oldest_first(read_lines(spark, source))
 
 
-def match_payments_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_payments_by_amount(spark: SparkSession, source: Source) -> DataFrame:
     """Find the one to three invoices that add up to each supplier payment."""
-    return allocation.match_payments_by_amount(read_lines(spark, data_dir))
+    return matching.match_payments_by_amount(read_lines(spark, source))
 
 
-def payables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def payables_aging(spark: SparkSession, source: Source) -> DataFrame:
     """Split each supplier's unpaid balance into age bands."""
-    return aging.payables_aging(read_lines(spark, data_dir))
+    return aging.payables_aging(read_lines(spark, source))
 
 
-def receivables_month_end_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def receivables_month_end_aging(spark: SparkSession, source: Source) -> DataFrame:
     """Reconstruct the aged receivables at every month end."""
-    return aging.receivables_month_end_aging(read_lines(spark, data_dir))
+    return aging.receivables_month_end_aging(read_lines(spark, source))
+
 
+def working_capital_days(spark: SparkSession, source: Source) -> DataFrame:
+    """Give receivables and payables at every month end as days of sales and of purchases."""
+    return working_capital.working_capital_days(read_lines(spark, source))
 
-def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def netting_candidates(spark: SparkSession, source: Source) -> DataFrame:
+    """Find firms whose debts as customers could be set off against what they are owed as suppliers."""
+    return working_capital.netting_candidates(read_lines(spark, source))
+
+
+def trial_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Give the monthly trial balance of every account."""
-    return general_ledger.trial_balance(read_lines(spark, data_dir))
+    return general_ledger.trial_balance(read_lines(spark, source))
 
 
-def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_statement(spark: SparkSession, source: Source) -> DataFrame:
     """List every document on every account with a running balance."""
-    return general_ledger.account_statement(read_lines(spark, data_dir))
+    return general_ledger.account_statement(read_lines(spark, source))
 
 
-def account_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_tree_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Roll yearly turnover up the account tree."""
-    return general_ledger.account_tree_totals(read_lines(spark, data_dir))
+    return general_ledger.account_tree_totals(read_lines(spark, source))
+
+
+def year_end_balances(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the debit and credit balances per chart category and type at every year end."""
+    return general_ledger.year_end_balances(read_lines(spark, source), read_table(spark, source, "chart_of_accounts"))
 
 
-def daily_cash_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cash_position(spark: SparkSession, source: Source) -> DataFrame:
     """Give the balance and 30-day low of every cash account for every day."""
-    return cash.daily_cash_position(read_lines(spark, data_dir))
+    return cash.daily_cash_position(read_lines(spark, source))
 
 
-def cash_flow_by_counter_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_flow_by_counter_account(spark: SparkSession, source: Source) -> DataFrame:
     """Give a monthly cash flow statement."""
-    return cash.cash_flow_by_counter_account(read_lines(spark, data_dir))
+    return cash.cash_flow_by_counter_account(read_lines(spark, source))
 
 
-def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_revaluation(spark: SparkSession, source: Source) -> DataFrame:
     """Revalue foreign-currency balances at the closing rate."""
-    return currencies.fx_revaluation(read_lines(spark, data_dir))
+    return currencies.fx_revaluation(read_lines(spark, source))
 
 
-def realised_fx_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def realised_fx_differences(spark: SparkSession, source: Source) -> DataFrame:
     """Give monthly exchange gains and losses on paid foreign invoices."""
-    return currencies.realised_fx_differences(read_lines(spark, data_dir))
+    return currencies.realised_fx_differences(read_lines(spark, source))
 
 
-def customer_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_revenue_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all customers by yearly revenue, with cumulative share and ABC class."""
-    return concentration.customer_revenue_ranking(read_staged(spark, data_dir))
+    return concentration.customer_revenue_ranking(read_staged(spark, source))
 
 
-def top_suppliers_by_cost_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_suppliers_by_cost_account(spark: SparkSession, source: Source) -> DataFrame:
     """Name the ten largest suppliers of each cost account and year."""
-    return concentration.top_suppliers_by_cost_account(read_lines(spark, data_dir))
+    return concentration.top_suppliers_by_cost_account(read_lines(spark, source))
 
 
-def recurring_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_costs(spark: SparkSession, source: Source) -> DataFrame:
     """Find rents and subscriptions."""
-    return concentration.recurring_costs(read_lines(spark, data_dir))
+    return concentration.recurring_costs(read_lines(spark, source))
 
 
-def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Publish daily facts with account and calendar lookups, and return the facts."""
-    chart = read_table(spark, data_dir, "chart_of_accounts")
-    return dashboard.publish_dashboard(Warehouse.scratch(spark), read_lines(spark, data_dir), chart)
+    chart = read_table(spark, source, "chart_of_accounts")
+    return dashboard.publish_dashboard(target_for(spark, source), read_lines(spark, source), chart)

@@ -1,7 +1,8 @@
 WITH sides AS (SELECT * FROM ${account_sides} WHERE posting_date IS NOT NULL AND starts_with(account, '1')),
 calendar AS (
     SELECT account,
-           CAST(unnest(generate_series(min(posting_date), (SELECT max(posting_date) FROM sides), INTERVAL 1 DAY)) AS DATE)
+           CAST(unnest(generate_series(min(posting_date), (SELECT max(posting_date) FROM sides),
+               INTERVAL 1 DAY)) AS DATE)
                AS posting_date
     FROM sides GROUP BY account
 ), flows AS (

@@ -20,5 +20,6 @@ WITH bills AS (
     WHERE a.id < b.id AND b.id < c.id AND a.amount + b.amount + c.amount = a.due
 ), smallest AS (SELECT * FROM matches QUALIFY len(docs) = min(len(docs)) OVER (PARTITION BY payment))
 SELECT supplier_account, payment_date, payment_document, payment_amount, CAST(min(len(docs)) AS INT) AS set_size,
-       count(docs) AS match_count, if(count(docs) = 1, min(array_to_string(list_sort(docs), '|')), NULL) AS invoice_documents
+       count(docs) AS match_count,
+       if(count(docs) = 1, min(array_to_string(list_sort(docs), '|')), NULL) AS invoice_documents
 FROM transfers LEFT JOIN smallest USING (payment) GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH items AS (
-    SELECT *, sum(abs(net)) OVER (PARTITION BY supplier_account, sign(net) ORDER BY posting_date, document_number) AS upto,
+    SELECT *, sum(abs(net)) OVER (PARTITION BY supplier_account, sign(net) ORDER BY posting_date,
+               document_number) AS upto,
            upto - abs(net) AS since
     FROM ${supplier_documents}
 )

@@ -5,7 +5,8 @@ transfers AS (
 ), settled AS (
     SELECT line, p.posting_year, p.posting_month_num, p.currency,
            round(CAST(any_value(p.amount_original) AS DECIMAL(38, 4))
-                 * (max(b.exchange_rate) FILTER (b.currency = p.currency) - any_value(p.exchange_rate)), 2) AS difference
+                 * (max(b.exchange_rate) FILTER (b.currency = p.currency) - any_value(p.exchange_rate)),
+                 2) AS difference
     FROM transfers p JOIN bills b ON p.supplier_account = b.supplier_account AND list_contains(quoted, invoice_ref)
     GROUP BY ALL HAVING count(DISTINCT invoice_ref) = 1
 )

@@ -1,5 +1,6 @@
 WITH documents AS (
-    SELECT account[12:] AS customer, posting_date, document_number, sum(if(document_type = 'WB', -amount_pln, amount_pln)) AS net
+    SELECT account[12:] AS customer, posting_date, document_number,
+           sum(if(document_type = 'WB', -amount_pln, amount_pln)) AS net
     FROM ${account_sides}
     WHERE posting_date IS NOT NULL
       AND (document_type IN ('FS', 'NK') AND starts_with(account, if(direction = 1, '200-KLIENT-', '220-KLIENT-'))
@@ -16,9 +17,11 @@ WITH documents AS (
     FROM month_ends JOIN documents ON posting_date <= month_end
 ), customers AS (
     SELECT month_end, customer, sum(net) AS balance, sum(if(age <= 30, unpaid, 0)) AS open_0_30,
-           sum(if(age BETWEEN 31 AND 60, unpaid, 0)) AS open_31_60, sum(if(age BETWEEN 61 AND 90, unpaid, 0)) AS open_61_90,
+           sum(if(age BETWEEN 31 AND 60, unpaid, 0)) AS open_31_60,
+           sum(if(age BETWEEN 61 AND 90, unpaid, 0)) AS open_61_90,
            sum(if(age > 90, unpaid, 0)) AS open_over_90
     FROM items GROUP BY ALL
 )
-SELECT month_end, sum(COLUMNS('^open_')), sum(greatest(-balance, 0)) AS overpaid, count(*) FILTER (balance > 0) AS open_customers
+SELECT month_end, sum(COLUMNS('^open_')), sum(greatest(-balance, 0)) AS overpaid, count(*)
+           FILTER (balance > 0) AS open_customers
 FROM customers GROUP BY month_end

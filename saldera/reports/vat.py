@@ -3,10 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldera.conventions import EXPORT_VAT_ACCOUNT, INPUT_VAT_ACCOUNT, OUTPUT_VAT_ACCOUNT
+from saldera.conventions import (
+    CREDIT_NOTE,
+    EXPORT_VAT_ACCOUNT,
+    INPUT_VAT_ACCOUNT,
+    OUTPUT_VAT_ACCOUNT,
+    REVENUE_PREFIX,
+    SALE,
+)
 from saldera.functions.money import or_zero, positive_part, total
-from saldera.functions.periods import month_of, year_and_month
+from saldera.functions.periods import YEAR_AND_MONTH, month_of, year_and_month
+from saldera.functions.tax_ids import normal_tax_id, tax_id_status
 from saldera.operators.calendar import fill_months
+from saldera.reports.payables import INVOICE_KEY, numbered_invoice_lines, payables_by_reference
 from saldera.staging.ledger import dated
 
 # The VAT categories: on purchases, on domestic sales, and on zero-rated exports.
@@ -16,7 +25,7 @@ ZERO_RATED = "output_exp_0_pct"
 
 
 def vat_lines(lines: DataFrame) -> DataFrame:
-    """The VAT lines with their ``vat_category``. Crediting the export account makes a line zero-rated on either debit."""
+    """The VAT lines with their ``vat_category``. Any that credits the export account is zero-rated."""
     debit = F.col("debit_account")
     by_debit = F.when(debit == INPUT_VAT_ACCOUNT, INPUT).otherwise(OUTPUT)
     category = F.when(F.col("credit_account") == EXPORT_VAT_ACCOUNT, ZERO_RATED).otherwise(by_debit)
@@ -78,3 +87,34 @@ def vat_settlement(lines: DataFrame) -> DataFrame:
         positive_part(-surplus - carried_in).alias("vat_payable"),
         "carried_out",
     )
+
+
+def zero_rated_sales(lines: DataFrame) -> DataFrame:
+    """Net sales booked as exports, per month and customer tax id: the list that accompanies the VAT return.
+
+    The zero rate stands only for a customer with a foreign id, so rows with any other ``id_status`` need attention.
+    """
+    debit, credit = F.col("debit_account"), F.col("credit_account")
+    is_export = (credit == EXPORT_VAT_ACCOUNT) & debit.startswith(REVENUE_PREFIX)
+    return (
+        dated(lines)
+        .where(F.col("document_type").isin(SALE, CREDIT_NOTE) & is_export)
+        .groupBy(*YEAR_AND_MONTH, normal_tax_id(F.col("counterparty_nip")).alias("normal_id"))
+        .agg(F.sum("amount_pln").alias("net_sales"), F.count_distinct("document_number").alias("document_count"))
+        .withColumn("id_status", tax_id_status(F.col("normal_id")))
+    )
+
+
+def unpaid_input_vat(lines: DataFrame, max_days: int = 120) -> DataFrame:
+    """Purchase invoices whose deducted VAT has to be paid back because no payment quoted them within ``max_days``.
+
+    The default is a term of 30 days plus the 90 that the bad-debt rule allows. The VAT is owed from ``overdue_on`` and
+    can be deducted again from ``first_payment_date``, which is null while the invoice is unpaid.
+    """
+    deducted = numbered_invoice_lines(lines).where(F.col("debit_account") == INPUT_VAT_ACCOUNT)
+    vat = deducted.groupBy(*INVOICE_KEY).agg(F.sum("amount_pln").alias("input_vat")).where(F.col("input_vat") > 0)
+    overdue = payables_by_reference(lines).where(F.col("days_outstanding") > max_days)
+    overdue_on = F.date_add("invoice_date", max_days + 1).alias("overdue_on")
+    return overdue.join(vat, INVOICE_KEY).select(
+        *INVOICE_KEY, "invoice_date", "input_vat", overdue_on, "first_payment_date"
+    )

@@ -20,8 +20,9 @@ DEFAULT_SETTINGS = {
 }
 
 # Without native libraries Hadoop starts a process for most operations on a local file. These settings spare stream
-# checkpoints most of them; the local file system keeps checksums of its own.
+# checkpoints most of them; the local file system keeps checksums of its own. Listing local files needs no Spark job.
 LOCAL_DISK_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -45,6 +46,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,6 +1,7 @@
 """Typing the 17 text cells of an export line."""
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ class ExportFormat:
 POLISH = ExportFormat()
 
 
+@cache
 def typed_cell(column: LedgerColumn, export_format: ExportFormat = POLISH) -> Column:
     """The value of one cell. An unreadable date or number is null; text is never null."""
     cell = F.col(column.cell)

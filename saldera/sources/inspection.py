@@ -3,13 +3,11 @@
 ``cells`` has ``row_id``, ``export_no`` and the 17 text cells.
 """
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldera.functions.money import total
-from saldera.functions.parsing import DateOrder
+from saldera.functions.parsing import DateOrder, parse_timestamp
 from saldera.functions.periods import month_label
 from saldera.functions.text import or_blank
 from saldera.schemas import CELL_NAMES, LEDGER_COLUMNS, TEXT
@@ -24,11 +22,14 @@ _CONVERTED = {column.cell: column for column in LEDGER_COLUMNS if column.data_ty
 def failing_lines(cells: DataFrame, export_format: ExportFormat = POLISH) -> DataFrame:
     """The lines with a date or number that does not convert, unchanged, and the names of their ``failed_cells``."""
     failures = (F.when(typed_cell(column, export_format).isNull(), name) for name, column in _CONVERTED.items())
-    marked = cells.withColumn("failed_cells", F.concat_ws(",", *failures))
-    return marked.where(F.col("failed_cells") != "").withColumn("failed_cells", F.split("failed_cells", ","))
+    # Exploding a list of one or none drops the sound lines. A filter would be pushed down and convert every cell twice.
+    marked = cells.withColumn("failed_cells", F.explode(F.array_remove(F.array(F.concat_ws(",", *failures)), "")))
+    return marked.withColumn("failed_cells", F.split("failed_cells", ","))
 
 
-def quarantine_parse_failures(warehouse: Warehouse, cells: DataFrame, export_format: ExportFormat = POLISH) -> DataFrame:
+def quarantine_parse_failures(
+    warehouse: Warehouse, cells: DataFrame, export_format: ExportFormat = POLISH
+) -> DataFrame:
     """Replace the quarantine with the failing lines, and list each failing cell with its original text.
 
     ``line_dropped`` marks lines without a readable PLN amount, which staging loses without a trace.
@@ -49,10 +50,7 @@ def quarantine_parse_failures(warehouse: Warehouse, cells: DataFrame, export_for
 
 def date_order_impact(cells: DataFrame, export_format: ExportFormat = POLISH) -> DataFrame:
     """Per accounting period: how often each date order agrees with it, and what reading month first would move."""
-    months = (
-        month_label(typed_cell(_CONVERTED["data_ks"], replace(export_format, date_order=order)).cast("date")).alias(order)
-        for order in DateOrder
-    )
+    months = (month_label(parse_timestamp(F.col("data_ks"), order).cast("date")).alias(order) for order in DateOrder)
     amount = typed_cell(_CONVERTED["kwota_pln"], export_format)
     # Posting dates repeat endlessly, so each written form is read once per period instead of once per line.
     written = cells.groupBy(or_blank("okres_ks").alias("accounting_period"), "data_ks").agg(
@@ -60,7 +58,7 @@ def date_order_impact(cells: DataFrame, export_format: ExportFormat = POLISH) ->
     )
     period, day_first, month_first = F.col("accounting_period"), F.col("day_first"), F.col("month_first")
 
-    def lines_where(condition):
+    def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("lines")).otherwise(0))
 
     return (

@@ -7,10 +7,9 @@ file, and the lines of a record are joined afterwards, even across splits.
 Records have a ``file_id`` (here the file's path), a ``record_no`` that rises through the file, and a ``record_text``.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from saldera.functions.delimited import ends_inside_quotes, split_records, without_carriage_return
 from saldera.session import small_frame
@@ -18,50 +17,44 @@ from saldera.sources.cells import POLISH
 from saldera.storage.scratch import materialize
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
-TEXT_SCHEMA = "value string"
-
-
-class Landing(NamedTuple):
-    """The ``files`` of a folder, empty ones included, and their ``records``."""
 
-    files: DataFrame
-    records: DataFrame
 
+def read_pieces(
+    reader: DataFrameReader | DataStreamReader, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The ``text`` of the UTF-8 files in a folder, through ``spark.read`` or ``spark.readStream``.
 
-def read_landing(
-    spark: SparkSession, folder: str, delimiter: str = POLISH.delimiter, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> Landing:
-    """Read a folder of UTF-8 files, or a single file. Files above ``whole_file_bytes`` are read in parallel splits."""
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    contents = spark.read.schema(TEXT_SCHEMA).text(folder, wholetext=True)
-    records = contents.where(is_small).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.posexplode(split_records(F.col("value"), delimiter)).alias("record_no", "record_text"),
-    )
-    records = records.withColumn("record_text", without_carriage_return(F.col("record_text")))
-    large = spark.read.schema(TEXT_SCHEMA).text(folder, lineSep="\n").where(~is_small)
-    if not large.isEmpty():
-        records = records.unionByName(join_lines(physical_lines(large), delimiter))
-    return Landing(list_files(contents), records)
+    A file of up to ``whole_file_bytes`` is one piece. A larger one gives a piece per physical line, with the byte
+    offset ``split_start`` of the split that read it. The size filters apply to the listing, so each file is read once.
+    """
+    reader, is_small = reader.schema("text string"), F.col("_metadata.file_size") <= whole_file_bytes
+    piece = [F.col("_metadata.file_path").alias("file_id"), "text"]
+    wholes = reader.text(folder, wholetext=True).where(is_small).select(*piece)
+    lines = reader.text(folder, wholetext=False, lineSep="\n").where(~is_small)
+    split = lines.select(*piece, F.col("_metadata.file_block_start").alias("split_start"))
+    return wholes.unionByName(split, allowMissingColumns=True)
 
 
-def list_files(source: DataFrame) -> DataFrame:
-    """The ``file_id`` of every file behind a file source. Only the listing knows files of zero bytes."""
-    paths = [(path.replace(":///", ":/", 1),) for path in source.inputFiles()]
-    return small_frame(source.sparkSession, paths, "file_id string")
+def list_files(pieces: DataFrame) -> DataFrame:
+    """The ``file_id`` of every file behind a batch read. Only the listing knows files of zero bytes."""
+    paths = [(path.replace(":///", ":/", 1),) for path in pieces.inputFiles()]
+    return small_frame(pieces.sparkSession, paths, "file_id string")
 
 
-def physical_lines(text: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text source, with their file and the byte offset of their split."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+def cut_records(pieces: DataFrame, delimiter: str = POLISH.delimiter) -> DataFrame:
+    """The records of :func:`read_pieces` that have not been shuffled since they were read."""
+    is_whole = F.col("split_start").isNull()
+    records = pieces.where(is_whole).select(
+        "file_id", F.posexplode_outer(split_records(F.col("text"), delimiter)).alias("record_no", "record_text")
     )
+    lines = pieces.where(~is_whole).withColumnRenamed("text", "line")
+    if not lines.isEmpty():
+        records = records.union(_join_lines(lines, delimiter))
+    return records.withColumn("record_text", without_carriage_return(F.col("record_text")))
 
 
-def join_lines(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Make records of :func:`physical_lines` that have not been shuffled since they were read.
+def _join_lines(lines: DataFrame, delimiter: str) -> DataFrame:
+    """Make records of physical lines.
 
     A split cannot know whether it begins inside a quoted field, so it is traced under both assumptions. Chaining the
     outcomes of a file's splits then tells which assumption holds for each.
@@ -80,8 +73,7 @@ def join_lines(lines: DataFrame, delimiter: str) -> DataFrame:
     )
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     joined = numbered.where(~F.col("is_whole")).groupBy("file_id", "record_no").agg(F.array_join(pieces, "\n"))
-    records = numbered.where("is_whole").select("file_id", "record_no", "line").union(joined)
-    return records.select("file_id", "record_no", without_carriage_return(F.col("line")).alias("record_text"))
+    return numbered.where("is_whole").select("file_id", "record_no", "line").union(joined)
 
 
 def _trace_splits(lines: DataFrame, delimiter: str) -> DataFrame:
@@ -103,7 +95,8 @@ def _trace_splits(lines: DataFrame, delimiter: str) -> DataFrame:
         record_no = F.max(F.when(begins_record, F.col("line_no"))).over(so_far)
         return F.struct(F.col(name).alias("left_open"), record_no.alias("record_no")).alias(name)
 
-    return chained.select("file_id", "split_start", "line_no", "line", trace("if_outside", False), trace("if_inside", True))
+    traces = [trace("if_outside", starts_inside=False), trace("if_inside", starts_inside=True)]
+    return chained.select("file_id", "split_start", "line_no", "line", *traces)
 
 
 def _splits_starting_inside(traced: DataFrame) -> DataFrame:
@@ -111,14 +104,15 @@ def _splits_starting_inside(traced: DataFrame) -> DataFrame:
     assumptions = ("if_outside", "if_inside")
     splits = traced.groupBy("file_id", "split_start").agg(
         *(F.max_by(f"{name}.left_open", "line_no").alias(name) for name in assumptions),
-        *(F.max(f"{name}.record_no").alias(f"last_record_{name}") for name in assumptions),
+        *(F.max(f"{name}.record_no").alias(f"last_{name}") for name in assumptions),
     )
     in_file = Window.partitionBy("file_id").orderBy("split_start")
     chained = _chain(splits, in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     known = chained.withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
-    last_record = F.when(F.col("starts_inside"), F.col("last_record_if_inside")).otherwise(F.col("last_record_if_outside"))
+    last_record = F.when(F.col("starts_inside"), F.col("last_if_inside")).otherwise(F.col("last_if_outside"))
     open_record = F.max(last_record).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    return known.withColumn("open_record", open_record).where("starts_inside").select("file_id", "split_start", "open_record")
+    inside = known.withColumn("open_record", open_record).where("starts_inside")
+    return inside.select("file_id", "split_start", "open_record")
 
 
 def _chain(steps: DataFrame, so_far: WindowSpec) -> DataFrame:

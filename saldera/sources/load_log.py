@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldera.schemas import EXPORT_HEADERS, LEDGER_COLUMNS, MOMENT
@@ -40,9 +40,9 @@ def report_entries(verdicts: DataFrame, rows: DataFrame) -> DataFrame:
         **{name: F.count_if(F.col(name).isNull()) for name in DATE_COLUMNS},
     }
     per_type = rows.groupBy("file_id", "document_type").agg(*(count.alias(name) for name, count in counts.items()))
+    type_counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("document_type", "rows_read"))))
     per_file = per_type.groupBy("file_id").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("document_type", "rows_read")))).alias("document_types"),
+        *(F.sum(name).alias(name) for name in counts), type_counts.alias("document_types")
     )
     files = verdicts.where(~F.col("status").isin(*REJECTED)).join(per_file, "file_id", "left").fillna(0, list(counts))
     return _entries(
@@ -84,13 +84,16 @@ def log_rejections(warehouse: Warehouse, verdicts: DataFrame, load_id: str | Non
 
 def log_failure(warehouse: Warehouse, source: str, error: Exception) -> None:
     """Append an error entry for a load that could not read ``source`` or store its rows."""
-    _log_errors(warehouse, [source], type(error).__name__, str(error))
+    entries = _error_entries(warehouse.spark, [source], type(error).__name__, str(error))
+    warehouse.append(LOAD_LOG, entries, file_format="json")
 
 
 def log_empty_files(warehouse: Warehouse, files: Sequence[str]) -> None:
     """Append an error entry for each of these files of zero bytes that the log does not mention yet."""
-    if files:
-        _log_errors(warehouse, files, EMPTY, _NO_HEADER, only_new=True)
+    logged = warehouse.notes(LOAD_LOG).get("empty_files", [])
+    if new := sorted(set(files) - set(logged)):
+        entries = _error_entries(warehouse.spark, new, EMPTY, _NO_HEADER)
+        warehouse.append(LOAD_LOG, entries, notes={"empty_files": list(files)}, file_format="json")
 
 
 def report_rows(entries: DataFrame) -> DataFrame:
@@ -109,12 +112,10 @@ def report_rows(entries: DataFrame) -> DataFrame:
     )
 
 
-def _log_errors(warehouse: Warehouse, files: Sequence[str], error_type: str, message: str, only_new: bool = False) -> None:
+def _error_entries(spark: SparkSession, files: Sequence[str], error_type: str, message: str) -> DataFrame:
     rows = [(file_id, "error", error_type, message) for file_id in files]
-    errors = small_frame(warehouse.spark, rows, "file_id string, status string, error_type string, message string")
-    if only_new and warehouse.exists(LOAD_LOG):
-        errors = errors.join(warehouse.read(LOAD_LOG), "file_id", "left_anti")
-    warehouse.append(LOAD_LOG, _entries(errors), file_format="json")
+    errors = small_frame(spark, rows, "file_id string, status string, error_type string, message string")
+    return _entries(errors.coalesce(1))
 
 
 def _entries(frame: DataFrame) -> DataFrame:

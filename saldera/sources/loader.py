@@ -2,22 +2,31 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saldera import schemas
 from saldera.sources.cells import POLISH, ExportFormat
-from saldera.sources.landing import read_landing
+from saldera.sources.landing import cut_records, list_files, read_pieces
 from saldera.sources.load_log import log_failure, log_load
-from saldera.sources.records import judge_files, ledger_rows
+from saldera.sources.records import OK, judge_files, ledger_rows
+from saldera.sources.tables import RAW_NAMESPACE
 from saldera.storage.warehouse import Warehouse
 
-RAW_NAMESPACE = "raw"
-RAW_LEDGER = "raw.raw_ledger"
-CHART_OF_ACCOUNTS = "raw.chart_of_accounts"
+RAW_LEDGER = f"{RAW_NAMESPACE}.raw_ledger"
+CHART_OF_ACCOUNTS = f"{RAW_NAMESPACE}.chart_of_accounts"
 
 log = logging.getLogger(__name__)
 
 
+def read_exports(spark: SparkSession, folder: str, export_format: ExportFormat = POLISH) -> tuple[DataFrame, DataFrame]:
+    """The verdict on every file of a folder, or on a single file, and the typed rows of the acceptable ones."""
+    pieces = read_pieces(spark.read, folder)
+    records = cut_records(pieces, export_format.delimiter)
+    verdicts = judge_files(records, list_files(pieces), export_format.delimiter)
+    return verdicts, ledger_rows(records, verdicts, export_format)
+
+
 def refresh_raw_ledger(warehouse: Warehouse, rows: DataFrame) -> bool:
     """Replace the raw table with ``rows`` and return True, unless there are none: an empty export wipes nothing."""
     warehouse.ensure_namespace(RAW_NAMESPACE)
@@ -36,14 +45,13 @@ def load_exports(
     The table has the 17 ledger columns and the ``file_id`` each row came from. Without an acceptable file the previous
     table stays, or an empty one is created. A failure is logged and raised, and also leaves the table as it was.
     """
+    warehouse.ensure_namespace(RAW_NAMESPACE)
     try:
-        files, records = read_landing(warehouse.spark, folder, export_format.delimiter)
-        verdicts = judge_files(files, records, export_format.delimiter)
-        rows = ledger_rows(records, verdicts, export_format)
-        if refresh_raw_ledger(warehouse, rows):
-            rows = warehouse.read(RAW_LEDGER)
-        elif not warehouse.exists(RAW_LEDGER):
-            warehouse.replace(RAW_LEDGER, rows)
+        verdicts, rows = read_exports(warehouse.spark, folder, export_format)
+        if warehouse.exists(RAW_LEDGER) and verdicts.where(F.col("status") == OK).isEmpty():
+            log.warning("No acceptable file with rows in %s; %s stays as it is", folder, RAW_LEDGER)
+        else:
+            rows = warehouse.replace(RAW_LEDGER, rows)
     except Exception as error:
         log_failure(warehouse, folder, error)
         raise

@@ -1,4 +1,4 @@
-"""Jobs on received exports over a data folder."""
+"""Jobs on received exports, as named jobs over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,55 +7,54 @@ from saldera.sources import inspection, writer
 from saldera.sources.cells import parse_cells
 from saldera.sources.load_log import log_load, log_rejections, report_rows
 from saldera.sources.records import judge_files, ledger_rows, ragged_records
-from saldera.sources.tables import read_table
-from saldera.storage.warehouse import Warehouse
+from saldera.sources.tables import Source, read_table, target_for
 
 
-def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_export_files(spark: SparkSession, source: Source) -> DataFrame:
     """Decide for every received file whether its header allows loading it, and log those that do not."""
-    _, verdicts = _received(spark, data_dir)
-    log_rejections(Warehouse.scratch(spark), verdicts)
+    _, verdicts = _received(spark, source)
+    log_rejections(target_for(spark, source), verdicts)
     missing_names = F.size("missing").alias("missing_names")
     return verdicts.select("file_id", "file_name", "status", "header_fields", missing_names, "data_rows")
 
 
-def find_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_ragged_records(spark: SparkSession, source: Source) -> DataFrame:
     """List the records that loading would pad or cut."""
-    return ragged_records(*_received(spark, data_dir))
+    return ragged_records(*_received(spark, source))
 
 
-def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_report(spark: SparkSession, source: Source) -> DataFrame:
     """Log each received file's parse errors and document types as JSON, and return what was logged."""
-    records, verdicts = _received(spark, data_dir)
-    entries = log_load(Warehouse.scratch(spark), verdicts, ledger_rows(records, verdicts))
+    records, verdicts = _received(spark, source)
+    entries = log_load(target_for(spark, source), verdicts, ledger_rows(records, verdicts))
     return report_rows(entries).withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
-def parse_export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_export_cells(spark: SparkSession, source: Source) -> DataFrame:
     """Convert Polish dates, comma decimals and tax ids, turning unreadable values into nulls."""
-    return parse_cells(read_table(spark, data_dir, "ledger_export"))
+    return parse_cells(read_table(spark, source, "ledger_export"))
 
 
-def quarantine_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_parse_failures(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the original text of every date or number that fails to convert."""
-    return inspection.quarantine_parse_failures(Warehouse.scratch(spark), read_table(spark, data_dir, "ledger_export"))
+    return inspection.quarantine_parse_failures(target_for(spark, source), read_table(spark, source, "ledger_export"))
 
 
-def date_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_order_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many lines and how much money reading dates month first moves to another month."""
-    return inspection.date_order_impact(read_table(spark, data_dir, "ledger_export"))
+    return inspection.date_order_impact(read_table(spark, source, "ledger_export"))
 
 
-def profile_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_export_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every column of every export, to notice a change of format before loading."""
-    return inspection.profile_columns(read_table(spark, data_dir, "ledger_export"))
+    return inspection.profile_columns(read_table(spark, source, "ledger_export"))
 
 
-def write_ledger_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_ledger_export(spark: SparkSession, source: Source) -> DataFrame:
     """Write the raw ledger to files in the export format and return the records read back from them."""
-    return writer.write_ledger_export(Warehouse.scratch(spark), read_table(spark, data_dir, "raw_ledger"))
+    return writer.write_ledger_export(target_for(spark, source), read_table(spark, source, "raw_ledger"))
 
 
-def _received(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    records = read_table(spark, data_dir, "export_records")
-    return records, judge_files(read_table(spark, data_dir, "export_files"), records)
+def _received(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    records = read_table(spark, source, "export_records")
+    return records, judge_files(records, read_table(spark, source, "export_files"))

@@ -1,7 +1,7 @@
 """From the records of export files to ledger rows: every file is judged and read by its own header.
 
-``files`` has one row per ``file_id``, and ``records`` has ``file_id``, ``record_no`` and ``record_text``. They come
-from :func:`saldera.sources.landing.read_landing` or from tables that hold received files.
+``records`` has ``file_id``, ``record_no`` and ``record_text``. They come from :mod:`saldera.sources.landing` or from a
+table that holds received files.
 """
 
 from pyspark.sql import DataFrame
@@ -20,26 +20,34 @@ TOO_FEW_COLUMNS = "too_few_columns"
 WRONG_NAMES = "wrong_names"
 REJECTED = (EMPTY, TOO_FEW_COLUMNS, WRONG_NAMES)
 
+_BYTE_ORDER_MARK = r"\A\uFEFF"
 _PADDED_NAME = r'(?sU)\A\s*("?)\s*(.*?)\s*\1\s*\z'
 
 
-def judge_files(files: DataFrame, records: DataFrame, delimiter: str = POLISH.delimiter) -> DataFrame:
+def judge_files(records: DataFrame, files: DataFrame | None = None, delimiter: str = POLISH.delimiter) -> DataFrame:
     """One stored verdict per file, from its header: the first non-empty record.
 
-    Adds ``status``, ``header_fields``, the ``missing`` header names and the number of ``data_rows``. For reading the
-    file it adds ``header_no`` and ``positions``, the field that holds each ledger column.
+    ``files`` lists the files to judge, by default those that have records. A verdict has the columns of the listing,
+    ``status``, ``header_fields``, the ``missing`` header names and the number of ``data_rows``. For reading the file it
+    also has ``header_no`` and ``positions``, the field that holds each ledger column.
     """
-    heads = (
-        records.where(F.col("record_text") != "")
-        .groupBy("file_id")
-        .agg(F.min(F.struct("record_no", "record_text")).alias("first"), (F.count("*") - 1).alias("data_rows"))
+    filled = F.col("record_text") != ""
+    heads = records.groupBy("file_id").agg(
+        F.min(F.when(filled, F.struct("record_no", "record_text"))).alias("first"), F.count_if(filled).alias("records")
     )
-    header = F.regexp_replace("first.record_text", "\\A﻿", "")
-    split = files.join(heads, "file_id", "left").withColumns(
-        {"fields": parse_fields(header, EXPORT_CELLS, delimiter), "header_fields": field_count(header, delimiter)}
+    listed = ["file_id"] if files is None else files.columns
+    if files is not None:
+        heads = files.join(heads, "file_id", "left")
+
+    header = F.regexp_replace("first.record_text", _BYTE_ORDER_MARK, "")
+    split = heads.withColumns(
+        {
+            "fields": parse_fields(header, EXPORT_CELLS, delimiter),
+            "header_fields": F.coalesce(field_count(header, delimiter), F.lit(0)),
+            "data_rows": F.greatest(F.col("records") - 1, F.lit(0)),
+        }
     )
     names = F.transform(F.array("fields.*"), lambda name: F.regexp_extract(name, _PADDED_NAME, 2))
-    named = split.withColumn("names", names).fillna(0, ["header_fields", "data_rows"])
     expected = F.lit(EXPORT_HEADERS)
     missing = F.array_except(expected, "names")
     status = (
@@ -49,8 +57,8 @@ def judge_files(files: DataFrame, records: DataFrame, delimiter: str = POLISH.de
         .when(F.col("data_rows") == 0, HEADER_ONLY)
         .otherwise(OK)
     )
-    verdicts = named.select(
-        *files.columns,
+    verdicts = split.withColumn("names", names).select(
+        *listed,
         status.alias("status"),
         "header_fields",
         missing.alias("missing"),
@@ -73,9 +81,11 @@ def ledger_rows(records: DataFrame, verdicts: DataFrame, export_format: ExportFo
     split = data_records(records, verdicts, "positions").withColumn(
         "fields", parse_fields(F.col("record_text"), EXPORT_CELLS, export_format.delimiter)
     )
-    by_position = split.select("file_id", "positions", F.array("fields.*").alias("fields"))
-    cells = (F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(CELL_NAMES))
-    return parse_cells(by_position.select("file_id", *cells), export_format)
+    in_ledger_order = split.withColumn("fields", F.array("fields.*")).select(
+        "file_id", F.transform("positions", lambda position: F.get("fields", position)).alias("cells")
+    )
+    cells = (F.get("cells", index).alias(name) for index, name in enumerate(CELL_NAMES))
+    return parse_cells(in_ledger_order.select("file_id", *cells), export_format)
 
 
 def ragged_records(records: DataFrame, verdicts: DataFrame, delimiter: str = POLISH.delimiter) -> DataFrame:

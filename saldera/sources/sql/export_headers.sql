@@ -1,2 +1,3 @@
-SELECT ['Nr_dok', 'Typ_dok', 'Data_dok', 'Data_ks', 'Konto_Wn', 'Konto_Ma', 'Kwota', 'Waluta', 'Kwota_PLN', 'Kurs', 'Opis',
+SELECT ['Nr_dok', 'Typ_dok', 'Data_dok', 'Data_ks', 'Konto_Wn', 'Konto_Ma', 'Kwota', 'Waluta', 'Kwota_PLN', 'Kurs',
+           'Opis',
         'Podmiot', 'NIP', 'Nr_faktury', 'Okres_ks', 'Użytkownik', 'Data_wpisu'] AS expected

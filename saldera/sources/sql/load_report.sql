@@ -1,4 +1,5 @@
-SELECT DISTINCT file_id, document_type, count(*) OVER (PARTITION BY file_id, document_type) AS type_rows, true AS file_loaded,
+SELECT DISTINCT file_id, document_type, count(*) OVER (PARTITION BY file_id, document_type) AS type_rows,
+       true AS file_loaded,
        count(*) OVER in_file AS rows_read, count(*) FILTER (amount_pln_raw IS NULL) OVER in_file AS numeric_errors,
        count(*) FILTER (document_date_raw IS NULL) OVER in_file AS document_date_errors,
        count(*) FILTER (posting_date_raw IS NULL) OVER in_file AS posting_date_errors,

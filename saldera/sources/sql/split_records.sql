@@ -1,7 +1,8 @@
 -- The non-empty records with their unquoted fields.
 SELECT *, record_no = min(record_no) OVER (PARTITION BY file_id) AS is_header,
        list_transform(
-           regexp_extract_all(if(is_header, regexp_replace(record_text, '^\x{FEFF}', ''), record_text) || ';', '("(?:[^"]|"")*"|[^;]*);', 1),
+           regexp_extract_all(if(is_header, regexp_replace(record_text, '^\x{FEFF}', ''), record_text) || ';',
+               '("(?:[^"]|"")*"|[^;]*);', 1),
            lambda field: if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
        ) AS fields
 FROM export_records WHERE record_text <> ''

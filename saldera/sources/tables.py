@@ -1,9 +1,11 @@
-"""The Parquet input tables of a data folder."""
+"""The input tables of the named jobs, read by name from a warehouse or from a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saldera import schemas
+from saldera.storage.warehouse import Warehouse
 
+RAW_NAMESPACE = "raw"
 INPUT_TABLES = {
     "raw_ledger": schemas.RAW_LEDGER,
     "ledger_export": schemas.LEDGER_EXPORT,
@@ -13,7 +15,18 @@ INPUT_TABLES = {
     "chart_edits": schemas.CHART_EDITS,
 }
 
+Source = Warehouse | str
+"""A warehouse with the tables ``raw.<name>``, or a folder with ``<name>.parquet`` files or subfolders."""
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One input table, with exactly the columns of its declared schema."""
+    schema = INPUT_TABLES[name]
+    if isinstance(source, Warehouse):
+        return source.read(f"{RAW_NAMESPACE}.{name}").select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
+
+
+def target_for(spark: SparkSession, source: Source) -> Warehouse:
+    """Where a job stores its tables: in the warehouse it reads, or in a new one, as a folder is only ever read."""
+    return source if isinstance(source, Warehouse) else Warehouse.scratch(spark)

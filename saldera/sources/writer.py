@@ -4,22 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from saldera.functions.delimited import parse_fields
+from saldera.functions.delimited import first_field
 from saldera.functions.parsing import format_decimal
-from saldera.functions.text import or_blank
-from saldera.schemas import EXPORT_CELLS, LEDGER_COLUMNS, MOMENT, LedgerColumn
+from saldera.schemas import EXPORT_HEADERS, LEDGER_COLUMNS, MOMENT, LedgerColumn
 from saldera.sources.cells import POLISH
-from saldera.sources.landing import read_landing
-from saldera.sources.records import OK, data_records, judge_files
+from saldera.sources.landing import cut_records, read_pieces
 from saldera.storage.warehouse import Warehouse
 
 LEDGER_EXPORT = "exports.ledger"
 
-_CSV_OPTIONS = {
-    "header": True,
-    "sep": POLISH.delimiter,
-    "lineSep": "\n",
-    "escape": '"',
+_DIALECT = {"header": True, "sep": POLISH.delimiter, "lineSep": "\n", "escape": '"'}
+_WRITE_OPTIONS = {
+    **_DIALECT,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -40,17 +36,18 @@ def export_cells(raw: DataFrame) -> DataFrame:
 def write_ledger_export(warehouse: Warehouse, raw: DataFrame, records_per_file: int = 50_000) -> DataFrame:
     """Replace the export with ``raw``, as a folder of files that each start with the header.
 
-    The files are then read back the way a load would, and their records counted against ``raw``. Returns each data
-    record as read back, with its document number. :func:`export_folder` tells where the files are.
+    The files are then read back and their records counted against ``raw``. Returns each data record as it stands in the
+    files, with its document number. :func:`export_folder` tells where they are.
     """
-    warehouse.replace(LEDGER_EXPORT, export_cells(raw), file_format="csv", maxRecordsPerFile=records_per_file, **_CSV_OPTIONS)
-    files, records = read_landing(warehouse.spark, export_folder(warehouse))
-    verdicts = judge_files(files, records)
-    written = verdicts.where(F.col("status") == OK).agg(F.sum("data_rows")).first()[0] or 0
+    spark, cells = warehouse.spark, export_cells(raw)
+    warehouse.replace(LEDGER_EXPORT, cells, file_format="csv", maxRecordsPerFile=records_per_file, **_WRITE_OPTIONS)
+    folder = export_folder(warehouse)
+    written = spark.read.csv(folder, cells.schema, multiLine=True, **_DIALECT).count()
     if written != (expected := raw.count()):
-        raise ExportMismatch(f"Read back {written} records of {expected} from {export_folder(warehouse)}")
-    document_number = or_blank(parse_fields(F.col("record_text"), EXPORT_CELLS, POLISH.delimiter)["nr_dok"])
-    return data_records(records, verdicts).select(document_number.alias("document_number"), "record_text")
+        raise ExportMismatch(f"Read back {written} records of {expected} from {folder}")
+    record = F.col("record_text")
+    data = cut_records(read_pieces(spark.read, folder)).where(record != POLISH.delimiter.join(EXPORT_HEADERS))
+    return data.select(first_field(record, POLISH.delimiter).alias("document_number"), record)
 
 
 def export_folder(warehouse: Warehouse) -> str:

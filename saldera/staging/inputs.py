@@ -1,16 +1,16 @@
-"""Journal lines and the staged ledger of a data folder."""
+"""Journal lines and the staged ledger of the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldera.sources.tables import read_table
+from saldera.sources.tables import Source, read_table
 from saldera.staging.ledger import attach_chart, journal_lines
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The journal lines of the folder's raw ledger."""
-    return journal_lines(read_table(spark, data_dir, "raw_ledger"))
+def read_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The journal lines of the raw ledger."""
+    return journal_lines(read_table(spark, source, "raw_ledger"))
 
 
-def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The journal lines with the folder's chart of accounts attached."""
-    return attach_chart(read_lines(spark, data_dir), read_table(spark, data_dir, "chart_of_accounts"))
+def read_staged(spark: SparkSession, source: Source) -> DataFrame:
+    """The journal lines with the chart of accounts attached."""
+    return attach_chart(read_lines(spark, source), read_table(spark, source, "chart_of_accounts"))

@@ -5,9 +5,9 @@ result of :func:`stage_ledger`. Jobs that need nothing from the chart of account
 and a code that the chart lists twice cannot double their figures.
 """
 
-from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldera.conventions import CREDIT_NOTE, DOCUMENT_CATEGORIES, HOME_CURRENCY, OTHER_CATEGORY
@@ -21,42 +21,13 @@ LINES_VIEW = "journal_lines"
 STAGED_VIEW = "stage_ledger"
 
 
-def classify(raw: DataFrame, categories: Mapping[str, str] = DOCUMENT_CATEGORIES) -> DataFrame:
+def classify(raw: DataFrame) -> DataFrame:
     """Give every raw row its category, dates and parent accounts, whether or not it has an amount.
 
     ``document_type`` stays next to its category because a filter on it reaches the Parquet scan. Columns beyond
     the ledger's own pass through.
     """
-    document_type, amount = F.col("document_type"), F.col("amount_pln_raw")
-    posting_date = F.col("posting_date_raw").cast("date")
-    return raw.select(
-        "document_number",
-        "document_type",
-        map_codes(document_type, categories, OTHER_CATEGORY).alias("document_category"),
-        F.coalesce((document_type == CREDIT_NOTE) | (amount < 0), F.lit(False)).alias("is_correction"),
-        F.col("document_date_raw").cast("date").alias("document_date"),
-        posting_date.alias("posting_date"),
-        *year_and_month(posting_date),
-        "debit_account",
-        "credit_account",
-        parent_account(F.col("debit_account")).alias("debit_account_parent"),
-        parent_account(F.col("credit_account")).alias("credit_account_parent"),
-        F.substring("debit_account", 1, 1).alias("debit_group"),
-        F.substring("credit_account", 1, 1).alias("credit_group"),
-        F.col("amount_original_raw").alias("amount_original"),
-        "currency",
-        F.col("currency").eqNullSafe(HOME_CURRENCY).alias("is_in_pln"),
-        amount.alias("amount_pln"),
-        F.col("exchange_rate_raw").alias("exchange_rate"),
-        "description",
-        "counterparty_name",
-        "counterparty_nip",
-        "invoice_number",
-        "accounting_period",
-        "entered_by",
-        F.col("entered_at_raw").alias("entered_at"),
-        *(name for name in raw.columns if name not in RAW_NAMES),
-    )
+    return raw.select(*_classified_columns(), *(name for name in raw.columns if name not in RAW_NAMES))
 
 
 def journal_lines(raw: DataFrame) -> DataFrame:
@@ -99,3 +70,37 @@ def account_sides(lines: DataFrame, *keep: str) -> DataFrame:
     sides = lines.unpivot(["amount_pln", *keep], ["debit_account", "credit_account"], "side", "account")
     is_debit = F.col("side") == "debit_account"
     return sides.where(F.col("account") != "").select("account", is_debit.alias("is_debit"), "amount_pln", *keep)
+
+
+@cache
+def _classified_columns() -> tuple[Column, ...]:
+    """Built once, because every job starts with them and each expression costs calls into the JVM."""
+    document_type, amount = F.col("document_type"), F.col("amount_pln_raw")
+    posting_date = F.col("posting_date_raw").cast("date")
+    return (
+        "document_number",
+        "document_type",
+        map_codes(document_type, DOCUMENT_CATEGORIES, OTHER_CATEGORY).alias("document_category"),
+        F.coalesce((document_type == CREDIT_NOTE) | (amount < 0), F.lit(False)).alias("is_correction"),
+        F.col("document_date_raw").cast("date").alias("document_date"),
+        posting_date.alias("posting_date"),
+        *year_and_month(posting_date),
+        "debit_account",
+        "credit_account",
+        parent_account(F.col("debit_account")).alias("debit_account_parent"),
+        parent_account(F.col("credit_account")).alias("credit_account_parent"),
+        F.substring("debit_account", 1, 1).alias("debit_group"),
+        F.substring("credit_account", 1, 1).alias("credit_group"),
+        F.col("amount_original_raw").alias("amount_original"),
+        "currency",
+        F.col("currency").eqNullSafe(HOME_CURRENCY).alias("is_in_pln"),
+        amount.alias("amount_pln"),
+        F.col("exchange_rate_raw").alias("exchange_rate"),
+        "description",
+        "counterparty_name",
+        "counterparty_nip",
+        "invoice_number",
+        "accounting_period",
+        "entered_by",
+        F.col("entered_at_raw").alias("entered_at"),
+    )

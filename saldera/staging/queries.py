@@ -1,23 +1,23 @@
-"""Staging jobs over a data folder."""
+"""Staging jobs, as named jobs over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldera.sources.tables import read_table
+from saldera.sources.tables import Source, read_table
 from saldera.staging import coverage
 from saldera.staging.inputs import read_lines
 from saldera.staging.ledger import publish_staging
 
 
-def stage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Categorise every journal line, attach the chart of accounts and publish the result as a view."""
-    return publish_staging(read_table(spark, data_dir, "raw_ledger"), read_table(spark, data_dir, "chart_of_accounts"))
+    return publish_staging(read_table(spark, source, "raw_ledger"), read_table(spark, source, "chart_of_accounts"))
 
 
-def account_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_mapping(spark: SparkSession, source: Source) -> DataFrame:
     """Show which accounts in use the chart covers, misses or lists twice."""
-    return coverage.account_mapping(read_lines(spark, data_dir), read_table(spark, data_dir, "chart_of_accounts"))
+    return coverage.account_mapping(read_lines(spark, source), read_table(spark, source, "chart_of_accounts"))
 
 
-def document_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_category_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Give monthly volumes per document category."""
-    return coverage.document_category_totals(read_lines(spark, data_dir))
+    return coverage.document_category_totals(read_lines(spark, source))

@@ -3,7 +3,8 @@ WITH sides AS (
     UNION ALL
     SELECT credit_account, credit_account_parent, false FROM ${journal_lines}
 ), accounts AS (
-    SELECT account, parent_account, (SELECT count(*) FROM chart_of_accounts WHERE account_code = parent_account) AS chart_rows,
+    SELECT account, parent_account,
+           (SELECT count(*) FROM chart_of_accounts WHERE account_code = parent_account) AS chart_rows,
            count(*) FILTER (is_debit) AS debit_lines, count(*) FILTER (NOT is_debit) AS credit_lines
     FROM sides GROUP BY account, parent_account
 )

@@ -25,16 +25,22 @@ class KeyedTable:
     revision: str
     max_parts: int = 16
 
-    def applied(self) -> list[int]:
-        """The numbers of the deliveries that the table already holds."""
-        return self.warehouse.notes(self.name).get("applied", [])
+    def holds(self, delivery: int) -> bool:
+        """Whether the delivery with this number has been applied."""
+        all_below, others = self._applied()
+        return 0 <= delivery < all_below or delivery in others
 
     def upsert(self, rows: DataFrame, delivery: int) -> bool:
         """Apply a numbered delivery in one atomic step. Returns False, doing nothing, if it was applied before."""
-        applied = self.applied()
-        if delivery in applied:
+        if self.holds(delivery):
             return False
-        self.warehouse.append(self.name, rows, f"delivery-{delivery}", {"applied": [*applied, delivery]})
+        all_below, others = self._applied()
+        others.add(delivery)
+        while all_below in others:
+            others.remove(all_below)
+            all_below += 1
+        notes = {"applied_below": all_below, "also_applied": sorted(others)}
+        self.warehouse.append(self.name, rows, f"delivery-{delivery}", notes)
         if len(self.warehouse.parts(self.name)) > self.max_parts:
             self.compact()
         return True
@@ -44,10 +50,16 @@ class KeyedTable:
         rows, revision = self.warehouse.read(self.name), F.col(self.revision)
         # The lowest revision, usually the bulk of the table, supersedes nothing and need not be aggregated.
         revised = rows.where(revision > rows.agg(F.min(revision)).scalar())
-        latest = revised.groupBy(*(F.col(key).alias(f"_{key}") for key in self.keys)).agg(F.max(revision).alias("_latest"))
+        by_key = revised.groupBy(*(F.col(key).alias(f"_{key}") for key in self.keys))
+        latest = by_key.agg(F.max(revision).alias("_latest"))
         superseded = [*(F.col(key) == F.col(f"_{key}") for key in self.keys), revision < F.col("_latest")]
         return lookup_join(rows, latest, superseded, "left_anti")
 
     def compact(self) -> DataFrame:
         """Rewrite the table without its superseded rows, and return it."""
         return self.warehouse.replace(self.name, self.read())
+
+    def _applied(self) -> tuple[int, set[int]]:
+        """An unbroken run of deliveries from 0 is noted by its length, so the note of a stream does not grow."""
+        notes = self.warehouse.notes(self.name)
+        return notes.get("applied_below", 0), set(notes.get("also_applied", []))

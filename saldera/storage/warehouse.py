@@ -8,12 +8,12 @@ and only when it has finished does a small numbered pointer file name it as curr
 
 Readers see the table from before or after a write, never between, and a write that stops changes nothing. A table
 consists of named parts (one, or one per month, batch or bucket) that can be replaced on their own. Each table has one
-writer at a time, and nothing is ever deleted.
+writer at a time. Nothing is ever deleted: :meth:`Warehouse.unused_folders` tells a retention job what may go.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 from urllib.parse import unquote
@@ -74,6 +74,12 @@ class Warehouse:
         """The folder that now holds each part of the table."""
         return {part: f"{self.home(name)}/{folder}" for part, folder in self._current(name).parts.items()}
 
+    def unused_folders(self, name: str) -> list[str]:
+        """The folders of the table's replaced and unfinished writes, including one that is still under way."""
+        in_use = {folder.partition("/")[0] for folder in self._current(name).parts.values()}
+        entries = Folder(self.spark, self.home(name)).names()
+        return [f"{self.home(name)}/{entry}" for entry in entries if entry not in in_use and not entry.startswith("_")]
+
     def notes(self, name: str) -> dict[str, Any]:
         """What writers have recorded with the table. Notes change in the same instant as the rows."""
         return self._current(name).notes
@@ -124,20 +130,23 @@ class Warehouse:
         name: str,
         frame: DataFrame,
         part_of: Column,
-        clear: Collection[str] = (),
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Replace the parts that rows of ``frame`` belong to, and empty those of ``clear`` that get no rows."""
+        clear: Collection[str],
+        notes_for: Callable[[list[str]], Mapping[str, Any]],
+    ) -> list[str]:
+        """Replace the parts that rows of ``frame`` belong to, and empty those of ``clear`` that get no rows.
+
+        Returns the names of the written parts, which ``notes_for`` turns into the notes to record with them.
+        """
         before = self._current(name)
-        rows = frame.withColumn(_PART, part_of).hint("rebalance", _PART)
-        folder = self._write(name, rows, "parquet", partitionBy=_PART)
+        folder = self._write(name, frame.withColumn(_PART, part_of), "parquet", partitionBy=_PART)
         kept = {part: place for part, place in before.parts.items() if part not in clear}
         written = {
             unquote(entry.removeprefix(f"{_PART}=")): f"{folder}/{entry}"
             for entry in Folder(self.spark, f"{self.home(name)}/{folder}").names()
             if entry.startswith(f"{_PART}=")
         }
-        self._switch(name, before.following(frame, "parquet", kept | written, notes))
+        self._switch(name, before.following(frame, "parquet", kept | written, notes_for(list(written))))
+        return list(written)
 
     def _write(self, name: str, frame: DataFrame, file_format: str, **options: Any) -> str:
         folder = uuid.uuid4().hex

@@ -8,10 +8,11 @@ from saldera.conventions import TOLERANCE
 from saldera.reports.general_ledger import side_totals
 from saldera.schemas import CELL_NAMES
 from saldera.sources.cells import POLISH, ExportFormat, parse_cells
-from saldera.sources.landing import TEXT_SCHEMA, join_lines, physical_lines
+from saldera.sources.landing import WHOLE_FILE_BYTES, cut_records, read_pieces
 from saldera.sources.load_log import log_empty_files, log_load
-from saldera.sources.loader import RAW_LEDGER, RAW_NAMESPACE
+from saldera.sources.loader import RAW_LEDGER
 from saldera.sources.records import judge_files, ledger_rows
+from saldera.sources.tables import RAW_NAMESPACE
 from saldera.storage.files import Folder
 from saldera.storage.keyed import KeyedTable
 from saldera.storage.warehouse import Warehouse
@@ -22,7 +23,11 @@ LATEST_DOCUMENTS = "live.latest_documents"
 
 
 def stream_load_exports(
-    folder: str, warehouse: Warehouse, interval: str | None = None, export_format: ExportFormat = POLISH
+    folder: str,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    export_format: ExportFormat = POLISH,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamingQuery:
     """Append each acceptable file that arrives in ``folder`` to the raw table exactly once, and log every file.
 
@@ -32,14 +37,14 @@ def stream_load_exports(
     warehouse.ensure_namespace(RAW_NAMESPACE)
     log_empty_files(warehouse, Folder(warehouse.spark, folder).empty_files())
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        records = join_lines(lines, export_format.delimiter)
-        verdicts = judge_files(records.select("file_id").distinct(), records, export_format.delimiter)
+    def store(pieces: DataFrame, batch_id: int) -> None:
+        records = cut_records(pieces, export_format.delimiter)
+        verdicts = judge_files(records, delimiter=export_format.delimiter)
         rows = warehouse.append(RAW_LEDGER, ledger_rows(records, verdicts, export_format), f"batch-{batch_id}")
         log_load(warehouse, verdicts, rows, f"batch-{batch_id}")
 
-    reader = warehouse.spark.readStream.schema(TEXT_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES)
-    return start(physical_lines(reader.text(folder, lineSep="\n")), warehouse, RAW_LEDGER, store, interval)
+    reader = warehouse.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    return start(read_pieces(reader, folder, whole_file_bytes), warehouse, RAW_LEDGER, store, interval)
 
 
 def stream_drop_resent_lines(cells: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

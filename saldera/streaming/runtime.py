@@ -24,7 +24,9 @@ GROWING_STATE = {
 }
 
 
-def read_parquet_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def read_parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that arrive in ``folder``."""
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 

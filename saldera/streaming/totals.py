@@ -11,6 +11,7 @@ from saldera.functions.periods import YEAR_AND_MONTH
 from saldera.reports.general_ledger import account_balances
 from saldera.reports.profit_and_loss import rounded_statement
 from saldera.reports.vat import input_and_output, vat_gap, vat_lines
+from saldera.sources.loader import CHART_OF_ACCOUNTS
 from saldera.staging.ledger import journal_lines, stage_ledger
 from saldera.storage.keyed import KeyedTable
 from saldera.storage.warehouse import Warehouse
@@ -21,17 +22,24 @@ LIVE_VAT = "live.vat_bounds"
 LIVE_BALANCES = "live.account_balances"
 
 
-def stream_pl_by_period(raw: DataFrame, chart: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep revenue and cost per calendar month current. The state is unrounded, so batches add no rounding error."""
-    return _keep_months(rounded_statement(stage_ledger(raw, chart), *YEAR_AND_MONTH), warehouse, LIVE_PL, interval)
+def stream_pl_by_period(
+    raw: DataFrame, warehouse: Warehouse, interval: str | None = None, chart: DataFrame | None = None
+) -> StreamingQuery:
+    """Keep revenue and cost per calendar month current, under ``chart`` or else the warehouse's own.
+
+    The state is unrounded, so batches add no rounding error.
+    """
+    staged = stage_ledger(raw, warehouse.read(CHART_OF_ACCOUNTS) if chart is None else chart)
+    return _keep_months(rounded_statement(staged, *YEAR_AND_MONTH), warehouse, LIVE_PL, interval)
 
 
 def stream_vat_bounds(
     raw: DataFrame, warehouse: Warehouse, interval: str | None = None, bound: Decimal = VAT_GAP_BOUND
 ) -> StreamingQuery:
-    """Keep input and output VAT per calendar month current, with an ``alert`` for as long as their gap exceeds ``bound``."""
+    """Keep input and output VAT per calendar month current, with an ``alert`` while their gap exceeds ``bound``."""
     months = vat_lines(journal_lines(raw)).groupBy(*YEAR_AND_MONTH).agg(*input_and_output())
-    return _keep_months(months.withColumns({"vat_gap": vat_gap(), "alert": vat_gap() > bound}), warehouse, LIVE_VAT, interval)
+    watched = months.withColumns({"vat_gap": vat_gap(), "alert": vat_gap() > bound})
+    return _keep_months(watched, warehouse, LIVE_VAT, interval)
 
 
 def stream_account_balances(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -40,7 +48,8 @@ def stream_account_balances(raw: DataFrame, warehouse: Warehouse, interval: str
     def store(changed: DataFrame, batch_id: int) -> None:
         upsert_batch(_balances(warehouse), changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    return start(account_balances(journal_lines(raw)), warehouse, LIVE_BALANCES, store, interval, "update", GROWING_STATE)
+    balances = account_balances(journal_lines(raw))
+    return start(balances, warehouse, LIVE_BALANCES, store, interval, "update", GROWING_STATE)
 
 
 def read_account_balances(warehouse: Warehouse) -> DataFrame:

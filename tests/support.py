@@ -92,7 +92,8 @@ def _rows(table: pa.Table) -> Counter:
 
 
 def _exact_part(row: tuple) -> list[str]:
-    return [str(value.normalize() if isinstance(value, Decimal) else value) for value in row if not isinstance(value, float)]
+    exact = (value for value in row if not isinstance(value, float))
+    return [str(value.normalize() if isinstance(value, Decimal) else value) for value in exact]
 
 
 def _nearly_equal(one: tuple, other: tuple) -> bool:
