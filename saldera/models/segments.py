@@ -37,7 +37,8 @@ def segment_customers(lines: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(1))
     axes = _standardised(customers)
-    model = _fit(customers, axes, KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=0.005))
+    # The default solver fails when there are fewer distinct points than segments.
+    model = _fit(customers, axes, KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=0.005, solver="row"))
     clustered = model.transform(customers.withColumn("features", array_to_vector(F.array(*axes))))
     means = clustered.groupBy("prediction").agg(F.avg("revenue").alias("mean_revenue"))
     # One row per segment.

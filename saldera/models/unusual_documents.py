@@ -2,10 +2,13 @@
 
 For each aspect of a line the ledger shows how often each value occurs in its context: this pair of accounts on this
 type of document, this size of amount on this account, this hour for this user. A value's surprise is how much rarer it
-is than the commonest one there, in bits. A document's score adds up its greatest surprise in every aspect (a
-conditional form of Goldstein and Dengel's histogram-based outlier score, 2012).
+is than the commonest one there, in bits. Counts cannot tell a rare size from an absurd one, so a size also gains a bit
+for every standard deviation that it lies out of the ordinary. A document's score adds up its greatest surprise in every
+aspect (a conditional form of Goldstein and Dengel's histogram-based outlier score, 2012).
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,44 +20,60 @@ from saldera.storage.scratch import materialize
 
 # A value up to 2^3 times rarer than the commonest is everyday variety and adds nothing to a score.
 ORDINARY_BITS = 3.0
+# So is a size within this many standard deviations of the mean.
+ORDINARY_DEVIATIONS = 3.0
+
+
+class Aspect(NamedTuple):
+    """Something to notice about a line: some ``values`` or an order of ``magnitude``, judged within a ``context``."""
 
+    context: tuple[Column, ...]
+    values: tuple[Column, ...] = ()
+    magnitude: Column | None = None
 
-def aspects() -> dict[str, tuple[list[Column], list[Column]]]:
-    """For each aspect of a line, its context and its value."""
+
+def aspects() -> dict[str, Aspect]:
+    """The aspects of a line, by name."""
     kind, user, currency = F.col("document_category"), F.col("entered_by"), F.col("currency")
     amount, entered = F.col("amount_pln").cast("double"), F.col("entered_at")
     debit, credit = main_account(F.col("debit_account")), main_account(F.col("credit_account"))
     implied_rate = F.try_divide(amount, F.col("amount_original").cast("double"))
+    delay = F.datediff(entered, "posting_date")
     return {
-        "accounts": ([kind], [debit, credit]),
-        "amount": ([kind, debit], [_magnitude(amount, 2)]),
-        "exchange_rate": ([currency], [F.round(F.log2(F.abs(implied_rate)))]),
-        "currency": ([kind], [currency]),
-        "user": ([kind], [user]),
-        "entry_time": ([user], [F.weekday(entered) >= 5, F.floor(F.hour(entered) / 2)]),
-        "entry_delay": ([kind], [_magnitude(F.datediff(entered, "posting_date"), 2)]),
-        "period": ([kind], [F.col("accounting_period") == month_label("posting_date")]),
+        "accounts": Aspect((kind,), (debit, credit)),
+        "amount": Aspect((kind, debit), (F.signum(amount),), _half_decades(amount)),
+        "exchange_rate": Aspect((currency,), magnitude=F.round(F.log2(F.abs(implied_rate)))),
+        "currency": Aspect((kind,), (currency,)),
+        "user": Aspect((kind,), (user,)),
+        "entry_time": Aspect((user,), (F.weekday(entered) >= 5, F.floor(F.hour(entered) / 2))),
+        "entry_delay": Aspect((kind,), (F.signum(delay),), _half_decades(delay)),
+        "period": Aspect((kind,), (F.col("accounting_period") == month_label("posting_date"),)),
     }
 
 
-def learn_surprises(lines: DataFrame) -> DataFrame:
-    """The ``surprise`` of each rare ``observation``: a value of an aspect in its context."""
-    counts = _observations(lines).groupBy("context", "observation").count()
-    commonest = counts.groupBy("context").agg(F.max("count").alias("commonest"))
-    surprise = F.log2(F.col("commonest") / F.col("count")) - ORDINARY_BITS
-    rare = lookup_join(counts, commonest, ["context"]).where(surprise > 0)
-    return rare.select("observation", surprise.alias("surprise"))
+def learn_surprises(observations: DataFrame) -> DataFrame:
+    """The ``surprise`` of each unusual ``observation``: a value of an aspect in its context."""
+    count, magnitude = F.col("count"), F.col("magnitude")
+    counts = materialize(observations.groupBy("context", "observation", magnitude).count())
+    mean = F.sum(magnitude * count) / F.sum(count)
+    variance = F.sum(magnitude * magnitude * count) / F.sum(count) - mean * mean
+    norms = counts.groupBy("context").agg(
+        F.max(count).alias("commonest"), mean.alias("mean"), F.sqrt(F.greatest(variance, F.lit(1.0))).alias("spread")
+    )
+    rarity = F.log2(F.col("commonest") / count) - ORDINARY_BITS
+    remoteness = F.abs(magnitude - F.col("mean")) / F.col("spread") - ORDINARY_DEVIATIONS
+    surprise = F.greatest(rarity, F.lit(0.0)) + F.greatest(remoteness, F.lit(0.0))
+    return lookup_join(counts, norms, ["context"]).where(surprise > 0).select("observation", surprise.alias("surprise"))
 
 
 def score_unusual_documents(lines: DataFrame) -> DataFrame:
     """All documents with their ``audit_rank`` from 1, their ``score``, and the ``main_reason`` for it."""
-    names = list(aspects())
-    surprises = broadcast_if_small(materialize(learn_surprises(lines)))
+    by_name = aspects()
+    names, observations = list(by_name), _observations(lines, list(by_name.values()))
     once_per_line, surprise = F.col("aspect") == 0, F.coalesce("surprise", F.lit(0.0))
     greatest = (F.max(F.when(F.col("aspect") == index, surprise).otherwise(0.0)) for index in range(len(names)))
     documents = (
-        _observations(lines)
-        .join(surprises, "observation", "left")
+        observations.join(broadcast_if_small(materialize(learn_surprises(observations))), "observation", "left")
         .where(once_per_line | (surprise > 0))
         .groupBy("document_number")
         .agg(
@@ -79,18 +98,21 @@ def score_unusual_documents(lines: DataFrame) -> DataFrame:
     return ranked.select("document_number", "audit_rank", "score", "main_reason", "line_count", "document_value")
 
 
-def _observations(lines: DataFrame) -> DataFrame:
+def _observations(lines: DataFrame, noticed: list[Aspect]) -> DataFrame:
     """One row per line and aspect, with context and observation as hashes."""
 
-    def observed(index: int, context: list[Column], value: list[Column]) -> Column:
-        within = F.xxhash64(F.lit(index), *context)
-        observation = F.xxhash64(within, *value).alias("observation")
-        return F.struct(F.lit(index).alias("aspect"), within.alias("context"), observation)
+    def observed(index: int, aspect: Aspect) -> Column:
+        context, magnitude = F.xxhash64(F.lit(index), *aspect.context), F.lit(aspect.magnitude).cast("int")
+        return F.struct(
+            F.lit(index).alias("aspect"),
+            context.alias("context"),
+            F.xxhash64(context, *aspect.values, magnitude).alias("observation"),
+            magnitude.alias("magnitude"),
+        )
 
-    observations = (observed(index, *aspect) for index, aspect in enumerate(aspects().values()))
+    observations = (observed(index, aspect) for index, aspect in enumerate(noticed))
     return lines.select("document_number", "amount_pln", F.inline(F.array(*observations)))
 
 
-def _magnitude(number: Column, steps_per_decade: int) -> Column:
-    """The signed order of magnitude."""
-    return (F.signum(number) * F.ceil(F.log10(F.abs(number) + 1) * steps_per_decade)).cast("int")
+def _half_decades(number: Column) -> Column:
+    return F.ceil(F.log10(F.abs(number) + 1) * 2)

@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from saldera.session import shuffle_partitions
 
 # A group of up to this many rows takes a task only a moment, whatever share of the data it is.
-SMALL_GROUP = 20_000
+SMALL_GROUP_SETTING, SMALL_GROUP_DEFAULT = "spark.saldera.smallGroupRows", "20000"
 # How many rows of such a group the estimate of key sizes rests on.
 _SIGHTINGS = 100
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str], small_group: int = SMALL_GROUP) -> Column | None:
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that picks the groups filling over half a shuffle partition, or None if none does.
 
     At most two keys per partition can be that large, which bounds what is fetched. Sizes are estimated, but they only
     choose the route that a group's rows take and never affect a result.
     """
-    fraction, most = min(1.0, _SIGHTINGS / small_group), 2 * shuffle_partitions(frame.sparkSession)
+    spark = frame.sparkSession
+    small_group = int(spark.conf.get(SMALL_GROUP_SETTING, SMALL_GROUP_DEFAULT))
+    fraction, most = min(1.0, _SIGHTINGS / small_group), 2 * shuffle_partitions(spark)
     key = F.xxhash64(*keys)
     sizes = frame.select(*keys).sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
     largest = sizes.where(F.col("count") > small_group * fraction).orderBy(F.desc("count"), "key").limit(most + 1)

@@ -16,5 +16,7 @@ def lower_median(frame: DataFrame, keys: Sequence[str], value: str, name: str) -
     histogram = materialize(frame.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
     count, rank, half = F.col("count"), F.col("rank"), F.col("size") / 2
     ranked = OrderedGroups(histogram, keys, [value], hot_keys(histogram, keys)).running_totals(rank=count)
-    sized = lookup_join(ranked, histogram.groupBy(*keys).agg(F.sum(count).alias("size")), keys)
+    # Structs compare equal even where a key is null.
+    group = F.struct(*keys).alias("group")
+    sized = lookup_join(ranked.select("*", group), histogram.groupBy(group).agg(F.sum(count).alias("size")), ["group"])
     return sized.where((rank >= half) & (rank - count < half)).select(*keys, F.col(value).alias(name))

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from saldera.functions.delimited import ends_inside_quotes, split_records, without_carriage_return
 from saldera.session import small_frame
 from saldera.sources.cells import POLISH
+from saldera.storage.files import file_id
 from saldera.storage.scratch import materialize
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -37,8 +38,7 @@ def read_pieces(
 
 def list_files(pieces: DataFrame) -> DataFrame:
     """The ``file_id`` of every file behind a batch read. Only the listing knows files of zero bytes."""
-    paths = [(path.replace(":///", ":/", 1),) for path in pieces.inputFiles()]
-    return small_frame(pieces.sparkSession, paths, "file_id string")
+    return small_frame(pieces.sparkSession, [(file_id(uri),) for uri in pieces.inputFiles()], "file_id string")
 
 
 def cut_records(pieces: DataFrame, delimiter: str = POLISH.delimiter) -> DataFrame:

@@ -5,6 +5,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def file_id(uri: str) -> str:
+    """A file's URI in the spelling of Spark's ``_metadata.file_path``, which omits an empty host."""
+    return uri.replace(":///", ":/", 1)
+
+
 class Folder:
     """A folder on a local, HDFS or object-store path."""
 
@@ -25,10 +30,10 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._location))
 
     def empty_files(self) -> list[str]:
-        """The URIs of the files of zero bytes, apart from hidden and marker files."""
+        """The :func:`file_id` of each file of zero bytes, apart from hidden and marker files."""
         entries = self._file_system.listStatus(self._location)
         empty = (status.getPath() for status in entries if status.getLen() == 0 and status.isFile())
-        return sorted(path.toUri().toString() for path in empty if not path.getName().startswith(("_", ".")))
+        return sorted(file_id(path.toUri().toString()) for path in empty if not path.getName().startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -62,6 +62,11 @@ class Warehouse:
         """Create the namespace unless it exists."""
         Folder(self.spark, self.home(namespace)).create()
 
+    def ensure_table(self, name: str, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
+        if not self.exists(name):
+            self._switch(name, _Pointer(version=1, schema=schema.jsonValue()))
+
     def home(self, name: str) -> str:
         """The folder of a namespace or table."""
         return f"{self.root}/{name.replace('.', '/')}"

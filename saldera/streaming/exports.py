@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from saldera import schemas
 from saldera.conventions import TOLERANCE
 from saldera.reports.general_ledger import side_totals
-from saldera.schemas import CELL_NAMES
 from saldera.sources.cells import POLISH, ExportFormat, parse_cells
 from saldera.sources.landing import WHOLE_FILE_BYTES, cut_records, read_pieces
 from saldera.sources.load_log import log_empty_files, log_load
@@ -44,7 +44,8 @@ def stream_load_exports(
         log_load(warehouse, verdicts, rows, f"batch-{batch_id}")
 
     reader = warehouse.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
-    return start(read_pieces(reader, folder, whole_file_bytes), warehouse, RAW_LEDGER, store, interval)
+    schema = f"file_id string, {schemas.RAW_LEDGER.toDDL()}"
+    return start(read_pieces(reader, folder, whole_file_bytes), warehouse, RAW_LEDGER, store, interval, schema=schema)
 
 
 def stream_drop_resent_lines(cells: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -52,8 +53,8 @@ def stream_drop_resent_lines(cells: DataFrame, warehouse: Warehouse, interval: s
 
     The state remembers a SHA-256 digest of every line, which is a fraction of its size.
     """
-    lines = cells.select(*CELL_NAMES).fillna("")
-    digest = F.unhex(F.sha2(F.to_json(F.array(*CELL_NAMES)), 256))
+    lines = cells.select(*schemas.CELL_NAMES).fillna("")
+    digest = F.unhex(F.sha2(F.to_json(F.array(*schemas.CELL_NAMES)), 256))
     unseen = lines.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,7 @@ stream stores what it has seen, and each batch matches again just the invoices t
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,35 +23,43 @@ RECEIPT_MATCHES = "live.receipt_matches"
 MAX_DAYS = 60
 
 _KEY = ["customer_account", "invoice_number"]
+_SCHEMA = """
+    customer_account string, invoice_number string,
+    invoice_document string, invoice_date date, invoice_amount decimal(18,4),
+    receipt_document string, receipt_date date, receipt_amount decimal(18,4),
+    batch_id bigint
+"""
 
 
 def receivable_items(lines: DataFrame) -> DataFrame:
     """Each invoice line under its number, and each receipt line under every word that could be one."""
-    debit, credit = F.col("debit_account"), F.col("credit_account")
-    is_invoice = (F.col("document_type") == SALE) & debit.startswith(RECEIVABLES_PREFIX) & (F.col("invoice_number") != "")
-    is_receipt = (F.col("document_type") == BANK) & credit.startswith(RECEIVABLES_PREFIX)
+    kind, debit, credit = F.col("document_type"), F.col("debit_account"), F.col("credit_account")
+    is_invoice = (kind == SALE) & debit.startswith(RECEIVABLES_PREFIX) & (F.col("invoice_number") != "")
+    is_receipt = (kind == BANK) & credit.startswith(RECEIVABLES_PREFIX)
     numbers = F.when(is_invoice, F.array("invoice_number")).otherwise(words(F.col("description")))
-    return dated(lines).where(is_invoice | is_receipt).select(
+    items = dated(lines).where(is_invoice | is_receipt).withColumn("quoted", F.explode(numbers))
+    return items.select(
         F.when(is_invoice, debit).otherwise(credit).alias("customer_account"),
+        F.col("quoted").alias("invoice_number"),
         is_invoice.alias("is_invoice"),
         F.col("document_number").alias("document"),
         F.col("posting_date").alias("date"),
         F.col("amount_pln").alias("amount"),
-        F.explode(numbers).alias("quoted"),
-    ).withColumnRenamed("quoted", "invoice_number")
+    )
 
 
 def match_receipts(invoices: DataFrame, receipts: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
     """Each invoice item with every receipt item that quotes it within ``max_days``, or with nulls if none does."""
 
-    def as_side(items: DataFrame, side: str) -> DataFrame:
-        return items.select(*_KEY, *(F.col(name).alias(f"{side}_{name}") for name in ("document", "date", "amount")))
+    def details(side: str) -> list[Column]:
+        return [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in ("document", "date", "amount")]
 
     # Everyday words of a large customer's receipts are hot keys, and the right side of an outer join is never split.
     quoting = lookup_join(receipts, invoices.select(*_KEY).distinct(), _KEY, "left_semi")
-    left, right = as_side(invoices, "invoice"), as_side(quoting, "receipt").withColumnsRenamed({key: f"_{key}" for key in _KEY})
-    matching = [*(F.col(key) == F.col(f"_{key}") for key in _KEY), F.datediff("receipt_date", "invoice_date").between(0, max_days)]
-    return lookup_join(left, right, matching, "left").drop(*(f"_{key}" for key in _KEY))
+    same_key = [F.col(f"invoice.{key}") == F.col(f"receipt.{key}") for key in _KEY]
+    in_time = F.datediff("receipt.date", "invoice.date").between(0, max_days)
+    pairs = lookup_join(invoices.alias("invoice"), quoting.alias("receipt"), [*same_key, in_time], "left")
+    return pairs.select(*(f"invoice.{key}" for key in _KEY), *details("invoice"), *details("receipt"))
 
 
 def stream_match_receipts(
@@ -71,7 +79,7 @@ def stream_match_receipts(
         matches = match_receipts(affected, nearby.where(~is_invoice), max_days)
         _matches(warehouse).upsert(matches.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    return start(receivable_items(journal_lines(raw)), warehouse, RECEIPT_MATCHES, store, interval)
+    return start(receivable_items(journal_lines(raw)), warehouse, RECEIPT_MATCHES, store, interval, schema=_SCHEMA)
 
 
 def read_receipt_matches(warehouse: Warehouse) -> DataFrame:

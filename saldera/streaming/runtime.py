@@ -39,13 +39,16 @@ def start(
     interval: str | None = None,
     output_mode: str = "append",
     state: Mapping[str, str] | None = None,
+    schema: str | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each batch and its number to ``store``, with its checkpoint beside ``table``.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running; without, it ends once it has caught up. After a stop
     Spark may hand over the last batch again, so ``store`` has to be idempotent. ``state`` holds the settings for a
-    stateful query, which it keeps for life.
+    stateful query, which it keeps for life. The table can be read from the start, with the columns of ``schema`` or
+    else those of the stream.
     """
+    warehouse.ensure_table(table, StructType.fromDDL(schema) if schema else stream.schema)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with overriding(stream.sparkSession, state or {}):
         return (

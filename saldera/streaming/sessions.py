@@ -16,6 +16,11 @@ from saldera.streaming.runtime import start
 ENTRY_SESSIONS = "live.entry_sessions"
 PAUSE_MINUTES = 30
 
+_SCHEMA = """
+    entered_by string, session_start timestamp_ntz, session_end timestamp_ntz,
+    line_count bigint, total_pln decimal(28,4)
+"""
+
 
 def busy_spans(raw: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
     """Pieces of sessions: each user's timed lines, summed per clock slot."""
@@ -67,4 +72,4 @@ def stream_entry_sessions(
         warehouse.replace(ENTRY_SESSIONS, join_spans(spans, pause_minutes), {"batch_id": batch_id})
 
     needed = raw.select("entered_by", "entered_at_raw", "amount_pln_raw")
-    return start(needed, warehouse, ENTRY_SESSIONS, store, interval)
+    return start(needed, warehouse, ENTRY_SESSIONS, store, interval, schema=_SCHEMA)

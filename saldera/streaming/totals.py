@@ -49,7 +49,8 @@ def stream_account_balances(raw: DataFrame, warehouse: Warehouse, interval: str
         upsert_batch(_balances(warehouse), changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     balances = account_balances(journal_lines(raw))
-    return start(balances, warehouse, LIVE_BALANCES, store, interval, "update", GROWING_STATE)
+    schema = f"{balances.schema.toDDL()}, batch_id bigint"
+    return start(balances, warehouse, LIVE_BALANCES, store, interval, "update", GROWING_STATE, schema)
 
 
 def read_account_balances(warehouse: Warehouse) -> DataFrame:

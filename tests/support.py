@@ -1,8 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
+import io
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saldera import schemas
 from saldera.session import small_frame
@@ -17,6 +21,21 @@ from saldera.sources.tables import INPUT_TABLES
 from saldera.staging.ledger import journal_lines
 
 HEADER = ";".join(schemas.EXPORT_HEADERS)
+# A made-up chart. One revenue code is listed twice and one row has no code.
+CHART_ROWS = [
+    ("131", "Bank", "balance_sheet", "cash"),
+    ("200", "Customers", "balance_sheet", "receivables"),
+    ("210", "Suppliers", "balance_sheet", "payables"),
+    ("222-1", "Output VAT", "vat", "due"),
+    ("223-1", "Input VAT", "vat", None),
+    ("401", "Materials", "cost", "running"),
+    ("402", "Services", "cost", "running"),
+    ("431", "Wages", "cost", "wages"),
+    ("700", "Sales", "revenue", "core"),
+    ("760", "Other income", "revenue", "other"),
+    ("760", "Other income, old name", "revenue", "other"),
+    (None, "Forgotten", "cost", None),
+]
 
 
 def sample_dir(scale: str) -> str:
@@ -24,7 +43,7 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def line(document: str, debit: str, credit: str, amount, posted: str | None = "2024-01-15", **others) -> dict:
+def line(document: str, debit: str, credit: str, amount, posted="2024-01-15", **others) -> dict:
     """A raw ledger row. The document's type is the start of its number; other text is blank unless given."""
     row = {column.name: "" if column.data_type == schemas.TEXT else None for column in schemas.LEDGER_COLUMNS}
     row |= {
@@ -47,25 +66,67 @@ def line(document: str, debit: str, credit: str, amount, posted: str | None = "2
     return row
 
 
-def raw_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+def raw_frame(spark: SparkSession, *ledger: dict) -> DataFrame:
     """A raw ledger of rows made by :func:`line`."""
-    return small_frame(spark, [[row[name] for name in schemas.RAW_NAMES] for row in rows], schemas.RAW_LEDGER)
+    return small_frame(spark, [[row[name] for name in schemas.RAW_NAMES] for row in ledger], schemas.RAW_LEDGER)
 
 
-def lines_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+def lines_frame(spark: SparkSession, *ledger: dict) -> DataFrame:
     """The journal lines of rows made by :func:`line`."""
-    return journal_lines(raw_frame(spark, rows))
+    return journal_lines(raw_frame(spark, *ledger))
 
 
-def bag(frame: DataFrame, *columns: str) -> Counter:
-    """The rows, or the given columns of them, as a multiset of tuples."""
-    return Counter(map(tuple, frame.select(*(columns or ["*"])).collect()))
+def chart_frame(spark: SparkSession) -> DataFrame:
+    """The made-up chart of accounts."""
+    return small_frame(spark, CHART_ROWS, schemas.CHART_OF_ACCOUNTS)
 
 
-def executed_plan(frame: DataFrame) -> str:
-    """Run the frame and return the physical plan that adaptive execution ended with."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+def quoted_record(cells: list[str | None], delimiter: str = ";") -> str:
+    """The cells as one record, quoted where needed."""
+    text = io.StringIO()
+    csv.writer(text, delimiter=delimiter).writerow(cells)
+    return text.getvalue().removesuffix("\r\n")
+
+
+def export_record(document: str, debit: str, credit: str, amount: str, posted: str = "15.01.2024", **others) -> str:
+    """A record of an export file. Cells that are not given are blank."""
+    cells = {
+        **dict.fromkeys(schemas.CELL_NAMES, ""),
+        **{"nr_dok": document, "typ_dok": document[:2], "data_dok": posted, "data_ks": posted},
+        **{"konto_wn": debit, "konto_ma": credit, "kwota": amount, "waluta": "PLN", "kwota_pln": amount, "kurs": "1"},
+        **others,
+    }
+    return quoted_record(list(cells.values()))
+
+
+def write_export(path: Path, *records: str, header: str = HEADER) -> None:
+    """Write an export file."""
+    path.write_bytes("\n".join([header, *records]).encode())
+
+
+def write_chart(path: Path) -> str:
+    """Write the made-up chart as a comma-delimited file and return its path."""
+    rows = [schemas.CHART_OF_ACCOUNTS.names, *CHART_ROWS]
+    path.write_text("\n".join(quoted_record(row, ",") for row in rows), encoding="utf-8")
+    return str(path)
+
+
+def failing(frame: DataFrame) -> DataFrame:
+    """The same rows, except that every task fails on reaching its third."""
+    return frame.where(F.assert_true(F.monotonically_increasing_id() % 2**33 < 2, "task stopped").isNull())
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or the given columns of them, as sorted tuples with nulls first."""
+    chosen = frame.select(*(columns or ["*"]))
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan with its details."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -81,13 +142,13 @@ def assert_matches_sql(actual: pa.Table, connection: duckdb.DuckDBPyConnection,
     """The same columns and the same multiset of rows. Only floats may differ, in their last digits."""
     expected = connection.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
-    found, wanted = _rows(actual), _rows(expected)
-    extra, missing = (sorted(rows.elements(), key=_exact_part) for rows in (found - wanted, wanted - found))
+    found, wanted = _multiset(actual), _multiset(expected)
+    extra, missing = (sorted(rest.elements(), key=_exact_part) for rest in (found - wanted, wanted - found))
     close = len(extra) == len(missing) and all(map(_nearly_equal, extra, missing))
     assert close, f"{len(extra)} unexpected rows such as {extra[:2]}, {len(missing)} missing such as {missing[:2]}"
 
 
-def _rows(table: pa.Table) -> Counter:
+def _multiset(table: pa.Table) -> Counter:
     return Counter(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
