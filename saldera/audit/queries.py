@@ -8,55 +8,88 @@ from saldera.staging.inputs import read_lines
 
 
 def duplicate_invoices(spark: SparkSession, source: Source) -> DataFrame:
-    """Find purchase invoices that were booked again under another document number."""
+    """Spot a supplier's invoice that was entered more than once.
+
+    One row per later booking, with the number of the first. Each is a cost counted, and perhaps paid, twice.
+    """
     return duplicates.duplicate_invoices(read_lines(spark, source))
 
 
 def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
-    """Find supplier payments that repeat the same amount within two weeks."""
+    """Spot a transfer that follows an equal one to the same supplier within 14 days.
+
+    One row per such transfer, with the number of the one before. Each is money that might be claimed back.
+    """
     return duplicates.duplicate_payments(read_lines(spark, source))
 
 
 def split_purchases(spark: SparkSession, source: Source) -> DataFrame:
-    """Find weeks in which one supplier's small invoices together pass the approval limit."""
+    """Spot weeks in which one supplier's small invoices together pass the approval limit.
+
+    Cutting an order into pieces is the usual way around that limit.
+    """
     return suppliers.split_purchases(read_lines(spark, source))
 
 
 def dormant_supplier_payments(spark: SparkSession, source: Source) -> DataFrame:
-    """Find payments to suppliers whose account had long been idle."""
+    """Spot payments to suppliers whose account had been idle for half a year.
+
+    Nobody watches such an account, which makes it a favourite for false payments.
+    """
     return suppliers.dormant_supplier_payments(read_lines(spark, source))
 
 
 def reversal_pairs(spark: SparkSession, source: Source) -> DataFrame:
-    """Pair each negative posting with the earlier posting that it cancels."""
+    """Link negative lines to the equal positive lines that they undo.
+
+    One row per pair, with the days between them. A posting undone just after a close may have dressed up its figures.
+    """
     return corrections.reversal_pairs(read_lines(spark, source))
 
 
 def correction_chains(spark: SparkSession, source: Source) -> DataFrame:
-    """Trace every credit note back to the sales invoice it finally adjusts."""
+    """Follow each credit note through the notes it corrects to the sales invoice at the bottom.
+
+    One row per note. A note without a ``root_invoice`` reduces revenue that it cannot be tied to.
+    """
     return corrections.correction_chains(read_lines(spark, source))
 
 
 def circular_transfers(spark: SparkSession, source: Source) -> DataFrame:
-    """Find accounts among which journal entries move money in a circle within one month."""
+    """Spot accounts that pass money around among themselves by journal entry within one month.
+
+    One row per month and account in such a circle. Circles inflate turnover and hide where a cost ends up.
+    """
     return transfers.circular_transfers(read_lines(spark, source))
 
 
 def entry_risk_by_user(spark: SparkSession, source: Source) -> DataFrame:
-    """Count per user and month the entries that auditors question."""
+    """Tally, for each bookkeeper and month, the lines with a warning sign.
+
+    The signs are entry at a weekend, at night, late or without a time, a wrong period, and round manual amounts.
+    """
     return entries.entry_risk_by_user(read_lines(spark, source))
 
 
 def first_digit_test(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the leading digits of each user's amounts with Benford's law."""
+    """Test the first digits of each bookkeeper's amounts against Benford's law.
+
+    Nine rows per user. People who invent amounts spread the digits too evenly, which gives large z-scores.
+    """
     return entries.first_digit_test(read_lines(spark, source))
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate typical and extreme line amounts per main account and year."""
+    """Sketch the median, 90th and 99th percentile of amounts for each main account and year.
+
+    They tell from which amount a line on that account deserves a second look.
+    """
     return entries.approx_amount_quantiles(read_lines(spark, source))
 
 
 def monetary_unit_sample(spark: SparkSession, source: Source) -> DataFrame:
-    """Draw a sample of documents with chances in proportion to their value."""
+    """Select documents for inspection so that every złoty has the same chance of being picked.
+
+    The draw is systematic, one point per 250,000 PLN, so it can be repeated and never misses a larger document.
+    """
     return entries.monetary_unit_sample(read_lines(spark, source))

@@ -1,5 +1,6 @@
 """Load, report on and audit a double-entry ledger. The exit status is 1 if a check fails or a file is rejected."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -13,6 +14,7 @@ from saldera.jobs import JOBS
 from saldera.plans.backfill import backfill
 from saldera.plans.build import REPORTS, build, report_table, stage
 from saldera.plans.flow import StagingRejected, export_to_reports
+from saldera.quality.queries import run_checks
 from saldera.session import build_session
 from saldera.sources.cells import POLISH, ExportFormat
 from saldera.sources.load_log import log_load, log_rejections
@@ -75,6 +77,14 @@ def _build(args: Namespace) -> bool:
     return outcome.passed
 
 
+def _check(args: Namespace) -> bool:
+    """Run and record all checks on the loaded ledger, without rebuilding a report."""
+    warehouse = _warehouse(args)
+    failed = run_checks(warehouse.spark, warehouse).where(~F.col("passed"))
+    failed.show(n=100, truncate=False)
+    return failed.isEmpty()
+
+
 def _validate(args: Namespace) -> bool:
     """Check the header of every export file and log those that could not be loaded."""
     warehouse = _warehouse(args)
@@ -137,10 +147,12 @@ def _job(args: Namespace) -> None:
         result.show(truncate=40)
 
 
-def _jobs(_: Namespace) -> None:
-    """List the named jobs."""
-    for name, job in JOBS.items():
-        print(f"{name:34}{job.__doc__}")
+def _jobs(args: Namespace) -> None:
+    """List the named jobs, or explain one."""
+    if args.name:
+        print(inspect.getdoc(JOBS[args.name]))
+    else:
+        print(*(f"{name:34}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()), sep="\n")
 
 
 def _warehouse(args: Namespace) -> Warehouse:
@@ -176,6 +188,7 @@ def _parser() -> ArgumentParser:
     add("load", _load, stored, files)
     add("seed", _seed, stored, chart)
     add("build", _build, stored)
+    add("check", _check, stored)
     add("validate", _validate, stored, files)
     merge = add("merge", _merge, stored, files)
     merge.add_argument("--export-no", type=int, required=True, help="number of the export, from 1; higher is later")
@@ -197,5 +210,5 @@ def _parser() -> ArgumentParser:
     source.add_argument("--warehouse", help="read the tables stored under this root folder")
     source.add_argument("--tables", help="read a folder of Parquet tables")
     job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
-    add("jobs", _jobs)
+    add("jobs", _jobs).add_argument("name", nargs="?", choices=JOBS, metavar="NAME")
     return parser

@@ -8,25 +8,40 @@ from saldera.staging.inputs import read_lines
 
 
 def counterparty_master(spark: SparkSession, source: Source) -> DataFrame:
-    """Derive one master record per tax id."""
+    """Condense the journal into one record per tax id.
+
+    Names are typed anew on every line, so the record takes the commonest spelling and counts the others.
+    """
     return master_data.counterparty_master(read_table(spark, source, "raw_ledger"))
 
 
 def counterparty_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the supplier and customer accounts that belong to one firm."""
+    """Work out which customer and supplier accounts are really one firm.
+
+    Firms change accounts and tax ids, so accounts are grouped through any chain of shared ids. One row per account.
+    """
     return master_data.counterparty_groups(read_table(spark, source, "raw_ledger"))
 
 
 def similar_counterparty_names(spark: SparkSession, source: Source) -> DataFrame:
-    """Find pairs of nearly equal counterparty names."""
+    """Pair up names that are probably spellings of each other.
+
+    All pairs that share at least three quarters of their three-letter pieces are found, without comparing every pair.
+    """
     return master_data.similar_counterparty_names(read_table(spark, source, "raw_ledger"))
 
 
 def approx_active_counterparties(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the active customers and suppliers per month and over the trailing twelve months."""
+    """Sketch how many different customers and suppliers were invoiced in each month and in the year up to it.
+
+    Monthly sketches merge into the yearly figure, so no tax id has to be shuffled.
+    """
     return activity.approx_active_counterparties(read_lines(spark, source))
 
 
 def approx_frequent_counterparties(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the counterparties that dominate each year's journal lines."""
+    """Sketch which tax ids are on at least 0.2% of a year's lines.
+
+    They are the partners worth connecting electronically, and the hot keys of every other job.
+    """
     return activity.approx_frequent_counterparties(read_lines(spark, source))

@@ -8,16 +8,26 @@ from saldera.history.merged_ledger import merge_export, merge_exports, merged_le
 from saldera.history.restatement import restate_pl, restatements
 from saldera.sources.cells import parse_cells
 from saldera.sources.tables import Source, read_table, target_for
+from saldera.storage.scratch import materialize
 
 
 def dedupe_ledger_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Remove exact repeats of journal lines and show how often each came."""
+    """Collapse lines that agree in all 17 columns into one, with their number of copies.
+
+    Overlapping exports leave such repeats, and every report would count them again.
+    """
     return changes.dedupe_ledger_lines(read_table(spark, source, "raw_ledger"))
 
 
 def upsert_documents(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge the exports into a stored copy of the ledger, replay the oldest to no effect, and return the table."""
+    """Bring a stored copy of the ledger up to date with all later exports, and return it.
+
+    A resent document replaces all its earlier lines. The oldest export is then offered once more, as a retry would, and
+    changes nothing.
+    """
     warehouse, (raw, exports) = target_for(spark, source), _ledger_and_exports(spark, source)
+    # Every merge reads the exports again, so their cells are converted once beforehand.
+    exports = materialize(exports)
     start_ledger(warehouse, raw)
     if merged := merge_exports(warehouse, exports):
         merge_export(warehouse, exports.where(F.col("export_no") == merged[0]), merged[0])
@@ -25,18 +35,27 @@ def upsert_documents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def document_versions(spark: SparkSession, source: Source) -> DataFrame:
-    """Store the history of every document, with a new version whenever its postings change."""
+    """Rebuild the stored history of documents: one row for each state that their postings have been in.
+
+    A version runs from the export that brought it to the one that changed it. Resending it unchanged makes none.
+    """
     versions = changes.document_versions(*_ledger_and_exports(spark, source))
     return target_for(spark, source).replace("history.document_versions", versions)
 
 
 def export_line_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which postings of loaded documents later exports added or removed."""
+    """Compare the loaded postings of each resent document with its latest delivery.
+
+    One row per posting that was added or removed, which is the audit trail of changes to booked documents.
+    """
     return changes.export_line_changes(*_ledger_and_exports(spark, source))
 
 
 def restate_pl_after_exports(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep a stored monthly profit and loss table current through all exports, and list every restated month."""
+    """Apply each export to the stored monthly revenue and cost, and return the log of what it changed.
+
+    One row per export and restated month, so that whoever received the old figure can be told.
+    """
     warehouse, chart = target_for(spark, source), read_table(spark, source, "chart_of_accounts")
     restate_pl(warehouse, *_ledger_and_exports(spark, source), chart)
     return restatements(warehouse)

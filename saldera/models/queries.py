@@ -13,32 +13,50 @@ from saldera.staging.inputs import read_lines
 
 
 def suggest_cost_account(spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1)) -> DataFrame:
-    """Learn from past purchase lines which cost account a new line belongs to."""
+    """Propose the cost account of purchase lines from their supplier and wording.
+
+    Learns from the lines before ``cutoff`` and returns each later one with a suggestion and its confidence.
+    """
     return cost_accounts.suggest_cost_account(read_lines(spark, source), cutoff)
 
 
 def predict_payment_delay(spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1)) -> DataFrame:
-    """Predict how many days after posting each new purchase invoice will be paid."""
+    """Estimate when each purchase invoice posted from ``cutoff`` on will be paid.
+
+    One row per invoice, with the real delay where it is known. The estimates place outflows in a cash plan.
+    """
     return cash_planning.predict_payment_delay(read_lines(spark, source), cutoff)
 
 
 def forecast_daily_cash(
     spark: SparkSession, source: Source, first_day: date = date(2024, 10, 1), last_day: date = date(2024, 12, 31)
 ) -> DataFrame:
-    """Forecast the daily bank inflows and outflows of a quarter from their history."""
+    """Project each bank account's inflow and outflow for every day of a period.
+
+    Only earlier postings are used. Each forecast stands next to what was really posted.
+    """
     return cash_planning.forecast_daily_cash(read_lines(spark, source), first_day, last_day)
 
 
 def segment_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """Cluster customers into five segments by how recently, how often and how much they buy."""
+    """Divide customers into five groups with similar buying habits.
+
+    One row per customer account. Segment 1 has the lowest mean revenue and segment 5 the highest.
+    """
     return segments.segment_customers(read_lines(spark, source))
 
 
 def score_unusual_documents(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all documents for audit review by how unusual their accounts, amounts, users and timing are."""
+    """Order all documents by how unlike the rest of the ledger they are.
+
+    An auditor starts at ``audit_rank`` 1, and ``main_reason`` says what to look at.
+    """
     return unusual_documents.score_unusual_documents(read_lines(spark, source))
 
 
 def link_unidentified_counterparties(spark: SparkSession, source: Source) -> DataFrame:
-    """Assign lines with a blank or mistyped tax id to a known firm."""
+    """Propose the firm behind lines whose tax id is blank or wrong.
+
+    One row per document, written id and name, with the proposed id, the clues for it and how often those are right.
+    """
     return linking.link_unidentified_counterparties(read_lines(spark, source))

@@ -22,10 +22,8 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     spark = frame.sparkSession
     small_group = int(spark.conf.get(SMALL_GROUP_SETTING, SMALL_GROUP_DEFAULT))
     fraction, most = min(1.0, _SIGHTINGS / small_group), 2 * shuffle_partitions(spark)
-    key = F.xxhash64(*keys)
-    sizes = frame.select(*keys).sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
-    largest = sizes.where(F.col("count") > small_group * fraction).orderBy(F.desc("count"), "key").limit(most + 1)
-    rows_by_key = dict(largest.collect())
-    all_rows = rows_by_key.pop(None, 0)
-    hot = [value for value, rows in rows_by_key.items() if rows * most > all_rows]
+    key, size = F.xxhash64(*keys), F.col("count")
+    sizes = frame.select(*keys).sample(fraction, seed=0).groupBy(key.alias("key")).count()
+    large = sizes.where((size > small_group * fraction) & (size * most > sizes.agg(F.sum(size)).scalar()))
+    hot = [row.key for row in large.collect()]
     return key.isin(hot) if hot else None

@@ -9,10 +9,10 @@ from saldera.session import shuffle_partitions
 from saldera.storage.scratch import materialize
 
 BROADCAST_BYTES = 8 * 1024 * 1024
-# A tile of a many-to-many join pairs about this many rows of one side with as many of the other.
+# The smallest tile of a many-to-many join pairs about this many rows of one side with as many of the other.
 TILE_SIDE = 500
-# How many of the heaviest keys are tiled. This bounds the broadcast; all other keys are still joined in full.
-TILED_KEYS = 10_000
+# Enough tiles to even out the partitions. More would only copy rows around.
+TILES_PER_PARTITION = 8
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -45,19 +45,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str | Column],
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", tile_side: int = TILE_SIDE
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """An inner or left many-to-many join in which no task has to produce all the pairs of a heavy key.
 
     Adaptive execution looks at the size of a join's input and so misses keys whose output is huge. Here the rows of
-    each key are counted first. Both sides of a heavy key are dealt into strips, and every left strip meets every
-    right strip in a tile of its own. Apart from ``keys`` the two sides must not share column names.
+    each key are counted first, unless ``sizes`` already has their exact ``left_rows`` and ``right_rows``. Both sides of
+    a heavy key are dealt into strips, and every left strip meets every right strip in a tile of its own. Apart from
+    ``keys`` the two sides must not share column names.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A tiled join is inner or left, not {how!r}")
-    keys = list(keys)
-    partitions = shuffle_partitions(left.sparkSession)
-    strips = F.broadcast(_heavy_keys(left, right, keys, tile_side, partitions))
+    keys, partitions = list(keys), shuffle_partitions(left.sparkSession)
+    sizes = _key_sizes(left, right, keys) if sizes is None else sizes
+    strips = F.broadcast(_strips_of_heavy_keys(sizes, keys, tile_side, partitions))
     tile = [*keys, "_left_strip", "_right_strip"]
 
     def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
@@ -81,17 +87,19 @@ def tiled_join(
     return pairs.drop("_left_strip", "_right_strip", "_left_tiled", "_right_tiled")
 
 
-def _heavy_keys(left: DataFrame, right: DataFrame, keys: list[str], tile_side: int, partitions: int) -> DataFrame:
-    """The keys with more pairs than one tile holds, and the number of strips for each side."""
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-    counts = sides.groupBy(*keys).agg(
-        F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
-    )
-    pairs = F.col("_left").cast("double") * F.col("_right")
-    # Tiles grow once there are enough of them to even out the partitions; more would only copy rows around.
-    tiles = 8 * partitions
-    side = F.greatest(F.lit(tile_side), F.sqrt(pairs / tiles), F.greatest("_left", "_right") / tiles)
-    heaviest = counts.where(pairs > tile_side**2).orderBy(pairs.desc(), *keys).limit(TILED_KEYS)
-    return heaviest.select(
-        *keys, *(F.ceil(F.col(rows) / side).cast("int").alias(f"{rows}_strips") for rows in ("_left", "_right"))
-    )
+def _key_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    is_left = F.col("is_left")
+    return sides.groupBy(*keys).agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
+
+
+def _strips_of_heavy_keys(sizes: DataFrame, keys: list[str], tile_side: int, partitions: int) -> DataFrame:
+    """The keys with more pairs than one tile holds, and the number of strips for each side.
+
+    A tile holds a fixed share of all pairs, so there are at most as many such keys as tiles.
+    """
+    tiles, pairs = TILES_PER_PARTITION * partitions, F.col("left_rows").cast("double") * F.col("right_rows")
+    tile_pairs = F.greatest(sizes.agg(F.sum(pairs)).scalar() / tiles, F.lit(tile_side**2))
+    width = F.greatest(F.sqrt(tile_pairs), F.greatest("left_rows", "right_rows") / tiles)
+    strips = (F.ceil(F.col(f"{side}_rows") / width).cast("int").alias(f"_{side}_strips") for side in ("left", "right"))
+    return sizes.where(pairs > tile_pairs).select(*keys, *strips)

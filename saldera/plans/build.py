@@ -72,17 +72,14 @@ def build(warehouse: Warehouse, raw: DataFrame | None = None, chart: DataFrame |
 
     Skipped reports keep their earlier rows. A report that fails a check keeps its new rows and blocks no other.
     """
-    built = {STAGING: stage(warehouse, raw, chart)}
-    checks = run_checks(built)
+    checks = run_checks({STAGING: stage(warehouse, raw, chart)})
+    outcomes = [_built(STAGING, checks)]
     if all(check.passed for check in checks):
-        reports = {report: build_report(warehouse, report) for report in REPORTS}
-        checks += run_checks(reports)
-        built |= reports
+        checks += run_checks({report: build_report(warehouse, report) for report in REPORTS})
+        outcomes += [_built(report, checks) for report in REPORTS]
+    else:
+        outcomes += [_skipped(warehouse, report) for report in REPORTS]
     record_results(warehouse, checks)
-    outcomes = [
-        _built(model, built[model], checks) if model in built else _skipped(warehouse, model)
-        for model in (STAGING, *REPORTS)
-    ]
     result = Build(outcomes, checks)
     if not result.passed:
         log.error("Build FAILED: %s", ", ".join(f"{outcome.model} {outcome.status}" for outcome in outcomes))
@@ -102,9 +99,10 @@ def report_digest(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, labelled).toDF("report", "month_num", "item", "amount", "row_count")
 
 
-def _built(model: str, table: DataFrame, checks: Sequence[CheckResult]) -> ModelOutcome:
-    failed = sum(not check.passed for check in checks if check.target == model)
-    return ModelOutcome(model, "failed" if failed else "passed", failed, table.count())
+def _built(model: str, checks: Sequence[CheckResult]) -> ModelOutcome:
+    own = [check for check in checks if check.target == model]
+    failed = sum(not check.passed for check in own)
+    return ModelOutcome(model, "failed" if failed else "passed", failed, max(check.checked_rows or 0 for check in own))
 
 
 def _skipped(warehouse: Warehouse, report: str) -> ModelOutcome:

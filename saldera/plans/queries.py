@@ -8,7 +8,11 @@ from saldera.staging.inputs import read_staged
 
 
 def backfill_monthly_ledger(spark: SparkSession, source: Source, first_run_until: str = "2023-12") -> DataFrame:
-    """Store the staged ledger by month in three runs: the old months, whatever is missing, and the latest again."""
+    """Fill the month-by-month copy of the staged ledger in the three runs of a first backfill.
+
+    The first stores the history up to ``first_run_until``, the second whatever is missing, and the third the latest,
+    still open month again. Returns the totals of each stored month and the run that wrote it.
+    """
     warehouse, staged = target_for(spark, source), read_staged(spark, source)
     backfill(warehouse, staged, last=first_run_until)
     backfill(warehouse, staged)

@@ -20,6 +20,14 @@ class NotNull:
     name: ClassVar[str] = "not_null"
     column: str
 
+    def offending(self) -> Column:
+        """Whether a row breaks the check."""
+        return F.col(self.column).isNull()
+
+    def failures(self, offending: Column, rows: Column) -> Column:
+        """Aggregate over groups of ``rows`` that agree in :meth:`offending`."""
+        return F.coalesce(F.sum(F.when(offending, rows)), F.lit(0))
+
 
 @dataclass(frozen=True)
 class AcceptedValues:
@@ -33,6 +41,10 @@ class AcceptedValues:
         """The value as text if it is not accepted, else null."""
         return F.when(~F.col(self.column).isin(*self.values), F.col(self.column).cast("string"))
 
+    def failures(self, offending: Column, rows: Column) -> Column:
+        """Aggregate over groups of ``rows`` that agree in :meth:`offending`."""
+        return F.count_distinct(offending)
+
 
 @dataclass(frozen=True)
 class Assertion:
@@ -47,9 +59,12 @@ Check = NotNull | AcceptedValues | Assertion
 
 
 def count_failures(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """``check_name``, ``column_name`` and ``failures`` of every check. All column checks share one scan."""
+    """``check_name``, ``column_name`` and ``failures`` of every check.
+
+    All column checks share one scan, and also tell the size of the table as ``checked_rows``.
+    """
     counts = [
-        check.violations(table).agg(F.array(_result(check, F.count("*"))))
+        check.violations(table).agg(F.array(_result(check, F.count("*"), F.lit(None))))
         for check in checks
         if isinstance(check, Assertion)
     ]
@@ -75,22 +90,20 @@ def offending_values(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def _column_failures(table: DataFrame, checks: Sequence[NotNull | AcceptedValues]) -> DataFrame:
-    """Group by the offending values first: sound rows collapse into one, leaving little to count distinctly."""
-    groups, null_counts, results = [], [F.count("*")], []
-    for index, check in enumerate(checks):
-        slot = f"check_{index}"
-        if isinstance(check, NotNull):
-            null_counts.append(F.sum(F.when(F.col(check.column).isNull(), _weight(table))).alias(slot))
-            results.append(_result(check, F.coalesce(F.sum(slot), F.lit(0))))
-        else:
-            groups.append(check.offending().alias(slot))
-            results.append(_result(check, F.count_distinct(slot)))
-    return table.groupBy(*groups).agg(*null_counts).agg(F.array(*results))
-
-
-def _result(check: Check, failures: Column) -> Column:
+    """Group by what is wrong with a row first: sound rows collapse into one, leaving little to count distinctly."""
+    findings = {f"finding_{index}": check for index, check in enumerate(checks)}
+    patterns = table.groupBy(*(check.offending().alias(name) for name, check in findings.items()))
+    rows = F.col("rows")
+    results = (_result(check, check.failures(F.col(name), rows), F.sum(rows)) for name, check in findings.items())
+    return patterns.agg(F.sum(_weight(table)).alias("rows")).agg(F.array(*results))
+
+
+def _result(check: Check, failures: Column, checked_rows: Column) -> Column:
     return F.struct(
-        F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name"), failures.alias("failures")
+        F.lit(check.name).alias("check_name"),
+        F.lit(check.column).alias("column_name"),
+        failures.alias("failures"),
+        checked_rows.cast("bigint").alias("checked_rows"),
     )
 
 

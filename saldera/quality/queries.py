@@ -13,17 +13,28 @@ from saldera.staging.ledger import attach_chart
 
 
 def run_checks(spark: SparkSession, source: Source) -> DataFrame:
-    """Run and record all checks on the staged ledger and the three main reports, with the failure count of each."""
-    return suite.record_results(target_for(spark, source), suite.run_checks(_checked_tables(spark, source)))
+    """Evaluate every declared check on staging and the three main reports, and store the outcome.
+
+    One row per check with its number of failures. Failing checks are logged and mark the stored run as not passed, but
+    all rows are still returned.
+    """
+    results = suite.run_checks(_checked_tables(spark, source))
+    return suite.record_results(target_for(spark, source), results).drop("checked_rows")
 
 
 def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
-    """List the values outside the allowed sets in staging and reports."""
+    """Name the values that make an accepted-values check fail, with the number of rows that hold each.
+
+    Values compare exactly, so ``pln`` and a padded ``PLN`` are both listed.
+    """
     return suite.all_offending_values(_checked_tables(spark, source))
 
 
 def check_not_null_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """List the staged lines that break a not-null check, with enough detail to find them in the books."""
+    """Show the staged lines that make a not-null check fail.
+
+    One row per line and null column, with the number, accounts and user that lead to it in the ERP system.
+    """
     return null_rows(read_staged(spark, source), suite.CHECKS["stage_ledger"]).select(
         "column_name",
         "document_number",
@@ -38,37 +49,59 @@ def check_not_null_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_double_entry(spark: SparkSession, source: Source) -> DataFrame:
-    """Find documents whose debit and credit totals differ by more than a grosz."""
+    """Show the documents whose debits and credits are more than a grosz apart.
+
+    No rows means that the books balance.
+    """
     return suite.unbalanced_totals(read_staged(spark, source))
 
 
 def check_vat_bounds(spark: SparkSession, source: Source) -> DataFrame:
-    """Find months whose input and output VAT are implausibly far apart."""
+    """Show the month numbers whose input and output VAT are implausibly far apart.
+
+    A gap above 20,000 PLN usually means that sales or purchases are missing. No rows means that the check passes.
+    """
     return suite.vat_out_of_bounds(vat_summary(read_lines(spark, source)))
 
 
 def check_vat_rate(spark: SparkSession, source: Source) -> DataFrame:
-    """Find invoices and credit notes whose full-rate VAT is not 23% of their net amount."""
+    """Recalculate the full-rate VAT of invoices and credit notes and show those that are off.
+
+    Up to five grosz are allowed for rounding line by line.
+    """
     return consistency.wrong_vat_rates(read_lines(spark, source))
 
 
 def check_fx_conversion(spark: SparkSession, source: Source) -> DataFrame:
-    """Find lines whose PLN amount does not follow from amount and rate, or whose rate is unusual for the day."""
+    """Show the lines whose conversion to PLN cannot be trusted.
+
+    The ``problem`` is a missing amount or rate, a product that does not give the PLN amount, or a rate more than 5%
+    from the median of its currency and day.
+    """
     return consistency.wrong_conversions(read_lines(spark, source))
 
 
 def check_tax_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """Validate every counterparty tax id by form and check digit."""
+    """Grade every tax id in use as valid, foreign, blank, malformed or having a bad check digit.
+
+    The amount booked against each tells which ones to correct first.
+    """
     return consistency.tax_id_report(read_lines(spark, source))
 
 
 def payroll_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Give monthly payroll and count the documents that do not clear."""
+    """Set each month's gross pay against social insurance, income tax and net pay.
+
+    Whatever does not clear is owed to someone or was booked wrongly. Payroll is not part of profit and loss.
+    """
     return consistency.payroll_reconciliation(read_lines(spark, source))
 
 
 def document_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the missing numbers in every document series."""
+    """Report each stretch of serial numbers that a document series skips.
+
+    The ERP system numbers documents consecutively, so a gap is a deleted document or an incomplete export.
+    """
     return consistency.document_number_gaps(read_table(spark, source, "raw_ledger"))
 
 

@@ -25,6 +25,9 @@ from saldera.session import small_frame
 from saldera.storage.warehouse import Warehouse
 
 CHECK_RESULTS = "quality.check_results"
+_RESULT_SCHEMA = """
+    target string, check_name string, column_name string, failures bigint, checked_rows bigint, passed boolean
+"""
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +101,7 @@ class CheckResult(NamedTuple):
     check_name: str
     column_name: str
     failures: int
+    checked_rows: int | None
     passed: bool
 
 
@@ -113,9 +117,8 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Ch
 
 def record_results(warehouse: Warehouse, results: Sequence[CheckResult]) -> DataFrame:
     """Store the results of a run, noting with the table whether the run as a whole ``passed``."""
-    schema = "target string, check_name string, column_name string, failures bigint, passed boolean"
     notes = {"passed": all(result.passed for result in results)}
-    return warehouse.replace(CHECK_RESULTS, small_frame(warehouse.spark, results, schema).coalesce(1), notes)
+    return warehouse.replace(CHECK_RESULTS, small_frame(warehouse.spark, results, _RESULT_SCHEMA).coalesce(1), notes)
 
 
 def all_offending_values(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]] = CHECKS) -> DataFrame:

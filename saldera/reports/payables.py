@@ -11,6 +11,7 @@ from saldera.functions.money import or_zero, total
 from saldera.functions.text import words
 from saldera.operators.joins import lookup_join, tiled_join
 from saldera.staging.ledger import dated
+from saldera.storage.scratch import materialize
 
 PAID = "paid"
 OUTSTANDING = "outstanding"
@@ -52,8 +53,8 @@ def payment_status(payment_date: Column) -> Column:
     return F.when(payment_date.isNull(), OUTSTANDING).otherwise(PAID)
 
 
-def _standing(lines: DataFrame, payment_date: Column) -> dict[str, Column]:
-    until = F.coalesce(payment_date, latest_invoice_date(lines))
+def _standing(payment_date: Column, aged_to: Column) -> dict[str, Column]:
+    until = F.coalesce(payment_date, aged_to)
     return {"payment_status": payment_status(payment_date), "days_outstanding": F.datediff(until, "invoice_date")}
 
 
@@ -78,9 +79,12 @@ def accounts_payable(lines: DataFrame) -> DataFrame:
         F.col("posting_date").alias("payment_date"),
         F.col("amount_pln").alias("payment_amount_pln"),
     )
-    pairs = tiled_join(invoices, payments, ["credit_account"], "left")
+    sizes = ["supplier_account", "invoice_lines", "payment_lines"]
+    suppliers = materialize(payables_by_supplier(lines).select(*sizes, "last_invoice_date"))
+    per_account = suppliers.select(*sizes).toDF("credit_account", "left_rows", "right_rows")
+    pairs = tiled_join(invoices, payments, ["credit_account"], "left", per_account)
     return pairs.select(*invoices.columns, "payment_date", "payment_amount_pln").withColumns(
-        _standing(lines, F.col("payment_date"))
+        _standing(F.col("payment_date"), suppliers.agg(F.max("last_invoice_date")).scalar())
     )
 
 
@@ -149,4 +153,4 @@ def payables_by_reference(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("payment_count"), F.min("posting_date").alias("first_payment_date"))
     )
     matched = invoices.join(quotes, INVOICE_KEY, "left").fillna(0, "payment_count")
-    return matched.withColumns(_standing(lines, F.col("first_payment_date")))
+    return matched.withColumns(_standing(F.col("first_payment_date"), latest_invoice_date(lines)))

@@ -22,171 +22,272 @@ from saldera.staging.inputs import read_lines, read_staged
 
 
 def pl_by_period(spark: SparkSession, source: Source) -> DataFrame:
-    """Build and store the profit and loss table: revenue, cost and their difference per month number."""
+    """Rebuild the stored profit and loss statement.
+
+    One row per month number, in order, with revenue and cost rounded to the grosz. Years merge, and undated lines come
+    last under a null month.
+    """
     report = profit_and_loss.pl_by_period(read_staged(spark, source))
     stored = target_for(spark, source).replace("reports.pl_by_period", report)
     return stored.orderBy(F.asc_nulls_last("posting_month_num"))
 
 
 def accounts_payable(spark: SparkSession, source: Source) -> DataFrame:
-    """Build and store the payables table: each invoice line against the payments on its supplier account."""
+    """Rebuild the stored table of purchase invoice lines, their payments and the days between them.
+
+    Lines and payments are linked by supplier account alone, so a line appears once for every payment to its supplier.
+    """
     report = payables.accounts_payable(read_lines(spark, source))
     return target_for(spark, source).replace("reports.accounts_payable", report)
 
 
 def vat_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Build and store the VAT table: input, output and zero-rated export VAT per month number."""
+    """Rebuild the stored VAT totals.
+
+    One row per month number and kind of VAT: on purchases, on domestic sales or on zero-rated exports. Years merge.
+    """
     return target_for(spark, source).replace("reports.vat_summary", vat.vat_summary(read_lines(spark, source)))
 
 
 def pl_by_category(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the totals per month number and chart category behind the profit and loss table."""
+    """Break the lines that profit and loss looks at down by month number and chart category.
+
+    Besides revenue and cost it shows what the statement ignores, including lines that the chart does not know.
+    """
     return profit_and_loss.pl_by_category(read_staged(spark, source))
 
 
 def pl_year_to_date(spark: SparkSession, source: Source) -> DataFrame:
-    """Give profit per calendar month with year-to-date, trailing and prior-year figures."""
+    """Put each calendar month's profit next to its year so far, its last twelve months and the year before.
+
+    Months without postings are shown as zeros, so the comparisons always span the same time.
+    """
     return profit_and_loss.pl_year_to_date(read_staged(spark, source))
 
 
 def pl_drilldown(spark: SparkSession, source: Source) -> DataFrame:
-    """Give revenue and cost with subtotals by year, quarter, month and account."""
+    """Precompute revenue and cost on every level from all time down to one account in one month.
+
+    A dashboard can then move between levels by filtering. Columns finer than a row's level are null.
+    """
     return profit_and_loss.pl_drilldown(read_staged(spark, source))
 
 
 def pl_as_of_close(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each month's profit at its close with the final figure."""
+    """Show how entries made after a month was closed changed its profit.
+
+    A month closes with the fifth day of the next. Large late amounts mean that its first report was misleading.
+    """
     return profit_and_loss.pl_as_of_close(read_staged(spark, source))
 
 
 def pl_by_dated_chart(spark: SparkSession, source: Source) -> DataFrame:
-    """Give monthly revenue and cost under the chart that was in force on each posting date."""
+    """Compute each month's revenue and cost with the account categories that applied at the time.
+
+    Reclassifying an account today then leaves the months before the change as they were reported.
+    """
     chart, edits = (read_table(spark, source, name) for name in ("chart_of_accounts", "chart_edits"))
     return profit_and_loss.pl_by_dated_chart(read_lines(spark, source), chart, edits)
 
 
 def reconcile_ledger_to_pl(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which raw lines reach profit and loss, and why the others do not."""
+    """Sort all raw lines into revenue, cost, or the first reason that keeps them out of the statement.
+
+    One row per month and outcome. The counts add up to the whole ledger, which proves that nothing was lost.
+    """
     raw, chart = (read_table(spark, source, name) for name in ("raw_ledger", "chart_of_accounts"))
     return profit_and_loss.reconcile_ledger_to_pl(raw, chart)
 
 
 def vat_register(spark: SparkSession, source: Source) -> DataFrame:
-    """List VAT per document and counterparty."""
+    """Itemise VAT by document, date and kind, with invoice number and tax id.
+
+    This is the evidence for the tax return. Its rows add up to ``vat_summary``.
+    """
     return vat.vat_register(read_lines(spark, source))
 
 
 def vat_settlement(spark: SparkSession, source: Source) -> DataFrame:
-    """Work out the VAT payable per calendar month, carrying excess input VAT forward."""
+    """Calculate what is due to the tax office for each calendar month.
+
+    Input VAT that exceeds output VAT is not refunded but reduces the following months.
+    """
     return vat.vat_settlement(read_lines(spark, source))
 
 
 def zero_rated_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """List export sales per month and customer tax id, showing those whose id does not support the zero rate."""
+    """List export sales per month and customer tax id.
+
+    The zero rate needs a foreign id, so any other ``id_status`` is VAT that may be claimed later.
+    """
     return vat.zero_rated_sales(read_lines(spark, source))
 
 
 def unpaid_input_vat(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the deducted VAT that has to be paid back because its purchase invoice stayed unpaid too long."""
+    """Find the deducted VAT that has to be paid back because its purchase invoice stayed unpaid too long.
+
+    One row per invoice that no payment quoted within 120 days.
+    """
     return vat.unpaid_input_vat(read_lines(spark, source))
 
 
 def payables_by_supplier(spark: SparkSession, source: Source) -> DataFrame:
-    """Give what is invoiced, paid and still owed per supplier."""
+    """Total each supplier's invoices, payments and balance.
+
+    Unlike ``accounts_payable`` it counts every line once, so this is the table to sum.
+    """
     return payables.payables_by_supplier(read_lines(spark, source))
 
 
 def payables_by_reference(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each purchase invoice its status from the payments that quote its number."""
+    """Tell for each purchase invoice whether, and how soon, a payment quoted its number.
+
+    A payment may quote it in its own invoice number or anywhere in its description, and may quote several.
+    """
     return payables.payables_by_reference(read_lines(spark, source))
 
 
 def payables_oldest_first(spark: SparkSession, source: Source) -> DataFrame:
-    """Allocate each supplier's payments to its invoices, oldest first."""
+    """Spread payments and cancellations over a supplier's invoices in order of age.
+
+    One row per invoice and payment that share an amount. It needs no references, so it covers every payment.
+    """
     return allocation.payables_oldest_first(read_lines(spark, source))
 
 
 def match_payments_by_amount(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the one to three invoices that add up to each supplier payment."""
+    """Explain each supplier payment as the exact sum of up to three recent invoices.
+
+    One row per payment. The invoices are named only where there is a single explanation of the smallest size.
+    """
     return matching.match_payments_by_amount(read_lines(spark, source))
 
 
 def payables_aging(spark: SparkSession, source: Source) -> DataFrame:
-    """Split each supplier's unpaid balance into age bands."""
+    """Show how old the debt to each supplier is, in bands of 30 days.
+
+    Payments settle the oldest invoices first. Suppliers that are fully settled are left out, and overpaid ones are
+    shown.
+    """
     return aging.payables_aging(read_lines(spark, source))
 
 
 def receivables_month_end_aging(spark: SparkSession, source: Source) -> DataFrame:
-    """Reconstruct the aged receivables at every month end."""
+    """Show how much customers owed at each month end, and for how long.
+
+    Every row uses only what was posted by then, so a growing share of old debt shows as a trend.
+    """
     return aging.receivables_month_end_aging(read_lines(spark, source))
 
 
 def working_capital_days(spark: SparkSession, source: Source) -> DataFrame:
-    """Give receivables and payables at every month end as days of sales and of purchases."""
+    """Express receivables and payables at each month end as days of sales and of purchases.
+
+    The gap between the two is the time for which the firm finances its trade itself.
+    """
     return working_capital.working_capital_days(read_lines(spark, source))
 
 
 def netting_candidates(spark: SparkSession, source: Source) -> DataFrame:
-    """Find firms whose debts as customers could be set off against what they are owed as suppliers."""
+    """Find firms whose debts as customers could be set off against what they are owed as suppliers.
+
+    One row per tax id, with the amount that neither side would have to transfer.
+    """
     return working_capital.netting_candidates(read_lines(spark, source))
 
 
 def trial_balance(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the monthly trial balance of every account."""
+    """Carry each account's balance through the months in which it was used.
+
+    One row per account and month with opening balance, both turnovers and closing balance: the basis of a close.
+    """
     return general_ledger.trial_balance(read_lines(spark, source))
 
 
 def account_statement(spark: SparkSession, source: Source) -> DataFrame:
-    """List every document on every account with a running balance."""
+    """Number the documents on each account by date and show the balance after each.
+
+    This is the detail behind the trial balance, and what a counterparty is sent to confirm a balance.
+    """
     return general_ledger.account_statement(read_lines(spark, source))
 
 
 def account_tree_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Roll yearly turnover up the account tree."""
+    """Sum each year's turnover for every prefix of the account numbers.
+
+    ``210`` then holds all suppliers, and a reader can descend from it to a single one.
+    """
     return general_ledger.account_tree_totals(read_lines(spark, source))
 
 
 def year_end_balances(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the debit and credit balances per chart category and type at every year end."""
+    """Total the debit and the credit balances per chart category and type at each year end.
+
+    These are the positions of a balance sheet, in which the two may not be set off.
+    """
     return general_ledger.year_end_balances(read_lines(spark, source), read_table(spark, source, "chart_of_accounts"))
 
 
 def daily_cash_position(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the balance and 30-day low of every cash account for every day."""
+    """Follow each till and bank account day by day, idle days included.
+
+    The lowest balance of the last 30 days tells how much of the money was never needed.
+    """
     return cash.daily_cash_position(read_lines(spark, source))
 
 
 def cash_flow_by_counter_account(spark: SparkSession, source: Source) -> DataFrame:
-    """Give a monthly cash flow statement."""
+    """Attribute each month's cash movements to the main accounts on their other side.
+
+    Transfers between own accounts are left out, so a month's rows add up to its change in cash.
+    """
     return cash.cash_flow_by_counter_account(read_lines(spark, source))
 
 
 def fx_revaluation(spark: SparkSession, source: Source) -> DataFrame:
-    """Revalue foreign-currency balances at the closing rate."""
+    """Value open foreign-currency balances at the latest rate in the books.
+
+    One row per account and currency. ``difference`` is the unrealised gain or loss to post at the close.
+    """
     return currencies.fx_revaluation(read_lines(spark, source))
 
 
 def realised_fx_differences(spark: SparkSession, source: Source) -> DataFrame:
-    """Give monthly exchange gains and losses on paid foreign invoices."""
+    """Sum what exchange rates gained or lost between booking a foreign invoice and paying it.
+
+    One row per month of payment and currency. Only payments that quote exactly one invoice can be judged.
+    """
     return currencies.realised_fx_differences(read_lines(spark, source))
 
 
 def customer_revenue_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all customers by yearly revenue, with cumulative share and ABC class."""
+    """Order each year's customers by revenue and class them A, B or C.
+
+    The cumulative share shows how few customers the firm depends on.
+    """
     return concentration.customer_revenue_ranking(read_staged(spark, source))
 
 
 def top_suppliers_by_cost_account(spark: SparkSession, source: Source) -> DataFrame:
-    """Name the ten largest suppliers of each cost account and year."""
+    """Pick the ten suppliers with the most spending on each cost account in each year.
+
+    Their shares show where negotiating a price would pay most.
+    """
     return concentration.top_suppliers_by_cost_account(read_lines(spark, source))
 
 
 def recurring_costs(spark: SparkSession, source: Source) -> DataFrame:
-    """Find rents and subscriptions."""
+    """Detect fees that a supplier charges unchanged month after month.
+
+    One row per unbroken run of at least three months, which brings forgotten subscriptions to light.
+    """
     return concentration.recurring_costs(read_lines(spark, source))
 
 
 def dashboard_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish daily facts with account and calendar lookups, and return the facts."""
+    """Rebuild the star schema that dashboards query, and return its daily facts.
+
+    The account and calendar lookups are confirmed to match every fact once, so joining them never changes a total.
+    """
     chart = read_table(spark, source, "chart_of_accounts")
     return dashboard.publish_dashboard(target_for(spark, source), read_lines(spark, source), chart)

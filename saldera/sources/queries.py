@@ -11,7 +11,11 @@ from saldera.sources.tables import Source, read_table, target_for
 
 
 def validate_export_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Decide for every received file whether its header allows loading it, and log those that do not."""
+    """Give each received file a verdict on its header.
+
+    The ``status`` is ok, header_only, or the reason for rejection: empty, too_few_columns or wrong_names. Rejections
+    also go to the load log, so a file never disappears unnoticed.
+    """
     _, verdicts = _received(spark, source)
     log_rejections(target_for(spark, source), verdicts)
     missing_names = F.size("missing").alias("missing_names")
@@ -19,39 +23,61 @@ def validate_export_files(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def find_ragged_records(spark: SparkSession, source: Source) -> DataFrame:
-    """List the records that loading would pad or cut."""
+    """Show the records whose number of fields is not that of their header.
+
+    A load pads or cuts them without complaint, although they usually mean a truncated file or a stray delimiter.
+    """
     return ragged_records(*_received(spark, source))
 
 
 def load_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Log each received file's parse errors and document types as JSON, and return what was logged."""
+    """Append a JSON report on each received file to the load log.
+
+    Returns what was logged, one row per file and document type, with the file's counts of null amounts and dates. A
+    jump in those counts is the first sign that an export has gone wrong.
+    """
     records, verdicts = _received(spark, source)
     entries = log_load(target_for(spark, source), verdicts, ledger_rows(records, verdicts))
     return report_rows(entries).withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
 def parse_export_cells(spark: SparkSession, source: Source) -> DataFrame:
-    """Convert Polish dates, comma decimals and tax ids, turning unreadable values into nulls."""
+    """Turn the text cells of exports into typed ledger rows.
+
+    Every row survives. A date or number that cannot be read becomes null, so one bad cell never stops a load.
+    """
     return parse_cells(read_table(spark, source, "ledger_export"))
 
 
 def quarantine_parse_failures(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep the original text of every date or number that fails to convert."""
+    """Set aside the export lines that have a blank or unreadable date or number.
+
+    Returns one row per such cell with the text as it came, which is what a bookkeeper needs to repair it.
+    """
     return inspection.quarantine_parse_failures(target_for(spark, source), read_table(spark, source, "ledger_export"))
 
 
 def date_order_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how many lines and how much money reading dates month first moves to another month."""
+    """Measure, per accounting period, the damage of reading dates month first.
+
+    Use it to explain why figures from a loader that guessed the date order differ from today's.
+    """
     return inspection.date_order_impact(read_table(spark, source, "ledger_export"))
 
 
 def profile_export_columns(spark: SparkSession, source: Source) -> DataFrame:
-    """Profile every column of every export, to notice a change of format before loading."""
+    """Summarise each column of each export: blanks, distinct values, longest and commonest value.
+
+    Comparing one export with the last reveals a changed format before it turns into nulls.
+    """
     return inspection.profile_columns(read_table(spark, source, "ledger_export"))
 
 
 def write_ledger_export(spark: SparkSession, source: Source) -> DataFrame:
-    """Write the raw ledger to files in the export format and return the records read back from them."""
+    """Produce export files from the raw ledger, for an auditor or another system.
+
+    Returns each record as it was read back from the files, after their count has been confirmed.
+    """
     return writer.write_ledger_export(target_for(spark, source), read_table(spark, source, "raw_ledger"))
 
 

@@ -4,6 +4,8 @@
 table that holds received files.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def judge_files(records: DataFrame, files: DataFrame | None = None, delimiter: s
 
     ``files`` lists the files to judge, by default those that have records. A verdict has the columns of the listing,
     ``status``, ``header_fields``, the ``missing`` header names and the number of ``data_rows``. For reading the file it
-    also has ``header_no`` and ``positions``, the field that holds each ledger column.
+    also has ``header_no`` and, if the columns are in an unusual order, their ``positions``.
     """
     filled = F.col("record_text") != ""
     heads = records.groupBy("file_id").agg(
@@ -57,6 +59,7 @@ def judge_files(records: DataFrame, files: DataFrame | None = None, delimiter: s
         .when(F.col("data_rows") == 0, HEADER_ONLY)
         .otherwise(OK)
     )
+    positions = F.transform(expected, lambda name: (F.array_position("names", name) - 1).cast("int"))
     verdicts = split.withColumn("names", names).select(
         *listed,
         status.alias("status"),
@@ -64,7 +67,7 @@ def judge_files(records: DataFrame, files: DataFrame | None = None, delimiter: s
         missing.alias("missing"),
         "data_rows",
         F.col("first.record_no").alias("header_no"),
-        F.transform(expected, lambda name: (F.array_position("names", name) - 1).cast("int")).alias("positions"),
+        F.when(F.col("names") != expected, positions).alias("positions"),
     )
     return materialize(verdicts)
 
@@ -78,13 +81,18 @@ def data_records(records: DataFrame, verdicts: DataFrame, *keep: str) -> DataFra
 
 def ledger_rows(records: DataFrame, verdicts: DataFrame, export_format: ExportFormat = POLISH) -> DataFrame:
     """One typed row with its ``file_id`` per data record. Short records are padded and long ones cut to 17 fields."""
-    split = data_records(records, verdicts, "positions").withColumn(
-        "fields", parse_fields(F.col("record_text"), EXPORT_CELLS, export_format.delimiter)
-    )
-    in_ledger_order = split.withColumn("fields", F.array("fields.*")).select(
-        "file_id", F.transform("positions", lambda position: F.get("fields", position)).alias("cells")
-    )
+    record, delimiter = F.col("record_text"), export_format.delimiter
+    # Only a record with quotes needs the CSV parser, and only a file in an unusual order needs rearranging.
+    parsed = F.when(record.contains('"'), parse_fields(record, EXPORT_CELLS, delimiter))
+    fields = F.when(F.col("parsed").isNull(), F.split(record, re.escape(delimiter))).otherwise(F.array("parsed.*"))
+    rearranged = F.transform("positions", lambda position: F.get("fields", position))
     cells = (F.get("cells", index).alias(name) for index, name in enumerate(CELL_NAMES))
+    in_ledger_order = (
+        data_records(records, verdicts, "positions")
+        .withColumn("parsed", parsed)
+        .withColumn("fields", fields)
+        .withColumn("cells", F.coalesce(rearranged, "fields"))
+    )
     return parse_cells(in_ledger_order.select("file_id", *cells), export_format)
 
 

@@ -9,15 +9,25 @@ from saldera.staging.ledger import publish_staging
 
 
 def stage_ledger(spark: SparkSession, source: Source) -> DataFrame:
-    """Categorise every journal line, attach the chart of accounts and publish the result as a view."""
+    """Publish the view of categorised journal lines that reports and checks read.
+
+    Lines without a PLN amount are left out. Each other line comes once per chart entry of its debit account's parent,
+    or once with nulls if the chart has none.
+    """
     return publish_staging(read_table(spark, source, "raw_ledger"), read_table(spark, source, "chart_of_accounts"))
 
 
 def account_mapping(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which accounts in use the chart covers, misses or lists twice."""
+    """Tell for each account in use how it reaches the chart of accounts.
+
+    An account that the chart misses drops out of profit and loss, and one that it lists twice is counted twice.
+    """
     return coverage.account_mapping(read_lines(spark, source), read_table(spark, source, "chart_of_accounts"))
 
 
 def document_category_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Give monthly volumes per document category."""
+    """Count lines, documents, corrections and foreign-currency lines per month and kind of document.
+
+    A month that is far from its neighbours points to a missing or doubled export.
+    """
     return coverage.document_category_totals(read_lines(spark, source))

@@ -28,7 +28,7 @@ def test_the_steps_can_be_run_one_by_one(spark, warehouse, run, landing, chart,
     assert run("validate", "--exports", landing) == 0
     assert run("load", "--exports", landing, "--date-order", "month_first") == 0
     assert run("seed", "--chart", chart) == 0
-    assert run("build") == 0
+    assert run("check") == 0 and run("build") == 0
     assert run("publish", "--database", "finance") == 0
     assert rows(spark.table("finance.pl_by_period")) == [(2, 10, 0, 10)]
 
@@ -46,7 +46,7 @@ def test_failing_checks_warn_unless_the_run_is_gated(warehouse, run, landing, ch
     write_export(landing / "c.csv", header="Nr_dok")
     assert run("validate", "--exports", landing) == 1
     assert run("run", "--exports", landing, "--chart", chart, "--gated", "--run-id", "r") == 1
-    assert run("build") == 1
+    assert run("check") == 1 and run("build") == 1
     assert run("run", "--exports", landing, "--chart", chart, "--run-id", "r") == 0
     assert rows(warehouse.read(report_table("pl_by_period"))) == [(1, 15, 0, 15)]
 
