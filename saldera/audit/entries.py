@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from saldera.conventions import JOURNAL
 from saldera.functions.accounts import main_account
+from saldera.functions.money import smallest_units
 from saldera.functions.periods import YEAR_AND_MONTH, month_label
 from saldera.operators.ordered import OrderedGroups
 from saldera.schemas import AMOUNT, TOTAL
@@ -44,7 +45,7 @@ def entry_risk_by_user(lines: DataFrame, late_after_days: int = 30, round_amount
 
 def first_digit_test(lines: DataFrame) -> DataFrame:
     """Each user's leading digits against Benford's law. Invented amounts show as large z-scores."""
-    leading = F.substring(F.abs(_smallest_units("amount_pln")).cast("string"), 1, 1)
+    leading = F.substring(F.abs(smallest_units("amount_pln")).cast("string"), 1, 1)
     counts = F.array(*(F.count_if(F.col("leading") == digit) for digit in "123456789"))
     users = (
         lines.where(F.col("amount_pln") != 0)
@@ -73,7 +74,7 @@ def approx_amount_quantiles(lines: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"),
         F.min("amount_pln").alias("min_amount"),
         F.max("amount_pln").alias("max_amount"),
-        F.kll_sketch_agg_bigint(_smallest_units("amount_pln"), SKETCH_SIZE).alias("sketch"),
+        F.kll_sketch_agg_bigint(smallest_units("amount_pln"), SKETCH_SIZE).alias("sketch"),
     )
     unit = Decimal(1).scaleb(-AMOUNT.scale)
     estimates = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
@@ -97,7 +98,3 @@ def monetary_unit_sample(lines: DataFrame, interval: int = 250_000, start: int =
     laid_out = OrderedGroups(documents, [], ["document_number"], F.lit(True)).running_totals(cumulative_value=value)
     hits = points_up_to(cumulative) - points_up_to(cumulative - value)
     return laid_out.select("document_number", value, cumulative, hits.alias("hits")).where(F.col("hits") > 0)
-
-
-def _smallest_units(amount: str) -> Column:
-    return (F.col(amount) * 10**AMOUNT.scale).cast("bigint")

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from saldera.schemas import TOTAL
+from saldera.schemas import AMOUNT, TOTAL
 
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
@@ -28,6 +28,12 @@ def to_grosz(amount: Column, precision: int = 28) -> Column:
     return F.round(amount, 2).cast(DecimalType(precision, 2))
 
 
+def smallest_units(amount: str) -> Column:
+    """An amount as a whole number of ten-thousandths. Beyond 9e14 that fails, also outside ANSI mode."""
+    units = (F.col(amount) * 10**AMOUNT.scale).try_cast("bigint")
+    return F.coalesce(units, F.when(F.col(amount).isNotNull(), F.raise_error(f"{amount} is too large")))
+
+
 def convert(balance: Column, rate: Column) -> Column:
     """A total times an exchange rate, with all ten decimals.
 

@@ -1,140 +1,41 @@
-"""Finding the invoices that a supplier payment settles from its amount alone.
+"""Finding the invoices that a supplier payment settles from its amount alone."""
 
-Invoices of one supplier, day and amount form a *lot* and are counted, never enumerated. Payments of one supplier, day
-and amount form one *search*. Time is cut into *blocks* as long as an invoice may be old, so that a search meets all the
-lots within its reach in an equi-join on two blocks.
-"""
-
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldera.operators.joins import lookup_join, tiled_join
+from saldera.functions.money import smallest_units
+from saldera.operators.joins import lookup_join
+from saldera.operators.subset_sums import smallest_sums
 from saldera.reports.payables import supplier_lines
-from saldera.schemas import TOTAL
 from saldera.staging.ledger import dated
 from saldera.storage.scratch import materialize
 
-_SEARCH = ["supplier_account", "payment_date", "payment_amount"]
-_BLOCK = ["supplier_account", "block"]
-
 
 def match_payments_by_amount(lines: DataFrame, max_age_days: int = 120) -> DataFrame:
     """For each payment, the smallest sets of one to three recent invoices of its supplier that add up to it exactly.
 
-    Only payments without a smaller match go on to the next size. A set is found from its largest invoice, by looking
-    the rest of the amount up among single lots or among pairs of lots, so no triples are built. The work for two and
-    three invoices still grows with the square of the lots that one supplier has within ``max_age_days``; it is spread
-    evenly over the tasks.
+    Payments are judged independently, so one invoice may explain several. The invoices are named if just one set fits.
     """
     documents = materialize(
         supplier_lines(dated(lines))
-        .groupBy("supplier_account", "is_invoice", F.col("posting_date").alias("day"), "document_number")
-        .agg(F.sum("amount_pln").alias("amount"))
-        .where(F.col("amount") > 0)
+        .groupBy(F.col("supplier_account").alias("group"), "is_invoice", "posting_date", "document_number")
+        .agg(F.sum("amount_pln").alias("amount_pln"))
+        .where(F.col("amount_pln") > 0)
+        .withColumns({"day": F.unix_date("posting_date"), "amount": smallest_units("amount_pln")})
     )
-    invoices, lot = documents.where("is_invoice"), ["supplier_account", "amount", "day"]
-    payments = documents.where(~F.col("is_invoice")).select(
-        "supplier_account",
-        F.col("day").alias("payment_date"),
+    invoices, payments = documents.where("is_invoice"), documents.where(~F.col("is_invoice"))
+    matches, key = smallest_sums(payments, invoices, max_age_days), ["group", "day", "amount"]
+
+    # At most three invoices per payment.
+    parts = matches.where(F.col("set_count") == 1).select(F.struct(*key).alias("payment"), "group", F.inline("parts"))
+    numbers = F.array_join(F.sort_array(F.collect_list("document_number")), "|").alias("invoice_documents")
+    named = lookup_join(invoices, parts, key).groupBy(*(f"payment.{name}" for name in key)).agg(numbers)
+    return lookup_join(payments, matches.join(named, key, "left"), key, "left").select(
+        F.col("group").alias("supplier_account"),
+        F.col("posting_date").alias("payment_date"),
         F.col("document_number").alias("payment_document"),
-        F.col("amount").alias("payment_amount"),
-    )
-    reach = _Reach(max_age_days)
-    lots = materialize(invoices.groupBy(*lot, reach.block_of("day").alias("block")).agg(F.count("*").alias("lot_size")))
-    matches = _smallest_matches(payments.select(*_SEARCH).distinct(), lots, reach)
-
-    # A match is unique only if it takes its lots whole, so this names at most three invoices per payment.
-    unique = matches.where(F.col("match_count") == 1).select(*_SEARCH, F.inline(F.array_distinct("lots")))
-    numbers = F.array_join(F.sort_array(F.collect_list("document_number")), "|")
-    named = lookup_join(unique, invoices, lot).groupBy(*_SEARCH).agg(numbers.alias("invoice_documents"))
-    return lookup_join(payments, matches.join(named, _SEARCH, "left"), _SEARCH, "left").select(
-        *payments.columns,
-        F.array_size("lots").alias("set_size"),
-        F.coalesce("match_count", F.lit(0)).alias("match_count"),
+        F.col("amount_pln").alias("payment_amount"),
+        "set_size",
+        F.coalesce("set_count", F.lit(0)).alias("match_count"),
         "invoice_documents",
     )
-
-
-@dataclass(frozen=True)
-class _Reach:
-    """How far back a payment looks for invoices."""
-
-    days: int
-
-    def block_of(self, day: str) -> Column:
-        return F.floor(F.unix_date(day) / (self.days + 1))
-
-    def blocks(self, searches: DataFrame) -> DataFrame:
-        """Each search once for its own block and once for the block before."""
-        block = self.block_of("payment_date")
-        return searches.withColumn("block", F.explode(F.array(block - 1, block)))
-
-    def covers(self, day: str) -> Column:
-        return F.datediff("payment_date", day).between(0, self.days)
-
-
-def _smallest_matches(searches: DataFrame, lots: DataFrame, reach: _Reach) -> DataFrame:
-    """Per search that has any: the ``match_count`` of its smallest sets, and the ``lots`` of one of them."""
-
-    def completed(wanting: DataFrame, sets: DataFrame) -> DataFrame:
-        found = lookup_join(reach.blocks(wanting), sets, [*_BLOCK, "rest"])
-        return found.where(reach.covers("first_day") & reach.covers("last_day"))
-
-    def tally(found: DataFrame) -> DataFrame:
-        return materialize(found.groupBy(*_SEARCH).agg(F.sum("ways").alias("match_count"), F.min("lots").alias("lots")))
-
-    singles = _singles(lots)
-    of_one = tally(completed(searches.withColumn("rest", F.col("payment_amount")), singles))
-    openings = materialize(_openings(searches.join(of_one, _SEARCH, "left_anti"), lots, reach))
-    of_two = tally(_add_lot(completed(openings, singles)))
-    openings = lookup_join(openings, of_two, _SEARCH, "left_anti")
-    of_three = tally(_add_lot(completed(openings, _pairs(lots, openings, reach))))
-    return of_one.union(of_two).union(of_three)
-
-
-def _openings(searches: DataFrame, lots: DataFrame, reach: _Reach) -> DataFrame:
-    """Each search with every lot that could be the largest of two or three, and the ``rest`` of the amount."""
-    amount, target = F.col("amount"), F.col("payment_amount")
-    candidates = tiled_join(reach.blocks(materialize(searches)), lots, _BLOCK)
-    possible = candidates.where(reach.covers("day") & (amount < target) & (amount * 3 >= target))
-    return possible.select(*_SEARCH, "amount", "day", "lot_size", (target - amount).cast(TOTAL).alias("rest"))
-
-
-def _singles(lots: DataFrame) -> DataFrame:
-    """Sets of one. Every set has ascending ``lots``, their sum ``rest``, its days and the ``ways`` to pick it."""
-    return lots.select(
-        *_BLOCK,
-        F.array(F.struct("amount", "day")).alias("lots"),
-        F.col("amount").alias("rest"),
-        F.col("day").alias("first_day"),
-        F.col("day").alias("last_day"),
-        F.col("lot_size").alias("ways"),
-    )
-
-
-def _pairs(lots: DataFrame, openings: DataFrame, reach: _Reach) -> DataFrame:
-    """Sets of two, only where and as large as some opening could use them."""
-    singles, rest, block = _singles(lots), F.col("rest"), F.col("block")
-    demand = reach.blocks(openings).groupBy(*_BLOCK).agg(F.max(rest).alias("largest_rest"))
-    smaller = materialize(lookup_join(singles, demand, _BLOCK).where(rest * 2 <= F.col("largest_rest")))
-    nearby = lots.withColumn("block", F.explode(F.sequence(block - 1, block + 1)))
-    pairs = tiled_join(smaller, nearby, _BLOCK).withColumns(
-        {
-            "rest": (rest + F.col("amount")).cast(TOTAL),
-            "first_day": F.least("first_day", "day"),
-            "last_day": F.greatest("last_day", "day"),
-        }
-    )
-    usable = (F.datediff("last_day", "first_day") <= reach.days) & (rest <= F.col("largest_rest"))
-    return _add_lot(pairs.where(usable)).select(*singles.columns)
-
-
-def _add_lot(sets: DataFrame) -> DataFrame:
-    """Append the row's lot where it keeps ``lots`` ascending, so that each set arises once. A lot may serve again."""
-    lot = F.struct("amount", "day")
-    taken = F.size("lots") - F.size(F.array_remove("lots", lot))
-    ways = F.call_function("div", F.col("ways") * (F.col("lot_size") - taken), taken + 1)
-    ascending = sets.where((lot >= F.element_at("lots", -1)) & (F.col("lot_size") > taken))
-    return ascending.withColumns({"ways": ways, "lots": F.array_append("lots", lot)})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from saldera.functions.delimited import ends_inside_quotes, split_records, without_carriage_return
+from saldera.operators.joins import broadcast_if_small
 from saldera.session import small_frame
 from saldera.sources.cells import POLISH
 from saldera.storage.files import file_id
@@ -60,8 +61,8 @@ def _join_lines(lines: DataFrame, delimiter: str) -> DataFrame:
     outcomes of a file's splits then tells which assumption holds for each.
     """
     traced = materialize(_trace_splits(lines, delimiter))
-    # At most one row per input split.
-    placed = traced.join(F.broadcast(_splits_starting_inside(traced)), ["file_id", "split_start"], "left")
+    starting_inside = broadcast_if_small(materialize(_splits_starting_inside(traced)))
+    placed = traced.join(starting_inside, ["file_id", "split_start"], "left")
     trace = F.when(F.col("open_record").isNull(), F.col("if_outside")).otherwise(F.col("if_inside"))
     record_no = F.coalesce(trace["record_no"], "open_record")
     numbered = placed.select(

@@ -27,10 +27,14 @@ def read_exports(spark: SparkSession, folder: str, export_format: ExportFormat =
     return verdicts, ledger_rows(records, verdicts, export_format)
 
 
-def refresh_raw_ledger(warehouse: Warehouse, rows: DataFrame) -> bool:
-    """Replace the raw table with ``rows`` and return True, unless there are none: an empty export wipes nothing."""
+def refresh_raw_ledger(warehouse: Warehouse, rows: DataFrame, is_empty: bool | None = None) -> bool:
+    """Replace the raw table with ``rows`` and return True, unless there are none: an empty export wipes nothing.
+
+    Namespace and table are created on first use. A caller that already knows ``is_empty`` saves a look at the rows.
+    """
     warehouse.ensure_namespace(RAW_NAMESPACE)
-    if rows.isEmpty():
+    warehouse.ensure_table(RAW_LEDGER, rows.schema)
+    if rows.isEmpty() if is_empty is None else is_empty:
         log.warning("No rows to load; %s stays as it is", RAW_LEDGER)
         return False
     warehouse.replace(RAW_LEDGER, rows)
@@ -45,18 +49,15 @@ def load_exports(
     The table has the 17 ledger columns and the ``file_id`` each row came from. Without an acceptable file the previous
     table stays, or an empty one is created. A failure is logged and raised, and also leaves the table as it was.
     """
-    warehouse.ensure_namespace(RAW_NAMESPACE)
     try:
         verdicts, rows = read_exports(warehouse.spark, folder, export_format)
-        if warehouse.exists(RAW_LEDGER) and verdicts.where(F.col("status") == OK).isEmpty():
-            log.warning("No acceptable file with rows in %s; %s stays as it is", folder, RAW_LEDGER)
-        else:
-            rows = warehouse.replace(RAW_LEDGER, rows)
+        replaced = refresh_raw_ledger(warehouse, rows, is_empty=verdicts.where(F.col("status") == OK).isEmpty())
     except Exception as error:
         log_failure(warehouse, folder, error)
         raise
-    log_load(warehouse, verdicts, rows, load_id)
-    return warehouse.read(RAW_LEDGER)
+    table = warehouse.read(RAW_LEDGER)
+    log_load(warehouse, verdicts, table if replaced else rows, load_id)
+    return table
 
 
 def seed_chart(warehouse: Warehouse, path: str) -> DataFrame:

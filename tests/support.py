@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldera import schemas
+from saldera.operators.hot_keys import SMALL_GROUP_SETTING
 from saldera.session import small_frame
 from saldera.sources.tables import INPUT_TABLES
 from saldera.staging.ledger import journal_lines
 
 HEADER = ";".join(schemas.EXPORT_HEADERS)
+# Settings under which even tiny groups count as hot and are cut into many slices.
+SLICING_EVERYTHING = {SMALL_GROUP_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # A made-up chart. One revenue code is listed twice and one row has no code.
 CHART_ROWS = [
     ("131", "Bank", "balance_sheet", "cash"),

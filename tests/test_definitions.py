@@ -3,17 +3,18 @@
 import pytest
 
 from saldera.jobs import JOBS
-from saldera.operators.hot_keys import SMALL_GROUP_SETTING
 from saldera.session import overriding
 from saldera.statements import statement, statement_files
-from tests.support import assert_matches_sql, connect, sample_dir
+from tests.support import SLICING_EVERYTHING, assert_matches_sql, connect, sample_dir
 
 DEFINED = [name for name in JOBS if name in statement_files()]
 SPLITTING_HOT_GROUPS = [
     "account_statement",
     "check_fx_conversion",
+    "customer_revenue_ranking",
     "document_number_gaps",
     "duplicate_payments",
+    "monetary_unit_sample",
     "payables_oldest_first",
     "reversal_pairs",
 ]
@@ -31,7 +32,7 @@ def test_on_sample_and_awkward_tables(spark, awkward_dir, name):
 
 @pytest.mark.parametrize("name", SPLITTING_HOT_GROUPS)
 def test_with_groups_split_over_tasks(spark, awkward_dir, name):
-    with overriding(spark, {SMALL_GROUP_SETTING: "2", "spark.sql.shuffle.partitions": "31"}):
+    with overriding(spark, {**SLICING_EVERYTHING, "spark.sql.shuffle.partitions": "31"}):
         check(spark, name, awkward_dir)
 
 

@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldera.operators.graphs import connected_components, follow_to_roots, strong_components
-from saldera.operators.hot_keys import SMALL_GROUP_SETTING, hot_keys
+from saldera.operators.hot_keys import hot_keys
 from saldera.operators.joins import broadcast_if_small, lookup_join, tiled_join
 from saldera.operators.medians import lower_median
 from saldera.operators.ordered import OrderedGroups
 from saldera.operators.similarity import similar_sets
+from saldera.operators.subset_sums import smallest_sums
 from saldera.session import overriding, small_frame
-from tests.support import plan_of, rows
+from tests.support import SLICING_EVERYTHING, plan_of, rows
 
 
 def largest_task_share(frame):
@@ -39,7 +40,7 @@ def skewed(spark):
     """Rows of key, position and value. The null key has half of them."""
     random = Random(3)
     data = [(random.choice([None, random.randrange(40)]), place, random.randint(-5, 9)) for place in range(600)]
-    with overriding(spark, {SMALL_GROUP_SETTING: "10", "spark.sql.shuffle.partitions": "8"}):
+    with overriding(spark, {**SLICING_EVERYTHING, "spark.sql.shuffle.partitions": "8"}):
         yield data, small_frame(spark, random.sample(data, len(data)), "key int, position int, value int")
 
 
@@ -104,6 +105,20 @@ def test_only_small_tables_are_broadcast(spark):
         assert "Broadcast" not in plan_of(lookup_join(many, many.groupBy("id").count(), ["id"]))
 
 
+def test_a_lookup_too_large_to_broadcast_still_splits_a_hot_key(spark):
+    many = spark.range(0, 300_000, 1, 16).select(F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(0).alias("key"))
+    lookup = spark.range(2_000_000).groupBy((F.col("id") % 1000).alias("key")).count()
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overriding(spark, as_if_large):
+        assert largest_task_share(lookup_join(many.withColumn("weight", F.rand(1)), lookup, ["key"], "left")) < 0.25
+
+
 def test_connected_components_of_a_long_path_a_star_and_random_edges(spark):
     random = Random(5)
     edges = [*pairwise(range(120)), *((300, leaf) for leaf in range(200, 260))]
@@ -151,3 +166,23 @@ def test_similar_sets_misses_no_pair(spark, threshold, pairs_per_entry):
     ]
     frame = small_frame(spark, enumerate(map(sorted, sets.values())), "id int, tokens array<string>")
     assert rows(similar_sets(frame, Decimal(threshold), pairs_per_entry)) == expected
+
+
+@pytest.mark.parametrize("strip_lots", [1000, 5], ids=["one_strip", "many_strips"])
+def test_smallest_sums_equal_trying_every_set(spark, strip_lots):
+    random = Random(4)
+    amounts = (random.choice([1, 7, 40]) * random.randint(1, 6) for _ in range(60))
+    items = [(random.choice("ab"), random.randrange(-9, 12), amount) for amount in amounts]
+    items += items[:10]
+    targets = [(random.choice("abc"), random.randrange(-9, 25), random.randint(1, 300)) for _ in range(1500)]
+    expected = {}
+    for group, day, amount in targets:
+        recent = sorted((size, since) for own, since, size in items if own == group and 0 <= day - since <= 9)
+        for set_size in (3, 2, 1):
+            if sets := [some for some in combinations(recent, set_size) if sum(size for size, _ in some) == amount]:
+                expected[group, day, amount] = (set_size, len(sets), len(sets) == 1 and set(sets[0]))
+
+    frames = (small_frame(spark, listed, "group string, day int, amount bigint") for listed in (targets, items))
+    found = smallest_sums(*frames, max_age=9, strip_lots=strip_lots).collect()
+    assert len(found) == len(expected)
+    assert {row[:3]: (row.set_size, row.set_count, row.set_count == 1 and set(row.parts)) for row in found} == expected
