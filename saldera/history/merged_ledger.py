@@ -28,6 +28,8 @@ def merge_export(warehouse: Warehouse, lines: DataFrame, export_no: int) -> bool
     The merge is atomic. An export that arrives late never overrides a higher one, and one that was merged before is
     ignored, in which case the result is False.
     """
+    if export_no < 1:
+        raise ValueError(f"Exports are numbered from 1, not {export_no}")
     ledger = merged_ledger(warehouse)
     if ledger.holds(export_no):
         return False

@@ -1 +1,3 @@
-SELECT *, count(*) AS copies FROM raw_ledger GROUP BY ALL
+SELECT *, count(*) AS copies
+FROM raw_ledger
+GROUP BY ALL

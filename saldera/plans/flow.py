@@ -4,7 +4,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
@@ -69,9 +69,12 @@ class RunRecord:
         stored = (StepOutcome(**json.loads(self._folder.read_text(name))) for name in self._files("step-"))
         return [step._replace(control_total=step.control_total and Decimal(step.control_total)) for step in stored]
 
-    def begin_attempt(self) -> None:
-        """Count one more attempt."""
-        self._folder.add_text(f"attempt-{self.attempts() + 1:03d}.json", "{}")
+    def begin_attempt(self, inputs: dict[str, str]) -> None:
+        """Count one more attempt. It must have the ``inputs`` of the first, whose finished steps it builds on."""
+        earlier = self._files("attempt-")
+        if earlier and (first := json.loads(self._folder.read_text(earlier[0]))) != inputs:
+            raise ValueError(f"This run was started with other inputs: {first}")
+        self._folder.add_text(f"attempt-{len(earlier) + 1:03d}.json", json.dumps(inputs))
 
     def perform(self, step: str, action: Callable[[], DataFrame]) -> None:
         """Do a step and record what it stored, or how it failed, unless an earlier attempt finished it."""
@@ -106,7 +109,7 @@ def export_to_reports(
     """
     run_id = run_id or uuid.uuid4().hex
     record = RunRecord(warehouse, run_id)
-    record.begin_attempt()
+    record.begin_attempt({"exports": export_folder, "chart": chart_file, **asdict(export_format)})
     log.info("Run %s, attempt %d", run_id, record.attempts())
 
     record.perform("load_export_files", partial(load_exports, warehouse, export_folder, export_format, run_id))

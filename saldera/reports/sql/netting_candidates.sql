@@ -1,5 +1,10 @@
-SELECT normal_id, sum(if(regexp_matches(account, '^2[02]0-KLIENT-'), debit - credit, 0)) AS receivable,
-       sum(if(starts_with(account, '210-DOSTAWCA-'), credit - debit, 0)) AS payable,
-       least(receivable, payable) AS nettable
-FROM ${account_sides} JOIN ${check_tax_ids} USING (counterparty_nip)
-WHERE status <> 'blank' GROUP BY 1 HAVING nettable > 0
+SELECT
+    normal_id,
+    sum(if(regexp_matches(account, '^2[02]0-KLIENT-'), debit - credit, 0)) AS receivable,
+    sum(if(starts_with(account, '210-DOSTAWCA-'), credit - debit, 0)) AS payable,
+    least(receivable, payable) AS nettable
+FROM ${account_sides}
+JOIN ${check_tax_ids} USING (counterparty_nip)
+WHERE status <> 'blank'
+GROUP BY 1
+HAVING nettable > 0

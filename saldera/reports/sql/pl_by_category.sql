@@ -1,2 +1,7 @@
-SELECT posting_month_num, account_category, round(sum(amount_pln), 2) AS total_pln, count(*) AS document_count
-FROM ${pl_lines} GROUP BY ALL
+SELECT
+    posting_month_num,
+    account_category,
+    round(sum(amount_pln), 2) AS total_pln,
+    count(*) AS document_count
+FROM ${pl_lines}
+GROUP BY ALL

@@ -1,5 +1,12 @@
-SELECT supplier_account, invoice_ref, invoice_date, sum(amount_pln) AS input_vat, invoice_date + 121 AS overdue_on,
-       first_payment_date
-FROM ${payables_by_reference} JOIN ${invoice_lines} USING (supplier_account, invoice_ref)
+SELECT
+    supplier_account,
+    invoice_ref,
+    invoice_date,
+    sum(amount_pln) AS input_vat,
+    invoice_date + 121 AS overdue_on,
+    first_payment_date
+FROM ${payables_by_reference}
+JOIN ${invoice_lines} USING (supplier_account, invoice_ref)
 WHERE days_outstanding > 120 AND debit_account = '223-1' AND posting_date IS NOT NULL
-GROUP BY ALL HAVING input_vat > 0
+GROUP BY ALL
+HAVING input_vat > 0

@@ -1 +1,3 @@
-SELECT * FROM ${journal_lines} WHERE posting_date IS NOT NULL
+SELECT *
+FROM ${journal_lines}
+WHERE posting_date IS NOT NULL

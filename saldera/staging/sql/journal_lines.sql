@@ -1 +1,3 @@
-SELECT * FROM ${classified_lines} WHERE amount_pln IS NOT NULL
+SELECT *
+FROM ${classified_lines}
+WHERE amount_pln IS NOT NULL

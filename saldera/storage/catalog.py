@@ -2,19 +2,34 @@
 
 from collections.abc import Iterable
 
-from saldera.storage.warehouse import Warehouse
+from saldera.storage.warehouse import MissingTable, Warehouse
 
 
 def register_tables(warehouse: Warehouse, names: Iterable[str], database: str) -> None:
-    """Point a view in the catalog ``database`` at the current files of each Parquet table.
+    """Point a view in the catalog ``database`` at the current rows of each Parquet table.
 
     The database is created if absent. Call this again after a rebuild: until then clients keep seeing the old rows.
     """
     spark = warehouse.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     for name in names:
-        rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(path)}" for path in warehouse.parts(name).values())
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name.rpartition('.')[2])} AS {rows}")
+        view = f"{_quoted(database)}.{_quoted(name.rpartition('.')[2])}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_current_rows(warehouse, name)}")
+
+
+def _current_rows(warehouse: Warehouse, name: str) -> str:
+    """A query for the rows of a table, without the superseded ones if it is a keyed table."""
+    folders, notes = warehouse.parts(name).values(), warehouse.notes(name)
+    if not folders:
+        raise MissingTable(f"Nothing has been written to {name} in {warehouse.root}")
+    stored = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(folder)}" for folder in folders)
+    if "keys" not in notes:
+        return stored
+    keys, revision = ", ".join(map(_quoted, notes["keys"])), _quoted(notes["revision"])
+    return f"""
+        WITH stored AS ({stored})
+        SELECT * FROM stored WHERE ({keys}, {revision}) IN (SELECT {keys}, max({revision}) FROM stored GROUP BY {keys})
+    """
 
 
 def _quoted(identifier: str) -> str:

@@ -39,7 +39,8 @@ class KeyedTable:
         while all_below in others:
             others.remove(all_below)
             all_below += 1
-        notes = {"applied_below": all_below, "also_applied": sorted(others)}
+        applied = {"applied_below": all_below, "also_applied": sorted(others)}
+        notes = {"keys": list(self.keys), "revision": self.revision, **applied}
         self.warehouse.append(self.name, rows, f"delivery-{delivery}", notes)
         if len(self.warehouse.parts(self.name)) > self.max_parts:
             self.compact()

@@ -7,7 +7,7 @@ and only when it has finished does a small numbered pointer file name it as curr
     <root>/<namespace>/<table>/_pointers/00000002.json
 
 Readers see the table from before or after a write, never between, and a write that stops changes nothing. A table
-consists of named parts (one, or one per month, batch or bucket) that can be replaced on their own. Each table has one
+consists of named parts (one, or one per month or batch) that can be replaced on their own. Each table has one
 writer at a time. Nothing is ever deleted: :meth:`Warehouse.unused_folders` tells a retention job what may go.
 """
 
@@ -72,7 +72,7 @@ class Warehouse:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def exists(self, name: str) -> bool:
-        """Whether a write to the table has ever finished."""
+        """Whether the table has been created or a write to it has finished."""
         return self._current(name).version > 0
 
     def parts(self, name: str) -> dict[str, str]:

@@ -4,8 +4,6 @@ An outer join of two streams reports an unpaid invoice only behind a watermark,
 stream stores what it has seen, and each batch matches again just the invoices that it could affect.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,14 +64,14 @@ def stream_match_receipts(
     raw: DataFrame, warehouse: Warehouse, interval: str | None = None, max_days: int = MAX_DAYS
 ) -> StreamingQuery:
     """Keep the table of matched and unpaid invoice lines current."""
-    reach = timedelta(days=max_days)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = warehouse.append(SEEN_ITEMS, batch, f"batch-{batch_id}")
-        earliest, latest = arrived.agg(F.min("date"), F.max("date")).first()
+        earliest, latest = map(F.lit, arrived.agg(F.min("date"), F.max("date")).first())
         day, is_invoice = F.col("date"), F.col("is_invoice")
         # The date bounds reach the Parquet scan, which skips the history that is out of reach.
-        nearby = warehouse.read(SEEN_ITEMS).where(day.between(earliest - reach, latest + reach)) if latest else arrived
+        in_reach = day.between(F.date_sub(earliest, max_days), F.date_add(latest, max_days))
+        nearby = warehouse.read(SEEN_ITEMS).where(in_reach)
         invoices = nearby.where(is_invoice & (day <= latest))
         affected = lookup_join(invoices, arrived.select(*_KEY).distinct(), _KEY, "left_semi")
         matches = match_receipts(affected, nearby.where(~is_invoice), max_days)

@@ -4,10 +4,10 @@ import csv
 import io
 import math
 import os
-from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -145,23 +145,20 @@ def assert_matches_sql(actual: pa.Table, connection: duckdb.DuckDBPyConnection,
     """The same columns and the same multiset of rows. Only floats may differ, in their last digits."""
     expected = connection.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
-    found, wanted = _multiset(actual), _multiset(expected)
-    extra, missing = (sorted(rest.elements(), key=_exact_part) for rest in (found - wanted, wanted - found))
-    close = len(extra) == len(missing) and all(map(_nearly_equal, extra, missing))
-    assert close, f"{len(extra)} unexpected rows such as {extra[:2]}, {len(missing)} missing such as {missing[:2]}"
+    # The cast fails rather than lose a digit.
+    found, wanted = _sorted(actual), _sorted(expected.cast(actual.schema))
+    if found.equals(wanted):
+        return
+    for row, other in zip_longest(found.to_pylist(), wanted.to_pylist(), fillvalue={}):
+        same = row.keys() == other.keys() and all(map(_nearly_equal, row.values(), other.values()))
+        assert same, f"{found.num_rows} rows for {wanted.num_rows}, with {row} in place of {other}"
 
 
-def _multiset(table: pa.Table) -> Counter:
-    return Counter(zip(*(column.to_pylist() for column in table.columns), strict=True))
+def _sorted(table: pa.Table) -> pa.Table:
+    return table.sort_by([(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)])
 
 
-def _exact_part(row: tuple) -> list[str]:
-    exact = (value for value in row if not isinstance(value, float))
-    return [str(value.normalize() if isinstance(value, Decimal) else value) for value in exact]
-
-
-def _nearly_equal(one: tuple, other: tuple) -> bool:
-    return all(
-        math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
-        for a, b in zip(one, other, strict=True)
-    )
+def _nearly_equal(one, other) -> bool:
+    if isinstance(one, float) and isinstance(other, float):
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+    return one == other

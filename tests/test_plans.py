@@ -65,6 +65,8 @@ def test_a_stopped_run_resumes_at_the_step_that_failed(spark, warehouse, inputs,
         export_to_reports(warehouse, *inputs, run_id="night")
     assert [warehouse.exists(report_table(report)) for report in REPORTS] == [True, False, False]
     loaded = warehouse.parts(RAW_LEDGER)
+    with pytest.raises(ValueError, match="other inputs"):
+        export_to_reports(warehouse, "another folder", inputs[1], run_id="night")
 
     run = export_to_reports(Warehouse(spark.newSession(), warehouse.root), *inputs, run_id="night")
     assert [step.finished_in_attempt for step in run.steps] == [1, 1, 1, 1, 2, 2]

@@ -70,6 +70,14 @@ def test_the_highest_revision_wins_across_replays_and_compaction(spark, warehous
     assert len(warehouse.parts("a.keyed")) <= 2
 
 
+def test_the_view_of_a_keyed_table_hides_superseded_rows(spark, warehouse):
+    table = KeyedTable(warehouse, "a.keyed", ["id"], "revision")
+    for revision, keys in enumerate((2, 1)):
+        table.upsert(spark.range(keys).withColumn("revision", F.lit(revision)), revision)
+    register_tables(warehouse, ["a.keyed"], "books")
+    assert rows(spark.table("books.keyed")) == [(0, 1), (1, 0)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(5)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
