@@ -91,7 +91,7 @@ def score_unusual_documents(lines: DataFrame) -> DataFrame:
         "line_count",
         "document_value",
         (-score).alias("by_score"),
-        (-F.col("document_value")).alias("by_value"),
+        (-F.col("document_value").cast("double")).alias("by_value"),
     )
     in_order = OrderedGroups(scored, [], ["by_score", "by_value", "document_number"], F.lit(True))
     ranked = in_order.running_totals(audit_rank=F.lit(1))

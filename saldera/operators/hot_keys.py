@@ -14,16 +14,17 @@ _SIGHTINGS = 100
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that picks the groups filling over half a shuffle partition, or None if none does.
+    """A condition on ``keys`` that picks the groups larger than an average partition, or None if none is.
 
-    At most two keys per partition can be that large, which bounds what is fetched. Sizes are estimated, but they only
+    At most one key per partition can be that large, which bounds what is fetched. Sizes are estimated, but they only
     choose the route that a group's rows take and never affect a result.
     """
     spark = frame.sparkSession
     small_group = int(spark.conf.get(SMALL_GROUP_SETTING, SMALL_GROUP_DEFAULT))
-    fraction, most = min(1.0, _SIGHTINGS / small_group), 2 * shuffle_partitions(spark)
+    fraction = min(1.0, _SIGHTINGS / small_group)
     key, size = F.xxhash64(*keys), F.col("count")
     sizes = frame.select(*keys).sample(fraction, seed=0).groupBy(key.alias("key")).count()
-    large = sizes.where((size > small_group * fraction) & (size * most > sizes.agg(F.sum(size)).scalar()))
+    average_partition = sizes.agg(F.sum(size)).scalar() / shuffle_partitions(spark)
+    large = sizes.where(size > F.greatest(average_partition, F.lit(small_group * fraction)))
     hot = [row.key for row in large.collect()]
     return key.isin(hot) if hot else None

@@ -1,12 +1,18 @@
 """The Spark session the jobs are tuned for. They also run on any session you bring."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import lru_cache, wraps
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import get_active_spark_context
+
+Built = TypeVar("Built")
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -67,6 +73,23 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep the column expressions that ``build`` returns for as long as the Spark context lives.
+
+    Each expression costs several calls into the JVM, which adds up for the wide projections that every job starts with.
+    """
+
+    @lru_cache
+    def for_context(_: SparkContext, *args, **kwargs) -> Built:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def remembered(*args, **kwargs) -> Built:
+        return for_context(get_active_spark_context(), *args, **kwargs)
+
+    return remembered
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few Python tuples, such as the outcomes of a run, into a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,7 +1,6 @@
 """Typing the 17 text cells of an export line."""
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql.types import DecimalType
 from saldera.functions.parsing import DateOrder, parse_decimal, parse_timestamp, strip_punctuation
 from saldera.functions.text import or_blank
 from saldera.schemas import CELL_NAMES, LEDGER_COLUMNS, MOMENT, LedgerColumn
+from saldera.session import built_once
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class ExportFormat:
 POLISH = ExportFormat()
 
 
-@cache
+@built_once
 def typed_cell(column: LedgerColumn, export_format: ExportFormat = POLISH) -> Column:
     """The value of one cell. An unreadable date or number is null; text is never null."""
     cell = F.col(column.cell)

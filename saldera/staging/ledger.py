@@ -5,8 +5,6 @@ result of :func:`stage_ledger`. Jobs that need nothing from the chart of account
 and a code that the chart lists twice cannot double their figures.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from saldera.functions.periods import year_and_month
 from saldera.functions.text import map_codes
 from saldera.operators.joins import broadcast_if_small
 from saldera.schemas import RAW_NAMES
+from saldera.session import built_once
 
 LINES_VIEW = "journal_lines"
 STAGED_VIEW = "stage_ledger"
@@ -72,9 +71,8 @@ def account_sides(lines: DataFrame, *keep: str) -> DataFrame:
     return sides.where(F.col("account") != "").select("account", is_debit.alias("is_debit"), "amount_pln", *keep)
 
 
-@cache
+@built_once
 def _classified_columns() -> tuple[Column, ...]:
-    """Built once, because every job starts with them and each expression costs calls into the JVM."""
     document_type, amount = F.col("document_type"), F.col("amount_pln_raw")
     posting_date = F.col("posting_date_raw").cast("date")
     return (

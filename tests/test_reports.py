@@ -1,6 +1,6 @@
 """The main reports and their checks on ledgers small enough to work out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from math import comb
 
@@ -10,9 +10,10 @@ from saldera.jobs import JOBS
 from saldera.quality.checks import AcceptedValues, NotNull, count_failures
 from saldera.quality.suite import CHECKS, unbalanced_totals, vat_out_of_bounds
 from saldera.reports import dashboard
+from saldera.reports.aging import payables_aging
 from saldera.reports.allocation import payables_oldest_first
 from saldera.reports.matching import match_payments_by_amount
-from saldera.reports.payables import accounts_payable, payable_status_counts
+from saldera.reports.payables import accounts_payable, payable_status_counts, payables_by_reference
 from saldera.reports.profit_and_loss import pl_by_period
 from saldera.reports.vat import vat_settlement, vat_summary
 from saldera.session import small_frame
@@ -122,7 +123,7 @@ def test_a_document_is_unbalanced_beyond_one_grosz(spark):
 def test_nulls_are_counted_by_row_and_bad_values_by_value(spark):
     table = small_frame(spark, [("PLN",), ("pln",), ("pln",), ("",), (None,), (None,), (None,)], "currency string")
     failures = count_failures(table, [NotNull("currency"), AcceptedValues("currency", ("PLN",))])
-    assert rows(failures) == [("accepted_values", "currency", 2), ("not_null", "currency", 3)]
+    assert rows(failures) == [("accepted_values", "currency", 2, 7), ("not_null", "currency", 3, 7)]
     assert sum(map(len, CHECKS.values())) == 23
 
 
@@ -158,3 +159,23 @@ def test_dashboard_lookups_cover_the_facts_exactly_once(spark, warehouse):
     assert rows(calendar, "day") == [(date(2024, 2, 28),), (date(2024, 2, 29),), (date(2024, 3, 1),)]
     with pytest.raises(dashboard.BrokenLookup):
         dashboard.confirm_lookups(facts, accounts.union(accounts), calendar)
+
+
+def test_age_bands_include_their_bounds_and_payments_clear_the_oldest(spark):
+    as_of = date(2024, 6, 30)
+    ages = (0, 30, 31, 60, 61, 90, 91)
+    invoices = [line(f"FV/{age}", "401", SUPPLIER, 100, as_of - timedelta(age)) for age in ages]
+    payments = [line("WB/1", SUPPLIER, "131", 130, as_of), line("WB/2", SUPPLIER, "131", 999, as_of + timedelta(1))]
+    assert rows(payables_aging(lines_frame(spark, *invoices, *payments))) == [(SUPPLIER, as_of, 200, 200, 170, 0, 0)]
+
+
+def test_a_reference_is_found_at_the_end_of_a_long_description(spark):
+    lines = lines_frame(
+        spark,
+        line("FV/1", "401", SUPPLIER, 100, "2024-01-01", invoice_number=" f/1 "),
+        line("FV/2", "401", SUPPLIER, 100, "2024-01-05", invoice_number="F/10"),
+        line("WB/1", SUPPLIER, "131", 100, "2024-01-11", description="przelew " * 20_000 + "F/1;f/1"),
+        line("WB/2", "210-DOSTAWCA-2", "131", 100, description="F/10"),
+    )
+    statuses = rows(payables_by_reference(lines), "invoice_ref", "payment_count", "payment_status", "days_outstanding")
+    assert statuses == [("F/1", 1, "paid", 10), ("F/10", 0, "outstanding", 0)]

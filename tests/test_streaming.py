@@ -99,6 +99,19 @@ def test_a_replayed_batch_changes_no_balance(spark, warehouse, deliver):
     assert rows(totals.read_account_balances(warehouse)) == [("210", 4, 14, -10, 3, last), ("401", 11, 0, 11, 2, last)]
 
 
+def test_a_running_stream_is_readable_at_once_and_picks_up_new_files(spark, warehouse, landing):
+    stream = read_parquet_stream(spark, str(landing), schemas.RAW_LEDGER)
+    query = totals.stream_account_balances(stream, warehouse, interval="100 milliseconds")
+    try:
+        assert rows(totals.read_account_balances(warehouse)) == []
+        raw_frame(spark, line("FV/1", "401", "210", 10)).write.mode("append").parquet(str(landing))
+        query.processAllAvailable()
+        assert rows(totals.read_account_balances(warehouse), "account", "balance") == [("210", -10), ("401", 10)]
+        assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    finally:
+        query.stop()
+
+
 def test_resent_lines_are_remembered_across_restarts(spark, warehouse, deliver):
     first = cells_frame(spark, {"row_id": 1, "nr_dok": "A"}, {"row_id": 2, "nr_dok": "A", "kwota": ""})
     deliver(exports.stream_drop_resent_lines, first, dying_after=exports.DISTINCT_LINES)
