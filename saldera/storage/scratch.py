@@ -5,10 +5,16 @@ They are written there rather than cached on executors, so losing an executor lo
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldera.session import is_local
+from saldera.session import is_local, overriding
+
+# Nothing reads a shuffle again once its result is stored, so its files need not wait for a garbage collection.
+_RELEASING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +36,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and read it back, which cuts its lineage and tells the planner its true size."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, "rows")
+    return _stored(frame, scratch_path(frame.sparkSession, "rows"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for bulky steps, whose tables go when the block ends.
+
+    Within the block, shuffle files also go as soon as the step that made them is over. Whatever has to outlive the block
+    is stored with :func:`materialize` itself.
+    """
+    folder, numbers = scratch_path(spark, "steps"), count()
+    try:
+        with overriding(spark, _RELEASING_SHUFFLES):
+            yield lambda frame: _stored(frame, f"{folder}/{next(numbers)}")
+    finally:
+        made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
