@@ -71,10 +71,17 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column]) -> Da
     return joined.drop(*results).withColumns(results).drop(*hidden.values())
 
 
-def annotate(rows: DataFrame, compute: Callable[..., Iterable], schema: str, text: Column, *others: Column) -> DataFrame:
+def annotate(
+    rows: DataFrame,
+    compute: Callable[..., Iterable],
+    schema: str,
+    text: Column,
+    *others: Column,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for Arrow arrays of ``text`` and the ``others``.
 
-    Only these inputs leave the JVM, and ``compute`` gets them in chunks of about ``CHUNK_BYTES`` of text.
+    Only these inputs leave the JVM, and ``compute`` gets them in chunks of about ``chunk_bytes`` of text.
     """
     results = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(results))
@@ -82,7 +89,7 @@ def annotate(rows: DataFrame, compute: Callable[..., Iterable], schema: str, tex
     @F.arrow_udf(results)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in chunks(batch.field(0), CHUNK_BYTES):
+            for chunk in chunks(batch.field(0), chunk_bytes):
                 columns = zip(compute(*batch[chunk].flatten()), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(data, field.type) for data, field in columns], fields=fields)
 

@@ -4,9 +4,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldera.llm import bpe
+from saldera.llm.decontamination import find_contamination
+from saldera.llm.language_id import fit_language_model, identify_languages
+from saldera.llm.licenses import scan_licenses
+from saldera.llm.ordinal_quality import fit_ordinal, grade_documents, grades_from_flags
+from saldera.llm.quality_rules import score_by_rules
 from saldera.llm.simhash import near_duplicates
 from saldera.llm.substring_dedup import remove_earlier_passages
 from saldera.llm.suffix_dedup import remove_repeated_bytes
+from saldera.llm.url_filter import RULE_SCHEMA, filter_urls
+from saldera.session import small_frame
+
+# The crawl's policy for particular sites, then patterns for pages that hold no prose worth keeping on any other.
+URL_RULES = (
+    ("site", "org/", "allow"),
+    ("site", "example.org/es/", "block"),
+    ("site", "example.org/en/1", "block"),
+    ("site", "com/fr/", "allow"),
+    ("site", "com/de/", "block"),
+    ("pattern", "||ads.", "block"),
+    ("pattern", "^casino^", "block"),
+    ("pattern", "/login^", "block"),
+    ("pattern", "/cart^", "block"),
+    ("pattern", "/wp-admin/", "block"),
+    ("pattern", "/search?*q=", "block"),
+    ("pattern", "^sessionid=", "block"),
+    ("pattern", ".exe|", "block"),
+    ("pattern", "/docs/*/login^", "allow"),
+)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,6 +39,55 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains a benchmark item, which would make a model trained on it look better than it is."""
+    found = find_contamination(*(read_corpus_table(spark, folder, name) for name in ("documents", "benchmark")))
+    items = F.array_join(F.col("item_ids").cast("array<string>"), ",")
+    return found.select("doc_id", "contaminated", "similarity", items.alias("benchmark_items"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names a license (the base columns), all its labels, and its share of license wording."""
+    scanned = scan_licenses(read_corpus_table(spark, folder, "documents"))
+    named, starts = F.col("license_mentions.label"), F.col("license_mentions.start")
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(starts).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        _listed(named).alias("base_labels"),
+        _listed(F.concat(named, "license_texts.label")).alias("labels"),
+        F.col("license_share").alias("score"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used under ``URL_RULES``, with the site rule and the pattern that fit its URL best."""
+    judged = filter_urls(read_corpus_table(spark, folder, "pages"), small_frame(spark, URL_RULES, RULE_SCHEMA))
+    return judged.select("page_id", "host", "path", F.col("site_rule").alias("rule"), "verdict", "pattern_rule")
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade from 0 (toxic) over 1 (poor) to 2 (good). It is kept if it is probably good."""
+    docs = read_corpus_table(spark, folder, "documents")
+    model = fit_ordinal(docs, grades_from_flags(read_corpus_table(spark, folder, "labels")))
+    return grade_documents(docs, model, min_grade=2).select("doc_id", "kept", "expected_grade", "tail_probability")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic counts and whether it is kept.
+
+    Under 10 words, or over a fifth of them in repeats, fails outright. The rest are kept if the rules find them
+    probably good.
+    """
+    scored = score_by_rules(read_corpus_table(spark, folder, "documents"), carried=["doc_id"]).select("*", "signals.*")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    kept = ~failed & (F.col("quality_probability") >= 0.5)
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return scored.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "quality_probability")
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every 400-byte string that occurs twice is removed, with a digest of the rest."""
     cut = remove_repeated_bytes(read_corpus_table(spark, folder, "documents"), min_bytes=400)
@@ -40,5 +114,18 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", "n_tokens", *digests)
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and that language's share of it. A quarter is held out, to measure accuracy on."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_corpus_table(spark, folder, "documents").withColumn("held_out", held_out)
+    identified = identify_languages(docs, fit_language_model(docs.where(~F.col("held_out"))))
+    switches = F.greatest(F.size("lang_runs") - 1, F.lit(0)).cast("bigint").alias("n_switches")
+    return identified.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), switches)
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
 def _digest(name: str) -> Column:
     return F.sha2(name, 256)
