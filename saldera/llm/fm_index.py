@@ -36,7 +36,7 @@ class WaveletTree:
         codes = ((2 * self.smaller + counts) << (_CODE_BITS - 1)) // len(symbols)
         to_part = _CODE_BITS + 1 - np.frexp(codes[1:] ^ codes[:-1])[1]
         self._depths = np.maximum(np.append(to_part, 0), np.append(0, to_part))
-        self._levels = []
+        self.stored_bits, self._levels = int(counts @ self._depths), []
         for level in range(self._depths.max()):
             paths = codes >> (_CODE_BITS - 1 - level)
             turns, nodes = (paths & 1).astype(bool), paths >> 1

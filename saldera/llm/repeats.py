@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldera.llm.arrays import bounds_of, chunks, run_starts
+from saldera.llm.arrays import bounds_of, chunks, run_starts, stable_order
 from saldera.llm.frames import CHUNK_BYTES, annotate, attach, row_key, text_bytes, unused_name
 from saldera.llm.winnowing import Units, winnow
 from saldera.session import shuffle_partitions
@@ -56,6 +56,8 @@ class Search:
     window: int
     split: Callable[[pa.Array], Units]
     match: Callable[[pa.RecordBatch, int], Matches]
+    within_texts: bool
+    """Whether a text can repeat itself, rather than only others."""
     shard_bytes: int = SHARD_BYTES
 
 
@@ -79,10 +81,9 @@ def cut_repeats(docs: DataFrame, searched: DataFrame, search: Search, cut: Calla
 
 def _repeated_spans(texts: DataFrame, search: Search, gram: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     sighted = texts.select("key", "copies", "text").mapInArrow(
-        partial(_sight_anchors, search, gram), "route bigint, key bigint, place int, is_shared boolean"
+        partial(_sight_anchors, search, gram), "route bigint, key bigint, place int, weight tinyint"
     )
-    shared = sighted.withColumn("sightings", F.count("*").over(Window.partitionBy("route")))
-    shared = shared.where(F.col("is_shared") | (F.col("sightings") > 1))
+    shared = sighted.withColumn("weight", F.sum("weight").over(Window.partitionBy("route"))).where(F.col("weight") > 1)
     wanted = store(shared.groupBy("key").agg(F.collect_set("place").alias("places")))
     pieces = store(texts.join(wanted, "key").mapInArrow(partial(_spell_pieces, search, gram), _PIECES))
 
@@ -106,7 +107,7 @@ def _repeated_spans(texts: DataFrame, search: Search, gram: int, store: Callable
 
 
 def _sight_anchors(search: Search, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per piece, routed by its anchor.
+    """One row per piece, routed by its anchor. An anchor is shared if the weights on its route add up to two.
 
     An anchor that recurs within a batch is known to be shared. One of its pieces still follows it, to tell the other
     batches, and the rest are scattered, so a frequent anchor does not flood one task.
@@ -118,13 +119,17 @@ def _sight_anchors(search: Search, gram: int, batches: Iterator[pa.RecordBatch])
             pieces = winnow(units, search.window, gram)
             parts.append((pieces.anchor, pieces.text + chunk.start, pieces.start - units.bounds[pieces.text]))
         anchors, rows, places = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(anchors)
-        again = np.flatnonzero(~run_starts(anchors[order]))
-        keys, is_shared = batch["key"].to_numpy()[rows], (batch["copies"].to_numpy() > 1)[rows]
-        scattered = order[again]
-        is_shared[scattered] = is_shared[order[again - 1]] = True
+        # Sorting by the leading bits is faster. At worst it misses a recurrence, which then just takes the usual route.
+        order = stable_order(anchors.view(np.uint64) >> np.uint64(len(anchors).bit_length() + 1))
+        is_first = run_starts(anchors[order])
+        counts = search.within_texts | is_first | run_starts(rows[order])
+        groups = np.cumsum(is_first)
+        is_shared = np.bincount(groups, batch["copies"].to_numpy()[rows[order]] * counts)[groups] > 1
+
+        keys, weights, scattered = batch["key"].to_numpy()[rows], np.empty(len(rows), np.int8), order[is_shared & ~is_first]
+        weights[order] = np.where(is_shared, 2, is_first)
         anchors[scattered] = keys[scattered] + scattered
-        yield pa.record_batch({"route": anchors, "key": keys, "place": places.astype(np.int32), "is_shared": is_shared})
+        yield pa.record_batch({"route": anchors, "key": keys, "place": places.astype(np.int32), "weight": weights})
 
 
 def _spell_pieces(search: Search, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

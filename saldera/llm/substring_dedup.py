@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldera.llm.arrays import bounds_of, ranges
+from saldera.llm.arrays import bounds_of, ranges, run_starts
 from saldera.llm.fm_index import FMIndex
 from saldera.llm.repeats import SHARD_BYTES, Matches, Search, cut_repeats
 from saldera.llm.winnowing import word_units
@@ -28,7 +28,7 @@ def remove_earlier_passages(docs: DataFrame, min_words: int = 13, shard_bytes: i
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    search = Search(min_words, word_units, _earlier_matches, shard_bytes)
+    search = Search(min_words, word_units, _earlier_matches, within_texts=False, shard_bytes=shard_bytes)
     numbered = docs.where(F.col("doc_id").isNotNull())
     return cut_repeats(docs, numbered, search, _cut, "n_words bigint, n_removed bigint, kept_text string")
 
@@ -41,15 +41,16 @@ def _cut(text: bytes, gaps: list[slice]) -> tuple:
 
 def _earlier_matches(shard: pa.RecordBatch, window: int) -> Matches:
     """The maximal matches of at least ``window`` words that the pieces of a shard have in earlier documents."""
-    words = pc.split_pattern(pc.binary_slice(shard["text"], 0, -1), " ")
+    words = pc.split_pattern(shard["text"], " ")
     symbols, lengths = words.flatten().dictionary_encode().indices.to_numpy(), pc.list_value_length(words).to_numpy()
     first_ids = shard["first_id"].to_numpy()
     documents = np.unique(first_ids, return_inverse=True)[1]
     index = FMIndex(symbols, lengths, documents)
 
-    # A variant is streamed for its first document and, as they all fare alike, once for all its later ones.
-    streamed = np.concatenate((np.arange(len(lengths)), np.flatnonzero(shard["last_id"].to_numpy() > first_ids)))
-    is_later = np.arange(len(streamed)) >= len(lengths)
+    # A variant is streamed for its first document, unless none before it has the anchor, and once for all its later ones.
+    anchor_starts = run_starts(shard["anchor"].to_numpy())
+    earliest = np.minimum.reduceat(first_ids, np.flatnonzero(anchor_starts))[np.cumsum(anchor_starts) - 1]
+    is_later, streamed = np.nonzero([first_ids > earliest, shard["last_id"].to_numpy() > first_ids])
     stream = symbols[ranges(bounds_of(lengths)[streamed], lengths[streamed])]
     matched = index.matching_statistics(stream, lengths[streamed], documents[streamed] + is_later)
 

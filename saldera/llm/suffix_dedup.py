@@ -31,7 +31,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
     if min_bytes < 2 * BLOCK or min_bytes % BLOCK:
         raise ValueError(f"min_bytes must be a multiple of {BLOCK}, and at least {2 * BLOCK}")
     results = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary, kept_text string"
-    return cut_repeats(docs, docs, Search(min_bytes, byte_units, _repeated_windows, shard_bytes), _cut, results)
+    search = Search(min_bytes, byte_units, _repeated_windows, within_texts=True, shard_bytes=shard_bytes)
+    return cut_repeats(docs, docs, search, _cut, results)
 
 
 def _cut(text: bytes, gaps: list[slice]) -> tuple:

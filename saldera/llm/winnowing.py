@@ -5,18 +5,21 @@ the window's content, and neighbouring windows mostly share it (Schleimer, Wilke
 is a run of windows with one anchor, so every window belongs to exactly one piece.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from saldera.llm.arrays import SPREAD, bounds_of, bytes_of, run_starts
+from saldera.llm.arrays import SPREAD, bytes_of, run_starts
 
 # Windows are hashed in blocks that fit the processor's cache.
 _BLOCK = 1 << 15
 _PLACE_BITS = np.uint64((1 << 24) - 1)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_ONE_KIND_OF_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 class Units(NamedTuple):
@@ -26,16 +29,8 @@ class Units(NamedTuple):
     """A number for each unit, equal for equal units."""
     bounds: np.ndarray
     """Where each text starts among the units, and lastly their count."""
-    data: bytes
-    """The units spelled out."""
-    offsets: np.ndarray | None = None
-    """Where each unit starts in ``data``, unless units are bytes."""
-
-    def spelled(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        """The units from each start to its end."""
-        if self.offsets is not None:
-            starts, ends = self.offsets[starts], self.offsets[ends]
-        return [self.data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+    spelled: Callable[[np.ndarray, np.ndarray], list[bytes]]
+    """The units from each start to its end, written in a way that is equal exactly if they are."""
 
 
 class Pieces(NamedTuple):
@@ -51,19 +46,33 @@ class Pieces(NamedTuple):
 def byte_units(texts: pa.Array) -> Units:
     """The bytes of binary texts."""
     data, bounds = bytes_of(texts)
-    return Units(data, bounds, data.tobytes())
+    return Units(data, bounds, partial(_slices, data.tobytes()))
 
 
 def word_units(texts: pa.Array) -> Units:
-    """The words between ASCII white space, each spelled with one space after it."""
-    words, counts = [], []
-    for text in texts.to_pylist():
-        words += (own := text.split())
-        counts.append(len(own))
-    data = b" ".join([*words, b""])
-    offsets = np.concatenate(([0], np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" ")) + 1))
-    symbols = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return Units(symbols, bounds_of(counts), data, offsets)
+    """The words between ASCII white space, spelled with single spaces."""
+    data, bounds = bytes_of(texts)
+    # With a space after every text and some to spare, eight bytes can be read from wherever a word starts.
+    spaced = b" ".join([b"", *_slices(data.data, bounds[:-1], bounds[1:]), b" " * 8])
+    data = np.frombuffer(spaced, np.uint8)
+    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(run_starts(is_space))[1:]
+    starts, ends = edges[::2], edges[1::2]
+
+    # Most words are told apart by their first and last eight bytes and their length.
+    eights, lengths = np.ndarray(len(data) - 7, "<u8", spaced, strides=1), ends - starts
+    symbols = (eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")) * SPREAD + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    symbols[long] ^= eights[ends[long] - 8]
+    longer = long[lengths[long] > 16]
+    symbols[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, _slices(spaced, starts[longer], ends[longer])), np.uint64)
+    symbols ^= symbols >> np.uint64(32)
+
+    def spelled(first: np.ndarray, end: np.ndarray) -> list[bytes]:
+        pieces = _slices(spaced.translate(_ONE_KIND_OF_SPACE), starts[first], ends[end - 1])
+        return [b" ".join(piece.split()) if piece.find(b"  ") > 0 else piece for piece in pieces]
+
+    return Units(symbols, np.searchsorted(starts, bounds + np.arange(len(bounds))), spelled)
 
 
 def winnow(units: Units, window: int, gram: int) -> Pieces:
@@ -86,6 +95,10 @@ def winnow(units: Units, window: int, gram: int) -> Pieces:
     return Pieces(texts, starts, ends, hashes[runs].view(np.int64), places[runs] - starts)
 
 
+def _slices(data: bytes | memoryview, starts: np.ndarray, ends: np.ndarray) -> list:
+    return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+
 def _anchor_runs(symbols: np.ndarray, base: int, window: int, gram: int) -> tuple[np.ndarray, ...]:
     """The windows of one block at which the anchor changes, with the new anchor's place and hash."""
     hashes = symbols[base : base + _BLOCK + window - 1].astype(np.uint64) * SPREAD
