@@ -10,18 +10,19 @@ import base64
 import os
 import struct
 from collections.abc import Callable, Iterable, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
 from itertools import batched
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldera.llm.arrays import bytes_of
 from saldera.llm.frames import annotate, valid_text
 
 # The vocabulary used unless another is given, and the pattern that cuts text into the pieces it encodes one by one.
@@ -30,13 +31,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Every task gets the vocabulary, so its size is checked.
 MAX_TOKENS = 1 << 20
 
-_REMEMBERED_ENTRIES = 250_000
-_REMEMBERED_BYTES = 64
-_LEAF_BYTES = 4
-_LEAF_TOKENS = 1024
-_PIECES_AT_ONCE = 1 << 16
-
-Tokens = tuple[bytes, ...]
+_ENCODED, _DECODED = "token_ids binary, n_tokens bigint", "decoded binary"
+_ID, _ID_BYTES = "<I", 4
+# Arrow overflows on a slice without an end.
+_END = 2**31 - 1
+_LEAF_BYTES, _LEAF_TOKENS = 2, 1024
+# The same short windows recur all the time, so each task remembers many.
+_REMEMBERED_WINDOWS, _REMEMBERED_BYTES = 250_000, 64
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -48,30 +49,31 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``, as little-endian unsigned 32-bit integers in one binary value, and ``n_tokens``.
 
-    Each match of ``pattern`` is encoded on its own, and there are no special tokens. A null or empty text has no tokens.
-    Time is about linear in a text's length, even if it is all one match. Nothing is shuffled.
+    A text is cut after each match of ``pattern``, and each piece is encoded on its own, without special tokens. A null or
+    empty text has no tokens. Time is about linear in a text's length, even if it is all one match. Nothing is shuffled. What counts as a letter or a
+    digit follows the Unicode version of the ``regex`` package.
     """
+    return annotate(docs, partial(_encoded, Codec(ranks, pattern)), _ENCODED, valid_text())
+
+
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one step, which takes one Python worker per task instead of two."""
     codec = Codec(ranks, pattern)
 
-    def encoded(texts: pa.Array) -> Iterable:
-        ids = [codec.encode(text) for text in texts.to_pylist()]
-        return ids, [len(packed) // 4 for packed in ids]
+    def coded(texts: pa.Array) -> Iterable:
+        ids, counts = _encoded(codec, texts)
+        return ids, counts, *_decoded(codec, ids)
 
-    return annotate(docs, encoded, "token_ids binary, n_tokens bigint", valid_text())
+    return annotate(docs, coded, f"{_ENCODED}, {_DECODED}", valid_text())
 
 
 def decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for: none if these are null, and null if one is unknown."""
-    codec = Codec(ranks)
-
-    def decoded(ids: pa.Array) -> Iterable:
-        return [[codec.decode(packed) for packed in ids.to_pylist()]]
-
-    return annotate(docs, decoded, "decoded binary", F.coalesce("token_ids", F.lit(b"")))
+    return annotate(docs, partial(_decoded, Codec(ranks)), _DECODED, F.coalesce("token_ids", F.lit(b"")))
 
 
 class Codec:
-    """Encodes and decodes single texts. Short subtrees recur all the time, so each task remembers them."""
+    """Encodes and decodes. A token sequence is its packed ids, and each level of the tree is done for many at once."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -79,55 +81,87 @@ class Codec:
         if len(ranks) > MAX_TOKENS or set(ranks.values()) != set(range(len(ranks))):
             raise ValueError(f"Ranks must count up from 0, to {MAX_TOKENS} at most")
         self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
-        self._pieces, self._trees, self._windows = _Memo(self._piece_ids), _Memo(self._reduce), _Memo(self._merge)
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text. No merge crosses from one piece to the next, so there a join only concatenates."""
-        ids = map(self._pieces.__getitem__, map(itemgetter(0), self._pattern.finditer(text, concurrent=False)))
-        return b"".join(map(b"".join, batched(ids, _PIECES_AT_ONCE)))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. No merge crosses from one piece to the next, so there a join only concatenates."""
+        data, bounds = bytes_of(texts)
+        cuts = self._piece_bounds(texts.to_pylist(), data)
+        pieces = _cut_at(data, cuts).dictionary_encode()
+        # A piece that is a token stays whole, whether or not merging would arrive at it.
+        whole = self._packed_ids.take(pc.index_in(pieces.dictionary, self._vocabulary))
+        encoded = pc.coalesce(whole, self._reduce(pieces.dictionary)).take(pieces.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), encoded), b"")
 
     def decode(self, packed: bytes) -> bytes | None:
         """The bytes of packed ids, or None if they are not all ids of this vocabulary."""
-        ids = np.frombuffer(packed, "<u4", len(packed) // 4)
-        return None if len(packed) % 4 or ids.max(initial=0) >= len(self._ranks) else self._spell(ids)
+        ids = np.frombuffer(packed, "<u4", len(packed) // _ID_BYTES)
+        return None if len(packed) % _ID_BYTES or ids.max(initial=0) >= len(self._ranks) else self._spell(ids)
 
     @cached_property
     def _spellings(self) -> np.ndarray:
         return np.array(sorted(self._ranks, key=self._ranks.get), object)
 
+    @cached_property
+    def _vocabulary(self) -> pa.Array:
+        return pa.array(self._spellings, pa.binary())
+
+    @cached_property
+    def _packed_ids(self) -> pa.Array:
+        return pa.array([struct.pack(_ID, token) for token in range(len(self._ranks))])
+
+    @cached_property
+    def _windows(self) -> dict[bytes, bytes]:
+        return _Memo(self._redo)
+
     def _spell(self, ids: np.ndarray) -> bytes:
         if len(ids) <= _LEAF_TOKENS:
             return b"".join(self._spellings[ids].tolist())
         middle = len(ids) // 2
         return self._spell(ids[:middle]) + self._spell(ids[middle:])
 
-    def _piece_ids(self, piece: str) -> bytes:
-        data = piece.encode()
-        tokens = (data,) if data in self._ranks else self._reduce(data)
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
-
-    def _reduce(self, data: bytes) -> Tokens:
-        if len(data) <= _LEAF_BYTES:
-            return self._windows[data]
-        middle = len(data) // 2
-        return self._join(self._trees[data[:middle]], self._trees[data[middle:]])
-
-    def _join(self, left: Tokens, right: Tokens) -> Tokens:
-        """Redo a window around the seam, doubling it on each side where its outermost token does not come back.
-
-        A token that comes back was a stable neighbour of the next one outside the window before, and so it still is.
-        """
-        back = ahead = 1
-        while True:
-            before = left[-back:] + right[:ahead]
-            after = self._windows[b"".join(before)]
-            left_stable = back >= len(left) or after[0] == before[0]
-            right_stable = ahead >= len(right) or after[-1] == before[-1]
-            if left_stable and right_stable:
-                return left[:-back] + after + right[ahead:]
-            back, ahead = back if left_stable else 2 * back, ahead if right_stable else 2 * ahead
-
-    def _merge(self, data: bytes) -> Tokens:
+    def _piece_bounds(self, texts: list[str], data: np.ndarray) -> np.ndarray:
+        """Where pieces start and end in the bytes of all texts."""
+        characters = np.flatnonzero(np.append(data >> 6 != 0b10, True))
+        is_bound, passed = np.zeros(len(characters), bool), 0
+        for text in texts:
+            ends = np.fromiter(map(regex.Match.end, self._pattern.finditer(text, concurrent=False)), np.int64)
+            is_bound[passed + np.append(ends, (0, len(text)))] = True
+            passed += len(text)
+        return characters[is_bound]
+
+    def _reduce(self, strings: pa.Array) -> pa.Array:
+        """Encode byte strings by encoding their distinct halves and joining those."""
+        data, bounds = bytes_of(strings)
+        if np.diff(bounds).max(initial=0) <= _LEAF_BYTES:
+            return pa.array(map(self._merge, strings.to_pylist()), pa.binary())
+        middles = (bounds[:-1] + bounds[1:]) // 2
+        halves = _cut_at(data, np.insert(bounds, np.arange(1, len(bounds)), middles)).dictionary_encode()
+        encoded, entries = self._reduce(halves.dictionary), halves.indices.to_numpy()
+        return self._join(encoded.take(entries[::2]), encoded.take(entries[1::2]))
+
+    def _join(self, left: pa.Array, right: pa.Array, reach: int = _ID_BYTES) -> pa.Array:
+        """Redo a window around each seam, and double it wherever it does not stay apart from its two neighbours."""
+        before, after = pc.binary_slice(left, 0, -reach), pc.binary_slice(right, reach, _END)
+        window = self._redone(_concat(pc.binary_slice(left, -reach, _END), pc.binary_slice(right, 0, reach)))
+        joined = _concat(before, window, after)
+        unstable = pc.or_(self._would_change(before, window), self._would_change(window, after))
+        if not unstable.true_count:
+            return joined
+        return pc.replace_with_mask(joined, unstable, self._join(left.filter(unstable), right.filter(unstable), 2 * reach))
+
+    def _would_change(self, left: pa.Array, right: pa.Array) -> pa.Array:
+        neighbours = _concat(pc.binary_slice(left, -_ID_BYTES, _END), pc.binary_slice(right, 0, _ID_BYTES))
+        return pc.not_equal(self._redone(neighbours), neighbours)
+
+    def _redone(self, windows: pa.Array) -> pa.Array:
+        windows = windows.dictionary_encode()
+        redone = list(map(self._windows.__getitem__, windows.dictionary.to_numpy(zero_copy_only=False)))
+        return pa.array(redone, pa.binary()).take(windows.indices)
+
+    def _redo(self, window: bytes) -> bytes:
+        return self._merge(b"".join([self._spellings[token] for token in struct.iter_unpack(_ID, window)]))
+
+    def _merge(self, data: bytes) -> bytes:
         """Encode a leaf or a window: merge the neighbours that give the lowest rank, leftmost first, until none do."""
         size, rank_of = len(data), self._ranks.get
         # The end of the token that starts at a place, or None within a token, and the start of the one that ends there.
@@ -143,20 +177,38 @@ class Codec:
             for low, high in ((starts[start], end), (start, ends[end])):
                 if low is not None and high is not None and (rank := rank_of(data[low:high])) is not None:
                     heappush(offers, (rank, low, high))
-        return tuple(data[start:end] for start, end in enumerate(ends) if end is not None)
+        tokens = (data[start:end] for start, end in enumerate(ends) if end is not None)
+        return b"".join([struct.pack(_ID, rank_of(token)) for token in tokens])
 
 
 class _Memo(dict):
     """The results of a function for short arguments. It starts afresh when it is full."""
 
-    def __init__(self, compute: Callable):
+    def __init__(self, compute: Callable[[bytes], bytes]):
         super().__init__()
         self._compute = compute
 
-    def __missing__(self, key):
+    def __missing__(self, key: bytes) -> bytes:
         value = self._compute(key)
         if len(key) <= _REMEMBERED_BYTES:
-            if len(self) >= _REMEMBERED_ENTRIES:
+            if len(self) >= _REMEMBERED_WINDOWS:
                 self.clear()
             self[key] = value
         return value
+
+
+def _encoded(codec: Codec, texts: pa.Array) -> Iterable:
+    ids = codec.encode(texts)
+    return ids, pc.binary_length(ids).to_numpy() // _ID_BYTES
+
+
+def _decoded(codec: Codec, ids: pa.Array) -> Iterable:
+    return [list(map(codec.decode, ids.to_pylist()))]
+
+
+def _cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds.astype(np.int32), data))])
+
+
+def _concat(*parts: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")

@@ -108,8 +108,7 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that those decode to."""
-    ranks = bpe.read_ranks()
-    coded = bpe.decode(bpe.encode(read_corpus_table(spark, folder, "documents"), ranks), ranks)
+    coded = bpe.round_trip(read_corpus_table(spark, folder, "documents"), bpe.read_ranks())
     digests = _digest("token_ids").alias("ids_sha256"), _digest("decoded").alias("decoded_sha256")
     return coded.select("doc_id", "n_tokens", *digests)
 
