@@ -22,8 +22,12 @@ from saldera.llm.optimize import minimize
 from saldera.storage.scratch import temporary_tables
 
 HASH_BITS = 20
+# Besides a word, its first so many bytes are features, which carry what is learned over to its other forms.
+STEM_BYTES = (5, 7)
+# A feature is hardly used unless it goes with the grades by more standard deviations than chance would explain.
+_CHANCE_DEVIATIONS, _LEAST_RELEVANCE = 2.5, 0.05
 
-_WORD, _SHAPE, _REPEAT = range(3)
+_WORD, _STEM, _SHAPE, _REPEAT = range(4)
 # A word's shape is the set of its kinds of characters: one of these, any single mark, or anything else.
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
 _KIND_BITS = np.array(
@@ -57,27 +61,23 @@ class OrdinalModel(NamedTuple):
 
 
 def grades_from_flags(labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``grade`` from the flags ``quality`` and ``toxic``: 0 is toxic, 1 poor, 2 good and null unknown."""
-    quality, toxic = F.col("quality"), F.col("toxic")
-    grade = F.when(toxic == 1, 0).when(quality == 0, 1).when((quality == 1) & (toxic == 0), 2)
-    return labels.select("doc_id", grade.alias("grade"))
+    """``doc_id`` and ``grade``: a point for the flag ``quality`` and one for not being ``toxic``. Null if a flag is."""
+    return labels.select("doc_id", (F.col("quality").cast("int") + 1 - F.col("toxic").cast("int")).alias("grade"))
 
 
 def hashed_features(texts: pa.Array) -> Features:
-    """Square roots of the shares that each word, each word shape and repeated word pairs have of a text's words."""
+    """Square roots of the shares that each word, stem and word shape, and repeated word pairs, have of a text's words."""
     vocabulary, entries, owners = split_words(texts)
-    plain = pc.ascii_trim(pc.utf8_lower(vocabulary), string.punctuation).cast(pa.large_binary()).to_pylist()
-    words = bucket_of(np.fromiter(map(zlib.crc32, plain), np.int64, len(plain)), _WORD, HASH_BITS)[entries]
-    data, bounds = bytes_of(vocabulary)
-    shapes = bucket_of(np.bitwise_or.reduceat(np.append(_KIND_BITS[data], 0), bounds[:-1]), _SHAPE, HASH_BITS)[entries]
-
-    rows = owners.astype(np.int64) << HASH_BITS
-    pairs = np.sort(((rows | words)[1:] << HASH_BITS | words[:-1])[owners[1:] == owners[:-1]])
-    repeats = pairs[1:][pairs[1:] == pairs[:-1]] >> 2 * HASH_BITS << HASH_BITS | bucket_of(np.zeros(1), _REPEAT, HASH_BITS)
-    cells, counts = np.unique(np.concatenate((rows | words, rows | shapes, repeats)), return_counts=True)
-    cell_rows, buckets = np.divmod(cells, 1 << HASH_BITS)
-    values = np.sqrt(counts / np.bincount(owners)[cell_rows])
-    return Features(np.bincount(cell_rows, minlength=len(texts)), buckets.astype(np.int32), values.astype(np.float32))
+    kinds = _word_buckets(vocabulary)
+    words = kinds[0][entries]
+    pairs = np.sort(_cells(_cells(owners, words)[1:], words[:-1])[owners[1:] == owners[:-1]])
+    repeating = pairs[1:][pairs[1:] == pairs[:-1]] >> 2 * HASH_BITS
+    cells = [_cells(owners, buckets[entries])[(buckets >= 0)[entries]] for buckets in kinds]
+    cells.append(_cells(repeating, bucket_of(np.zeros(1), _REPEAT, HASH_BITS)))
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    rows, buckets = np.divmod(cells, 1 << HASH_BITS)
+    values = np.sqrt(counts / np.bincount(owners)[rows])
+    return Features(np.bincount(rows, minlength=len(texts)), buckets.astype(np.int32), values.astype(np.float32))
 
 
 def fit_ordinal(
@@ -86,7 +86,7 @@ def fit_ordinal(
     max_examples: int = 10_000,
     max_entries: int = 4_000_000,
     penalty: float = 0.003,
-    steps: int = 80,
+    steps: int = 60,
 ) -> OrdinalModel:
     """Fit on the documents that ``ratings`` (``doc_id``, numeric ``grade``) cover, or on a sample of them drawn by hash.
 
@@ -115,13 +115,21 @@ def fit_ordinal(
 
 
 def fit_cumulative_link(features: Features, ratings: np.ndarray, penalty: float, steps: int) -> OrdinalModel:
-    """Maximise the penalised likelihood. Thresholds stay in order because the logarithms of their gaps are fitted."""
+    """Maximise the penalised likelihood. Thresholds stay in order because the logarithms of their gaps are fitted.
+
+    Rare words could explain any rating. So each feature is scaled by how clearly it goes with the grades on its own,
+    which amounts to a much higher penalty for the rest.
+    """
     grades, levels = np.unique(ratings, return_inverse=True)
     cuts, weights = len(grades) - 1, np.zeros(1 << HASH_BITS, np.float32)
     if cuts < 1:
         return OrdinalModel(grades, np.empty(0), weights)
     is_used = np.bincount(features.buckets, minlength=len(weights)) > 0
-    used = features._replace(buckets=(np.cumsum(is_used) - 1)[features.buckets])
+    slots, standard = (np.cumsum(is_used) - 1)[features.buckets], (levels - levels.mean()) / levels.std()
+    agreement = np.bincount(slots, np.repeat(standard, features.sizes) * features.values)
+    deviations = np.abs(agreement) / np.sqrt(np.bincount(slots, features.values**2))
+    relevance = np.maximum(deviations - _CHANCE_DEVIATIONS, _LEAST_RELEVANCE)
+    used = Features(features.sizes, slots, features.values * relevance[slots])
 
     def thresholds(point: np.ndarray) -> np.ndarray:
         return np.cumsum(np.append(point[0], np.exp(point[1:cuts])))
@@ -138,7 +146,7 @@ def fit_cumulative_link(features: Features, ratings: np.ndarray, penalty: float,
         return penalty / 2 * own @ own - np.log(likelihood).sum(), np.concatenate((by_gap, by_weight + penalty * own))
 
     fitted = minimize(loss, np.zeros(cuts + is_used.sum()), steps)
-    weights[is_used] = fitted[cuts:]
+    weights[is_used] = fitted[cuts:] * relevance
     return OrdinalModel(grades, thresholds(fitted), weights)
 
 
@@ -159,5 +167,21 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_
     return annotate(docs, graded, "expected_grade double, tail_probability double, kept boolean", valid_text())
 
 
+def _word_buckets(vocabulary: pa.Array) -> list[np.ndarray]:
+    """For each kind of feature, the plain word first, the bucket of every spelling. Words too short for a stem get -1."""
+    plain = pc.ascii_trim(pc.utf8_lower(vocabulary), string.punctuation).cast(pa.large_binary())
+    spelled, lengths = plain.to_numpy(zero_copy_only=False), pc.binary_length(plain).to_numpy()
+    words = np.fromiter(map(zlib.crc32, spelled), np.int64, len(spelled))
+    first_bytes = spelled.astype("S8").view("<u8")
+    stems = (np.where(lengths > size, bucket_of(first_bytes % 256**size, _STEM, HASH_BITS), -1) for size in STEM_BYTES)
+    data, bounds = bytes_of(vocabulary)
+    shapes = np.bitwise_or.reduceat(np.append(_KIND_BITS[data], 0), bounds[:-1])
+    return [bucket_of(words, _WORD, HASH_BITS), *stems, bucket_of(shapes, _SHAPE, HASH_BITS)]
+
+
+def _cells(rows: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    return rows.astype(np.int64) << HASH_BITS | buckets
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2

@@ -69,7 +69,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's expected grade from 0 (toxic) over 1 (poor) to 2 (good). It is kept if it is probably good."""
+    """Each document's expected grade from 0 (poor and toxic) to 2 (neither). It is kept if it is probably neither."""
     docs = read_corpus_table(spark, folder, "documents")
     model = fit_ordinal(docs, grades_from_flags(read_corpus_table(spark, folder, "labels")))
     return grade_documents(docs, model, min_grade=2).select("doc_id", "kept", "expected_grade", "tail_probability")
