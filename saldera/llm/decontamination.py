@@ -47,11 +47,9 @@ def find_contamination(
     items = materialize(items.distinct().withColumn("item", F.xxhash64("words")))
     texts = docs.select(*(key.alias(name) for name, key in row_key().items()), _words().alias("words"))
     finds = [_finds(texts, block, radius, shingle_words) for block in _item_blocks(items, words_per_pass)]
-    best = reduce(DataFrame.union, finds).groupBy(*row_key(), "item_id").agg(F.max("similarity").alias("similarity"))
-    hits = (
-        best.where(F.col("similarity") >= min_similarity)
-        .groupBy(*row_key())
-        .agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("similarity").alias("similarity"))
+    confirmed = reduce(DataFrame.union, finds).where(F.col("similarity") >= min_similarity)
+    hits = confirmed.groupBy(*row_key()).agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
     )
     return attach(docs, broadcast_if_small(materialize(hits)), row_key()).withColumns(
         {
@@ -68,16 +66,15 @@ def window_fingerprints(windows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     The votes for all 64 bits are counted at once: one number holds the lowest binary digit of all 64 counts, another the
     next, and adding hashes is a circuit of adders on those numbers. Longer windows continue the count of shorter ones.
     """
-    carried, digits, counted = windows.columns, [_hash_at(0)], 1
-    for size in (size for size in WINDOW_SIZES if size <= max(sizes)):
-        for offset in range(counted, size, 2):
-            digits = _plus_two(digits, _hash_at(offset), _hash_at(offset + 1))[: (offset + 2).bit_length()]
-        names, counted = [f"digit_{size}_{place}" for place in range(len(digits))], size
-        done = [f"majority_{shorter}" for shorter in sizes if shorter < size]
-        counts = (f"{digit} AS {name}" for digit, name in zip(digits, names, strict=True))
-        windows = windows.selectExpr(*carried, *done, *counts, f"{_exceeds(digits, size // 2)} AS majority_{size}")
-        digits = names
-    each = windows.select(*carried, F.posexplode(F.array(*(f"majority_{size}" for size in sizes))))
+    carried, digits, done = windows.columns, ["digit_1_0"], []
+    windows = windows.selectExpr("*", f"{_hash_at(0)} AS {digits[0]}")
+    for size in range(1, max(sizes) + 1, 2):
+        majority = [f"{_exceeds(digits, size // 2)} AS majority_{size}"] if size in sizes else []
+        counts = _plus_two(digits, _hash_at(size), _hash_at(size + 1))
+        digits = [f"digit_{size + 2}_{place}" for place in range((size + 2).bit_length())]
+        windows = windows.selectExpr(*carried, *done, *majority, *map("{} AS {}".format, counts, digits))
+        done += [f"majority_{size}"] * len(majority)
+    each = windows.select(*carried, F.posexplode(F.array(*done)))
     sized = each.select(*carried, F.lit(list(sizes))[F.col("pos")].alias("size"), F.col("col").alias("fingerprint"))
     return sized.where(F.col("start") + F.col("size") <= F.size("hashes"))
 
@@ -85,20 +82,24 @@ def window_fingerprints(windows: DataFrame, sizes: Sequence[int]) -> DataFrame:
 def weighted_similarity(one: Column, other: Column, shingle_words: int) -> Column:
     """The weighted Jaccard similarity of two word arrays. A shingle weighs its characters times its occurrences."""
 
-    def occurrences(words: Column) -> Column:
+    def shingles(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        shingles = F.sort_array(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, shingle_words))))
-        # Numbering the repeats of a shingle lets set operations count them.
-        return let(
-            shingles,
-            lambda own: F.transform(own, lambda shingle, at: F.concat_ws("#", shingle, at - F.array_position(own, shingle))),
-        )
+        return F.sort_array(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, shingle_words))))
 
-    def weight(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + F.instr(shingle, "#") - 1)
+    def numbered(own: Column) -> Column:
+        """Numbering the repeats of a shingle lets set operations count them."""
+        return F.transform(own, lambda shingle, at: F.concat_ws("#", shingle, at - F.array_position(own, shingle)))
 
-    both = F.array(occurrences(one), occurrences(other))
-    return let(both, lambda sets: weight(F.array_intersect(sets[0], sets[1])) / weight(F.array_union(sets[0], sets[1])))
+    def weight(occurrences: Column) -> Column:
+        return F.aggregate(occurrences, F.lit(0.0), lambda total, shingle: total + F.instr(shingle, "#") - 1)
+
+    def jaccard(sets: Column) -> Column:
+        return weight(F.array_intersect(sets[0], sets[1])) / weight(F.array_union(sets[0], sets[1]))
+
+    def similarity(both: Column) -> Column:
+        return F.when(F.arrays_overlap(both[0], both[1]), let(F.transform(both, numbered), jaccard)).otherwise(0.0)
+
+    return let(F.array(shingles(one), shingles(other)), similarity)
 
 
 def _words() -> Column:
@@ -116,32 +117,33 @@ def _item_blocks(items: DataFrame, words_per_pass: int) -> Iterator[DataFrame]:
 
 def _finds(texts: DataFrame, items: DataFrame, radius: int, shingle_words: int) -> DataFrame:
     """The passages that have a window within ``radius`` of one of an item's, with their ``similarity`` to that item."""
-    longest = WINDOW_SIZES[-1] + MAX_STRIDE
-    lengths = items.agg(F.collect_set(F.least(F.size("words"), F.lit(longest)))).first()[0] or [1]
+    length = F.least(F.size("words"), F.lit(WINDOW_SIZES[-1] + MAX_STRIDE))
+    lengths = items.agg(F.collect_set(length)).first()[0] or [1]
     stride = max(1, min(MAX_STRIDE, min(lengths) // 3))
-    size_by_length = [max(size for size in WINDOW_SIZES if size <= max(1, n - stride + 1)) for n in range(longest + 1)]
-    sizes = sorted({size_by_length[length] for length in lengths})
-
-    own_size = F.lit(size_by_length)[F.least(F.size("words"), F.lit(longest))]
-    offsets = _windows(items.select("item", "words").distinct(), 1).where(F.col("start") % own_size < 2 * stride)
-    indexed = window_fingerprints(offsets, sizes).where(F.col("size") == own_size).withColumn("block", _blocks())
-    index = indexed.withColumn("flips", F.explode(flip_masks(BLOCK_BITS, radius // BLOCKS))).select(
-        F.col("block").bitwiseXOR(F.col("flips")).alias("block"),
-        F.col("fingerprint").alias("item_fingerprint"),
-        F.col("start").alias("offset"),
-        "item",
-    )
+    size_for = {words: max(size for size in WINDOW_SIZES if size <= words - stride + 1) for words in lengths}
+    sizes = sorted(set(size_for.values()))
+    own_size = F.map_from_arrays(F.lit(list(size_for)), F.lit(list(size_for.values())))[length]
+    index = _index(items.select("item", "words", own_size.alias("own_size")).distinct(), sizes, stride, radius)
 
     probes = window_fingerprints(_windows(texts, stride), sizes).withColumn("block", _blocks())
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = probes.join(F.broadcast(index), "block").where(distance <= radius)
-    lengths = items.select("item", F.size("words").alias("length")).distinct()
     passage = F.slice("words", F.greatest(F.col("start") - F.col("offset"), F.lit(0)) + 1, F.col("length"))
-    passages = near.join(F.broadcast(lengths), "item").select(*row_key(), "item", passage.alias("passage")).distinct()
+    near = probes.join(F.broadcast(index), "block").where(distance <= radius)
+    passages = near.select(*row_key(), "item", passage.alias("passage")).distinct()
     similarity = weighted_similarity(F.col("passage"), F.col("words"), shingle_words)
     return passages.join(F.broadcast(items), "item").select(*row_key(), "item_id", similarity.alias("similarity"))
 
 
+def _index(items: DataFrame, sizes: Sequence[int], stride: int, radius: int) -> DataFrame:
+    """Every variant of every ``block`` of the items' windows."""
+    offsets = _windows(items, 1).where(F.col("start") % F.col("own_size") < 2 * stride)
+    windows = window_fingerprints(offsets, sizes).where(F.col("size") == F.col("own_size"))
+    windows = materialize(windows.select("item", F.size("words").alias("length"), "start", "size", "fingerprint"))
+    flipped = windows.withColumn("block", _blocks()).withColumn("flips", F.explode(flip_masks(BLOCK_BITS, radius // BLOCKS)))
+    variants = flipped.select(F.col("block").bitwiseXOR(F.col("flips")), "fingerprint", "start", "item", "length")
+    return variants.toDF("block", "item_fingerprint", "offset", "item", "length")
+
+
 def _windows(texts: DataFrame, stride: int) -> DataFrame:
     hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     return hashed.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("hashes"), F.lit(stride))))
