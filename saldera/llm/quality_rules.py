@@ -65,27 +65,34 @@ def text_signals(text: Column) -> Column:
     more. ``n_odd_words`` end in two marks or are a mark on their own.
     """
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def matches(within: Column, pattern: str) -> Column:
+        return F.regexp_count(within, F.lit(pattern))
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(parts: Column) -> Column:
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         signals = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": matches("[#*$%&|<>]"),
+            "n_symbols": matches(marks, "[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) > REPEAT_WORDS, _repeat_words(words)).otherwise(0),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_non_letters": matches(r"[^\p{L}\s\p{M}]"),
-            "n_capitals": matches(r"\p{Lu}"),
-            "n_odd_words": matches(r"\p{Punct}(?!\S)(?<![^\s\p{Punct}].)"),
-            "n_sentences": matches(r"[.!?](?!\S)(?<!\p{Punct}.)"),
+            "n_non_letters": matches(marks, r"[^\p{L}\s\p{M}]"),
+            "n_capitals": matches(marks, r"\p{Lu}"),
+            "n_odd_words": matches(text, r"\p{Punct}(?!\S)(?<![^\s\p{Punct}].)"),
+            "n_sentences": matches(marks, r"[.!?](?!\S)(?<!\p{Punct}.)"),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in signals.items()))
 
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return let(F.regexp_extract_all(text, F.lit(r"\S+"), 0), lambda words: let(all_lines, lambda lines: counts(words, lines)))
+    # Most counts need only the few stretches between small letters, each with the space that may end it.
+    stretches = F.regexp_extract_all(F.concat(text, F.lit(" ")), F.lit(r"[^\p{Ll}\s]+\s?"), 0)
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(r"\S+"), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        F.concat(F.array_join(stretches, "x"), F.lit("x")).alias("marks"),
+    )
+    return let(parts, counts)
 
 
 def score_by_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, carried: Sequence[str] = ("*",)) -> DataFrame:
@@ -97,7 +104,7 @@ def score_by_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, carri
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"Give between 1 and {MAX_RULES} rules")
-    measured = docs.select(F.struct(*carried).alias("row"), F.explode(F.array(text_signals(valid_text()))).alias("signals"))
+    measured = docs.select(F.struct(*carried).alias("row"), F.explode(F.transform(F.array(valid_text()), text_signals)).alias("signals"))
     votes = F.array(*(F.when(F.expr(rule.against), -1).when(F.expr(rule.in_favour), 1).otherwise(0) for rule in rules))
     voted = materialize(measured.select("*", "signals.*").select("row", "signals", votes.alias("votes")))
     tallies = sorted(voted.groupBy("votes").count().collect())
