@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from saldera.llm.frames import annotate, attach, flip_masks, row_key, text_bytes
 from saldera.operators.graphs import connected_components
-from saldera.operators.joins import broadcast_if_small
+from saldera.operators.joins import broadcast_if_small, lookup_join, with_keys_in
 from saldera.session import shuffle_partitions
 from saldera.storage.scratch import materialize, temporary_tables
 
@@ -39,29 +39,13 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Add each document's ``fingerprint`` and its ``component_id``, the smallest ``doc_id`` that links lead to.
 
-    ``root_fingerprint`` is one fingerprint of the component, which tells components apart even where ids do not.
-
     Documents are linked if their fingerprints differ in at most ``radius`` bits. Words lie between ASCII white space,
     with A to Z lower-cased. A text with fewer words than a shingle is one shingle; one with none has fingerprint 0 and is
     linked like any other. A tied bit is 0. Rows without an id still link others, and a component of only such rows has
     a null id. Rows that share an id are judged each by its own text.
     """
-
-    def fingerprints(texts: pa.Array) -> Iterable:
-        return [[fingerprint(text, shingle_words) for text in texts.to_pylist()]]
-
-    with temporary_tables(docs.sparkSession) as store:
-        keyed = docs.select("doc_id", "text").withColumns(row_key())
-        members = store(annotate(keyed, fingerprints, "fingerprint bigint", text_bytes()).drop("text"))
-        # Copies have one fingerprint, so from here on a group of them is a single row.
-        distinct = store(members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        roots = connected_components(hamming_links(distinct, radius)).toDF("fingerprint", "root")
-        rooted = distinct.join(store(roots), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-        names = store(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-        named = members.join(rooted.join(names, "root"), "fingerprint")
-        results = named.select(*row_key(), "fingerprint", "component_id", F.col("root").alias("root_fingerprint"))
-        results = materialize(results.distinct())
-    return attach(docs, broadcast_if_small(results), row_key())
+    members = _members(docs, shingle_words, radius).select(*row_key(), "fingerprint", "component_id")
+    return attach(docs, broadcast_if_small(members), row_key())
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -69,9 +53,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     The row with the smallest ``doc_id`` stays. If several have it, or none has an id, the hash of the text decides.
     """
-    found = near_duplicates(docs.select("doc_id", "text", F.struct("*").alias("row")), shingle_words, radius)
-    firsts = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = firsts.groupBy("root_fingerprint").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *row_key(), "copies")).alias("first")
+    firsts = _members(docs, shingle_words, radius).groupBy("root").agg(first).select("first.*")
+    firsts = materialize(firsts.select(*row_key(), "copies"))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row")).withColumns(row_key()).select(*row_key(), "row")
+    kept = rows.join(broadcast_if_small(firsts).where(F.col("copies") == 1), list(row_key()), "left_semi")
+    # Only a row that is itself repeated has to meet its copies.
+    if not (repeated := firsts.where(F.col("copies") > 1)).isEmpty():
+        kept = kept.union(with_keys_in(rows, repeated.drop("copies")).dropDuplicates(list(row_key())))
     return kept.select("row.*")
 
 
@@ -104,3 +93,23 @@ def hamming_links(fingerprints: DataFrame, radius: int, passes: int = 2) -> Data
         return materialize(met.where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= radius))
 
     return reduce(DataFrame.union, map(links, range(passes)))
+
+
+def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """Each distinct row's key, ``copies`` and ``fingerprint``, its ``component_id`` and that component's ``root``."""
+
+    def fingerprints(texts: pa.Array) -> Iterable:
+        return [[fingerprint(text, shingle_words) for text in texts.to_pylist()]]
+
+    with temporary_tables(docs.sparkSession) as store:
+        printed = annotate(docs.select("doc_id", "text").withColumns(row_key()), fingerprints, "fingerprint bigint", text_bytes())
+        members = store(printed.groupBy(*row_key(), "doc_id", "fingerprint").agg(F.count("*").alias("copies")))
+        # Copies have one fingerprint, so from here on a group of them is a single row.
+        distinct = store(members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+        roots = connected_components(hamming_links(distinct, radius)).toDF("fingerprint", "root")
+        linked = store(distinct.join(roots, "fingerprint"))
+        names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+        alone = distinct.join(broadcast_if_small(linked), "fingerprint", "left_anti")
+        components = lookup_join(linked, names, ["root"]).select("fingerprint", "root", "component_id")
+        components = components.union(alone.select("fingerprint", "fingerprint", "first_id"))
+        return materialize(lookup_join(members, components, ["fingerprint"]))
