@@ -66,8 +66,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is empty and has no tokens.
     """
-    ranks = bpe.read_ranks()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
+    coded = bpe.round_trip(docs.select("doc_id", "text"), bpe.read_ranks())
     return coded.select("doc_id", "token_ids", "n_tokens", (F.col("decoded") == valid_text().cast("binary")).alias("round_trips"))
 
 
