@@ -12,7 +12,6 @@ import struct
 from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -43,15 +42,16 @@ _REMEMBERED_WINDOWS, _REMEMBERED_BYTES = 250_000, 64
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """Read lines of a base64 token and its rank. The default file is in the folder that ``TOKENIZER_DIR`` names."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_RANK_FILE
-    return {base64.b64decode(token): int(rank) for token, rank in batched(file.read_bytes().split(), 2)}
+    entries = (line.split() for line in file.read_bytes().splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``, as little-endian unsigned 32-bit integers in one binary value, and ``n_tokens``.
 
-    A text is cut after each match of ``pattern``, and each piece is encoded on its own, without special tokens. A null or
-    empty text has no tokens. Time is about linear in a text's length, even if it is all one match. Nothing is shuffled. What counts as a letter or a
-    digit follows the Unicode version of the ``regex`` package.
+    A text is cut after each match of ``pattern``, and each piece is encoded on its own, without special tokens. A null
+    or empty text has no tokens. Time is about linear in a text's length, even if it is all one match. Nothing is
+    shuffled. What counts as a letter or a digit follows the Unicode version of the ``regex`` package.
     """
     return annotate(docs, partial(_encoded, Codec(ranks, pattern)), _ENCODED, valid_text())
 
@@ -83,7 +83,7 @@ class Codec:
         self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text. No merge crosses from one piece to the next, so there a join only concatenates."""
+        """The packed ids of each text. No merge crosses from piece to piece, so there a join only concatenates."""
         data, bounds = bytes_of(texts)
         cuts = self._piece_bounds(texts.to_pylist(), data)
         pieces = _cut_at(data, cuts).dictionary_encode()
@@ -147,7 +147,8 @@ class Codec:
         unstable = pc.or_(self._would_change(before, window), self._would_change(window, after))
         if not unstable.true_count:
             return joined
-        return pc.replace_with_mask(joined, unstable, self._join(left.filter(unstable), right.filter(unstable), 2 * reach))
+        wider = self._join(left.filter(unstable), right.filter(unstable), 2 * reach)
+        return pc.replace_with_mask(joined, unstable, wider)
 
     def _would_change(self, left: pa.Array, right: pa.Array) -> pa.Array:
         neighbours = _concat(pc.binary_slice(left, -_ID_BYTES, _END), pc.binary_slice(right, 0, _ID_BYTES))
@@ -207,7 +208,8 @@ def _decoded(codec: Codec, ids: pa.Array) -> Iterable:
 
 
 def _cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds.astype(np.int32), data))])
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _concat(*parts: pa.Array) -> pa.Array:

@@ -49,11 +49,11 @@ def transform(collection: np.ndarray) -> Transform:
 def merge(shards: Sequence[Transform], depth: int) -> Merged:
     """Interleave the rows of several transforms until they are in order by their first ``depth`` symbols.
 
-    No suffix is compared again. Each pass reads the preceding symbols in the current interleave and deals the rows out by
-    them, which puts one more symbol in order (Holt and McMillan, "Merging of multi-string BWTs with applications", 2014).
-    Rows that agree so far form a block, and the pass that parts two neighbours gives their common prefix, counted up to
-    ``depth`` (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm", 2017). Positions count through
-    the shards' collections laid end to end.
+    No suffix is compared again. Each pass reads the preceding symbols in the current interleave and deals the rows out
+    by them, which puts one more symbol in order (Holt and McMillan, "Merging of multi-string BWTs with applications",
+    2014). Rows that agree so far form a block, and the pass that parts two neighbours gives their common prefix,
+    counted up to ``depth`` (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm", 2017).
+    Positions count through the shards' collections laid end to end.
     """
     bases = bounds_of([len(shard.positions) for shard in shards])
     placed = list(zip(shards, bases, strict=False))

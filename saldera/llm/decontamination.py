@@ -1,9 +1,9 @@
 """Finding the documents that contain a benchmark item, with DataFrame functions only.
 
 1. A document is read in windows about as long as the items, and each window gets the SimHash of its words.
-2. A fingerprint is cut into four blocks. Two that differ in at most ``radius`` bits have a block that differs in at most
-   a quarter of that, so an index of all such variants of the items' blocks finds every one of them (Norouzi, Punjani and
-   Fleet, "Fast search in Hamming space with multi-index hashing", 2012).
+2. A fingerprint is cut into four blocks. Two that differ in at most ``radius`` bits have a block that differs in at
+   most a quarter of that, so an index of all such variants of the items' blocks finds every one of them (Norouzi,
+   Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012).
 3. For each find, the passage of exactly the item's length is compared with the item by its weighted shingles.
 
 Document windows start a few words apart. An item is indexed at as many offsets, with a window that much shorter than
@@ -37,10 +37,10 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``contaminated``, the sorted ``item_ids`` found in the document, and the best ``similarity`` (0 if none).
 
-    ``benchmark`` has an ``item_id`` and a ``text``. Words are runs of letters and digits in lower case, so case, spacing
-    and punctuation hide nothing. An exact copy is always found, and an edited one if a window of it stays within
-    ``radius`` bits. Items shorter than a shingle, null ones included, match nothing, and neither do null or empty
-    documents. An item without an id contaminates but is not listed. The corpus is read once for every
+    ``benchmark`` has an ``item_id`` and a ``text``. Words are runs of letters and digits in lower case, so case,
+    spacing and punctuation hide nothing. An exact copy is always found, and an edited one if a window of it stays
+    within ``radius`` bits. Items shorter than a shingle, null ones included, match nothing, and neither do null or
+    empty documents. An item without an id contaminates but is not listed. The corpus is read once for every
     ``words_per_pass`` words of benchmark, which bounds what is broadcast.
     """
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= shingle_words)
@@ -63,8 +63,9 @@ def find_contamination(
 def window_fingerprints(windows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """A row with ``size`` and ``fingerprint`` for each of the ``sizes`` that fits ``hashes`` from ``start`` on.
 
-    The votes for all 64 bits are counted at once: one number holds the lowest binary digit of all 64 counts, another the
-    next, and adding hashes is a circuit of adders on those numbers. Longer windows continue the count of shorter ones.
+    The votes for all 64 bits are counted at once: one number holds the lowest binary digit of all 64 counts, another
+    the next, and adding hashes is a circuit of adders on those numbers. Longer windows continue the count of shorter
+    ones.
     """
     carried, digits, done = windows.columns, ["digit_1_0"], []
     windows = windows.selectExpr("*", f"{_hash_at(0)} AS {digits[0]}")
@@ -139,7 +140,8 @@ def _index(items: DataFrame, sizes: Sequence[int], stride: int, radius: int) ->
     offsets = _windows(items, 1).where(F.col("start") % F.col("own_size") < 2 * stride)
     windows = window_fingerprints(offsets, sizes).where(F.col("size") == F.col("own_size"))
     windows = materialize(windows.select("item", F.size("words").alias("length"), "start", "size", "fingerprint"))
-    flipped = windows.withColumn("block", _blocks()).withColumn("flips", F.explode(flip_masks(BLOCK_BITS, radius // BLOCKS)))
+    flips = F.explode(flip_masks(BLOCK_BITS, radius // BLOCKS))
+    flipped = windows.withColumn("block", _blocks()).withColumn("flips", flips)
     variants = flipped.select(F.col("block").bitwiseXOR(F.col("flips")), "fingerprint", "start", "item", "length")
     return variants.toDF("block", "item_fingerprint", "offset", "item", "length")
 

@@ -25,9 +25,9 @@ class BitVector:
 class WaveletTree:
     """A sequence in which symbols can be counted, stored in at most two bits per symbol more than its entropy.
 
-    A symbol's path is the binary fraction of the middle of its share of the sorted sequence, as far as it takes to tell it
-    from its neighbours (Gilbert and Moore's code), so frequent symbols have short paths. Each level is one bit vector.
-    Every symbol from 0 to the largest must occur.
+    A symbol's path is the binary fraction of the middle of its share of the sorted sequence, as far as it takes to tell
+    it from its neighbours (Gilbert and Moore's code), so frequent symbols have short paths. Each level is one bit
+    vector. Every symbol from 0 to the largest must occur.
     """
 
     def __init__(self, symbols: np.ndarray):
@@ -83,8 +83,8 @@ class RangeMinimum:
 class FMIndex:
     """An index of strings of the given ``lengths``, each from one of the ``documents``.
 
-    ``symbols`` count up from 0 without a gap. Beside the wavelet tree it keeps each row's document and the common prefixes
-    of neighbouring rows, but neither the text nor its suffix array.
+    ``symbols`` count up from 0 without a gap. Beside the wavelet tree it keeps each row's document and the common
+    prefixes of neighbouring rows, but neither the text nor its suffix array.
     """
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray, documents: np.ndarray):
@@ -101,8 +101,8 @@ class FMIndex:
     def matching_statistics(self, symbols: np.ndarray, lengths: np.ndarray, documents: np.ndarray) -> np.ndarray:
         """For each place in the given strings, the length of the longest match from there in an earlier document.
 
-        Strings are read from their ends. A backward step extends the match by a symbol. Where no earlier document has the
-        longer match, the match is shortened to the next prefix that more rows share and the step is tried again
+        Strings are read from their ends. A backward step extends the match by a symbol. Where no earlier document has
+        the longer match, the match is shortened to the next prefix that more rows share and the step is tried again
         (Ohlebusch, Gog and Kügel, "Computing matching statistics and maximal exact matches on compressed full-text
         indexes", 2010).
         """

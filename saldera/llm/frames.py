@@ -52,7 +52,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Used inside a lambda, it would be computed again for each element."""
+    """``body(value)`` with ``value`` computed once. Inside a lambda it would be computed again for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

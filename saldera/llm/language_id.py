@@ -1,8 +1,8 @@
 """Language identification word by word, for text that may switch languages, with a linear-chain CRF.
 
-A word is described by its prefixes, its suffixes, its n-grams and the languages whose lexicon has it. Transitions say how
-readily one language gives way to another. Labels are only needed per document: training text that switches is made by
-splicing runs of words from documents in different languages.
+A word is described by its prefixes, its suffixes, its n-grams and the languages whose lexicon has it. Transitions say
+how readily one language gives way to another. Labels are only needed per document: training text that switches is made
+by splicing runs of words from documents in different languages.
 """
 
 from collections.abc import Iterable
@@ -52,7 +52,8 @@ class WordFeatures:
             grams = grams << 8 | np.roll(data, -extra) * (remaining > extra)
             prefixes, suffixes = grams[self._starts], grams[np.maximum(bounds[1:] - 1 - extra, self._starts)]
             self._of_bytes += [bucket_of(grams, 3 * extra, HASH_BITS)] if extra < LONGEST_GRAM else []
-            self._of_words += [bucket_of(prefixes, 3 * extra + 1, HASH_BITS), bucket_of(suffixes, 3 * extra + 2, HASH_BITS)]
+            self._of_words.append(bucket_of(prefixes, 3 * extra + 1, HASH_BITS))
+            self._of_words.append(bucket_of(suffixes, 3 * extra + 2, HASH_BITS))
         for kind, lexicon in enumerate(lexicons, 3 * LONGEST_AFFIX):
             listed = pc.is_in(vocabulary, pa.array(lexicon, vocabulary.type)).to_numpy(zero_copy_only=False)
             self._of_words.append(bucket_of(listed, kind, HASH_BITS))
@@ -73,7 +74,7 @@ class WordFeatures:
 
 
 class LanguageModel(NamedTuple):
-    """Languages in sorted order, each with its lexicon, its row of feature weights and its row of transition weights."""
+    """Languages in sorted order, each with its lexicon and its rows of feature and transition weights."""
 
     languages: list[str]
     lexicons: list[list[str]]
@@ -90,8 +91,8 @@ def letter_words(texts: pa.Array) -> Words:
     """The words between white space that have a letter, lower-cased and stripped of all but letters and their marks."""
     spellings, entries, owners = split_words(texts)
     is_word = pc.match_substring_regex(spellings, r"\p{L}").to_numpy(zero_copy_only=False)
-    words = pc.replace_substring_regex(pc.utf8_lower(spellings.filter(is_word)), r"[^\p{L}\p{M}]+", "").dictionary_encode()
-    counted = is_word[entries]
+    stripped = pc.replace_substring_regex(pc.utf8_lower(spellings.filter(is_word)), r"[^\p{L}\p{M}]+", "")
+    words, counted = stripped.dictionary_encode(), is_word[entries]
     entries = words.indices.to_numpy()[(np.cumsum(is_word) - 1)[entries[counted]]]
     return Words(words.dictionary, entries, np.bincount(owners[counted], minlength=len(texts)))
 
@@ -140,12 +141,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         best = np.where(lengths > 0, expected.argmax(axis=1), len(model.languages))
         labels = marginals.argmax(axis=1)
         starts = np.flatnonzero(run_starts(owners, labels))
-        runs = pa.StructArray.from_arrays([names.take(labels[starts]), np.diff(starts, append=len(labels))], ["lang", "words"])
+        run_words = np.diff(starts, append=len(labels))
+        runs = pa.StructArray.from_arrays([names.take(labels[starts]), run_words], ["lang", "words"])
         run_lists = pa.ListArray.from_arrays(np.searchsorted(starts, bounds_of(lengths)), runs)
         return names.take(best), (expected.max(axis=1) / np.maximum(lengths, 1)).clip(0, 1), run_lists
 
     # Inference holds a few numbers per word and language.
-    return annotate(docs, identified, _RESULTS, valid_text(), chunk_bytes=4 * CHUNK_BYTES // max(len(model.languages), 4))
+    chunk_bytes = 4 * CHUNK_BYTES // max(len(model.languages), 4)
+    return annotate(docs, identified, _RESULTS, valid_text(), chunk_bytes=chunk_bytes)
 
 
 def _sampled_passages(labelled: DataFrame, max_passages: int, passage_chars: int) -> list:
@@ -184,6 +187,8 @@ def _log_loss(words: Words, labels: np.ndarray, lexicons: list[list[str]], penal
         surplus[places, labels] -= 1
         by_weight = [features.totals(np.bincount(entries, own, len(words.vocabulary))) for own in surplus.T]
         value = log_partition - scores[places, labels].sum() - (transitions * observed).sum()
-        return value + penalty / 2 * point @ point, np.hstack((by_weight, expected - observed)).ravel() + penalty * point
+        return value + penalty / 2 * point @ point, np.hstack(
+            (by_weight, expected - observed)
+        ).ravel() + penalty * point
 
     return loss

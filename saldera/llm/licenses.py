@@ -25,7 +25,8 @@ def scan_licenses(
     without its end. The share is that of the document's words which lie in any of them. A null or empty text has no
     words, no finds and a share of 0.
     """
-    name_automata, text_automata = ([(label, Template(markup)) for label, markup in pairs] for pairs in (names, templates))
+    name_automata = [(label, Template(markup)) for label, markup in names]
+    text_automata = [(label, Template(markup)) for label, markup in templates]
 
     def scan(text: bytes) -> tuple:
         words = words_of(text)

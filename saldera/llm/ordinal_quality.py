@@ -1,8 +1,8 @@
 """A quality classifier for graded ratings: ordinal regression with a cumulative logit link (McCullagh, 1980).
 
-One weight vector over hashed text features gives each document a score, and ordered thresholds cut the scale into grades:
-the probability of at most grade ``k`` is the logistic function of threshold ``k`` minus the score. So all grades share
-what is learned about the text, and the probabilities of reaching each grade never contradict one another.
+One weight vector over hashed text features gives each document a score, and ordered thresholds cut the scale into
+grades: the probability of at most grade ``k`` is the logistic function of threshold ``k`` minus the score. So all
+grades share what is learned about the text, and the probabilities of reaching each grade never contradict one another.
 """
 
 import string
@@ -66,7 +66,7 @@ def grades_from_flags(labels: DataFrame) -> DataFrame:
 
 
 def hashed_features(texts: pa.Array) -> Features:
-    """Square roots of the shares that each word, stem and word shape, and repeated word pairs, have of a text's words."""
+    """Square roots of the shares that each word, stem and word shape, and repeated word pairs, have of a text."""
     vocabulary, entries, owners = split_words(texts)
     kinds = _word_buckets(vocabulary)
     words = kinds[0][entries]
@@ -88,7 +88,7 @@ def fit_ordinal(
     penalty: float = 0.003,
     steps: int = 60,
 ) -> OrdinalModel:
-    """Fit on the documents that ``ratings`` (``doc_id``, numeric ``grade``) cover, or on a sample of them drawn by hash.
+    """Fit on the documents that ``ratings`` (``doc_id``, numeric ``grade``) cover, or on a sample drawn by hash.
 
     Only the sample's features are fetched: those of at most ``max_examples`` whole texts, with at most ``max_entries``
     entries in all. Ratings with a null are ignored, repeated ones count once, and a document with two grades is an
@@ -108,7 +108,8 @@ def fit_ordinal(
         described = store(described.drop("text").dropDuplicates(["draw"]))
         sizes = described.select("draw", F.size("buckets").alias("size")).orderBy("draw").limit(max_examples).toArrow()
         draws = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_entries]
-        table = described.where(F.col("draw") <= int(draws[-1]) if len(draws) else F.lit(False)).toArrow().sort_by("draw")
+        is_drawn = F.col("draw") <= int(draws[-1]) if len(draws) else F.lit(False)
+        table = described.where(is_drawn).toArrow().sort_by("draw")
     entries = (pc.list_flatten(table[name]).to_numpy() for name in ("buckets", "values"))
     matrix = Features(pc.list_value_length(table["buckets"]).to_numpy(), *entries)
     return fit_cumulative_link(matrix, table["grade"].to_numpy(), penalty, steps)
@@ -168,7 +169,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_
 
 
 def _word_buckets(vocabulary: pa.Array) -> list[np.ndarray]:
-    """For each kind of feature, the plain word first, the bucket of every spelling. Words too short for a stem get -1."""
+    """For each kind of feature, the plain word first, the bucket of every spelling, or -1 if it has none."""
     plain = pc.ascii_trim(pc.utf8_lower(vocabulary), string.punctuation).cast(pa.large_binary())
     spelled, lengths = plain.to_numpy(zero_copy_only=False), pc.binary_length(plain).to_numpy()
     words = np.fromiter(map(zlib.crc32, spelled), np.int64, len(spelled))

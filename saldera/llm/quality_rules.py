@@ -1,8 +1,8 @@
 """Quality filtering by weak supervision, with DataFrame functions only.
 
-Each rule votes for a document, votes against it or abstains. No rule has a veto. How far each can be trusted is estimated
-from how the rules agree over the whole corpus, without labels, and their weighted votes give the probability that a
-document is good (Dawid and Skene, 1979; Ratner et al., "Data programming", 2016).
+Each rule votes for a document, votes against it or abstains. No rule has a veto. How far each can be trusted is
+estimated from how the rules agree over the whole corpus, without labels, and their weighted votes give the probability
+that a document is good (Dawid and Skene, 1979; Ratner et al., "Data programming", 2016).
 """
 
 from collections.abc import Sequence
@@ -61,8 +61,8 @@ class LabelModel(NamedTuple):
 def text_signals(text: Column) -> Column:
     """A struct of counts. Words lie between ASCII white space, and lines count only if they have a word.
 
-    ``n_dup_lines`` are equal to an earlier line. ``n_repeat_words`` lie in a run of five words that the text has twice or
-    more. ``n_odd_words`` end in two marks or are a mark on their own.
+    ``n_dup_lines`` are equal to an earlier line. ``n_repeat_words`` lie in a run of five words that the text has twice
+    or more. ``n_odd_words`` end in two marks or are a mark on their own.
     """
 
     def matches(within: Column, pattern: str) -> Column:
@@ -95,7 +95,9 @@ def text_signals(text: Column) -> Column:
     return let(parts, counts)
 
 
-def score_by_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, carried: Sequence[str] = ("*",)) -> DataFrame:
+def score_by_rules(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, carried: Sequence[str] = ("*",)
+) -> DataFrame:
     """Add ``signals``, the rules' ``votes`` (1, -1 or 0) and ``quality_probability`` to the ``carried`` columns.
 
     The text is analysed once and the rows are stored while the accuracies are fitted, so carry only what is needed.
@@ -104,14 +106,17 @@ def score_by_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, carri
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"Give between 1 and {MAX_RULES} rules")
-    measured = docs.select(F.struct(*carried).alias("row"), F.explode(F.transform(F.array(valid_text()), text_signals)).alias("signals"))
+    # From a generator the signals come once, however many rules refer to them.
+    signals = F.explode(F.transform(F.array(valid_text()), text_signals))
+    measured = docs.select(F.struct(*carried).alias("row"), signals.alias("signals"))
     votes = F.array(*(F.when(F.expr(rule.against), -1).when(F.expr(rule.in_favour), 1).otherwise(0) for rule in rules))
     voted = materialize(measured.select("*", "signals.*").select("row", "signals", votes.alias("votes")))
     tallies = sorted(voted.groupBy("votes").count().collect())
     patterns = np.array([tally["votes"] for tally in tallies]).reshape(-1, len(rules))
     model = fit_label_model(patterns, np.array([tally["count"] for tally in tallies]))
     row = F.col("row").withField("signals", F.col("signals")).withField("votes", F.col("votes"))
-    return voted.select(row.withField("quality_probability", model.posterior(F.col("votes"))).alias("row")).select("row.*")
+    scored = row.withField("quality_probability", model.posterior(F.col("votes")))
+    return voted.select(scored.alias("row")).select("row.*")
 
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
@@ -121,7 +126,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
         good = 1 / (1 + np.exp(-_log_odds(prior) - patterns @ _log_odds(accuracies)))
         right = (counts * good) @ (patterns > 0) + (counts * (1 - good)) @ (patterns < 0)
         estimates = (right + _ASSUMED_ACCURACY * _ASSUMED_VOTES) / (counts @ (patterns != 0) + _ASSUMED_VOTES)
-        # A rule that does worse than chance is ignored, not inverted, which also keeps good and bad from trading places.
+        # A rule that does worse than chance is ignored, not inverted, so good and bad cannot trade places.
         before, accuracies = accuracies, np.maximum(estimates, 0.5)
         prior = float((counts @ good + 1) / (counts.sum() + 2))
         if np.abs(accuracies - before).max() < _TOLERANCE:
@@ -135,7 +140,7 @@ def _repeat_words(words: Column) -> Column:
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return (entry["window"] == F.get(ranked, at - 1)["window"]) | (entry["window"] == F.get(ranked, at + 1)["window"])
+            return entry["window"].isin(F.get(ranked, at - 1)["window"], F.get(ranked, at + 1)["window"])
 
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 
@@ -144,9 +149,9 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     def in_repeats(windows: Column) -> Column:
-        ranked = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start"))))
+        placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, let(let(ranked, repeated_starts), covered)).otherwise(0)
+        return F.when(any_repeat, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
 
     return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WORDS))), in_repeats)
 

@@ -1,4 +1,4 @@
-"""The corpus jobs: each applies one operator to a whole table in a folder of ``<name>.parquet`` and reports on every row."""
+"""The corpus jobs: each applies one operator to a table in a folder of ``<name>.parquet`` and reports on every row."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document contains a benchmark item, which would make a model trained on it look better than it is."""
+    """Whether each document contains a benchmark item, which would flatter a model that is trained on it."""
     found = find_contamination(*(read_corpus_table(spark, folder, name) for name in ("documents", "benchmark")))
     items = F.array_join(F.col("item_ids").cast("array<string>"), ",")
     return found.select("doc_id", "contaminated", "similarity", items.alias("benchmark_items"))

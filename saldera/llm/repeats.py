@@ -3,15 +3,15 @@
 Both exact deduplications are built on this. Rather than comparing every shard with every other, text goes to shards by
 content, so the work grows with the corpus and not with its square:
 
-1. Texts are cut into pieces (see :mod:`saldera.llm.winnowing`), and only the anchors' hashes are shuffled. A piece whose
-   anchor occurs once holds no repeated window, and that is most of a corpus.
+1. Texts are cut into pieces (see :mod:`saldera.llm.winnowing`), and only the anchors' hashes are shuffled. A piece
+   whose anchor occurs once holds no repeated window, and that is most of a corpus.
 2. The other pieces are spelled out. Identical ones become one variant that knows its number of copies and the range of
    their ids, so a passage costs the same however many documents share it.
 3. Variants are sorted into shards by anchor, and the operator's own index searches each shard.
 4. The spans found in a variant are carried back to all the places where it stands.
 
-An anchor with more variants than a shard holds is split. Its variants go through the same steps again, with every window
-as its own anchor, and then no anchor has a second variant.
+An anchor with more variants than a shard holds is split. Its variants go through the same steps again, with every
+window as its own anchor, and then no anchor has a second variant.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -126,7 +126,8 @@ def _sight_anchors(search: Search, gram: int, batches: Iterator[pa.RecordBatch])
         groups = np.cumsum(is_first)
         is_shared = np.bincount(groups, batch["copies"].to_numpy()[rows[order]] * counts)[groups] > 1
 
-        keys, weights, scattered = batch["key"].to_numpy()[rows], np.empty(len(rows), np.int8), order[is_shared & ~is_first]
+        keys, weights = batch["key"].to_numpy()[rows], np.empty(len(rows), np.int8)
+        scattered = order[is_shared & ~is_first]
         weights[order] = np.where(is_shared, 2, is_first)
         anchors[scattered] = keys[scattered] + scattered
         yield pa.record_batch({"route": anchors, "key": keys, "place": places.astype(np.int32), "weight": weights})

@@ -40,9 +40,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     """Add each document's ``fingerprint`` and its ``component_id``, the smallest ``doc_id`` that links lead to.
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits. Words lie between ASCII white space,
-    with A to Z lower-cased. A text with fewer words than a shingle is one shingle; one with none has fingerprint 0 and is
-    linked like any other. A tied bit is 0. Rows without an id still link others, and a component of only such rows has
-    a null id. Rows that share an id are judged each by its own text.
+    with A to Z lower-cased. A text with fewer words than a shingle is one shingle; one with none has fingerprint 0 and
+    is linked like any other. A tied bit is 0. Rows without an id still link others, and a component of only such rows
+    has a null id. Rows that share an id are judged each by its own text.
     """
     members = _members(docs, shingle_words, radius).select(*row_key(), "fingerprint", "component_id")
     return attach(docs, broadcast_if_small(members), row_key())
@@ -67,13 +67,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 def hamming_links(fingerprints: DataFrame, radius: int, passes: int = 2) -> DataFrame:
     """Pairs (``src``, ``dst``) within ``radius`` that connect the distinct fingerprints just as all such pairs would.
 
-    Every fingerprint emits all variants within half the radius, and two that are close enough meet in one of them. An odd
-    radius leaves one bit to bridge. Of any two fingerprints one has the most ones where they differ, so it suffices that
-    each also emits the variants one bit further away that only clear bits.
+    Every fingerprint emits all variants within half the radius, and two that are close enough meet in one of them. An
+    odd radius leaves one bit to bridge. Of any two fingerprints one has the most ones where they differ, so it suffices
+    that each also emits the variants one bit further away that only clear bits.
 
-    All that meet in a variant are within the radius of those that came at most half way. They are linked to the smallest
-    of these rather than to each other, which includes a link from that one to itself. A variant cannot be hot, as no
-    more fingerprints reach it than its own ball holds. ``passes`` splits the variants to lower the peak of disk use.
+    All that meet in a variant are within the radius of those that came at most half way. They are linked to the
+    smallest of these rather than to each other, which includes a link from that one to itself. A variant cannot be hot,
+    as no more fingerprints reach it than its own ball holds. ``passes`` splits the variants to lower the peak of disk
+    use.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"The radius must be between 0 and {MAX_RADIUS}")
@@ -102,7 +103,8 @@ def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         return [[fingerprint(text, shingle_words) for text in texts.to_pylist()]]
 
     with temporary_tables(docs.sparkSession) as store:
-        printed = annotate(docs.select("doc_id", "text").withColumns(row_key()), fingerprints, "fingerprint bigint", text_bytes())
+        keyed = docs.select("doc_id", "text").withColumns(row_key())
+        printed = annotate(keyed, fingerprints, "fingerprint bigint", text_bytes())
         members = store(printed.groupBy(*row_key(), "doc_id", "fingerprint").agg(F.count("*").alias("copies")))
         # Copies have one fingerprint, so from here on a group of them is a single row.
         distinct = store(members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

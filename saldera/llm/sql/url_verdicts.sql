@@ -2,7 +2,9 @@ WITH parts AS (
     SELECT
         page_id,
         translate(
-            regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+            regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+            'abcdefghijklmnopqrstuvwxyz'
         ) AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
         lower(regexp_extract(coalesce(url, ''), '://([^#]*)', 1)) AS address

@@ -1,7 +1,7 @@
 """Removing the passages that an earlier document already has, by matching statistics against FM-indexes.
 
-Text reaches the shards as :mod:`saldera.llm.repeats` describes. Each shard gets an index whose symbols are words, and the
-documents' pieces are then streamed through the index of their shard.
+Text reaches the shards as :mod:`saldera.llm.repeats` describes. Each shard gets an index whose symbols are words, and
+the documents' pieces are then streamed through the index of their shard.
 """
 
 from itertools import chain
@@ -47,7 +47,7 @@ def _earlier_matches(shard: pa.RecordBatch, window: int) -> Matches:
     documents = np.unique(first_ids, return_inverse=True)[1]
     index = FMIndex(symbols, lengths, documents)
 
-    # A variant is streamed for its first document, unless none before it has the anchor, and once for all its later ones.
+    # A variant is streamed for its first document, if an earlier one has the anchor, and once for all its later ones.
     anchor_starts = run_starts(shard["anchor"].to_numpy())
     earliest = np.minimum.reduceat(first_ids, np.flatnonzero(anchor_starts))[np.cumsum(anchor_starts) - 1]
     is_later, streamed = np.nonzero([first_ids > earliest, shard["last_id"].to_numpy() > first_ids])

@@ -1,9 +1,9 @@
 """Removing every long byte string that occurs twice, by merging Burrows-Wheeler transforms.
 
-Text reaches the transforms as :mod:`saldera.llm.repeats` describes. Their symbols are blocks of eight bytes, laid out from
-each piece's anchor. Equal windows have their anchor in the same place, so they fall into the same blocks: all but one
-block's worth of a window is whole symbols, and the rest is the end of the symbol before and the start of the one after.
-That takes an eighth of the suffixes and an eighth of the merging passes, and it is still exact to the byte.
+Text reaches the transforms as :mod:`saldera.llm.repeats` describes. Their symbols are blocks of eight bytes, laid out
+from each piece's anchor. Equal windows have their anchor in the same place, so they fall into the same blocks: all but
+one block's worth of a window is whole symbols, and the rest is the end of the symbol before and the start of the one
+after. That takes an eighth of the suffixes and an eighth of the merging passes, and it is still exact to the byte.
 """
 
 import numpy as np
@@ -25,8 +25,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
 
     All occurrences go, also overlapping ones and those within one document, so repeated rows erase each other. Adds
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_bytes`` and ``kept_text``, which leaves out
-    the remains of characters that a cut went through. Null, empty and shorter texts lose nothing. ``doc_id`` may be null
-    or shared. ``min_bytes`` is a multiple of 8, and ``shard_bytes`` sets a task's memory without changing any result.
+    the remains of characters that a cut went through. Null, empty and shorter texts lose nothing. ``doc_id`` may be
+    null or shared. ``min_bytes`` is a multiple of 8, and ``shard_bytes`` sets a task's memory without changing any
+    result.
     """
     if min_bytes < 2 * BLOCK or min_bytes % BLOCK:
         raise ValueError(f"min_bytes must be a multiple of {BLOCK}, and at least {2 * BLOCK}")
@@ -37,8 +38,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
 
 def _cut(text: bytes, gaps: list[slice]) -> tuple:
     parts = [text[gap] for gap in gaps]
-    kept = b"".join(parts)
-    return len(text), len(text) - len(kept), len(gaps) - 1, kept, "".join(part.decode(errors="ignore") for part in parts)
+    kept, readable = b"".join(parts), "".join(part.decode(errors="ignore") for part in parts)
+    return len(text), len(text) - len(kept), len(gaps) - 1, kept, readable
 
 
 def _repeated_windows(shard: pa.RecordBatch, window: int) -> Matches:

@@ -1,8 +1,8 @@
 """Text templates with optional and replaceable regions, compiled into automata over words.
 
 The markup is that of the SPDX license list. Text between ``<<beginOptional>>`` and ``<<endOptional>>`` may be missing,
-and such regions nest. ``<<var;name="...";match="...">>`` is replaceable: by one of the alternatives if ``match`` is plain
-words and bars, and otherwise by any text of up to ``MAX_REPLACED_WORDS`` words. All other words are mandatory.
+and such regions nest. ``<<var;name="...";match="...">>`` is replaceable: by one of the alternatives if ``match`` is
+plain words and bars, and otherwise by any text of up to ``MAX_REPLACED_WORDS`` words. All other words are mandatory.
 """
 
 import re

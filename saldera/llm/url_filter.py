@@ -1,8 +1,8 @@
 """Allowing and blocking pages by their URL, with DataFrame functions only.
 
-Every rule becomes a regular expression and is filed under one token, a run of letters and digits that any URL it fits must
-hold whole. The token chosen is the one that the fewest URLs have. A URL's tokens then fetch the few rules that could fit
-it, and only those run their expression, so the cost per URL hardly depends on the length of the list.
+Every rule becomes a regular expression and is filed under one token, a run of letters and digits that any URL it fits
+must hold whole. The token chosen is the one that the fewest URLs have. A URL's tokens then fetch the few rules that
+could fit it, and only those run their expression, so the cost per URL hardly depends on the length of the list.
 
 Rules are rows of ``kind``, ``rule`` and ``verdict`` (``allow`` or ``block``):
 
@@ -30,7 +30,7 @@ _EVERY_URL = ""
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add the ``host`` and ``path`` of ``url``, the best ``site_rule`` and ``pattern_rule`` for it, and the ``verdict``.
+    """Add the ``host`` and ``path`` of ``url``, its best ``site_rule`` and ``pattern_rule``, and the ``verdict``.
 
     The best rule of a kind is the longest, and between equally long ones a block. A site rule decides before a pattern
     rule, and without either the verdict is ``default``. The host runs from the first ``://`` to the next ``/``, ``?``
@@ -45,7 +45,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     tokens = urls.withColumn("token", _tokens(F.col("address"), "[a-z0-9]+"))
 
     candidates = tokens.join(broadcast_if_small(rule_index(rules, tokens)), "token")
-    fitting = candidates.where(F.regexp_like(F.when(_is_site(), F.col("site")).otherwise(F.col("address")), "expression"))
+    subject = F.when(_is_site(), F.col("site")).otherwise(F.col("address"))
+    fitting = candidates.where(F.regexp_like(subject, "expression"))
     rank = F.struct(F.length("rule"), "verdict", "rule")
     best = fitting.groupBy("url").agg(
         F.max(F.when(_is_site(), rank)).alias("site"), F.max(F.when(~_is_site(), rank)).alias("pattern")
@@ -57,7 +58,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
 
 
 def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """Each rule with its ``expression`` and the ``token`` of it that is rarest in ``url_tokens``, the longest if tied."""
+    """Each rule with its ``expression`` and its ``token`` that is rarest in ``url_tokens``, the longest if tied."""
     rule, names = F.col("rule"), ["kind", "rule", "verdict"]
     known = F.col("kind").isin("site", "pattern") & F.col("verdict").isin("allow", "block") & (rule != "")
     # A run at a loose end or beside a wildcard may be only part of a URL's token. A site rule's host has no loose end.

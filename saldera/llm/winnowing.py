@@ -1,8 +1,8 @@
 """Cutting texts into pieces such that equal windows always lie in pieces with the same anchor.
 
-A window's anchor is the gram within it that has the smallest hash, the leftmost if several do. It depends on nothing but
-the window's content, and neighbouring windows mostly share it (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). A piece
-is a run of windows with one anchor, so every window belongs to exactly one piece.
+A window's anchor is the gram within it that has the smallest hash, the leftmost if several do. It depends on nothing
+but the window's content, and neighbouring windows mostly share it (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+A piece is a run of windows with one anchor, so every window belongs to exactly one piece.
 """
 
 from collections.abc import Callable, Iterator
@@ -65,7 +65,8 @@ def word_units(texts: pa.Array) -> Units:
     long = np.flatnonzero(lengths > 8)
     symbols[long] ^= eights[ends[long] - 8]
     longer = long[lengths[long] > 16]
-    symbols[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, _slices(spaced, starts[longer], ends[longer])), np.uint64)
+    hashes = map(xxhash.xxh3_64_intdigest, _slices(spaced, starts[longer], ends[longer]))
+    symbols[longer] = np.fromiter(hashes, np.uint64)
     symbols ^= symbols >> np.uint64(32)
 
     def spelled(first: np.ndarray, end: np.ndarray) -> list[bytes]:

@@ -47,7 +47,9 @@ def results(frame: DataFrame, *columns: str) -> Counter:
 def prose(random: Random, words: int, syllables: str = "ka lo mi ren tu sa vi dor pe nu bra zo") -> str:
     """Sentences of invented words."""
     choices, marks = syllables.split(), ["", "", "", "", "", "", "", "", ",", "."]
-    return " ".join("".join(random.choices(choices, k=random.randint(1, 3))) + random.choice(marks) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(choices, k=random.randint(1, 3))) + random.choice(marks) for _ in range(words)
+    )
 
 
 def patchwork(random: Random, documents: int, alphabet: list[str], longest: int) -> list[tuple]:

@@ -74,7 +74,9 @@ def test_every_window_within_the_radius_is_verified(spark):
     known = [fingerprint(window) for window in plain.windows_of(item, 59)]
     is_near = [min((fingerprint(words[:59]) ^ other).bit_count() for other in known) <= 7 for words in edited]
     expected = [near and similarity(words, item) >= 0.5 for near, words in zip(is_near, edited, strict=True)]
-    docs, benchmark = docs_frame(spark, list(enumerate(map(" ".join, edited)))), items_frame(spark, [(1, " ".join(item))])
+    docs, benchmark = docs_frame(spark, list(enumerate(map(" ".join, edited)))), items_frame(
+        spark, [(1, " ".join(item))]
+    )
     found = results(find_contamination(docs, benchmark, min_similarity=0.5), "doc_id", "contaminated")
     assert found == Counter(enumerate(expected)) and 50 < sum(expected) < sum(is_near) < 150
 

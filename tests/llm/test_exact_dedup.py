@@ -44,7 +44,9 @@ def test_the_wavelet_tree_counts_right_in_little_more_than_the_entropy():
     generator = np.random.default_rng(1)
     _, symbols, counts = np.unique(generator.zipf(1.5, 20_000) % 5000, return_inverse=True, return_counts=True)
     tree, sought, places = WaveletTree(symbols), generator.choice(symbols, 300), generator.integers(0, 20_001, (2, 300))
-    expected = [[(symbols[:place] == symbol).sum() for symbol, place in zip(sought, row, strict=True)] for row in places]
+    expected = [
+        [(symbols[:place] == symbol).sum() for symbol, place in zip(sought, row, strict=True)] for row in places
+    ]
     assert tree.rank(sought, places).tolist() == expected
     entropy = -(counts * np.log2(counts / len(symbols))).sum() / len(symbols)
     assert tree.stored_bits / len(symbols) < entropy + 2 < np.log2(len(counts))
@@ -63,17 +65,23 @@ def test_matching_statistics_are_the_longest_matches_in_earlier_documents(string
         return max(size for size in range(len(rest) + 1) if not size or any(rest[:size] in text for text in earlier))
 
     stream, sizes = np.array([symbol for text, _ in streamed for symbol in text]), lengths + 9
-    found = FMIndex(symbols, lengths, documents).matching_statistics(stream, sizes, np.array([at for _, at in streamed]))
+    found = FMIndex(symbols, lengths, documents).matching_statistics(
+        stream, sizes, np.array([at for _, at in streamed])
+    )
     assert found.tolist() == [longest(text[at:], reader) for text, reader in streamed for at in range(len(text))]
 
 
-@pytest.mark.parametrize(("split", "units_of", "glue"), [(byte_units, bytes, bytes), (word_units, bytes.split, b" ".join)])
+@pytest.mark.parametrize(
+    ("split", "units_of", "glue"), [(byte_units, bytes, bytes), (word_units, bytes.split, b" ".join)]
+)
 def test_every_window_lies_in_one_piece_and_equal_windows_share_their_anchor(split, units_of, glue):
     alphabet = ["a", "b ", " ", "\n\t", "\0", "eight_ch", "é"]
     texts = [text.encode() for _, text in patchwork(Random(2), 300, alphabet, 400)]
     units, anchors, windows = split(pa.array([b"sliced off", *texts])[1:]), {}, [[] for _ in texts]
     pieces = winnow(units, 10, 5)
-    for text, anchor, lead, spelled in zip(pieces.text, pieces.anchor, pieces.lead, units.spelled(*pieces[1:3]), strict=True):
+    for text, anchor, lead, spelled in zip(
+        pieces.text, pieces.anchor, pieces.lead, units.spelled(*pieces[1:3]), strict=True
+    ):
         for offset, window in enumerate(map(glue, plain.windows_of(units_of(spelled), 10))):
             assert anchors.setdefault(window, (anchor, lead - offset)) == (anchor, lead - offset)
             windows[text].append(window)
@@ -100,7 +108,9 @@ def test_399_shared_bytes_stay_and_400_go_even_deep_in_a_long_text(spark):
     random = Random(3)
     short, exact, filler = (random.randbytes(size).hex() for size in (200, 199, 1_500_000))
     # The shared stretch of the last two runs from the second byte of one character to the first byte of another.
-    docs = [(1, f"x{short[1:]}x"), (2, f"y{short[1:]}y"), (3, "z" * 30_000), (4, f"{filler}é{exact}ą"), (5, f"©{exact}ć!")]
+    docs = [
+        (1, f"x{short[1:]}x"), (2, f"y{short[1:]}y"), (3, "z" * 30_000), (4, f"{filler}é{exact}ą"), (5, f"©{exact}ć!")
+    ]
     found = results(remove_repeated_bytes(docs_frame(spark, docs)), "doc_id", "n_removed", "n_spans", "kept_text")
     untouched = [(doc_id, 0, 0, text) for doc_id, text in docs[:2]]
     assert found == Counter([*untouched, (3, 30_000, 1, ""), (4, 400, 1, filler), (5, 400, 1, "!")])

@@ -44,16 +44,22 @@ def test_forward_backward_equals_summing_over_all_labellings():
             marginals[places, path] += probability
             for pair in pairwise(path):
                 pairs[pair] += probability
-    for found, expected in zip(forward_backward(scores, transitions, lengths), (marginals, pairs, log_partition), strict=True):
+    for found, expected in zip(
+        forward_backward(scores, transitions, lengths), (marginals, pairs, log_partition), strict=True
+    ):
         assert found == pytest.approx(expected)
 
 
 def test_words_are_labelled_where_the_language_switches(spark, model):
     random = Random(2)
     text = " 42 ".join(prose(random, words, SYLLABLES[lang]) for lang, words in [("aa", 20), ("bb", 60), ("cc", 20)])
-    ((lang, score, runs),) = results(identify_languages(docs_frame(spark, [(1, text)]), model), "lang_pred", "lang_score", "lang_runs")
+    ((lang, score, runs),) = results(
+        identify_languages(docs_frame(spark, [(1, text)]), model), "lang_pred", "lang_score", "lang_runs"
+    )
     assert (lang, score) == ("bb", pytest.approx(0.6, abs=0.03))
-    assert runs == (("aa", pytest.approx(20, abs=2)), ("bb", pytest.approx(60, abs=3)), ("cc", pytest.approx(20, abs=2)))
+    assert runs == (
+        ("aa", pytest.approx(20, abs=2)), ("bb", pytest.approx(60, abs=3)), ("cc", pytest.approx(20, abs=2))
+    )
     assert (model.transitions.argmax(axis=1) == [0, 1, 2]).all()
 
 
@@ -64,7 +70,9 @@ def test_the_whole_text_counts_and_texts_without_letters_are_undetermined(spark,
     verdicts = results(found, "doc_id", "lang_pred", "lang_score")
     by_id = {doc_id: (lang, score) for doc_id, lang, score in verdicts}
     assert by_id[1] == ("cc", pytest.approx(0.75, abs=0.01)) and by_id[2] == ("bb", 1)
-    assert Counter(doc_id for doc_id, lang, score in verdicts if (lang, score) == ("und", 0)).keys() == {900, 901, 902, 903, None}
+    assert Counter(doc_id for doc_id, lang, score in verdicts if (lang, score) == ("und", 0)).keys() == {
+        900, 901, 902, 903, None
+    }
     assert verdicts.total() == len(ODD_ROWS) + 2 and by_id[904][0] in model.languages == list(SYLLABLES)
 
 
@@ -75,4 +83,6 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0)), ("aa", ("aa", 1))])
 def test_with_no_or_one_language_there_is_no_choice(spark, lang, expected):
     model = fit_language_model(labelled_frame(spark, [(1, "kalo", lang)]))
-    assert results(identify_languages(docs_frame(spark, [(2, "any text")]), model), "lang_pred", "lang_score") == {expected: 1}
+    assert results(
+        identify_languages(docs_frame(spark, [(2, "any text")]), model), "lang_pred", "lang_score"
+    ) == {expected: 1}

@@ -57,8 +57,13 @@ def test_a_license_is_recognised_unless_a_mandatory_word_is_changed(spark):
 
 
 def test_mentions_are_counted_in_words_from_the_start_of_the_whole_text(spark):
-    docs = [(1, "MIT_license, submit license; mit\nLICENSE é mit licenseé"), (2, f"{prose(Random(1), 399_998)} Apache-License")]
-    found = results(scan_licenses(docs_frame(spark, docs + ODD_ROWS)), "doc_id", "n_words", "license_mentions", "license_share")
+    docs = [
+        (1, "MIT_license, submit license; mit\nLICENSE é mit licenseé"),
+        (2, f"{prose(Random(1), 399_998)} Apache-License"),
+    ]
+    found = results(
+        scan_licenses(docs_frame(spark, docs + ODD_ROWS)), "doc_id", "n_words", "license_mentions", "license_share"
+    )
     counts = [0, 0, 0, 2, 6, 17, 17, 5, 19, 0]
     assert found == Counter(
         [

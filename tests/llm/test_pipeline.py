@@ -1,6 +1,7 @@
 """The corpus pipeline on a small corpus with a planted case for every stage."""
 
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -45,15 +46,19 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert all(output.dtypes == docs.dtypes for output in filtered)
 
     ids = [results(frame, "doc_id") for frame in (docs, *filtered)]
-    dropped = [Counter(doc_id for (doc_id,) in (before - after).elements()) for before, after in zip(ids, ids[1:], strict=False)]
+    dropped = [Counter(doc_id for (doc_id,) in (before - after).elements()) for before, after in pairwise(ids)]
     assert dropped == [Counter([900, 901, 902, 903, None]), Counter([3, 905]), Counter([7]), Counter([6])]
     assert (4, "first own words<>", 17, "own") in rows(filtered[-1], "doc_id", "text", "n_chars", "kept_text")
-    decoded = Counter((doc_id, bpe.Codec(bpe.read_ranks()).decode(ids).decode()) for doc_id, ids, _, _ in tokens.collect())
+    decoded = Counter(
+        (doc_id, bpe.Codec(bpe.read_ranks()).decode(ids).decode()) for doc_id, ids, _, _ in tokens.collect()
+    )
     assert decoded == results(filtered[-1], "doc_id", "text") >= Counter([(1, CLEAN), (2, COPIED), (8, LONG)])
     assert set(rows(tokens, "round_trips")) == {(True,)}
 
 
-@pytest.mark.parametrize(("docs", "expected"), [([], []), ([(1, "no label"), (2, "42")], [(1,)])], ids=["empty", "unlabelled"])
+@pytest.mark.parametrize(
+    ("docs", "expected"), [([], []), ([(1, "no label"), (2, "42")], [(1,)])], ids=["empty", "unlabelled"]
+)
 def test_the_whole_run_copes_with_nothing_to_learn_from(spark, tmp_path, docs, expected):
     write_tables(spark, tmp_path, docs, lang=None)
     assert rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == expected

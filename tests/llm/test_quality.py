@@ -50,7 +50,9 @@ def test_junk_goes_but_one_rule_alone_does_not_sink_a_good_document(spark):
     random = Random(2)
     good = [prose(random, 200) for _ in range(60)] + [prose(random, 200).upper()]
     junk = [prose(random, 200).replace(" ", glue) for glue in ("### ", " | ", "$$$ ") for _ in range(4)]
-    scored = results(score_by_rules(docs_frame(spark, list(enumerate(good + junk)))), "doc_id", "votes", "quality_probability")
+    scored = results(
+        score_by_rules(docs_frame(spark, list(enumerate(good + junk)))), "doc_id", "votes", "quality_probability"
+    )
     assert [probability > 0.5 for _, _, probability in sorted(scored)] == [True] * len(good) + [False] * len(junk)
     assert -1 in sorted(scored)[len(good) - 1][1]
 
@@ -59,7 +61,9 @@ def test_weights_and_thresholds_of_a_known_ordinal_model_are_recovered():
     generator, weights, thresholds = np.random.default_rng(2), np.array([2.0, -1.0, 0.5]), np.array([-1.0, 0.2, 2.0])
     values = generator.normal(size=(20_000, 3))
     ratings = np.array([1, 2, 3, 5])[np.searchsorted(thresholds, values @ weights + generator.logistic(size=20_000))]
-    model = fit_cumulative_link(Features(np.full(20_000, 3), np.tile([4, 9, 2], 20_000), values.ravel()), ratings, 0.01, 80)
+    model = fit_cumulative_link(
+        Features(np.full(20_000, 3), np.tile([4, 9, 2], 20_000), values.ravel()), ratings, 0.01, 80
+    )
     assert model.grades.tolist() == [1, 2, 3, 5]
     assert model.weights[[4, 9, 2]] == pytest.approx(weights, abs=0.07)
     assert model.thresholds == pytest.approx(thresholds, abs=0.07)
@@ -76,7 +80,9 @@ def test_held_out_documents_are_graded_in_order_and_only_good_ones_kept(spark):
     assert means.kept.tolist() == pytest.approx([0, 0, 1], abs=0.04)
 
 
-@pytest.mark.parametrize(("rated", "expected"), [([(1, None), (None, 3)], (None, None, True)), ([(905, 1)], (1, 0, False))])
+@pytest.mark.parametrize(
+    ("rated", "expected"), [([(1, None), (None, 3)], (None, None, True)), ([(905, 1)], (1, 0, False))]
+)
 def test_without_two_grades_there_is_nothing_to_tell_apart(spark, rated, expected):
     docs = docs_frame(spark, ODD_ROWS)
     graded = grade_documents(docs, fit_ordinal(docs, small_frame(spark, rated, "doc_id bigint, grade int")), 2)
@@ -85,12 +91,18 @@ def test_without_two_grades_there_is_nothing_to_tell_apart(spark, rated, expecte
 
 def test_the_sample_is_bounded_and_odd_rows_are_graded(spark, monkeypatch):
     fetched = []
-    monkeypatch.setattr(ordinal_quality, "fit_cumulative_link", lambda *given: fetched.append(given[0]) or fit_cumulative_link(*given))
+    monkeypatch.setattr(
+        ordinal_quality, "fit_cumulative_link", lambda *given: fetched.append(given[0]) or fit_cumulative_link(*given)
+    )
     random = Random(3)
     rows = [*((number, prose(random, 30)) for number in range(100)), (100, prose(random, 400_000)), *ODD_ROWS]
-    ratings = small_frame(spark, [(doc_id, at % 3) for at, (doc_id, _) in enumerate(rows)] * 2, "doc_id bigint, grade int")
+    ratings = small_frame(
+        spark, [(doc_id, at % 3) for at, (doc_id, _) in enumerate(rows)] * 2, "doc_id bigint, grade int"
+    )
     docs = docs_frame(spark, rows)
     fit_ordinal(docs, ratings, max_entries=500)
-    graded = results(grade_documents(docs, fit_ordinal(docs, ratings, max_examples=40), 1), "expected_grade", "tail_probability")
+    graded = results(
+        grade_documents(docs, fit_ordinal(docs, ratings, max_examples=40), 1), "expected_grade", "tail_probability"
+    )
     assert 0 < len(fetched[0].values) <= 500 and len(fetched[1].sizes) == 40
     assert graded.total() == len(rows) and all(0 <= grade <= 2 and 0 <= tail <= 1 for grade, tail in graded)

@@ -30,7 +30,8 @@ OTHERS = [
 
 
 def sample(name, *columns, scale="sf0.001"):
-    return [tuple(row.values()) for row in pq.read_table(f"{sample_dir(scale)}/{name}.parquet", columns=list(columns)).to_pylist()]
+    table = pq.read_table(f"{sample_dir(scale)}/{name}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 @pytest.mark.parametrize("name", DEFINED)

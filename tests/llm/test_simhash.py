@@ -12,7 +12,9 @@ from tests.llm.support import ODD_ROWS, docs_frame, prose, results
 
 
 def test_fingerprints_follow_the_majority_of_shingle_hashes():
-    texts = [text for _, text in ODD_ROWS] + ["One", "a B", "tied bits are zero", prose(Random(1), 40_000), "a " * 70_000]
+    texts = [text for _, text in ODD_ROWS] + [
+        "One", "a B", "tied bits are zero", prose(Random(1), 40_000), "a " * 70_000
+    ]
     assert [fingerprint((text or "").encode(), 3) % 2**64 for text in texts] == list(map(plain.simhash, texts))
 
 

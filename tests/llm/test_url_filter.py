@@ -33,7 +33,9 @@ def test_the_longest_site_rule_decides_and_then_the_longest_pattern(spark):
         *((url, "", "", None, "allow") for url in (None, "", "com/de/casino", "://")),
     ]
     rules = [*URL_RULES, URL_RULES[0], ("site", None, "block"), ("pattern", "", "block"), ("pattern", "net", "perhaps")]
-    assert judged(spark, [row[0] for row in expected], rules, "host", "path", "site_rule", "verdict") == Counter(expected)
+    assert judged(
+        spark, [row[0] for row in expected], rules, "host", "path", "site_rule", "verdict"
+    ) == Counter(expected)
 
 
 def test_the_index_finds_what_trying_every_rule_on_every_url_does(spark):
@@ -43,7 +45,9 @@ def test_the_index_finds_what_trying_every_rule_on_every_url_does(spark):
     patterns = [(random.choice(["", "", "|", "||"]), body, random.choice(["", "", "|"])) for body in bodies]
     meanings = {"*": ".*", "^": "(^|$|[^a-z0-9])", "|": "^", "||": r"^([^/?]*\.)?", "": ""}
     expressions = {
-        start + body + end: meanings[start] + "".join(meanings.get(sign, re.escape(sign)) for sign in body) + "$" * len(end)
+        start + body + end: meanings[start] + "".join(
+            meanings.get(sign, re.escape(sign)) for sign in body
+        ) + "$" * len(end)
         for start, body, end in patterns
     }
 
