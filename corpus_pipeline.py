@@ -1,8 +1,8 @@
 """From raw documents to training tokens: language, near copies, repeated passages, benchmark leaks, then BPE.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of ``documents.parquet`` and
-``benchmark.parquet``. All but the last return the columns they were given, whatever those are called. Any column may hold
-nulls, and an empty table passes through as an empty table.
+``benchmark.parquet``. All but the last return the columns they were given, whatever those are called. Any column may
+hold nulls, and an empty table passes through as an empty table.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
@@ -67,7 +67,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is empty and has no tokens.
     """
     coded = bpe.round_trip(docs.select("doc_id", "text"), bpe.read_ranks())
-    return coded.select("doc_id", "token_ids", "n_tokens", (F.col("decoded") == valid_text().cast("binary")).alias("round_trips"))
+    round_trips = F.col("decoded") == valid_text().cast("binary")
+    return coded.select("doc_id", "token_ids", "n_tokens", round_trips.alias("round_trips"))
 
 
 STAGES = [
@@ -89,7 +90,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What an operator needs, with the whole input ``row`` set aside where no result column can replace a part of it."""
+    """What an operator needs, with the whole input ``row`` set aside where no result column can overwrite it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
