@@ -7,7 +7,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import get_active_spark_context
@@ -36,6 +36,23 @@ LOCAL_DISK_SETTINGS = {
 }
 
 
+class Tally:
+    """Aggregates that are taken while rows pass to a write, so that they cost no scan of their own."""
+
+    def __init__(self, *aggregates: Column):
+        self._aggregates = [aggregate.alias(f"tally_{number}") for number, aggregate in enumerate(aggregates)]
+        self._observation = Observation()
+
+    def over(self, frame: DataFrame) -> DataFrame:
+        """The same rows, to be written once."""
+        return frame.observe(self._observation, *self._aggregates)
+
+    def values(self) -> tuple:
+        """The aggregates after the write. They are all null if the planner found that there would be no rows."""
+        was_taken = self._observation._jo.getRow().length() > 0
+        return tuple(self._observation.get.values()) if was_taken else (None,) * len(self._aggregates)
+
+
 def build_session(app_name: str = "saldera", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the master that ``spark-submit`` names. ``settings`` override the defaults."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
@@ -73,6 +90,12 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def with_fixed_partitions(frame: DataFrame) -> DataFrame:
+    """The same rows in the same partitions for every job. Otherwise each job splits files by the cores it finds."""
+    spark, planned = frame.sparkSession, frame._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, frame._jdf.schema(), False), spark)
+
+
 def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
     """Keep the column expressions that ``build`` returns for as long as the Spark context lives.
 

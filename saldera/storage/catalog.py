@@ -1,34 +1,42 @@
-"""Making warehouse tables visible to SQL clients and dashboards."""
+"""The SQL that shows warehouse tables to SQL clients and dashboards."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from saldera.storage.warehouse import MissingTable, Warehouse
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
-def register_tables(warehouse: Warehouse, names: Iterable[str], database: str) -> None:
-    """Point a view in the catalog ``database`` at the current rows of each Parquet table.
+def outlives_session(spark: SparkSession) -> bool:
+    """Whether views in the session's catalog are still there once the process has ended."""
+    is_built_in = spark.conf.get("spark.sql.catalog.spark_catalog", "builtin") == "builtin"
+    in_memory = is_built_in and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    return spark.catalog.currentCatalog() != "spark_catalog" or not in_memory
 
-    The database is created if absent. Call this again after a rebuild: until then clients keep seeing the old rows.
-    """
-    spark = warehouse.spark
+
+def view_name(database: str, table: str) -> str:
+    """What the warehouse table ``namespace.table`` is called in a catalog database."""
+    return f"{_quoted(database)}.{_quoted(table.rpartition('.')[2])}"
+
+
+def replace_view(spark: SparkSession, database: str, table: str, query: str) -> None:
+    """Define the view of a warehouse table, creating the database if it is absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in names:
-        view = f"{_quoted(database)}.{_quoted(name.rpartition('.')[2])}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_current_rows(warehouse, name)}")
-
-
-def _current_rows(warehouse: Warehouse, name: str) -> str:
-    """A query for the rows of a table, without the superseded ones if it is a keyed table."""
-    folders, notes = warehouse.parts(name).values(), warehouse.notes(name)
-    if not folders:
-        raise MissingTable(f"Nothing has been written to {name} in {warehouse.root}")
-    stored = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(folder)}" for folder in folders)
-    if "keys" not in notes:
-        return stored
-    keys, revision = ", ".join(map(_quoted, notes["keys"])), _quoted(notes["revision"])
+    spark.sql(f"CREATE OR REPLACE VIEW {view_name(database, table)} AS {query}")
+
+
+def stored_rows(folders: Iterable[str], file_format: str, schema: StructType) -> str:
+    """A query for the rows in some folders, which has the table's columns even if there are none."""
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in schema)
+    scans = [f"SELECT * FROM {file_format}.{_quoted(folder)}" for folder in folders]
+    return " UNION ALL ".join(scans) or f"SELECT {nulls} LIMIT 0"
+
+
+def latest_revisions(query: str, keys: Sequence[str], revision: str) -> str:
+    """A query for the rows of another that have the highest revision of their key."""
+    key, revision = ", ".join(map(_quoted, keys)), _quoted(revision)
     return f"""
-        WITH stored AS ({stored})
-        SELECT * FROM stored WHERE ({keys}, {revision}) IN (SELECT {keys}, max({revision}) FROM stored GROUP BY {keys})
+        WITH stored AS ({query})
+        SELECT * FROM stored WHERE ({key}, {revision}) IN (SELECT {key}, max({revision}) FROM stored GROUP BY {key})
     """
 
 

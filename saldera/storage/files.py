@@ -29,6 +29,21 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._location))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has this entry."""
+        return self._file_system.exists(self._entry(name))
+
+    def total_bytes(self) -> int:
+        """The size of all that the folder holds."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def file_sizes(self) -> dict[str, int]:
+        """The size of each file by its path, apart from hidden and marker files. A file lists just itself."""
+        if (own := self._file_system.getFileStatus(self._location)).isFile():
+            return {self.path: own.getLen()}
+        sizes = {status.getPath().getName(): status.getLen() for status in self._file_system.listStatus(self._location)}
+        return {f"{self.path}/{name}": size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
     def empty_files(self) -> list[str]:
         """The :func:`file_id` of each file of zero bytes, apart from hidden and marker files."""
         entries = self._file_system.listStatus(self._location)
@@ -45,14 +60,18 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a small file that appears whole or not at all. An existing file is never overwritten."""
-        draft, final = self._entry(f".{uuid.uuid4().hex}.draft"), self._entry(name)
-        stream = self._file_system.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._file_system.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that no other has."""
+        if self.has(new) or not self._file_system.rename(self._entry(old), self._entry(new)):
+            raise FileExistsError(f"{self.path}/{new}")
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

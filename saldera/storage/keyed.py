@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldera.operators.joins import lookup_join
+from saldera.storage.compaction import merge_parts, parts_worth_merging
 from saldera.storage.warehouse import Warehouse
 
 
@@ -15,8 +16,8 @@ class KeyedTable:
     """A table in which the rows of a key with the highest ``revision`` supersede its others.
 
     Changed keys are scattered over all files, so rewriting the affected ones would rewrite everything each time. An
-    upsert therefore only adds its rows, :meth:`read` leaves superseded rows out, and after ``max_parts`` upserts the
-    table is rewritten without them.
+    upsert therefore only adds its rows, and :meth:`read` leaves superseded rows out. Beyond ``max_parts`` the small
+    parts are merged, and once they outweigh the largest the table is rewritten without its superseded rows.
     """
 
     warehouse: Warehouse
@@ -42,8 +43,12 @@ class KeyedTable:
         applied = {"applied_below": all_below, "also_applied": sorted(others)}
         notes = {"keys": list(self.keys), "revision": self.revision, **applied}
         self.warehouse.append(self.name, rows, f"delivery-{delivery}", notes)
-        if len(self.warehouse.parts(self.name)) > self.max_parts:
-            self.compact()
+        if len(parts := self.warehouse.parts(self.name)) > self.max_parts:
+            merged = parts_worth_merging(self.warehouse, self.name, parts)
+            if len(merged) == len(parts):
+                self.compact()
+            else:
+                merge_parts(self.warehouse, self.name, merged, f"merged-at-{delivery}")
         return True
 
     def read(self) -> DataFrame:

@@ -43,8 +43,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`materialize` for bulky steps, whose tables go when the block ends.
 
-    Within the block, shuffle files also go as soon as the step that made them is over. Whatever has to outlive the block
-    is stored with :func:`materialize` itself.
+    Within the block, shuffle files also go as soon as the step that made them is over. Whatever has to outlive the
+    block is stored with :func:`materialize` itself.
     """
     folder, numbers = scratch_path(spark, "steps"), count()
     try:

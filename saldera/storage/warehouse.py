@@ -9,18 +9,23 @@ and only when it has finished does a small numbered pointer file name it as curr
 Readers see the table from before or after a write, never between, and a write that stops changes nothing. A table
 consists of named parts (one, or one per month or batch) that can be replaced on their own. Each table has one
 writer at a time. Nothing is ever deleted: :meth:`Warehouse.unused_folders` tells a retention job what may go.
+A view is a pointer that holds a query instead of parts.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
-from typing import Any, Self
+from dataclasses import asdict, dataclass, field, replace
+from decimal import Decimal
+from typing import Any, NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from saldera.session import Tally
+from saldera.storage import catalog
 from saldera.storage.files import Folder
 from saldera.storage.scratch import scratch_path
 
@@ -32,6 +37,13 @@ class MissingTable(LookupError):
     """The table has never been written."""
 
 
+class Totals(NamedTuple):
+    """The number of a table's rows, and the sum of the column that ties it to the books."""
+
+    rows: int
+    control_total: Decimal | None
+
+
 @dataclass(frozen=True)
 class _Pointer:
     version: int = 0
@@ -39,12 +51,16 @@ class _Pointer:
     schema: dict[str, Any] = field(default_factory=dict)
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    totals: list | None = None
 
     def following(
         self, frame: DataFrame, file_format: str, parts: dict[str, str], notes: Mapping[str, Any] | None
     ) -> "_Pointer":
         return _Pointer(self.version + 1, file_format, frame.schema.jsonValue(), parts, {**self.notes, **(notes or {})})
 
+    def noting(self, **notes: Any) -> "_Pointer":
+        return replace(self, version=self.version + 1, notes=self.notes | notes)
+
 
 class Warehouse:
     """The tables under ``root``, each named ``namespace.table``."""
@@ -52,6 +68,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._last_seen: dict[str, _Pointer] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -91,25 +108,46 @@ class Warehouse:
 
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or those of ``parts`` that it has. Later writes do not affect the result."""
-        current = self._current(name)
-        if not current.version:
-            raise MissingTable(f"{name} does not exist in {self.root}")
+        current = self._existing(name)
+        if "query" in current.notes:
+            inputs = {placeholder: self.read(table) for placeholder, table in current.notes["inputs"].items()}
+            return self.spark.sql(current.notes["query"], **inputs)
         wanted = current.parts.keys() if parts is None else current.parts.keys() & set(parts)
-        folders = [f"{self.home(name)}/{current.parts[part]}" for part in sorted(wanted)]
-        return self.spark.read.load(folders, format=current.file_format, schema=StructType.fromJson(current.schema))
+        return self._load(current, [f"{self.home(name)}/{current.parts[part]}" for part in sorted(wanted)])
+
+    def read_files(self, name: str, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's files."""
+        return self._load(self._existing(name), paths)
+
+    def totals(self, name: str, control_column: str | None = None) -> Totals:
+        """The table's totals. It is scanned only if its last write did not take them for this ``control_column``."""
+        noted = self._existing(name).totals
+        if noted and noted[0] == control_column:
+            return Totals(noted[1], noted[2] and Decimal(noted[2]))
+        return Totals(*self.read(name).agg(*_total_columns(control_column)).first())
+
+    def define_view(self, name: str, query: str, **inputs: str) -> None:
+        """Store a SQL query that every read runs on the current rows of the tables its ``{placeholders}`` stand for."""
+        current = self._current(name)
+        if (current.notes.get("query"), current.notes.get("inputs")) != (query, inputs):
+            self._switch(name, current.noting(query=query, inputs=inputs))
+
+    def publish(self, name: str, database: str) -> None:
+        """Show a table or view in a catalog ``database``, where every later write to it then shows as well."""
+        current = self._existing(name)
+        for table in current.notes.get("inputs", {}).values():
+            self.publish(table, database)
+        self._switch(name, current.noting(published_in=sorted({*current.notes.get("published_in", []), database})))
 
     def replace(
-        self,
-        name: str,
-        frame: DataFrame,
-        notes: Mapping[str, Any] | None = None,
-        file_format: str = "parquet",
-        **options: Any,
+        self, name: str, frame: DataFrame, notes: Mapping[str, Any] | None = None, control_column: str | None = None
     ) -> DataFrame:
-        """Make ``frame`` the whole table, and return the stored rows. ``options`` go to the file writer."""
-        before = self._current(name)
-        folder = self._write(name, frame, file_format, **options)
-        self._switch(name, before.following(frame, file_format, {_WHOLE: folder}, notes))
+        """Make ``frame`` the whole table, and return the stored rows. Its :meth:`totals` are taken on the way."""
+        before, tally = self._current(name), Tally(*_total_columns(control_column))
+        folder = self._write(name, tally.over(frame), "parquet")
+        rows, control_total = tally.values()
+        totals = [control_column, rows or 0, None if control_total is None else str(control_total)]
+        self._switch(name, replace(before.following(frame, "parquet", {_WHOLE: folder}, notes), totals=totals))
         return self.read(name)
 
     def append(
@@ -135,8 +173,8 @@ class Warehouse:
         name: str,
         frame: DataFrame,
         part_of: Column,
-        clear: Collection[str],
-        notes_for: Callable[[list[str]], Mapping[str, Any]],
+        clear: Collection[str] = (),
+        notes_for: Callable[[list[str]], Mapping[str, Any]] = lambda written: {},
     ) -> list[str]:
         """Replace the parts that rows of ``frame`` belong to, and empty those of ``clear`` that get no rows.
 
@@ -153,6 +191,27 @@ class Warehouse:
         self._switch(name, before.following(frame, "parquet", kept | written, notes_for(list(written))))
         return list(written)
 
+    def rewrite(
+        self,
+        name: str,
+        frame: DataFrame,
+        instead_of: Collection[str],
+        part: str | None = None,
+        kept_files: Iterable[str] = (),
+        confirm: Callable[[DataFrame], None] = lambda stored: None,
+    ) -> None:
+        """Swap some parts for ``frame`` and their ``kept_files``, unless ``confirm`` raises on the stored rows."""
+        before = self._existing(name)
+        folder = self._write(name, frame, before.file_format)
+        confirm(self._load(before, [f"{self.home(name)}/{folder}"]))
+        parts = {other: place for other, place in before.parts.items() if other not in instead_of}
+        places = [path.removeprefix(f"{self.home(name)}/") for path in kept_files]
+        parts |= {**dict(zip(places, places, strict=True)), part or folder: folder}
+        self._switch(name, replace(before, version=before.version + 1, parts=parts))
+
+    def _load(self, pointer: _Pointer, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, format=pointer.file_format, schema=StructType.fromJson(pointer.schema))
+
     def _write(self, name: str, frame: DataFrame, file_format: str, **options: Any) -> str:
         folder = uuid.uuid4().hex
         frame.write.save(f"{self.home(name)}/{folder}", format=file_format, **options)
@@ -161,10 +220,44 @@ class Warehouse:
     def _pointers(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.home(name)}/_pointers")
 
+    def _existing(self, name: str) -> _Pointer:
+        current = self._current(name)
+        if not current.version:
+            raise MissingTable(f"{name} does not exist in {self.root}")
+        return current
+
     def _current(self, name: str) -> _Pointer:
-        pointers = self._pointers(name)
-        files = [entry for entry in pointers.names() if entry.endswith(".json")]
-        return _Pointer(**json.loads(pointers.read_text(files[-1]))) if files else _Pointer()
+        """Versions have no gaps, so the latest is found in doubling steps from the one last seen, without a listing."""
+        pointers, seen = self._pointers(name), self._last_seen.get(name, _Pointer())
+        version, step = seen.version, 1
+        while step:
+            if pointers.has(_pointer_file(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        if version > seen.version:
+            seen = self._last_seen[name] = _Pointer(**json.loads(pointers.read_text(_pointer_file(version))))
+        return seen
 
     def _switch(self, name: str, pointer: _Pointer) -> None:
-        self._pointers(name).add_text(f"{pointer.version:08d}.json", json.dumps(asdict(pointer)))
+        self._pointers(name).add_text(_pointer_file(pointer.version), json.dumps(asdict(pointer)))
+        self._last_seen[name] = pointer
+        for database in pointer.notes.get("published_in", []):
+            catalog.replace_view(self.spark, database, name, self._catalog_query(name, pointer, database))
+
+    def _catalog_query(self, name: str, pointer: _Pointer, database: str) -> str:
+        notes = pointer.notes
+        if "query" in notes:
+            views = {placeholder: catalog.view_name(database, table) for placeholder, table in notes["inputs"].items()}
+            return notes["query"].format(**views)
+        folders = (f"{self.home(name)}/{folder}" for folder in pointer.parts.values())
+        stored = catalog.stored_rows(folders, pointer.file_format, StructType.fromJson(pointer.schema))
+        return catalog.latest_revisions(stored, notes["keys"], notes["revision"]) if "keys" in notes else stored
+
+
+def _pointer_file(version: int) -> str:
+    return f"{version:08d}.json"
+
+
+def _total_columns(control_column: str | None) -> list[Column]:
+    return [F.count("*"), F.sum(control_column or F.lit(None))]

@@ -4,7 +4,9 @@ import csv
 import io
 import math
 import os
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from itertools import zip_longest
@@ -132,6 +134,20 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def measuring(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """A list that afterwards holds a metric, such as ``shuffleWriteBytes``, of every stage that the block ran."""
+    context, tag, values = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    yield values
+    context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    values += [getattr(scheduler.statusStore().lastStageAttempt(stage), metric)() for stage in stages]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB session with a view of each input table."""
     connection = duckdb.connect()

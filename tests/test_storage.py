@@ -7,10 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from saldera.session import small_frame
-from saldera.storage.catalog import register_tables
+from saldera.storage.compaction import CompactionMismatch, compact_files
 from saldera.storage.files import Folder
 from saldera.storage.keyed import KeyedTable
-from saldera.storage.scratch import materialize
+from saldera.storage.scratch import materialize, temporary_tables
 from saldera.storage.warehouse import MissingTable, Warehouse
 from tests.support import failing, rows
 
@@ -74,7 +74,7 @@ def test_the_view_of_a_keyed_table_hides_superseded_rows(spark, warehouse):
     table = KeyedTable(warehouse, "a.keyed", ["id"], "revision")
     for revision, keys in enumerate((2, 1)):
         table.upsert(spark.range(keys).withColumn("revision", F.lit(revision)), revision)
-    register_tables(warehouse, ["a.keyed"], "books")
+    warehouse.publish("a.keyed", "books")
     assert rows(spark.table("books.keyed")) == [(0, 1), (1, 0)]
 
 
@@ -86,5 +86,69 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 def test_registered_tables_can_be_queried_by_name(spark, warehouse):
     for start in (0, 2):
         warehouse.append("a.numbers", spark.range(start, start + 2))
-    register_tables(warehouse, ["a.numbers"], "books")
+    warehouse.publish("a.numbers", "books")
     assert rows(spark.sql("SELECT sum(id) FROM books.numbers")) == [(6,)]
+
+
+def test_temporary_tables_go_with_their_block(spark):
+    with temporary_tables(spark) as store:
+        step = store(spark.range(3))
+        files, result = step.inputFiles(), materialize(step)
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+    assert result.count() == 3
+
+
+def test_a_lookup_does_not_slow_down_with_the_number_of_writes(spark, warehouse, monkeypatch):
+    warehouse.replace("a.numbers", spark.range(1))
+    pointers = Path(warehouse.home("a.numbers")) / "_pointers"
+    first = (pointers / "00000001.json").read_text()
+    for version in range(2, 5001):
+        later = first.replace('"version": 1', f'"version": {version}').replace(
+            '"notes": {', f'"notes": {{"n": {version}'
+        )
+        (pointers / f"{version:08d}.json").write_text(later)
+
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    monkeypatch.delattr(Folder, "names")
+    assert warehouse.notes("a.numbers") == {"n": 5000} and len(probes) < 50
+    probes.clear()
+    assert warehouse.exists("a.numbers") and len(probes) == 1
+
+
+def test_totals_are_taken_while_writing_even_of_no_rows(spark, warehouse, monkeypatch):
+    warehouse.replace("a.numbers", spark.range(5), control_column="id")
+    warehouse.replace("a.none", spark.range(5).where("false").join(spark.range(2), "id"), control_column="id")
+    monkeypatch.delattr(Warehouse, "read")
+    assert (warehouse.totals("a.numbers", "id"), warehouse.totals("a.none", "id")) == ((5, 10), (0, None))
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, warehouse):
+    table = KeyedTable(warehouse, "a.keyed", ["id"], "revision", max_parts=2)
+    table.upsert(spark.range(50_000).withColumn("revision", F.lit(0)), 0)
+    base = warehouse.parts("a.keyed")
+    for revision in range(1, 5):
+        table.upsert(spark.range(1).withColumn("revision", F.lit(revision)), revision)
+    assert base.items() < warehouse.parts("a.keyed").items() and len(warehouse.parts("a.keyed")) <= 3
+    assert rows(table.read().groupBy("revision").count()) == [(0, 49_999), (4, 1)]
+
+
+def test_compaction_merges_small_files_once_and_leaves_large_ones(spark, warehouse):
+    warehouse.append("a.numbers", spark.range(50_000).coalesce(1).union(spark.range(0, 9, 1, 3)))
+    warehouse.append("a.numbers", spark.range(0, 9, 1, 2))
+    before = warehouse.read("a.numbers")
+    assert compact_files(warehouse, "a.numbers", 100_000, "id") == (6, 2)
+    after, parts = warehouse.read("a.numbers"), warehouse.parts("a.numbers")
+    assert rows(after) == rows(before) and len(set(after.inputFiles()) & set(before.inputFiles())) == 1
+    assert compact_files(warehouse, "a.numbers", 100_000, "id") == (2, 2) and warehouse.parts("a.numbers") == parts
+
+
+def test_a_compaction_that_changes_the_total_is_never_shown(spark, warehouse, monkeypatch):
+    warehouse.append("a.numbers", spark.range(0, 9, 1, 2))
+    parts, write = warehouse.parts("a.numbers"), warehouse._write
+    monkeypatch.setattr(
+        warehouse, "_write", lambda name, frame, kind: write(name, frame.selectExpr("id + 1 AS id"), kind)
+    )
+    with pytest.raises(CompactionMismatch):
+        compact_files(warehouse, "a.numbers", control_column="id")
+    assert warehouse.parts("a.numbers") == parts
