@@ -1,34 +1,34 @@
 """Finding the records and fields of delimited text.
 
-A field that starts with a double quote runs to the closing quote and may hold delimiters, line breaks and doubled
-quotes. A quote anywhere else, and a backslash, are plain text.
+A field is quoted if it starts with a double quote and the next quote that is not doubled ends it. It may then hold
+delimiters and line breaks. Any other quote is plain text, also one that starts a field and is never closed like that,
+so a stray quote cannot swallow the records after it. A backslash is always plain text.
 """
 
 import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 # Quantifiers are possessive throughout: matching never backtracks and needs no stack, however long the text.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_QUOTED = rf'"{_QUOTED_TEXT}"'
+_OPEN_FIELD = rf'"{_QUOTED_TEXT}\z'
 
 
-def split_records(content: Column, delimiter: str) -> Column:
-    """The non-empty records of a whole file, as an array."""
-    mark = re.escape(delimiter)
-    field = rf"(?:{_QUOTED})?+[^{mark}\n]*+"
-    return F.regexp_extract_all(content, F.lit(rf"(?=[^\n]){field}(?:{mark}{field})*+"), 0)
+def has_unpaired_quote(line: Column) -> Column:
+    """Whether a line has a quote that is not doubled. No other line can open or close a field that spans lines."""
+    return line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"')
 
 
-def ends_inside_quotes(line: Column, delimiter: str, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of a physical line."""
-    mark = re.escape(delimiter)
-    closed_field = rf'(?:{_QUOTED}|(?!"))[^{mark}]*+{mark}'
-    from_field_start = F.concat(F.lit('"'), line) if starts_inside else line
-    left_open = from_field_start.rlike(rf'\A(?:{closed_field})*+"{_QUOTED_TEXT}\z')
-    return F.when(line.contains('"'), left_open).otherwise(starts_inside)
+def leaves_quote_open(text: Column, delimiter: str) -> Column:
+    """Whether text that starts a record ends within a field that a later line could still close."""
+    whole_fields = rf"(?:(?!{_OPEN_FIELD}){_field(delimiter)}{re.escape(delimiter)})*+"
+    return text.contains('"') & text.rlike(rf"\A{whole_fields}{_OPEN_FIELD}")
+
+
+def closes_quote(line: Column, delimiter: str) -> Column:
+    """Whether a line would close a quoted field that earlier lines have left open."""
+    return line.rlike(rf"\A{_rest_of_quoted(delimiter)}")
 
 
 def without_carriage_return(record: Column) -> Column:
@@ -38,20 +38,34 @@ def without_carriage_return(record: Column) -> Column:
 
 def field_count(record: Column, delimiter: str) -> Column:
     """How many fields a record has. Empty ones count, trailing ones too."""
-    quoted_field = rf"(?<![^{re.escape(delimiter)}]){_QUOTED}"
-    bare = F.when(record.contains('"'), F.regexp_replace(record, quoted_field, "")).otherwise(record)
-    delimiter_bytes = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(delimiter)))
-    return (delimiter_bytes / len(delimiter.encode())).cast("int") + 1
+    return F.array_size(_written_fields(record, delimiter))
 
 
 def first_field(record: Column, delimiter: str) -> Column:
     """The text of a record's first field."""
-    unquoted = F.replace(F.regexp_extract(record, rf'\A"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
-    return F.when(record.startswith('"'), unquoted).otherwise(F.substring_index(record, delimiter, 1))
+    return _unquoted(F.regexp_extract(record, _field(delimiter), 0))
+
+
+def split_fields(record: Column, delimiter: str) -> Column:
+    """The texts of a record's fields, as an array."""
+    written = _written_fields(record, delimiter)
+    return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(written)
+
+
+def _rest_of_quoted(delimiter: str) -> str:
+    return rf'{_QUOTED_TEXT}"(?={re.escape(delimiter)}|\r?\z)'
+
+
+def _field(delimiter: str) -> str:
+    return rf'(?>"{_rest_of_quoted(delimiter)}|[^{re.escape(delimiter)}]*+)'
+
+
+def _written_fields(record: Column, delimiter: str) -> Column:
+    mark = re.escape(delimiter)
+    matched = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(f"({_field(delimiter)}){mark}"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, mark))
 
 
-def parse_fields(record: Column, schema: StructType, delimiter: str) -> Column:
-    """The leading fields of a record as a struct of ``schema``. Empty and missing fields are null."""
-    # The parser takes the noncharacter U+FFFF for the end of the record, which would shift the fields after it.
-    safe = F.replace(record, F.lit("\uffff"), F.lit("\N{REPLACEMENT CHARACTER}"))
-    return F.from_csv(safe, schema.simpleString(), {"sep": delimiter, "escape": '"', "mode": "PERMISSIVE"})
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(rf'\A"{_QUOTED_TEXT}"\z'), inner).otherwise(field)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from saldera.history import changes
 from saldera.history.merged_ledger import merge_export, merge_exports, merged_ledger, start_ledger
 from saldera.history.restatement import restate_pl, restatements
-from saldera.sources.cells import parse_cells
-from saldera.sources.tables import Source, read_table, target_for
+from saldera.sources.tables import Source, read_later_exports, read_table, target_for
 from saldera.storage.scratch import materialize
 
 
@@ -62,4 +61,4 @@ def restate_pl_after_exports(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _ledger_and_exports(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, source, "raw_ledger"), parse_cells(read_table(spark, source, "ledger_export"))
+    return read_table(spark, source, "raw_ledger"), read_later_exports(spark, source)

@@ -63,10 +63,16 @@ def _struct(**types: DataType) -> StructType:
 _CELL_TYPES = dict.fromkeys(CELL_NAMES, TEXT)
 _CHART_TYPES = dict.fromkeys(("account_code", "account_name", "account_category", "account_type"), TEXT)
 
-EXPORT_CELLS = _struct(**_CELL_TYPES)
 RAW_LEDGER = _struct(**{column.name: column.data_type for column in LEDGER_COLUMNS})
 LEDGER_EXPORT = _struct(row_id=LongType(), export_no=IntegerType(), **_CELL_TYPES)
 EXPORT_FILES = _struct(file_id=LongType(), file_name=TEXT, received_at=MOMENT)
 EXPORT_RECORDS = _struct(file_id=LongType(), record_no=LongType(), record_text=TEXT)
 CHART_OF_ACCOUNTS = _struct(**_CHART_TYPES)
 CHART_EDITS = _struct(edit_id=LongType(), valid_from=DateType(), **_CHART_TYPES)
+BUDGET = _struct(
+    budget_line_id=LongType(),
+    budget_year=IntegerType(),
+    budget_month=IntegerType(),
+    account_code=TEXT,
+    amount_pln=AMOUNT,
+)

@@ -1,133 +1,125 @@
-"""Cutting the files of a landing folder into records.
+"""Cutting the files of a landing folder into records, in the same way at every size of file and split.
 
 A quoted field may hold line breaks, so a physical line is not always a record, and Spark's multi-line CSV reader
-answers that by giving each file to one task. Here only small files are read whole. Large ones are split like any text
-file, and the lines of a record are joined afterwards, even across splits.
+answers that by giving each file to one task. Here files are split like any text file. A first pass reduces each split
+to one row, and chaining those rows tells which splits begin or end inside a quoted field. The second pass then joins
+lines where they are read. Only these rows are shuffled, with the fragments of the few records that cross from split to
+split.
 
 Records have a ``file_id`` (here the file's path), a ``record_no`` that rises through the file, and a ``record_text``.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
+from typing import NamedTuple
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
-from saldera.functions.delimited import ends_inside_quotes, split_records, without_carriage_return
-from saldera.operators.joins import broadcast_if_small
-from saldera.session import small_frame
+from saldera.functions.delimited import closes_quote, has_unpaired_quote, leaves_quote_open, without_carriage_return
+from saldera.session import Tally, small_frame, with_fixed_partitions
+from saldera.sources import splits
 from saldera.sources.cells import POLISH
 from saldera.storage.files import file_id
 from saldera.storage.scratch import materialize
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# Ship the helper with its tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(splits)
+
+_SPLIT = ["file_id", "split_start"]
+_EDGES = ["starts_inside", "ends_inside"]
+
+
+class CutFiles(NamedTuple):
+    """The non-empty ``records`` of some files, and stored ``tallies`` from which the files can be judged."""
+
+    records: DataFrame
+    tallies: DataFrame
 
 
-def read_pieces(
-    reader: DataFrameReader | DataStreamReader, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The ``text`` of the UTF-8 files in a folder, through ``spark.read`` or ``spark.readStream``.
+def read_text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The physical lines of the UTF-8 files in a folder, through ``spark.read`` or ``spark.readStream``.
 
-    A file of up to ``whole_file_bytes`` is one piece. A larger one gives a piece per physical line, with the byte
-    offset ``split_start`` of the split that read it. The size filters apply to the listing, so each file is read once.
+    Each has its ``text`` and the byte offset ``split_start`` of the split that read it. A byte order mark at the start
+    of a file is not part of its text.
     """
-    reader, is_small = reader.schema("text string"), F.col("_metadata.file_size") <= whole_file_bytes
-    piece = [F.col("_metadata.file_path").alias("file_id"), "text"]
-    wholes = reader.text(folder, wholetext=True).where(is_small).select(*piece)
-    lines = reader.text(folder, wholetext=False, lineSep="\n").where(~is_small)
-    split = lines.select(*piece, F.col("_metadata.file_block_start").alias("split_start"))
-    return wholes.unionByName(split, allowMissingColumns=True)
+    lines = reader.schema("text string").text(folder, lineSep="\n")
+    return lines.select("_metadata.file_path", "_metadata.file_block_start", "text").toDF(*_SPLIT, "text")
 
 
-def list_files(pieces: DataFrame) -> DataFrame:
+def list_files(lines: DataFrame) -> DataFrame:
     """The ``file_id`` of every file behind a batch read. Only the listing knows files of zero bytes."""
-    return small_frame(pieces.sparkSession, [(file_id(uri),) for uri in pieces.inputFiles()], "file_id string")
+    return small_frame(lines.sparkSession, [(file_id(uri),) for uri in lines.inputFiles()], "file_id string")
 
 
-def cut_records(pieces: DataFrame, delimiter: str = POLISH.delimiter) -> DataFrame:
-    """The records of :func:`read_pieces` that have not been shuffled since they were read."""
-    is_whole = F.col("split_start").isNull()
-    records = pieces.where(is_whole).select(
-        "file_id", F.posexplode_outer(split_records(F.col("text"), delimiter)).alias("record_no", "record_text")
-    )
-    lines = pieces.where(~is_whole).withColumnRenamed("text", "line")
-    if not lines.isEmpty():
-        records = records.union(_join_lines(lines, delimiter))
-    return records.withColumn("record_text", without_carriage_return(F.col("record_text")))
+def cut_records(lines: DataFrame, delimiter: str = POLISH.delimiter) -> CutFiles:
+    """Cut the result of :func:`read_text_lines`, which must not have been shuffled."""
+    marked = with_fixed_partitions(lines).withColumn("marks", _marks(F.col("text"), delimiter))
+    placed = marked.withColumns(dict.fromkeys(_EDGES, F.lit(False)))
+    closing = Tally(F.count_if(F.col("closes") & (F.col("split_start") > 0)))
+    surveys = materialize(closing.over(_survey(placed)))
+    if not closing.values()[0]:
+        return CutFiles(_trimmed(_whole_records(placed)), _trimmed(surveys))
 
+    # At most one short row per split, of which the scan's own plan already holds a list.
+    crossed = F.broadcast(materialize(_crossed_splits(surveys)))
+    # The splits that a record crosses are surveyed again, now that their edges are known.
+    again = materialize(_survey(marked.join(crossed, _SPLIT)))
+    crossing = _crossing_records(again)
+    tallies = surveys.join(crossed, _SPLIT, "left_anti").union(again)
+    tallies = tallies.unionByName(crossing.withColumn("records", F.lit(1)), allowMissingColumns=True)
+    placed = marked.join(crossed, _SPLIT, "left").fillna(False, _EDGES)
+    return CutFiles(_trimmed(_whole_records(placed).union(crossing)), _trimmed(tallies))
 
-def _join_lines(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Make records of physical lines.
 
-    A split cannot know whether it begins inside a quoted field, so it is traced under both assumptions. Chaining the
-    outcomes of a file's splits then tells which assumption holds for each.
-    """
-    traced = materialize(_trace_splits(lines, delimiter))
-    starting_inside = broadcast_if_small(materialize(_splits_starting_inside(traced)))
-    placed = traced.join(starting_inside, ["file_id", "split_start"], "left")
-    trace = F.when(F.col("open_record").isNull(), F.col("if_outside")).otherwise(F.col("if_inside"))
-    record_no = F.coalesce(trace["record_no"], "open_record")
-    numbered = placed.select(
-        "file_id",
-        "line_no",
-        "line",
-        record_no.alias("record_no"),
-        ((record_no == F.col("line_no")) & ~trace["left_open"]).alias("is_whole"),
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = numbered.where(~F.col("is_whole")).groupBy("file_id", "record_no").agg(F.array_join(pieces, "\n"))
-    return numbered.where("is_whole").select("file_id", "record_no", "line").union(joined)
-
-
-def _trace_splits(lines: DataFrame, delimiter: str) -> DataFrame:
-    """For each line and assumption: whether a quote is left open, and the line of the split that began its record."""
-    in_split = Window.partitionBy("file_id", "split_start").orderBy("read_order")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = lines.withColumns(
-        {
-            "read_order": F.monotonically_increasing_id(),
-            "if_outside": ends_inside_quotes(F.col("line"), delimiter, starts_inside=False),
-            "if_inside": ends_inside_quotes(F.col("line"), delimiter, starts_inside=True),
-        }
-    )
-    # Every line takes at least a byte, so counting on from the split's offset keeps the numbers rising across splits.
-    chained = _chain(steps.withColumn("line_no", F.col("split_start") + F.row_number().over(in_split)), so_far)
+def _marks(line: Column, delimiter: str) -> Column:
+    def mark(holds: Column, value: Column | int) -> Column:
+        return F.when(holds, value).otherwise(0)
 
-    def trace(name: str, starts_inside: bool) -> Column:
-        begins_record = ~F.lag(name, default=starts_inside).over(in_split)
-        record_no = F.max(F.when(begins_record, F.col("line_no"))).over(so_far)
-        return F.struct(F.col(name).alias("left_open"), record_no.alias("record_no")).alias(name)
+    reopens = mark(leaves_quote_open(F.concat(F.lit('"'), line), delimiter), splits.REOPENS)
+    closes = mark(closes_quote(line, delimiter), splits.CLOSES + reopens)
+    opens = mark(leaves_quote_open(line, delimiter), splits.OPENS)
+    return mark(has_unpaired_quote(line), splits.UNPAIRED + opens + closes).cast("tinyint")
 
-    traces = [trace("if_outside", starts_inside=False), trace("if_inside", starts_inside=True)]
-    return chained.select("file_id", "split_start", "line_no", "line", *traces)
 
+def _survey(placed: DataFrame) -> DataFrame:
+    return placed.mapInArrow(splits.survey_splits, from_arrow_schema(splits.SURVEY))
 
-def _splits_starting_inside(traced: DataFrame) -> DataFrame:
-    """The splits that begin inside a quoted field, with the number of the ``open_record``."""
-    assumptions = ("if_outside", "if_inside")
-    splits = traced.groupBy("file_id", "split_start").agg(
-        *(F.max_by(f"{name}.left_open", "line_no").alias(name) for name in assumptions),
-        *(F.max(f"{name}.record_no").alias(f"last_{name}") for name in assumptions),
-    )
-    in_file = Window.partitionBy("file_id").orderBy("split_start")
-    chained = _chain(splits, in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    known = chained.withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
-    last_record = F.when(F.col("starts_inside"), F.col("last_if_inside")).otherwise(F.col("last_if_outside"))
-    open_record = F.max(last_record).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    inside = known.withColumn("open_record", open_record).where("starts_inside")
-    return inside.select("file_id", "split_start", "open_record")
 
+def _whole_records(placed: DataFrame) -> DataFrame:
+    return placed.mapInArrow(splits.whole_records, "file_id string, record_no bigint, record_text string")
+
+
+def _trimmed(records: DataFrame) -> DataFrame:
+    return records.withColumn("record_text", without_carriage_return(F.col("record_text")))
 
-def _chain(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Extend ``if_outside`` and ``if_inside`` from the effect of one step to that of all steps so far.
 
-    A step keeps the quote state, flips it, or sets it regardless. So the state is the one last set, or else the assumed
-    one, flipped once for every flip since.
+def _crossed_splits(surveys: DataFrame) -> DataFrame:
+    """The splits that begin or end inside a quoted field.
+
+    A split keeps the quote state, flips it, or sets it regardless. So a quote is open after it if the state last set,
+    flipped once for every flip since, says so. That quote starts a field if the next unpaired one closes it.
     """
+    in_file = Window.partitionBy("file_id").orderBy("split_start")
+    later = in_file.orderBy(F.desc("split_start")).rowsBetween(Window.unboundedPreceding, -1)
     outside, inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
-    counted = steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
-    return counted.withColumns(
-        {
-            "if_outside": F.coalesce(last_set, F.lit(False)) != flipped,
-            "if_inside": F.coalesce(last_set, F.lit(True)) != flipped,
-        }
+    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_file)
+    gets_closed = F.last("closes", ignorenulls=True).over(later)
+    return (
+        surveys.withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
+        .withColumn("ends_inside", (last_set.eqNullSafe(True) != flipped) & gets_closed.eqNullSafe(True))
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .where(F.col("starts_inside") | F.col("ends_inside"))
+        .select(*_SPLIT, *_EDGES)
     )
+
+
+def _crossing_records(surveys: DataFrame) -> DataFrame:
+    """Each tail of a split joined with the heads that follow it."""
+    earlier = Window.partitionBy("file_id").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    ends = F.stack(F.lit(2), "head_no", "head", "tail_no", "tail").alias("record_no", "text")
+    fragments = surveys.withColumn("head_no", F.max("tail_no").over(earlier)).select(*_SPLIT, ends)
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "text")))["text"]
+    by_record = fragments.dropna(subset="text").groupBy("file_id", "record_no")
+    return by_record.agg(F.array_join(in_order, "\n").alias("record_text"))

@@ -26,6 +26,7 @@ _ENTRY_TYPES = {
     "message": "string",
     **dict.fromkeys((*STEP_FLAGS, "stored"), "boolean"),
     "rows_read": "bigint",
+    "unclosed_quotes": "bigint",
     "numeric_errors": "bigint",
     "date_errors": "map<string,bigint>",
     "document_types": "map<string,bigint>",
@@ -33,7 +34,7 @@ _ENTRY_TYPES = {
 
 
 def report_entries(verdicts: DataFrame, rows: DataFrame) -> DataFrame:
-    """One entry per file with a good header: its rows, null PLN amounts, null dates and document types."""
+    """One entry per file with a good header: its rows, unclosed quotes, null amounts and dates, and types."""
     counts = {
         "rows_read": F.count("*"),
         "numeric_errors": F.count_if(F.col("amount_pln_raw").isNull()),

@@ -1,30 +1,40 @@
-"""Loading export files and the chart of accounts into the warehouse, each as a full refresh."""
+"""Loading export files and the hand-kept lookups into the warehouse, each as a full refresh."""
 
 import logging
+from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldera import schemas
+from saldera.schemas import CELL_NAMES
 from saldera.sources.cells import POLISH, ExportFormat
-from saldera.sources.landing import cut_records, list_files, read_pieces
+from saldera.sources.landing import cut_records, list_files, read_text_lines
 from saldera.sources.load_log import log_failure, log_load
-from saldera.sources.records import OK, judge_files, ledger_rows
-from saldera.sources.tables import RAW_NAMESPACE
+from saldera.sources.records import OK, judge_tallies, ledger_rows, record_cells
+from saldera.sources.tables import INPUT_TABLES, LOADED_EXPORT, RAW_NAMESPACE, raw_table
 from saldera.storage.warehouse import Warehouse
 
-RAW_LEDGER = f"{RAW_NAMESPACE}.raw_ledger"
-CHART_OF_ACCOUNTS = f"{RAW_NAMESPACE}.chart_of_accounts"
+RAW_LEDGER = raw_table("raw_ledger")
+CHART_OF_ACCOUNTS = raw_table("chart_of_accounts")
 
 log = logging.getLogger(__name__)
 
 
-def read_exports(spark: SparkSession, folder: str, export_format: ExportFormat = POLISH) -> tuple[DataFrame, DataFrame]:
-    """The verdict on every file of a folder, or on a single file, and the typed rows of the acceptable ones."""
-    pieces = read_pieces(spark.read, folder)
-    records = cut_records(pieces, export_format.delimiter)
-    verdicts = judge_files(records, list_files(pieces), export_format.delimiter)
-    return verdicts, ledger_rows(records, verdicts, export_format)
+class Export(NamedTuple):
+    """The files of one export: the verdict on each, their records, and the typed rows of the acceptable ones."""
+
+    verdicts: DataFrame
+    records: DataFrame
+    rows: DataFrame
+
+
+def read_exports(spark: SparkSession, folder: str, export_format: ExportFormat = POLISH) -> Export:
+    """Judge and read every file of a folder, or a single file."""
+    lines = read_text_lines(spark.read, folder)
+    records, tallies = cut_records(lines, export_format.delimiter)
+    verdicts = judge_tallies(tallies, list_files(lines), export_format.delimiter)
+    return Export(verdicts, records, ledger_rows(records, verdicts, export_format))
 
 
 def refresh_raw_ledger(warehouse: Warehouse, rows: DataFrame, is_empty: bool | None = None) -> bool:
@@ -37,36 +47,67 @@ def refresh_raw_ledger(warehouse: Warehouse, rows: DataFrame, is_empty: bool | N
     if rows.isEmpty() if is_empty is None else is_empty:
         log.warning("No rows to load; %s stays as it is", RAW_LEDGER)
         return False
-    warehouse.replace(RAW_LEDGER, rows)
+    warehouse.replace(RAW_LEDGER, rows, control_column="amount_pln_raw")
     return True
 
 
 def load_exports(
-    warehouse: Warehouse, folder: str, export_format: ExportFormat = POLISH, load_id: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    export_format: ExportFormat = POLISH,
+    load_id: str | None = None,
+    keep_originals: bool = False,
 ) -> DataFrame:
     """Refresh the raw table from all acceptable files in ``folder``, log every file, and return the table.
 
     The table has the 17 ledger columns and the ``file_id`` each row came from. Without an acceptable file the previous
     table stays, or an empty one is created. A failure is logged and raised, and also leaves the table as it was.
+    ``keep_originals`` adds what :func:`store_originals` stores.
     """
     try:
-        verdicts, rows = read_exports(warehouse.spark, folder, export_format)
-        replaced = refresh_raw_ledger(warehouse, rows, is_empty=verdicts.where(F.col("status") == OK).isEmpty())
+        export = read_exports(warehouse.spark, folder, export_format)
+        if keep_originals:
+            store_originals(warehouse, export, LOADED_EXPORT, export_format)
+        is_empty = export.verdicts.where(F.col("status") == OK).isEmpty()
+        replaced = refresh_raw_ledger(warehouse, export.rows, is_empty)
     except Exception as error:
         log_failure(warehouse, folder, error)
         raise
     table = warehouse.read(RAW_LEDGER)
-    log_load(warehouse, verdicts, table if replaced else rows, load_id)
+    log_load(warehouse, export.verdicts, table if replaced else export.rows, load_id)
     return table
 
 
+def store_originals(warehouse: Warehouse, export: Export, export_no: int, export_format: ExportFormat = POLISH) -> None:
+    """Keep an export as it came, for the jobs that inspect files and cells or trace documents through exports.
+
+    Its listing, its records and its untyped cells replace whatever was kept under the same number.
+    """
+    part, cell_table = f"export-{export_no}", raw_table("ledger_export")
+    file_id = F.xxhash64(F.lit(export_no), "file_id").alias("file_id")
+    files = export.verdicts.select(file_id, "file_id", F.localtimestamp()).toDF(*INPUT_TABLES["export_files"].names)
+    records = warehouse.append(raw_table("export_records"), export.records.withColumn("file_id", file_id), part)
+    warehouse.append(raw_table("export_files"), files, part)
+
+    warehouse.ensure_table(cell_table, INPUT_TABLES["ledger_export"])
+    last_id = warehouse.read(cell_table).agg(F.max("row_id")).first()[0] or 0
+    cells = record_cells(records, export.verdicts.withColumn("file_id", file_id), export_format.delimiter)
+    numbers = (F.monotonically_increasing_id() + last_id + 1).alias("row_id"), F.lit(export_no).alias("export_no")
+    warehouse.append(cell_table, cells.select(*numbers, *CELL_NAMES), part, {"format": asdict(export_format)})
+
+
 def seed_chart(warehouse: Warehouse, path: str) -> DataFrame:
-    """Replace the account lookup with a comma-delimited file and return it. Codes stay text, so ``010`` keeps its zero.
+    """Replace the account lookup with a comma-delimited file and return it."""
+    return seed_table(warehouse, "chart_of_accounts", path)
+
+
+def seed_table(warehouse: Warehouse, name: str, path: str) -> DataFrame:
+    """Replace the chart, its edits or the budget with a comma-delimited file. Codes stay text: ``010`` keeps its zero.
 
-    A header that does not match the lookup's columns fails the load instead of shifting them.
+    A header that does not match the table's columns fails the load instead of shifting them.
     """
     warehouse.ensure_namespace(RAW_NAMESPACE)
-    chart = warehouse.spark.read.schema(schemas.CHART_OF_ACCOUNTS).csv(
+    rows = warehouse.spark.read.schema(INPUT_TABLES[name]).csv(
         path, header=True, enforceSchema=False, multiLine=True, escape='"', encoding="UTF-8"
     )
-    return warehouse.replace(CHART_OF_ACCOUNTS, chart)
+    return warehouse.replace(raw_table(name), rows)

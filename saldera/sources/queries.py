@@ -7,7 +7,7 @@ from saldera.sources import inspection, writer
 from saldera.sources.cells import parse_cells
 from saldera.sources.load_log import log_load, log_rejections, report_rows
 from saldera.sources.records import judge_files, ledger_rows, ragged_records
-from saldera.sources.tables import Source, read_table, target_for
+from saldera.sources.tables import Source, format_of, read_table, target_for
 
 
 def validate_export_files(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,7 +27,7 @@ def find_ragged_records(spark: SparkSession, source: Source) -> DataFrame:
 
     A load pads or cuts them without complaint, although they usually mean a truncated file or a stray delimiter.
     """
-    return ragged_records(*_received(spark, source))
+    return ragged_records(*_received(spark, source), format_of(source).delimiter)
 
 
 def load_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,7 +37,7 @@ def load_report(spark: SparkSession, source: Source) -> DataFrame:
     jump in those counts is the first sign that an export has gone wrong.
     """
     records, verdicts = _received(spark, source)
-    entries = log_load(target_for(spark, source), verdicts, ledger_rows(records, verdicts))
+    entries = log_load(target_for(spark, source), verdicts, ledger_rows(records, verdicts, format_of(source)))
     return report_rows(entries).withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
@@ -46,7 +46,7 @@ def parse_export_cells(spark: SparkSession, source: Source) -> DataFrame:
 
     Every row survives. A date or number that cannot be read becomes null, so one bad cell never stops a load.
     """
-    return parse_cells(read_table(spark, source, "ledger_export"))
+    return parse_cells(read_table(spark, source, "ledger_export"), format_of(source))
 
 
 def quarantine_parse_failures(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,7 +54,8 @@ def quarantine_parse_failures(spark: SparkSession, source: Source) -> DataFrame:
 
     Returns one row per such cell with the text as it came, which is what a bookkeeper needs to repair it.
     """
-    return inspection.quarantine_parse_failures(target_for(spark, source), read_table(spark, source, "ledger_export"))
+    cells = read_table(spark, source, "ledger_export")
+    return inspection.quarantine_parse_failures(target_for(spark, source), cells, format_of(source))
 
 
 def date_order_impact(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,7 +63,7 @@ def date_order_impact(spark: SparkSession, source: Source) -> DataFrame:
 
     Use it to explain why figures from a loader that guessed the date order differ from today's.
     """
-    return inspection.date_order_impact(read_table(spark, source, "ledger_export"))
+    return inspection.date_order_impact(read_table(spark, source, "ledger_export"), format_of(source))
 
 
 def profile_export_columns(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,4 +84,4 @@ def write_ledger_export(spark: SparkSession, source: Source) -> DataFrame:
 
 def _received(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
     records = read_table(spark, source, "export_records")
-    return records, judge_files(records, read_table(spark, source, "export_files"))
+    return records, judge_files(records, read_table(spark, source, "export_files"), format_of(source).delimiter)

@@ -4,14 +4,12 @@
 table that holds received files.
 """
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldera.functions.delimited import field_count, parse_fields
+from saldera.functions.delimited import field_count, leaves_quote_open, split_fields
 from saldera.operators.joins import broadcast_if_small
-from saldera.schemas import CELL_NAMES, EXPORT_CELLS, EXPORT_HEADERS
+from saldera.schemas import CELL_NAMES, EXPORT_HEADERS
 from saldera.sources.cells import POLISH, ExportFormat, parse_cells
 from saldera.storage.scratch import materialize
 
@@ -30,12 +28,21 @@ def judge_files(records: DataFrame, files: DataFrame | None = None, delimiter: s
     """One stored verdict per file, from its header: the first non-empty record.
 
     ``files`` lists the files to judge, by default those that have records. A verdict has the columns of the listing,
-    ``status``, ``header_fields``, the ``missing`` header names and the number of ``data_rows``. For reading the file it
-    also has ``header_no`` and, if the columns are in an unusual order, their ``positions``.
+    ``status``, ``header_fields``, the ``missing`` header names, and the numbers of ``data_rows`` and of records with
+    ``unclosed_quotes``. For reading the file it also has ``header_no`` and, if the columns are in an unusual order,
+    their ``positions``.
     """
-    filled = F.col("record_text") != ""
-    heads = records.groupBy("file_id").agg(
-        F.min(F.when(filled, F.struct("record_no", "record_text"))).alias("first"), F.count_if(filled).alias("records")
+    record = F.col("record_text")
+    counts = {"records": F.lit(1), "unclosed_quotes": leaves_quote_open(record, delimiter).cast("int")}
+    filled = records.withColumns({name: F.when(record != "", count) for name, count in counts.items()})
+    return judge_tallies(filled, files, delimiter)
+
+
+def judge_tallies(tallies: DataFrame, files: DataFrame | None = None, delimiter: str = POLISH.delimiter) -> DataFrame:
+    """:func:`judge_files` from only the first record of each stretch of a file, with that stretch's counts."""
+    heads = tallies.groupBy("file_id").agg(
+        F.min(F.when(F.col("records") > 0, F.struct("record_no", "record_text"))).alias("first"),
+        *(F.sum(name).alias(name) for name in ("records", "unclosed_quotes")),
     )
     listed = ["file_id"] if files is None else files.columns
     if files is not None:
@@ -44,12 +51,12 @@ def judge_files(records: DataFrame, files: DataFrame | None = None, delimiter: s
     header = F.regexp_replace("first.record_text", _BYTE_ORDER_MARK, "")
     split = heads.withColumns(
         {
-            "fields": parse_fields(header, EXPORT_CELLS, delimiter),
+            "fields": F.slice(split_fields(header, delimiter), 1, len(EXPORT_HEADERS)),
             "header_fields": F.coalesce(field_count(header, delimiter), F.lit(0)),
             "data_rows": F.greatest(F.col("records") - 1, F.lit(0)),
         }
     )
-    names = F.transform(F.array("fields.*"), lambda name: F.regexp_extract(name, _PADDED_NAME, 2))
+    names = F.transform(F.coalesce("fields", F.array()), lambda name: F.regexp_extract(name, _PADDED_NAME, 2))
     expected = F.lit(EXPORT_HEADERS)
     missing = F.array_except(expected, "names")
     status = (
@@ -66,6 +73,7 @@ def judge_files(records: DataFrame, files: DataFrame | None = None, delimiter: s
         "header_fields",
         missing.alias("missing"),
         "data_rows",
+        "unclosed_quotes",
         F.col("first.record_no").alias("header_no"),
         F.when(F.col("names") != expected, positions).alias("positions"),
     )
@@ -79,21 +87,21 @@ def data_records(records: DataFrame, verdicts: DataFrame, *keep: str) -> DataFra
     return filled.join(broadcast_if_small(accepted), "file_id").where(F.col("record_no") > F.col("header_no"))
 
 
-def ledger_rows(records: DataFrame, verdicts: DataFrame, export_format: ExportFormat = POLISH) -> DataFrame:
-    """One typed row with its ``file_id`` per data record. Short records are padded and long ones cut to 17 fields."""
-    record, delimiter = F.col("record_text"), export_format.delimiter
-    # Only a record with quotes needs the CSV parser, and only a file in an unusual order needs rearranging.
-    parsed = F.when(record.contains('"'), parse_fields(record, EXPORT_CELLS, delimiter))
-    fields = F.when(F.col("parsed").isNull(), F.split(record, re.escape(delimiter))).otherwise(F.array("parsed.*"))
+def record_cells(records: DataFrame, verdicts: DataFrame, delimiter: str = POLISH.delimiter) -> DataFrame:
+    """The ``file_id`` and the 17 untyped cells of each data record. Short records are padded and long ones cut."""
+    # Only a file in an unusual order needs rearranging.
     rearranged = F.transform("positions", lambda position: F.get("fields", position))
-    cells = (F.get("cells", index).alias(name) for index, name in enumerate(CELL_NAMES))
     in_ledger_order = (
         data_records(records, verdicts, "positions")
-        .withColumn("parsed", parsed)
-        .withColumn("fields", fields)
+        .withColumn("fields", split_fields(F.col("record_text"), delimiter))
         .withColumn("cells", F.coalesce(rearranged, "fields"))
     )
-    return parse_cells(in_ledger_order.select("file_id", *cells), export_format)
+    return in_ledger_order.selectExpr("file_id", *(f"get(cells, {at}) AS {name}" for at, name in enumerate(CELL_NAMES)))
+
+
+def ledger_rows(records: DataFrame, verdicts: DataFrame, export_format: ExportFormat = POLISH) -> DataFrame:
+    """One typed row with its ``file_id`` per data record."""
+    return parse_cells(record_cells(records, verdicts, export_format.delimiter), export_format)
 
 
 def ragged_records(records: DataFrame, verdicts: DataFrame, delimiter: str = POLISH.delimiter) -> DataFrame:

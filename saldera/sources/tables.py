@@ -1,8 +1,11 @@
 """The input tables of the named jobs, read by name from a warehouse or from a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saldera import schemas
+from saldera.functions.parsing import DateOrder
+from saldera.sources.cells import POLISH, ExportFormat, parse_cells
 from saldera.storage.warehouse import Warehouse
 
 RAW_NAMESPACE = "raw"
@@ -13,20 +16,41 @@ INPUT_TABLES = {
     "export_records": schemas.EXPORT_RECORDS,
     "chart_of_accounts": schemas.CHART_OF_ACCOUNTS,
     "chart_edits": schemas.CHART_EDITS,
+    "budget": schemas.BUDGET,
 }
+# The number under which a warehouse keeps the export that its raw ledger was loaded from.
+LOADED_EXPORT = 0
 
 Source = Warehouse | str
 """A warehouse with the tables ``raw.<name>``, or a folder with ``<name>.parquet`` files or subfolders."""
 
 
+def raw_table(name: str) -> str:
+    """The warehouse name of an input table."""
+    return f"{RAW_NAMESPACE}.{name}"
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input table, with exactly the columns of its declared schema."""
     schema = INPUT_TABLES[name]
     if isinstance(source, Warehouse):
-        return source.read(f"{RAW_NAMESPACE}.{name}").select(*schema.names)
+        return source.read(raw_table(name)).select(*schema.names)
     return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
 
 
+def format_of(source: Source) -> ExportFormat:
+    """How the records and cells are written: in a warehouse, like the export that it last kept."""
+    noted = isinstance(source, Warehouse) and source.notes(raw_table("ledger_export")).get("format")
+    return ExportFormat(**noted | {"date_order": DateOrder(noted["date_order"])}) if noted else POLISH
+
+
+def read_later_exports(spark: SparkSession, source: Source) -> DataFrame:
+    """The typed lines of the exports that came after the raw ledger."""
+    cells = read_table(spark, source, "ledger_export")
+    later = cells.where(F.col("export_no") != LOADED_EXPORT) if isinstance(source, Warehouse) else cells
+    return parse_cells(later, format_of(source))
+
+
 def target_for(spark: SparkSession, source: Source) -> Warehouse:
     """Where a job stores its tables: in the warehouse it reads, or in a new one, as a folder is only ever read."""
     return source if isinstance(source, Warehouse) else Warehouse.scratch(spark)

@@ -1,5 +1,7 @@
 """Writing the raw ledger back to files in the export format, for auditors or for loading elsewhere."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -7,15 +9,20 @@ from pyspark.sql.types import DecimalType
 from saldera.functions.delimited import first_field
 from saldera.functions.parsing import format_decimal
 from saldera.schemas import EXPORT_HEADERS, LEDGER_COLUMNS, MOMENT, LedgerColumn
+from saldera.session import Tally
 from saldera.sources.cells import POLISH
-from saldera.sources.landing import cut_records, read_pieces
+from saldera.sources.landing import cut_records, read_text_lines
+from saldera.storage.files import Folder
 from saldera.storage.warehouse import Warehouse
 
 LEDGER_EXPORT = "exports.ledger"
 
-_DIALECT = {"header": True, "sep": POLISH.delimiter, "lineSep": "\n", "escape": '"'}
+_CURRENT = "current"
 _WRITE_OPTIONS = {
-    **_DIALECT,
+    "header": True,
+    "sep": POLISH.delimiter,
+    "lineSep": "\n",
+    "escape": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -34,26 +41,32 @@ def export_cells(raw: DataFrame) -> DataFrame:
 
 
 def write_ledger_export(warehouse: Warehouse, raw: DataFrame, records_per_file: int = 50_000) -> DataFrame:
-    """Replace the export with ``raw``, as a folder of files that each start with the header.
+    """Replace the content of the :func:`export_folder` with ``raw``, in files that each start with the header.
 
-    The files are then read back and their records counted against ``raw``. Returns each data record as it stands in the
-    files, with its document number. :func:`export_folder` tells where they are.
+    The files are written aside and take the place of the earlier export when they are complete. That one is kept in a
+    folder beside them. They are then read back and counted against ``raw``. Returns each data record as it stands in
+    the files, with its document number.
     """
-    spark, cells = warehouse.spark, export_cells(raw)
-    warehouse.replace(LEDGER_EXPORT, cells, file_format="csv", maxRecordsPerFile=records_per_file, **_WRITE_OPTIONS)
-    folder = export_folder(warehouse)
-    written = spark.read.csv(folder, cells.schema, multiLine=True, **_DIALECT).count()
-    if written != (expected := raw.count()):
-        raise ExportMismatch(f"Read back {written} records of {expected} from {folder}")
+    home, write_id = Folder(warehouse.spark, warehouse.home(LEDGER_EXPORT)), uuid.uuid4().hex
+    draft, exported = f"draft-{write_id}", Tally(F.count("*"))
+    writer = exported.over(export_cells(raw)).write.options(maxRecordsPerFile=records_per_file, **_WRITE_OPTIONS)
+    writer.csv(f"{home.path}/{draft}")
+    if home.has(_CURRENT):
+        home.rename(_CURRENT, f"before-{write_id}")
+    home.rename(draft, _CURRENT)
+
+    records, tallies = cut_records(read_text_lines(warehouse.spark.read, export_folder(warehouse)))
+    written = tallies.agg(F.sum("records") - F.count_distinct("file_id")).first()[0] or 0
+    if written != (expected := exported.values()[0] or 0):
+        raise ExportMismatch(f"Read back {written} records of {expected} from {export_folder(warehouse)}")
     record = F.col("record_text")
-    data = cut_records(read_pieces(spark.read, folder)).where(record != POLISH.delimiter.join(EXPORT_HEADERS))
+    data = records.where(record != POLISH.delimiter.join(EXPORT_HEADERS))
     return data.select(first_field(record, POLISH.delimiter).alias("document_number"), record)
 
 
 def export_folder(warehouse: Warehouse) -> str:
-    """The folder that holds the files of the latest export, and no others."""
-    (folder,) = warehouse.parts(LEDGER_EXPORT).values()
-    return folder
+    """The one folder that holds the files of the latest export, and no others."""
+    return f"{warehouse.home(LEDGER_EXPORT)}/{_CURRENT}"
 
 
 def _as_text(column: LedgerColumn) -> Column:

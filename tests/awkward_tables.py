@@ -1,6 +1,7 @@
 """Small input tables full of ties, repeats, blanks, nulls and hot keys. All of it is made up, the garbled text too."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 
@@ -80,9 +81,18 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         ],
         chart_of_accounts=[dict(zip(schemas.CHART_OF_ACCOUNTS.names, row, strict=True)) for row in CHART_ROWS],
         chart_edits=[dict(zip(schemas.CHART_EDITS.names, row, strict=True)) for row in edits],
+        budget=[_budget_line(random, line_id) for line_id in range(300)],
     )
 
 
+def _budget_line(random: Random, line_id: int) -> dict:
+    amount, code = random.choice(AMOUNTS), random.choice(["401", "402", "431", "402 ", "700", "999", "", None])
+    planned = [
+        random.choice([2023, 2024, 2025, None]), random.choice([*range(14), None]), code, amount and Decimal(amount)
+    ]
+    return dict(zip(schemas.BUDGET.names, [line_id, *planned], strict=True))
+
+
 def _document_number(random: Random) -> str:
     usual = f"{random.choice('AB')}/{random.randrange(200):0{random.choice([1, 3])}d}"
     return random.choice([usual] * 12 + ["", "A/1", "/7", "A/x", "#;1", f"B/{'9' * 18}", f"B/{'1' * 19}"])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldera.functions.accounts import account_ancestry, parent_account
-from saldera.functions.delimited import field_count, first_field, split_records
+from saldera.functions.delimited import field_count, first_field, leaves_quote_open, split_fields
 from saldera.functions.money import convert, to_grosz
 from saldera.functions.parsing import DateOrder, format_decimal, parse_decimal, parse_timestamp, strip_punctuation
 from saldera.functions.tax_ids import normal_tax_id, tax_id_status
@@ -119,13 +119,21 @@ def test_sub_accounts_resolve_to_their_parents(check):
 def test_quotes_protect_delimiters_and_line_breaks(check):
     check(lambda text: field_count(text, ";"), {"a;;": 3, '"a;b";"c"";d"': 2, 'ż"b;c\\;d': 3, "a": 1})
     check(lambda text: first_field(text, ";"), {"a;b": "a", '"a;""b""";c': 'a;"b"', ";b": ""})
-    check(lambda text: split_records(text, ";"), {'a;"b\nc"\n\n5" disk;e\nf': ['a;"b\nc"', '5" disk;e', "f"]})
+    check(
+        lambda text: split_fields(text, ";"),
+        {
+            'a;"b\nc";;""': ["a", "b\nc", "", ""],
+            '5" disk;"ACME" SA;"open;"x;y"': ['5" disk', '"ACME" SA', '"open', "x;y"],
+            '"\uffff;""";\uffff;': ['\uffff;"', "\uffff", ""],
+        },
+    )
+    check(lambda text: leaves_quote_open(text, ";"), {'a;"b;""': True, '"': True, '"a";5" disk': False, "a": False})
 
 
 def test_very_long_fields_are_read_whole(spark):
     text = F.concat(F.lit('a;"'), F.repeat(F.lit('x"";\n'), 200_000), F.lit('";b'))
-    measured = spark.range(1).select(field_count(text, ";"), F.size(split_records(text, ";"))).toDF("fields", "records")
-    assert tuple(measured.first()) == (3, 1)
+    measures = field_count(text, ";"), F.length(split_fields(text, ";")[1]), leaves_quote_open(text, ";")
+    assert tuple(spark.range(1).select(*measures).toDF("fields", "length", "open").first()) == (3, 800_000, False)
 
 
 def test_text_is_split_into_words_and_trigrams(check):

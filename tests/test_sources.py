@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -16,12 +17,12 @@ from saldera.schemas import EXPORT_HEADERS, RAW_NAMES
 from saldera.session import overriding
 from saldera.sources.cells import ExportFormat
 from saldera.sources.inspection import PARSE_QUARANTINE, quarantine_parse_failures
-from saldera.sources.landing import cut_records, read_pieces
+from saldera.sources.landing import cut_records, read_text_lines
 from saldera.sources.load_log import LOAD_LOG, STEP_FLAGS
 from saldera.sources.loader import RAW_LEDGER, load_exports, refresh_raw_ledger, seed_chart
 from saldera.sources.tables import read_table
 from saldera.sources.writer import export_folder, write_ledger_export
-from tests.support import HEADER, export_record, failing, line, quoted_record, raw_frame, rows, write_export
+from tests.support import HEADER, export_record, failing, line, measuring, quoted_record, raw_frame, rows, write_export
 
 
 def logged(warehouse):
@@ -111,14 +112,68 @@ def test_large_files_are_read_in_splits_whatever_these_cut_through(spark, landin
         (landing / name).write_bytes(content.encode())
 
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-        pieces = read_pieces(spark.read, str(landing), whole_file_bytes=100)
-        assert pieces.select("split_start").distinct().count() > 3
-        records = rows(cut_records(pieces))
+        lines = read_text_lines(spark.read, str(landing))
+        assert lines.select("split_start").distinct().count() > 3
+        records = cut_records(lines).records
+    # Outside the block files would be split differently, which must not matter any more.
+    records = rows(records)
     for name, content in contents.items():
         expected = [quoted_record(cells) for cells in csv.reader(io.StringIO(content), delimiter=";")]
         assert [text for file_id, _, text in records if file_id.endswith(f"/{name}")] == expected
 
 
+@pytest.mark.parametrize("split_bytes", [13, 10**6])
+def test_any_jumble_of_quotes_is_cut_as_by_reading_the_file_in_one_piece(spark, landing, split_bytes):
+    random, field = Random(7), r'(?:"(?:[^"]|"")*+"(?=;|\r?\n|\r?\Z)\r?|[^;\n]*)'
+    contents = [
+        "".join(random.choices(['"', '"', ';"', '";', "\n", "\n", "\r\n", "a", "long" * 5], k=40)) for _ in range(25)
+    ]
+    for number, content in enumerate(contents):
+        (landing / f"{number:02d}").write_bytes(content.encode())
+    with overriding(
+        spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}
+    ):
+        records, tallies = cut_records(read_text_lines(spark.read, str(landing)))
+    expected = [
+        (f"{number:02d}", text)
+        for number, content in enumerate(contents)
+        for record in re.findall(rf"{field}(?:;{field})*", content)
+        if (text := record.removesuffix("\r"))
+    ]
+    assert [(file_id[-2:], text) for file_id, _, text in rows(records)] == expected
+    assert sum(count for (count,) in rows(tallies, "records")) == len(expected)
+
+
+@pytest.mark.parametrize("split_bytes", [150, 10**6])
+def test_broken_quotes_lose_no_row_at_any_split_size_and_are_logged(spark, warehouse, landing, split_bytes):
+    def record(number, written_description):
+        return export_record(f"FV/{number:02d}", "401", "210", "1", opis="?").replace("?", written_description)
+
+    written = [
+        '"never closed', "plain", '"a;b\uffff"', '5" disk', '"two\r\nlines"', '"never closed either', *["x"] * 30
+    ]
+    content = "\r\n".join(["\N{BYTE ORDER MARK}", HEADER, *(record(*numbered) for numbered in enumerate(written)), ""])
+    (landing / "a.csv").write_bytes(content.encode())
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        loaded = rows(load_exports(warehouse, str(landing)), "document_number", "description")
+    assert [text for _, text in loaded] == [*written[:2], "a;b\uffff", written[3], "two\r\nlines", *written[5:]]
+    assert [
+        (entry["status"], entry["rows_read"], entry["unclosed_quotes"]) for entry in logged(warehouse)
+    ] == [("ok", 36, 2)]
+
+
+def test_a_load_shuffles_only_summaries_and_the_records_that_cross_splits(spark, warehouse, landing):
+    random = Random(1)
+    descriptions = ["\n".join(random.randbytes(60).hex() for _ in range(3)) for _ in range(10_000)]
+    write_export(landing / "a.csv", *(export_record("FV/1", "401", "210", "1", opis=text) for text in descriptions))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "500000"}), measuring(
+        spark, "shuffleWriteBytes"
+    ) as shuffled:
+        loaded = load_exports(warehouse, str(landing))
+    assert 0 < sum(shuffled) < 0.01 * (landing / "a.csv").stat().st_size
+    assert rows(loaded, "description") == sorted(zip(descriptions))
+
+
 def test_the_chart_stays_text_and_seeding_twice_doubles_nothing(warehouse, tmp_path):
     path = tmp_path / "chart.csv"
     header = "account_code,account_name,account_category,account_type"
@@ -136,11 +191,12 @@ def test_a_written_export_loads_back_to_the_same_rows(spark, warehouse):
         line("", "", "", None, None, currency="", exchange_rate_raw=None),
     )
     write_ledger_export(warehouse, raw_frame(spark, line("FV/old", "401", "210", 1)))
+    folder = export_folder(warehouse)
     records = write_ledger_export(warehouse, raw, records_per_file=1)
     assert rows(records, "document_number") == [("",), ("#1",), ("#1",)]
-    files = list(Path(export_folder(warehouse)).glob("*.csv"))
+    files = list(Path(folder).glob("*.csv"))
     assert len(files) > 1 and all(file.read_bytes().startswith(f"{HEADER}\n".encode()) for file in files)
-    assert rows(load_exports(warehouse, export_folder(warehouse)), *RAW_NAMES) == rows(raw)
+    assert rows(load_exports(warehouse, folder), *RAW_NAMES) == rows(raw)
 
 
 def test_the_quarantine_holds_each_failing_line_once_even_after_a_rerun(spark, warehouse, awkward_dir):
