@@ -1,73 +1,161 @@
-"""The search that one task runs on a cell of bounded size: which two or three amounts add up to a target."""
+"""The search that one task runs on a cell of bounded size: in how many ways two or three items add up to a target.
+
+The sums of all pairs are sorted once and looked up for every target less every third item, so the work is quadratic.
+Sets are counted, never enumerated: a pair can be used from the day of its later item until its earlier one is too old,
+and a running total over those starts and ends says how many pairs of a sum there are on any day.
+"""
 
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# How many largest amounts are tried in one step, which bounds the memory of a search.
-_STEP = 64
+# About how many pairs and lookups are handled in one step, which bounds the memory of a search.
+_STEP = 200_000
+
+
+class _Lots(NamedTuple):
+    """Lots or targets by ascending amount. Days count from the start of the block, in which all targets lie."""
+
+    amounts: np.ndarray
+    days: np.ndarray
+    sizes: np.ndarray
 
 
 def search_cells(batches: Iterator[pa.RecordBatch], max_age: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """For each target of each cell, the smallest sets that draw on all of the cell's strips."""
+    """For each target and set size, the ``sightings`` in a share of a cell and, if they are few, the lots involved.
+
+    Over all cells a set of two is sighted once, and a set of three once for each member.
+    """
     for batch in batches:
         found = []
-        for group, cell, lots, targets in zip(*batch.select(["group", "cell", "lots", "targets"]).columns, strict=True):
-            amounts, days, sizes, strips = (field.to_numpy() for field in lots.values.flatten())
-            for target in targets.as_py():
-                age = target["day"] - days
-                usable = np.flatnonzero((age >= 0) & (age <= max_age) & (amounts < target["amount"]))
-                if match := _smallest_sets(amounts[usable], sizes[usable], strips[usable], target["amount"], len(cell)):
-                    set_size, count, members = match
-                    parts = [(amounts[lot], days[lot]) for lot in usable[members]]
-                    found.append({"group": group, **target, "set_size": set_size, "set_count": count, "parts": parts})
+        columns = batch.select(["group", "origin", "cell", "share", "shares"]).to_pylist()
+        for place, members in zip(columns, batch["members"], strict=True):
+            group, origin, strips, share, shares = place.values()
+            roles = (_Lots(*(field.to_numpy() for field in own.values.flatten())) for own in members)
+            for (amount, day), set_size, sightings, lots in _Cell(strips, *roles, max_age).search(share, shares):
+                parts = [(own_amount, origin + own_day) for own_amount, own_day in lots]
+                row = group, origin + day, amount, set_size, sightings, parts
+                found.append(dict(zip(schema.names, row, strict=True)))
         yield pa.RecordBatch.from_pylist(found, schema)
 
 
-def _smallest_sets(
-    amounts: np.ndarray, sizes: np.ndarray, strips: np.ndarray, target: int, strip_count: int
-) -> tuple[int, int, np.ndarray] | None:
-    """The size and number of the smallest sets among ascending lots, and which lots form the set if there is one."""
-    if not len(amounts):
-        return None
-    distinct, starts = np.unique(amounts, return_index=True)
-    available, strips = np.add.reduceat(sizes, starts), strips[starts]
-    for find in (_twos, _threes):
-        sets = find(distinct, target)
-        if sets.size and (ways := _ways(sets, available, strips, strip_count)).any():
-            count = ways.sum()
-            return len(sets), count, np.isin(amounts, distinct[sets[:, ways.argmax()]]) & (count == 1)
-    return None
-
-
-def _twos(amounts: np.ndarray, target: int) -> np.ndarray:
-    """The positions a <= b whose amounts add up to ``target``, one column per set."""
-    rest = target - amounts[amounts <= target // 2]
-    partner = amounts[:-1].searchsorted(rest)
-    (hits,) = (amounts[partner] == rest).nonzero()
-    return np.array([hits, partner[hits]])
-
-
-def _threes(amounts: np.ndarray, target: int) -> np.ndarray:
-    """Likewise a <= b <= c. The smallest amount is at most a third of the target and the largest at least a third."""
-    smallest, found = amounts[amounts <= target // 3], [np.empty((3, 0), int)]
-    for first in range(amounts.searchsorted(target // 3), len(amounts), _STEP):
-        largest = amounts[first : first + _STEP]
-        rest = target - largest[:, None] - smallest[smallest <= (target - largest[0]) // 2]
-        middle = amounts[:-1].searchsorted(rest)
-        row, a = (amounts[middle] == rest).nonzero()
-        b, c = middle[row, a], first + row
-        found.append(np.array([a, b, c])[:, (a <= b) & (b <= c)])
-    return np.hstack(found)
-
-
-def _ways(sets: np.ndarray, available: np.ndarray, strips: np.ndarray, strip_count: int) -> np.ndarray:
-    """In how many ways each set of amounts can be picked. One that leaves out a strip is another cell's and gets 0."""
-    ways, strips_used = 1, 0
-    for position, member in enumerate(sets):
-        earlier = sets[:position]
-        taken = (earlier == member).sum(axis=0)
-        ways = ways * (available[member] - taken).astype(object) // (taken + 1)
-        strips_used += (strips[earlier] != strips[member]).all(axis=0)
-    return ways * (strips_used == strip_count)
+class _Cell(NamedTuple):
+    """Pairs take an item from ``one`` and from ``other``. ``strips`` tell which of the lots are the same."""
+
+    strips: list[int]
+    one: _Lots
+    other: _Lots
+    third: _Lots
+    targets: _Lots
+    max_age: int
+
+    def search(self, share: int, shares: int) -> Iterator[tuple]:
+        """Each target with a set size, its sightings and the lots that they tell of."""
+        # Counts that might not fit 64 bits are kept as Python integers.
+        items = max(int(lots.sizes.sum()) for lots in (self.one, self.other, self.third))
+        twos, threes = np.zeros((2, len(self.targets.amounts)), np.int64 if items**3 < 2**63 else object)
+        thirds = [[] for _ in twos]
+        for low, high in self._sum_ranges(share, shares):
+            pairs_of = self._pair_counts(low, high)
+            if self.strips[2] == self.strips[0]:
+                whole = slice(*self.targets.amounts.searchsorted([low, high]))
+                twos[whole] = pairs_of(self.targets.amounts[whole], self.targets.days[whole])
+            target, lot, sightings = self._sightings_of_three(pairs_of, low, high, threes.dtype)
+            np.add.at(threes, target, sightings)
+            for hit in np.flatnonzero(threes[target] <= 3):
+                thirds[target[hit]].append(lot[hit])
+
+        for target in np.flatnonzero(twos + threes):
+            (own,) = _described(self.targets, [target])
+            if twos[target]:
+                yield own, 2, int(twos[target]), self._pair_adding_up_to(*own) if twos[target] == 1 else []
+            else:
+                yield own, 3, int(threes[target]), _described(self.third, thirds[target])
+
+    def _sum_ranges(self, share: int, shares: int) -> Iterator[tuple[int, int]]:
+        """Halve the range of pair sums until each piece is one step, and give those that start in this share's work."""
+
+        def work_below(limit: int) -> int:
+            return int(self._partners_below(limit).sum() - self._thirds_leaving(limit).sum())
+
+        end = int(self.targets.amounts[-1]) + 1
+        done, total = work_below(1), work_below(end)
+        first, last = (done + (total - done + 1) * number // shares for number in (share, share + 1))
+        step, pending = _STEP + 4 * (len(self.one.amounts) + len(self.targets.amounts)), [(1, end, done, total)]
+        while pending:
+            low, high, before, after = pending.pop()
+            if high - low == 1 or (after - before <= step and (high - low) * (self.max_age + 2) < 2**63):
+                yield from [(low, high)] if first <= before < min(last, after) else []
+            elif before < last and after > max(first, before):
+                middle = (low + high) // 2
+                between = work_below(middle)
+                pending += [(low, middle, before, between), (middle, high, between, after)]
+
+    def _partners_below(self, limit: int) -> np.ndarray:
+        """Where the partners of each lot of ``one`` reach the sum ``limit``. In its own strip they start at itself."""
+        ends = self.other.amounts.searchsorted(limit - self.one.amounts)
+        return np.maximum(ends, np.arange(len(ends))) if self.strips[0] == self.strips[1] else ends
+
+    def _thirds_leaving(self, rest: int) -> np.ndarray:
+        """For each target, how many of the third lots leave at least ``rest`` of it."""
+        return self.third.amounts.searchsorted(self.targets.amounts - rest, "right")
+
+    def _pair_counts(self, low: int, high: int):
+        """A function of sums in this range and of days: the number of pairs of items that have the sum on the day."""
+        a, b = _spans(self._partners_below(low), self._partners_below(high))
+        is_same_lot = (a == b) & (self.strips[0] == self.strips[1])
+        ways = self.one.sizes[a] * (self.other.sizes[b] - is_same_lot) >> is_same_lot
+        above_low, days = self.one.amounts[a] - low + self.other.amounts[b], (self.one.days[a], self.other.days[b])
+        counts = self._counts_by_day(above_low, np.maximum(*days), np.minimum(*days), ways)
+        return lambda sums, on: counts(sums - low, on)
+
+    def _counts_by_day(self, keys: np.ndarray, newest: np.ndarray, oldest: np.ndarray, ways: np.ndarray):
+        since, until, span = np.maximum(newest, 0), np.minimum(oldest, 0) + self.max_age + 1, self.max_age + 2
+        usable = np.tile(since < until, 2)
+        events = np.concatenate((keys * span + since, keys * span + until))[usable]
+        order = np.argsort(events)
+        events, running = events[order], np.append(0, np.cumsum(np.concatenate((ways, -ways))[usable][order]))
+        return lambda sought, on: running[events.searchsorted(sought * span + on, "right")]
+
+    def _pairs_with(self, own: np.ndarray, lots: _Lots, sums: np.ndarray | int, days: np.ndarray | int) -> np.ndarray:
+        """For an item of each ``own`` amount, how many other items of ``lots`` bring it to its sum on its day."""
+        number, rest = partial(np.searchsorted, lots.amounts[:-1]), sums - own
+        counts, places = self._counts_by_day(number(lots.amounts), lots.days, lots.days, lots.sizes), number(rest)
+        is_itself = (rest == own) & (self.strips[0] == self.strips[1])
+        return counts(places, days) * (lots.amounts[places] == rest) - is_itself
+
+    def _sightings_of_three(self, pairs_of, low: int, high: int, kind: np.dtype) -> tuple[np.ndarray, ...]:
+        """The targets and third lots that pairs in this range complete, and in how many ways."""
+        target, lot = _spans(self._thirds_leaving(high), self._thirds_leaving(low))
+        age = self.targets.days[target] - self.third.days[lot]
+        is_recent = (age >= 0) & (age <= self.max_age)
+        target, lot = target[is_recent], lot[is_recent]
+        pairs = pairs_of(self.targets.amounts[target] - self.third.amounts[lot], self.targets.days[target])
+        target, lot, pairs = target[pairs > 0], lot[pairs > 0], pairs[pairs > 0]
+        if len(pairs) and self.strips[2] in self.strips[:2]:
+            # A pair that holds the third item itself does not count.
+            own, partners = self.third.amounts[lot], self.other if self.strips[2] == self.strips[0] else self.one
+            pairs -= self._pairs_with(own, partners, self.targets.amounts[target] - own, self.targets.days[target])
+        return target[pairs > 0], lot[pairs > 0], (pairs.astype(kind) * self.third.sizes[lot].astype(kind))[pairs > 0]
+
+    def _pair_adding_up_to(self, amount: int, day: int) -> list[tuple[int, int]]:
+        """The lots of the only such pair."""
+        found = []
+        for own, partners in ((self.one, self.other), (self.other, self.one)):
+            others, age = self._pairs_with(own.amounts, partners, amount, day), day - own.days
+            found += _described(own, np.flatnonzero((others > 0) & (age >= 0) & (age <= self.max_age)))
+        return found
+
+
+def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number from each start to its end: which span it is from, and the number."""
+    lengths = ends - starts
+    spans = np.repeat(np.arange(len(starts)), lengths)
+    return spans, np.arange(len(spans)) + (ends - np.cumsum(lengths))[spans]
+
+
+def _described(lots: _Lots, chosen) -> list[tuple[int, int]]:
+    return [(int(lots.amounts[lot]), int(lots.days[lot])) for lot in chosen]

@@ -1,10 +1,10 @@
 """Finding the one to three recent items of a group whose amounts add up to a target.
 
-Items of one group, day and amount form a *lot* and are counted, never enumerated. Sets of one are an equi-join. For
-the targets that remain, time is cut into blocks, and each block's lots are dealt into *strips* of bounded size; most
-blocks need only one. A set draws on at most three strips, so every choice of up to three makes a *cell* that a task can
-search on its own. No task holds a large group whole and no pairs of items are shuffled, but the work still grows with
-the targets of a block times the square of its lots.
+Items of one group, day and amount form a *lot* and are counted, never enumerated. Sets of one are an equi-join. For the
+targets that remain, time is cut into blocks, and each block's lots and targets are dealt into *strips* of bounded size;
+all but huge blocks need only one. Two strips for a pair, one for a third item and one for the targets make a *cell*,
+which is searched in quadratic time. A large cell is shared out among tasks by the pairs' sums. No task holds a group
+beyond a strip's size whole, and no pairs of items are shuffled.
 """
 
 from functools import partial
@@ -22,14 +22,17 @@ from saldera.storage.scratch import materialize
 # Ship the helper with its tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(small_sums)
 
-STRIP_LOTS = 5000
-CELL_TARGETS = 100
+STRIP_LOTS = 200_000
+# About how many pairs and lookups make a share of a cell.
+SHARE_WORK = 8_000_000
 
 _TARGET = ["group", "day", "amount"]
 _BLOCK = ["group", "block"]
 
 
-def smallest_sums(targets: DataFrame, items: DataFrame, max_age: int, strip_lots: int = STRIP_LOTS) -> DataFrame:
+def smallest_sums(
+    targets: DataFrame, items: DataFrame, max_age: int, strip_lots: int = STRIP_LOTS, share_work: int = SHARE_WORK
+) -> DataFrame:
     """Each distinct target that some items of its group, 0 to ``max_age`` days older, add up to.
 
     Both inputs have ``group``, a day number ``day`` and a positive whole ``amount``. The result adds the smallest
@@ -41,12 +44,15 @@ def smallest_sums(targets: DataFrame, items: DataFrame, max_age: int, strip_lots
     lots = lots.withColumn("block", F.explode(F.array(block, block + 1)))
     tried = materialize(_sets_of_one(targets.select(*_TARGET, block.alias("block")).distinct(), lots, max_age))
 
-    cells = _cells(tried.where(F.col("set_count").isNull()).select(*_TARGET, block.alias("block")), lots, strip_lots)
-    search = partial(small_sums.search_cells, max_age=max_age, schema=to_arrow_schema(tried.schema))
+    remaining = tried.where(F.col("set_count").isNull()).select(*_TARGET, block.alias("block"))
+    cells = _cells(remaining, lots, max_age + 1, strip_lots, share_work)
+    found = tried.select(*_TARGET, "set_size", F.col("set_count").cast("decimal(38,0)").alias("sightings"), "parts")
+    search = partial(small_sums.search_cells, max_age=max_age, schema=to_arrow_schema(found.schema))
+    set_count = F.call_function("div", F.sum("sightings"), F.when(F.col("set_size") == 3, 3).otherwise(1))
     larger = (
-        cells.mapInArrow(search, tried.schema)
+        cells.mapInArrow(search, found.schema)
         .groupBy(*_TARGET, "set_size")
-        .agg(F.sum("set_count").alias("set_count"), F.min("parts").alias("parts"))
+        .agg(set_count.alias("set_count"), F.array_distinct(F.flatten(F.collect_list("parts"))).alias("parts"))
         .groupBy(*_TARGET)
         .agg(F.min(F.struct("set_size", "set_count", "parts")).alias("smallest"))
     )
@@ -65,33 +71,36 @@ def _sets_of_one(targets: DataFrame, lots: DataFrame, max_age: int) -> DataFrame
     )
 
 
-def _cells(targets: DataFrame, lots: DataFrame, strip_lots: int) -> DataFrame:
-    """One row per cell and share of its block's targets, with the cell's ascending ``lots`` and those ``targets``."""
-    members, is_lot = lots.unionByName(targets, allowMissingColumns=True), F.col("size").isNotNull()
-    layouts = members.groupBy(*_BLOCK).agg(
-        F.ceil(F.count_if(is_lot) / strip_lots).alias("strips"),
-        F.ceil(F.count_if(~is_lot) / CELL_TARGETS).alias("shares"),
-    )
-    strips, shares, a, b, c = map(F.col, ("strips", "shares", "a", "b", "c"))
+def _cells(targets: DataFrame, lots: DataFrame, block_days: int, strip_lots: int, share_work: int) -> DataFrame:
+    """One row per share of a cell, with the numbers of its four strips and their ``members`` by ascending amount."""
+    rows, is_lot = lots.unionByName(targets, allowMissingColumns=True), F.col("size").isNotNull()
+    lot_count, target_count = F.count_if(is_lot), F.count_if(~is_lot)
+    strip_count = F.ceil(F.greatest(lot_count, target_count) / strip_lots)
+    work = (lot_count / strip_count) * ((lot_count + target_count) / strip_count) * F.signum(target_count)
+    layouts = rows.groupBy(*_BLOCK).agg(strip_count.alias("strips"), F.ceil(work / share_work).alias("shares"))
+
+    strips, shares, role, cell = map(F.col, ("strips", "shares", "role", "cell"))
+    origin = F.col("block") * block_days
+    member = F.struct("amount", (F.col("day") - origin).alias("day"), F.coalesce("size", F.lit(1)).alias("size"))
 
-    def each_from(first: Column, end: Column) -> Column:
-        return F.explode(F.sequence(first, end - 1))
+    def each_below(end: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), end - 1))
 
-    strip, own_share = F.pmod(F.xxhash64("amount"), strips), F.pmod(F.xxhash64("day", "amount"), shares)
+    # A strip takes each of its roles in turn, and a number in base ``strips`` fills the other three.
+    others = F.array(*(F.floor(F.col("others") / strips**place) % strips for place in range(3)))
     dealt = (
-        lookup_join(members, layouts.where((strips > 0) & (shares > 0)), _BLOCK)
-        .withColumn("a", each_from(F.lit(0), strips))
-        .withColumn("b", each_from(a, strips))
-        # Strips x < y are listed as (x, y, y), and not again as (x, x, y).
-        .withColumn("c", each_from(b, F.when(a == b, b + 1).otherwise(strips)))
-        .where(~is_lot | strip.isin(a, b, c))
-        .withColumn("share", F.explode(F.when(is_lot, F.sequence(F.lit(0), shares - 1)).otherwise(F.array(own_share))))
+        lookup_join(rows, layouts.where(shares > 0), _BLOCK)
+        .groupBy(*_BLOCK, strips, shares, is_lot.alias("is_lot"), F.pmod(F.xxhash64("amount"), strips).alias("strip"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .withColumn("role", F.explode(F.when(F.col("is_lot"), F.lit([0, 1, 2])).otherwise(F.lit([3]))))
+        .withColumn("others", each_below(strips * strips * strips))
+        .withColumn("cell", F.array_insert(others, role + 1, F.col("strip")))
+        .where(cell[0] <= cell[1])
+        .withColumn("share", each_below(shares))
     )
-    place = [*_BLOCK, a, b, c, "share"]
+    place = [*_BLOCK, cell, "share"]
     # A fixed number of partitions, because adaptive execution would merge cells by their bytes and not by their work.
     spread = dealt.repartition(shuffle_partitions(lots.sparkSession), *place)
-    return spread.groupBy(*place).agg(
-        F.array_distinct(F.array(a, b, c)).alias("cell"),
-        F.sort_array(F.collect_list(F.when(is_lot, F.struct("amount", "day", "size", strip)))).alias("lots"),
-        F.collect_list(F.when(~is_lot, F.struct("day", "amount"))).alias("targets"),
-    )
+    by_role = F.sort_array(F.collect_list(F.struct(role, "members")))["members"]
+    cells = spread.groupBy(*place, shares).agg(by_role.alias("members"))
+    return cells.where(F.size("members") == 4).withColumn("origin", origin)

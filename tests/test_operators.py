@@ -168,8 +168,12 @@ def test_similar_sets_misses_no_pair(spark, threshold, pairs_per_entry):
     assert rows(similar_sets(frame, Decimal(threshold), pairs_per_entry)) == expected
 
 
-@pytest.mark.parametrize("strip_lots", [1000, 5], ids=["one_strip", "many_strips"])
-def test_smallest_sums_equal_trying_every_set(spark, strip_lots):
+@pytest.mark.parametrize(
+    ("strip_lots", "share_work"), [(1000, 10**6), (1000, 300), (40, 10**6)], ids=[
+        "one_strip", "shared_out", "many_strips"
+    ]
+)
+def test_smallest_sums_equal_trying_every_set(spark, strip_lots, share_work):
     random = Random(4)
     amounts = (random.choice([1, 7, 40]) * random.randint(1, 6) for _ in range(60))
     items = [(random.choice("ab"), random.randrange(-9, 12), amount) for amount in amounts]
@@ -183,6 +187,6 @@ def test_smallest_sums_equal_trying_every_set(spark, strip_lots):
                 expected[group, day, amount] = (set_size, len(sets), len(sets) == 1 and set(sets[0]))
 
     frames = (small_frame(spark, listed, "group string, day int, amount bigint") for listed in (targets, items))
-    found = smallest_sums(*frames, max_age=9, strip_lots=strip_lots).collect()
+    found = smallest_sums(*frames, max_age=9, strip_lots=strip_lots, share_work=share_work).collect()
     assert len(found) == len(expected)
     assert {row[:3]: (row.set_size, row.set_count, row.set_count == 1 and set(row.parts)) for row in found} == expected
