@@ -8,26 +8,22 @@ from saldera import schemas
 from saldera.conventions import TOLERANCE
 from saldera.reports.general_ledger import side_totals
 from saldera.sources.cells import POLISH, ExportFormat, parse_cells
-from saldera.sources.landing import WHOLE_FILE_BYTES, cut_records, read_pieces
-from saldera.sources.load_log import log_empty_files, log_load
+from saldera.sources.landing import cut_records, read_text_lines
+from saldera.sources.load_log import LOAD_LOG, log_empty_files, log_load
 from saldera.sources.loader import RAW_LEDGER
-from saldera.sources.records import judge_files, ledger_rows
+from saldera.sources.records import judge_tallies, ledger_rows
 from saldera.sources.tables import RAW_NAMESPACE
 from saldera.storage.files import Folder
 from saldera.storage.keyed import KeyedTable
 from saldera.storage.warehouse import Warehouse
-from saldera.streaming.runtime import BATCH_BYTES, GROWING_STATE, start, upsert_batch
+from saldera.streaming.runtime import BATCH_BYTES, GROWING_STATE, batch_part, merge_earlier_batches, start, upsert_batch
 
 DISTINCT_LINES = "live.distinct_export_lines"
 LATEST_DOCUMENTS = "live.latest_documents"
 
 
 def stream_load_exports(
-    folder: str,
-    warehouse: Warehouse,
-    interval: str | None = None,
-    export_format: ExportFormat = POLISH,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    folder: str, warehouse: Warehouse, interval: str | None = None, export_format: ExportFormat = POLISH
 ) -> StreamingQuery:
     """Append each acceptable file that arrives in ``folder`` to the raw table exactly once, and log every file.
 
@@ -37,15 +33,17 @@ def stream_load_exports(
     warehouse.ensure_namespace(RAW_NAMESPACE)
     log_empty_files(warehouse, Folder(warehouse.spark, folder).empty_files())
 
-    def store(pieces: DataFrame, batch_id: int) -> None:
-        records = cut_records(pieces, export_format.delimiter)
-        verdicts = judge_files(records, delimiter=export_format.delimiter)
-        rows = warehouse.append(RAW_LEDGER, ledger_rows(records, verdicts, export_format), f"batch-{batch_id}")
-        log_load(warehouse, verdicts, rows, f"batch-{batch_id}")
+    def store(lines: DataFrame, batch_id: int) -> None:
+        records, tallies = cut_records(lines, export_format.delimiter)
+        verdicts = judge_tallies(tallies, delimiter=export_format.delimiter)
+        rows = warehouse.append(RAW_LEDGER, ledger_rows(records, verdicts, export_format), batch_part(batch_id))
+        log_load(warehouse, verdicts, rows, batch_part(batch_id))
+        for table in (RAW_LEDGER, LOAD_LOG):
+            merge_earlier_batches(warehouse, table, batch_id)
 
     reader = warehouse.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
     schema = f"file_id string, {schemas.RAW_LEDGER.toDDL()}"
-    return start(read_pieces(reader, folder, whole_file_bytes), warehouse, RAW_LEDGER, store, interval, schema=schema)
+    return start(read_text_lines(reader, folder), warehouse, RAW_LEDGER, store, interval, schema=schema)
 
 
 def stream_drop_resent_lines(cells: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -58,7 +56,8 @@ def stream_drop_resent_lines(cells: DataFrame, warehouse: Warehouse, interval: s
     unseen = lines.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(DISTINCT_LINES, batch, f"batch-{batch_id}")
+        warehouse.append(DISTINCT_LINES, batch, batch_part(batch_id))
+        merge_earlier_batches(warehouse, DISTINCT_LINES, batch_id)
 
     return start(unseen, warehouse, DISTINCT_LINES, store, interval, state=GROWING_STATE)
 

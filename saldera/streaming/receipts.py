@@ -1,7 +1,8 @@
 """Matching sales invoices with the bank receipts that quote them, whichever arrives first.
 
 An outer join of two streams reports an unpaid invoice only behind a watermark, and a watermark drops late rows. So the
-stream stores what it has seen, and each batch matches again just the invoices that it could affect.
+stream stores what it has seen by month, and each batch matches again just the invoices that it could affect, reading
+only the months within reach of its own rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,18 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldera.conventions import BANK, RECEIVABLES_PREFIX, SALE
+from saldera.functions.periods import month_label, month_of
 from saldera.functions.text import words
-from saldera.operators.joins import lookup_join
+from saldera.operators.joins import lookup_join, tiled_join
 from saldera.staging.ledger import dated, journal_lines
 from saldera.storage.keyed import KeyedTable
+from saldera.storage.scratch import temporary_tables
 from saldera.storage.warehouse import Warehouse
-from saldera.streaming.runtime import start
+from saldera.streaming.runtime import batch_part, merge_earlier_batches, start
 
 SEEN_ITEMS = "live.receivable_items"
 RECEIPT_MATCHES = "live.receipt_matches"
 MAX_DAYS = 60
 
 _KEY = ["customer_account", "invoice_number"]
+_DETAILS = ["document", "date", "amount"]
 _SCHEMA = """
     customer_account string, invoice_number string,
     invoice_document string, invoice_date date, invoice_amount decimal(18,4),
@@ -46,18 +50,22 @@ def receivable_items(lines: DataFrame) -> DataFrame:
     )
 
 
-def match_receipts(invoices: DataFrame, receipts: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
-    """Each invoice item with every receipt item that quotes it within ``max_days``, or with nulls if none does."""
+def receipts_in_time(invoices: DataFrame, receipts: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
+    """Each receipt item once for every ``invoice_date`` within ``max_days`` before it on which its number was issued.
 
-    def details(side: str) -> list[Column]:
-        return [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in ("document", "date", "amount")]
+    It only meets the days of its own and the previous block of that length, however often the number was reused.
+    """
+    block = F.floor(F.unix_date("date") / (max_days + 1))
+    days = invoices.select(*_KEY, F.explode(F.array(block, block + 1)), "date").toDF(*_KEY, "block", "invoice_date")
+    met = lookup_join(receipts.withColumn("block", block), days.distinct(), [*_KEY, "block"])
+    in_time = met.where(F.datediff("date", "invoice_date").between(0, max_days))
+    return in_time.select(*_KEY, "invoice_date", *_details("receipt"))
 
-    # Everyday words of a large customer's receipts are hot keys, and the right side of an outer join is never split.
-    quoting = lookup_join(receipts, invoices.select(*_KEY).distinct(), _KEY, "left_semi")
-    same_key = [F.col(f"invoice.{key}") == F.col(f"receipt.{key}") for key in _KEY]
-    in_time = F.datediff("receipt.date", "invoice.date").between(0, max_days)
-    pairs = lookup_join(invoices.alias("invoice"), quoting.alias("receipt"), [*same_key, in_time], "left")
-    return pairs.select(*(f"invoice.{key}" for key in _KEY), *details("invoice"), *details("receipt"))
+
+def match_receipts(invoices: DataFrame, in_time: DataFrame) -> DataFrame:
+    """Each invoice item with all its :func:`receipts_in_time`, or with nulls. The pairs of a hot number are tiled."""
+    pairs = tiled_join(invoices.select(*_KEY, *_details("invoice")), in_time, [*_KEY, "invoice_date"], "left")
+    return pairs.select(*_KEY, *(f"{side}_{name}" for side in ("invoice", "receipt") for name in _DETAILS))
 
 
 def stream_match_receipts(
@@ -66,16 +74,16 @@ def stream_match_receipts(
     """Keep the table of matched and unpaid invoice lines current."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = warehouse.append(SEEN_ITEMS, batch, f"batch-{batch_id}")
-        earliest, latest = map(F.lit, arrived.agg(F.min("date"), F.max("date")).first())
         day, is_invoice = F.col("date"), F.col("is_invoice")
-        # The date bounds reach the Parquet scan, which skips the history that is out of reach.
-        in_reach = day.between(F.date_sub(earliest, max_days), F.date_add(latest, max_days))
-        nearby = warehouse.read(SEEN_ITEMS).where(in_reach)
-        invoices = nearby.where(is_invoice & (day <= latest))
-        affected = lookup_join(invoices, arrived.select(*_KEY).distinct(), _KEY, "left_semi")
-        matches = match_receipts(affected, nearby.where(~is_invoice), max_days)
-        _matches(warehouse).upsert(matches.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        part_of = F.concat_ws("_", month_label(day), F.lit(batch_part(batch_id)))
+        arrived = warehouse.read(SEEN_ITEMS, warehouse.replace_parts(SEEN_ITEMS, batch, part_of))
+        with temporary_tables(warehouse.spark) as keep:
+            earlier = _seen_around(warehouse, arrived, -max_days, 0).where(is_invoice)
+            affected = keep(lookup_join(earlier, arrived.select(*_KEY).distinct(), _KEY, "left_semi"))
+            receipts = _seen_around(warehouse, affected, 0, max_days).where(~is_invoice)
+            matches = match_receipts(affected, keep(receipts_in_time(affected, receipts, max_days)))
+            _matches(warehouse).upsert(matches.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        merge_earlier_batches(warehouse, SEEN_ITEMS, batch_id)
 
     return start(receivable_items(journal_lines(raw)), warehouse, RECEIPT_MATCHES, store, interval, schema=_SCHEMA)
 
@@ -85,5 +93,20 @@ def read_receipt_matches(warehouse: Warehouse) -> DataFrame:
     return _matches(warehouse).read().drop("batch_id")
 
 
+def _seen_around(warehouse: Warehouse, items: DataFrame, from_days: int, to_days: int) -> DataFrame:
+    """The stored items of the months that lie so many days from the date of one of ``items``."""
+    first, last = (month_of(F.date_add("date", days)) for days in (from_days, to_days))
+    reach = F.sequence(first, last, F.make_ym_interval(months=F.lit(1)))
+    # One row per calendar month.
+    in_reach = items.select("date").distinct().select(F.explode(F.transform(reach, month_label))).distinct()
+    months = {month for (month,) in in_reach.collect()}
+    parts = [part for part in warehouse.parts(SEEN_ITEMS) if part.partition("_")[0] in months]
+    return warehouse.read(SEEN_ITEMS, parts)
+
+
+def _details(side: str) -> list[Column]:
+    return [F.col(name).alias(f"{side}_{name}") for name in _DETAILS]
+
+
 def _matches(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, RECEIPT_MATCHES, [*_KEY, "invoice_date"], revision="batch_id")

@@ -1,5 +1,7 @@
 """Sources, sinks and start-up shared by the streaming jobs."""
 
+import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from saldera.session import overriding
+from saldera.storage.compaction import merge_parts, parts_worth_merging
 from saldera.storage.keyed import KeyedTable
 from saldera.storage.warehouse import Warehouse
 
 # A backlog is worked off in batches of about this size, so that a failure repeats little.
 BATCH_BYTES = 64 * 1024**3
+# So often the parts that batches have appended are merged, unless they have reached this size.
+MERGE_EVERY_BATCHES, FULL_PART_BYTES = 16, 1024**3
 
 # State with one row per month needs a single store. Lines are still summed in parallel before they reach it.
 MONTHLY_STATE = {"spark.sql.shuffle.partitions": "1"}
@@ -60,6 +65,29 @@ def start(
         )
 
 
+def batch_part(batch_id: int) -> str:
+    """The name under which a batch appends to a table, so that a replay replaces its rows."""
+    return f"batch-{batch_id}"
+
+
+def merge_earlier_batches(warehouse: Warehouse, table: str, batch_id: int) -> None:
+    """Now and then merge the small parts of an append-only table, so that their number does not grow with the batches.
+
+    A part may be named ``<section>_<batch>``, and sections are kept apart. The parts of this batch stay as they are,
+    because it can still be replayed.
+    """
+    if not batch_id or batch_id % MERGE_EVERY_BATCHES:
+        return
+    sections = defaultdict(list)
+    for part in warehouse.parts(table):
+        section, mark, batch = part.rpartition("_")
+        if batch != batch_part(batch_id):
+            sections[section + mark].append(part)
+    for section, parts in sections.items():
+        merged = parts_worth_merging(warehouse, table, parts, FULL_PART_BYTES)
+        merge_parts(warehouse, table, merged, f"{section}merged-{uuid.uuid4().hex}")
+
+
 def upsert_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert the changed rows of a stateful query, once."""
     if not table.upsert(batch, batch_id):

@@ -5,11 +5,13 @@ lines are first summed into clock slots no longer than the pause, within which n
 user is bounded by the calendar.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldera.functions.money import total
+from saldera.functions.periods import month_label
+from saldera.storage.scratch import materialize
 from saldera.storage.warehouse import Warehouse
 from saldera.streaming.runtime import start
 
@@ -61,15 +63,29 @@ def join_spans(spans: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFram
 def stream_entry_sessions(
     raw: DataFrame, warehouse: Warehouse, interval: str | None = None, pause_minutes: int = PAUSE_MINUTES
 ) -> StreamingQuery:
-    """Keep the table of sessions current. A late line may extend an old session or join two into one."""
+    """Keep the table of sessions current. A late line may extend an old session or join two into one.
+
+    Sessions are stored in parts named after their first and last month. A batch reads and replaces only the parts that
+    cover a month within a pause of its own lines.
+    """
+    begins, ends, pause = F.col("session_start"), F.col("session_end"), F.make_dt_interval(mins=F.lit(pause_minutes))
+    part_of = F.concat_ws("_", _month(begins), _month(ends))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if warehouse.notes(ENTRY_SESSIONS).get("batch_id") == batch_id:
             return
-        spans = busy_spans(batch, pause_minutes)
-        if warehouse.exists(ENTRY_SESSIONS):
-            spans = spans.union(warehouse.read(ENTRY_SESSIONS))
-        warehouse.replace(ENTRY_SESSIONS, join_spans(spans, pause_minutes), {"batch_id": batch_id})
+        arrived = materialize(busy_spans(batch, pause_minutes))
+        # One row per calendar month.
+        months = arrived.select(F.explode(F.array(_month(begins - pause), _month(ends + pause)))).distinct().collect()
+        spans = {part: part.split("_") for part in warehouse.parts(ENTRY_SESSIONS)}
+        touched = [part for part, (first, last) in spans.items() if any(first <= month <= last for (month,) in months)]
+        sessions = join_spans(arrived.union(warehouse.read(ENTRY_SESSIONS, touched)), pause_minutes)
+        by_month = sessions.withColumn("part", part_of).hint("rebalance", "part").drop("part")
+        warehouse.replace_parts(ENTRY_SESSIONS, by_month, part_of, touched, lambda written: {"batch_id": batch_id})
 
     needed = raw.select("entered_by", "entered_at_raw", "amount_pln_raw")
     return start(needed, warehouse, ENTRY_SESSIONS, store, interval, schema=_SCHEMA)
+
+
+def _month(moment: Column) -> Column:
+    return month_label(moment.cast("date"))

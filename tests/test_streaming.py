@@ -7,15 +7,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from saldera import schemas
 from saldera.session import small_frame
 from saldera.sources.load_log import LOAD_LOG
 from saldera.sources.loader import RAW_LEDGER
 from saldera.storage.warehouse import Warehouse
-from saldera.streaming import exports, receipts, sessions, totals
+from saldera.streaming import exports, receipts, runtime, sessions, totals
 from saldera.streaming.runtime import read_parquet_stream
-from tests.support import chart_frame, export_record, line, raw_frame, rows, write_export
+from tests.support import chart_frame, export_record, line, lines_frame, raw_frame, rows, write_export
 
 
 class DiesAfterStoring(Warehouse):
@@ -52,7 +53,7 @@ def cells_frame(spark, *cells):
 
 
 def test_arriving_files_are_loaded_and_logged_exactly_once(warehouse, landing):
-    watch = partial(exports.stream_load_exports, str(landing), whole_file_bytes=500)
+    watch = partial(exports.stream_load_exports, str(landing))
     record = export_record("FV/1", "401", "210", "1,5", opis="two\nlines")
     write_export(landing / "small.csv", record)
     write_export(landing / "narrow.csv", record, header="Nr_dok")
@@ -157,3 +158,47 @@ def test_receipts_match_whether_they_arrive_before_or_after_the_invoice(spark, w
     deliver(receipts.stream_match_receipts, raw_frame(spark, line("PK/1", "401", "210", 1)))
     matches = rows(receipts.read_receipt_matches(warehouse), "invoice_number", "receipt_document")
     assert matches == [("A", "WB/2"), ("B", "WB/1"), ("C", None)]
+
+
+def test_a_batch_of_entries_replaces_only_the_months_it_touches(spark, warehouse, deliver):
+    def enter(*times):
+        entries = (line("PK/1", "401", "210", 1, entered_at_raw=time) for time in times)
+        deliver(sessions.stream_entry_sessions, raw_frame(spark, *entries))
+        return warehouse.parts(sessions.ENTRY_SESSIONS)
+
+    first = enter("2023-06-05 10:00", "2024-01-31 23:40", "2024-02-01 00:50")
+    assert enter("2024-02-01 00:10").keys() == {"2023-06_2023-06", "2024-01_2024-02", "2024-02_2024-02"}
+    assert dict(enter("2024-02-01 00:35").items() & first.items()).keys() == {"2023-06_2023-06"}
+    assert rows(warehouse.read(sessions.ENTRY_SESSIONS), "line_count") == [(1,), (4,)]
+
+
+def test_a_late_receipt_reads_only_the_months_in_its_reach(spark, warehouse, deliver, monkeypatch):
+    days = ["2022-01-20", "2023-01-20", "2024-01-20"]
+    invoices = (line("FS/1", "200-KLIENT-1", "700", 10, day, invoice_number="A") for day in days)
+    deliver(receipts.stream_match_receipts, raw_frame(spark, *invoices))
+
+    wanted, read = [], warehouse.read
+    monkeypatch.setattr(warehouse, "read", lambda name, parts=None: wanted.append(parts) or read(name, parts))
+    paid = (line(f"WB/{day}", "131", "200-KLIENT-1", 10, day, description="A") for day in ("2022-03-01", days[2]))
+    deliver(receipts.stream_match_receipts, raw_frame(spark, *paid))
+    assert {part[:7] for parts in wanted for part in parts if "batch" in part} == {"2022-01", "2022-03", "2024-01"}
+    matches = rows(receipts.read_receipt_matches(warehouse), "receipt_document")
+    assert matches == [(None,), ("WB/2022-03-01",), ("WB/2024-01-20",)]
+
+
+def test_the_pairs_of_a_hot_invoice_number_are_spread_over_tasks(spark):
+    invoice, receipt = line("FS/1", "200", "700", 1, invoice_number="A"), line("WB/1", "131", "200", 1, description="A")
+    items = receipts.receivable_items(lines_frame(spark, invoice, receipt))
+    items = items.withColumn("document", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    invoices = items.where("is_invoice")
+    pairs = receipts.match_receipts(invoices, receipts.receipts_in_time(invoices, items.where("NOT is_invoice")))
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000**2 and max(per_task) < 0.6 * sum(per_task)
+
+
+def test_the_parts_of_earlier_batches_are_merged_and_a_replay_still_doubles_nothing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runtime, "MERGE_EVERY_BATCHES", 3)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 6):
+        warehouse.append("live.numbers", spark.range(batch_id, batch_id + 1, 1, 1), runtime.batch_part(batch_id))
+        runtime.merge_earlier_batches(warehouse, "live.numbers", batch_id)
+    assert rows(warehouse.read("live.numbers")) == list(zip(range(7))) and len(warehouse.parts("live.numbers")) == 2
