@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldera.audit import corrections, duplicates, entries, suppliers, transfers
 from saldera.sources.tables import Source
-from saldera.staging.inputs import read_lines
+from saldera.staging.inputs import read_all_lines, read_lines
 
 
 def duplicate_invoices(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,7 +36,7 @@ def dormant_supplier_payments(spark: SparkSession, source: Source) -> DataFrame:
 
     Nobody watches such an account, which makes it a favourite for false payments.
     """
-    return suppliers.dormant_supplier_payments(read_lines(spark, source))
+    return suppliers.dormant_supplier_payments(read_all_lines(spark, source))
 
 
 def reversal_pairs(spark: SparkSession, source: Source) -> DataFrame:

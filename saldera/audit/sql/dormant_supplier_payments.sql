@@ -3,13 +3,17 @@ WITH paydays AS (
     FROM ${payment_lines}
     GROUP BY ALL
     HAVING paid_pln > 0
+),
+activity AS (
+    SELECT DISTINCT unnest([debit_account, credit_account]) AS supplier_account, posting_date
+    FROM ${classified_lines}
 )
 SELECT
     paydays.*,
     max(posting_date) AS last_active,
     CAST(payment_date - last_active AS INT) AS days_idle
 FROM paydays
-JOIN ${supplier_documents} USING (supplier_account)
+JOIN activity USING (supplier_account)
 WHERE posting_date < payment_date
 GROUP BY 1, 2, 3
 HAVING days_idle > 180

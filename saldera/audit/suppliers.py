@@ -5,9 +5,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saldera.conventions import BANK, PAYABLES_PREFIX
 from saldera.functions.money import total
-from saldera.reports.payables import invoice_lines, supplier_lines
-from saldera.staging.ledger import dated
+from saldera.reports.payables import invoice_lines
+from saldera.staging.ledger import account_sides, dated
 
 
 def split_purchases(lines: DataFrame, limit: Decimal = Decimal(15000)) -> DataFrame:
@@ -32,9 +33,13 @@ def split_purchases(lines: DataFrame, limit: Decimal = Decimal(15000)) -> DataFr
 
 
 def dormant_supplier_payments(lines: DataFrame, idle_days: int = 180) -> DataFrame:
-    """Days on which money went to a supplier whose account had seen no invoice or payment for over ``idle_days``."""
-    days = supplier_lines(dated(lines)).groupBy("supplier_account", F.col("posting_date").alias("payment_date")).agg(
-        total("amount_pln", ~F.col("is_invoice")).alias("paid_pln")
+    """Days on which money went to a supplier whose account had seen no line of any kind for over ``idle_days``."""
+    is_payment = (F.col("document_type") == BANK) & F.col("is_debit")
+    days = (
+        account_sides(dated(lines), "document_type", "posting_date")
+        .where(F.col("account").startswith(PAYABLES_PREFIX))
+        .groupBy(F.col("account").alias("supplier_account"), F.col("posting_date").alias("payment_date"))
+        .agg(total("amount_pln", is_payment).alias("paid_pln"))
     )
     # One row per supplier and day, so the calendar bounds the window.
     previous = F.lag("payment_date").over(Window.partitionBy("supplier_account").orderBy("payment_date"))

@@ -1,5 +1,7 @@
 """Exact decimal arithmetic. Money is never a float, so totals do not depend on the order of rows."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -28,6 +30,13 @@ def to_grosz(amount: Column, precision: int = 28) -> Column:
     return F.round(amount, 2).cast(DecimalType(precision, 2))
 
 
+def pro_rata(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount`` times ``part`` over ``whole``, cut off after four decimals without any rounding on the way."""
+    unit = F.lit(Decimal(1).scaleb(-AMOUNT.scale))
+    units = F.call_function("div", amount.cast(AMOUNT) * part.cast(AMOUNT), whole.cast(TOTAL) * unit)
+    return (units * unit).cast(AMOUNT)
+
+
 def smallest_units(amount: str) -> Column:
     """An amount as a whole number of ten-thousandths. Beyond 9e14 that fails, also outside ANSI mode."""
     units = (F.col(amount) * 10**AMOUNT.scale).try_cast("bigint")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from saldera.conventions import BANK, CREDIT_NOTE, CUSTOMER_PREFIX, CUSTOMER_VAT_PREFIX, SALE
 from saldera.functions.money import or_zero, positive_part, total
-from saldera.functions.periods import month_of
+from saldera.functions.periods import month_index, month_of
 from saldera.operators.calendar import fill_months
 from saldera.reports.payables import latest_invoice_date, supplier_lines
 from saldera.staging.ledger import dated
+from saldera.storage.scratch import materialize
 
 # Each age band and the age in days at which a charge enters it.
 AGE_BANDS = {"open_0_30": 0, "open_31_60": 31, "open_61_90": 61, "open_over_90": 91}
@@ -42,11 +43,11 @@ def payables_aging(lines: DataFrame) -> DataFrame:
     return unsettled.select("supplier_account", "as_of", *(amount.alias(name) for name, amount in _bands().items()))
 
 
-def customer_movements(lines: DataFrame) -> DataFrame:
-    """What each dated line adds to a ``customer``'s debt: net sales and their VAT count up, receipts down."""
+def customer_movements(lines: DataFrame, *keep: str) -> DataFrame:
+    """What each line adds to a ``customer``'s debt: net sales and their VAT count up, receipts down."""
     is_sale, is_receipt = F.col("document_type").isin(SALE, CREDIT_NOTE), F.col("document_type") == BANK
-    sides = dated(lines).where(is_sale | is_receipt).unpivot(
-        ["document_type", "posting_date", "document_number", "amount_pln"],
+    sides = lines.where(is_sale | is_receipt).unpivot(
+        ["document_type", "posting_date", "document_number", "amount_pln", *keep],
         ["debit_account", "credit_account"],
         "side",
         "account",
@@ -63,6 +64,7 @@ def customer_movements(lines: DataFrame) -> DataFrame:
         "document_number",
         is_sale.alias("is_invoice"),
         F.when(is_sale, F.col("amount_pln")).otherwise(-F.col("amount_pln")).alias("amount"),
+        *keep,
     )
 
 
@@ -72,26 +74,10 @@ def receivables_month_end_aging(lines: DataFrame) -> DataFrame:
     A customer's bands are worked out only for the months in which something is posted or a charge changes band. The
     changes are summed over customers and accumulated, so idle months of a customer cost nothing.
     """
-    movements = customer_movements(lines)
-    documents = movements.groupBy("customer", "posting_date", "document_number").agg(F.sum("amount").alias("net"))
+    movements, history = customer_movements(dated(lines)), Window.partitionBy("customer").orderBy("month")
     last_month = movements.agg(F.max(month_of("posting_date"))).scalar()
-
-    net, day = F.col("net"), F.col("posting_date")
-
-    def event(measure: str, on: Column) -> Column:
-        return F.struct(F.lit(measure).alias("measure"), month_of(on).alias("month"))
-
-    ageing = (event(_charged(days), F.date_add(day, days)) for days in AGE_BANDS.values())
-    happenings = F.when(net > 0, F.array(*ageing)).otherwise(F.array(event("settled", day)))
-    events = documents.select("customer", F.abs(net).alias("size"), F.inline(happenings))
-    measures = ["settled", *map(_charged, AGE_BANDS.values())]
-    sums = (total("size", F.col("measure") == name).alias(name) for name in measures)
-    monthly = events.groupBy("customer", "month").agg(*sums)
-
-    history = Window.partitionBy("customer").orderBy("month")
-    to_date = monthly.withColumns({name: or_zero(F.sum(name).over(history)) for name in measures})
     figures = {**_bands(), "open_customers": (F.col(_charged(0)) > F.col("settled")).cast("bigint")}
-    changes = to_date.withColumns(figures).select(
+    changes = _sums_to_date(movements, settled=0).withColumns(figures).select(
         "month", *((F.col(name) - F.lag(name, default=0).over(history)).alias(name) for name in figures)
     )
     summed = changes.groupBy("month").agg(*(F.sum(name).alias(name) for name in figures))
@@ -104,14 +90,69 @@ def receivables_month_end_aging(lines: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_debt_allowance(lines: DataFrame, horizon_months: int = 12) -> DataFrame:
+    """What each customer has open in each age band at the last month end, times the band's ``loss_rate``.
+
+    That rate is the share of all amounts ever open in the band which was still open ``horizon_months`` later. What is
+    left of a band by then follows from the same charges and the later settlements, so again no charge is matched with
+    any.
+    """
+    movements, month = customer_movements(dated(lines)), month_index("month")
+    as_of = F.last_day(movements.agg(F.max("posting_date")).scalar())
+    sums = _sums_to_date(movements, settled=0, settled_later=horizon_months).withColumn("as_of", as_of)
+    # A row of sums holds until the customer's next.
+    until = F.coalesce(F.lead(month).over(Window.partitionBy("customer").orderBy("month")), month_index("as_of") + 1)
+    now, later = _bands(), _bands("settled_later")
+    cells = (cell for name in AGE_BANDS for cell in (F.lit(name.removeprefix("open_")), now[name], later[name]))
+    bands = F.stack(F.lit(len(AGE_BANDS)), *cells).alias("age_band", "open_amount", "lost")
+    opened = materialize(
+        sums.where(month <= month_index("as_of"))
+        .withColumn("until", until)
+        .select("customer", "as_of", "month", "until", bands)
+        .where(F.col("open_amount") > 0)
+    )
+
+    past_month_ends = F.least("until", month_index("as_of") - horizon_months + 1) - month
+    loss, exposure = (F.sum(F.col(name) * past_month_ends).cast("double") for name in ("lost", "open_amount"))
+    # One row per age band.
+    rates = F.broadcast(opened.where(past_month_ends > 0).groupBy("age_band").agg((loss / exposure).alias("loss_rate")))
+    current = opened.where(F.col("until") > month_index("as_of")).join(rates, "age_band", "left")
+    return current.select(
+        F.concat(F.lit(CUSTOMER_PREFIX), "customer").alias("customer_account"),
+        "age_band",
+        "as_of",
+        "open_amount",
+        "loss_rate",
+        (F.col("open_amount") * F.col("loss_rate")).alias("allowance"),
+    )
+
+
+def _sums_to_date(movements: DataFrame, **settlements: int) -> DataFrame:
+    """A customer's charged sums for each month in which one changes, and what is settled by so many months after it."""
+    documents = movements.groupBy("customer", "posting_date", "document_number").agg(F.sum("amount").alias("net"))
+    net, day = F.col("net"), F.col("posting_date")
+
+    def event(measure: str, on: Column) -> Column:
+        return F.struct(F.lit(measure).alias("measure"), month_of(on).alias("month"))
+
+    ageing = (event(_charged(days), F.date_add(day, days)) for days in AGE_BANDS.values())
+    settling = (event(name, F.add_months(day, -months)) for name, months in settlements.items())
+    happenings = F.when(net > 0, F.array(*ageing)).otherwise(F.array(*settling))
+    events = documents.select("customer", F.abs(net).alias("size"), F.inline(happenings))
+    measures = [*settlements, *map(_charged, AGE_BANDS.values())]
+    sums = (total("size", F.col("measure") == name).alias(name) for name in measures)
+    monthly, history = events.groupBy("customer", "month").agg(*sums), Window.partitionBy("customer").orderBy("month")
+    return monthly.withColumns({name: or_zero(F.sum(name).over(history)) for name in measures})
+
+
 def _charged(days: int) -> str:
     """The name of the column that sums the charges at least ``days`` old."""
     return f"charged_{days}"
 
 
-def _bands() -> dict[str, Column]:
+def _bands(settled: str = "settled") -> dict[str, Column]:
     """The open amount of each band, and ``overpaid``, from a party's charged and settled sums."""
-    open_from = [positive_part(F.col(_charged(days)) - F.col("settled")) for days in AGE_BANDS.values()]
+    open_from = [positive_part(F.col(_charged(days)) - F.col(settled)) for days in AGE_BANDS.values()]
     older = [*open_from[1:], F.lit(0)]
     bands = {name: or_zero(this - rest) for name, this, rest in zip(AGE_BANDS, open_from, older, strict=True)}
-    return {**bands, "overpaid": positive_part(F.col("settled") - F.col(_charged(0)))}
+    return {**bands, "overpaid": positive_part(F.col(settled) - F.col(_charged(0)))}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from saldera.conventions import BANK, PAYABLES_PREFIX, PURCHASE
 from saldera.functions.money import or_zero, total
 from saldera.functions.text import words
-from saldera.operators.joins import lookup_join, tiled_join
+from saldera.operators.joins import tiled_join
 from saldera.staging.ledger import dated
 from saldera.storage.scratch import materialize
 
@@ -89,15 +89,22 @@ def accounts_payable(lines: DataFrame) -> DataFrame:
 
 
 def payable_status_counts(lines: DataFrame) -> DataFrame:
-    """``document_number`` and ``payment_status`` of :func:`accounts_payable`, with a ``row_count`` instead of pairs.
+    """The ``row_count`` of :func:`accounts_payable` per ``payment_status``, from one scan and without making pairs.
 
-    This is all its checks look at, and it grows with the lines rather than with their pairs.
+    ``document_number`` only tells whether there is one: it is ``''`` or null. That is all the report's checks look at.
     """
-    status = payment_status(F.col("posting_date")).alias("payment_status")
-    payments = payment_lines(lines).groupBy("supplier_account", status).agg(F.count("*").alias("row_count"))
-    invoices = invoice_lines(lines).select("supplier_account", "document_number")
-    counted = lookup_join(invoices, payments, ["supplier_account"], "left")
-    return counted.fillna({"payment_status": OUTSTANDING, "row_count": 1}).drop("supplier_account")
+    invoice = F.col("is_invoice")
+    is_numbered, is_dated = F.col("document_number").isNotNull(), F.col("posting_date").isNotNull()
+    suppliers = supplier_lines(lines).groupBy("supplier_account").agg(
+        F.count_if(invoice & is_numbered).alias("numbered"),
+        F.count_if(invoice & ~is_numbered).alias("unnumbered"),
+        F.count_if(~invoice & is_dated).alias(PAID),
+        F.when(F.bool_and(invoice), 1).otherwise(F.count_if(~invoice & ~is_dated)).alias(OUTSTANDING),
+    )
+    by_status = suppliers.unpivot(["numbered", "unnumbered"], [PAID, OUTSTANDING], "payment_status", "partners")
+    kinds = F.stack(F.lit(2), F.lit(""), "numbered", F.lit(None), "unnumbered").alias("document_number", "invoices")
+    counted = by_status.select("*", kinds).withColumn("row_count", F.col("invoices") * F.col("partners"))
+    return counted.where(F.col("row_count") > 0).select("document_number", "payment_status", "row_count")
 
 
 def payables_by_supplier(lines: DataFrame) -> DataFrame:

@@ -18,8 +18,10 @@ COST = "cost"
 REPORTED_TYPES = (PURCHASE, SALE, BANK, CREDIT_NOTE)
 
 
-def is_reported_type() -> Column:
-    """Whether a line's kind of document reaches profit and loss."""
+def is_reported_type(lines: DataFrame) -> Column:
+    """Whether a line's kind of document reaches profit and loss. Only a filter on the type reaches a Parquet scan."""
+    if "document_type" in lines.columns:
+        return F.col("document_type").isin(*REPORTED_TYPES)
     return F.col("document_category").isin(*(DOCUMENT_CATEGORIES[code] for code in REPORTED_TYPES))
 
 
@@ -33,7 +35,7 @@ def pl_lines(lines: DataFrame) -> DataFrame:
 
     VAT lines are among them. They add nothing because their category is neither revenue nor cost.
     """
-    return lines.where(is_reported_type() & ~moves_cash())
+    return lines.where(is_reported_type(lines) & ~moves_cash())
 
 
 def category_total(category: str, where: Column | None = None) -> Column:
@@ -175,7 +177,7 @@ def reconcile_ledger_to_pl(raw: DataFrame, chart: DataFrame) -> DataFrame:
     category = F.col("account_category")
     outcome = (
         F.when(F.col("amount_pln").isNull(), "no_amount")
-        .when(~is_reported_type(), "other_type")
+        .when(~is_reported_type(raw), "other_type")
         .when(moves_cash(), "cash")
         .when(F.col("debit_account_parent").isNull(), "no_parent")
         .when(F.col("chart_rows").isNull(), "not_in_chart")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from saldera.reports import (
     aging,
     allocation,
+    budget,
     cash,
     concentration,
     currencies,
@@ -126,7 +127,7 @@ def zero_rated_sales(spark: SparkSession, source: Source) -> DataFrame:
 def unpaid_input_vat(spark: SparkSession, source: Source) -> DataFrame:
     """Find the deducted VAT that has to be paid back because its purchase invoice stayed unpaid too long.
 
-    One row per invoice that no payment quoted within 120 days.
+    One row per invoice that was not paid in full within 120 days, with the VAT on its unpaid part.
     """
     return vat.unpaid_input_vat(read_lines(spark, source))
 
@@ -180,6 +181,24 @@ def receivables_month_end_aging(spark: SparkSession, source: Source) -> DataFram
     return aging.receivables_month_end_aging(read_lines(spark, source))
 
 
+def doubtful_debt_allowance(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate how much of what each customer owes will not be collected.
+
+    One row per customer and age band at the last month end. The open amount is multiplied by the share of past
+    receivables of that age that was still unpaid a year later, which is null if the books do not reach back that far.
+    """
+    return aging.doubtful_debt_allowance(read_lines(spark, source))
+
+
+def budget_variance(spark: SparkSession, source: Source) -> DataFrame:
+    """Set each month's cost per account against the budget.
+
+    The ``status`` is over, within or unbudgeted, and ``variance_ytd`` shows whether the year as a whole is on plan.
+    """
+    chart, planned = (read_table(spark, source, name) for name in ("chart_of_accounts", "budget"))
+    return budget.budget_variance(read_lines(spark, source), chart, planned)
+
+
 def working_capital_days(spark: SparkSession, source: Source) -> DataFrame:
     """Express receivables and payables at each month end as days of sales and of purchases.
 

@@ -1,35 +1,4 @@
-WITH documents AS (
-    SELECT
-        account[12:] AS customer,
-        posting_date,
-        document_number,
-        sum(if(document_type = 'WB', -amount_pln, amount_pln)) AS net
-    FROM ${account_sides}
-    WHERE posting_date IS NOT NULL
-        AND (
-            document_type IN ('FS', 'NK') AND starts_with(account, if(direction = 1, '200-KLIENT-', '220-KLIENT-'))
-                OR document_type = 'WB' AND direction = -1 AND starts_with(account, '200-KLIENT-')
-        )
-    GROUP BY ALL
-),
-month_ends AS (
-    SELECT DISTINCT last_day(
-        unnest(generate_series(min(posting_date), max(posting_date), INTERVAL 1 DAY))
-    ) AS month_end
-    FROM documents
-),
-items AS (
-    SELECT
-        *,
-        month_end - posting_date AS age,
-        sum(greatest(net, 0)) OVER (
-            PARTITION BY month_end, customer ORDER BY posting_date, document_number
-        ) + sum(least(net, 0)) OVER (PARTITION BY month_end, customer) AS uncovered,
-        greatest(least(net, uncovered), 0) AS unpaid
-    FROM month_ends
-    JOIN documents ON posting_date <= month_end
-),
-customers AS (
+WITH customers AS (
     SELECT
         month_end,
         customer,
@@ -38,7 +7,7 @@ customers AS (
         sum(if(age BETWEEN 31 AND 60, unpaid, 0)) AS open_31_60,
         sum(if(age BETWEEN 61 AND 90, unpaid, 0)) AS open_61_90,
         sum(if(age > 90, unpaid, 0)) AS open_over_90
-    FROM items
+    FROM ${open_receivables}
     GROUP BY ALL
 )
 SELECT

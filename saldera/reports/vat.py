@@ -11,12 +11,20 @@ from saldera.conventions import (
     REVENUE_PREFIX,
     SALE,
 )
-from saldera.functions.money import or_zero, positive_part, total
+from saldera.functions.money import or_zero, positive_part, pro_rata, to_grosz, total
 from saldera.functions.periods import YEAR_AND_MONTH, month_of, year_and_month
 from saldera.functions.tax_ids import normal_tax_id, tax_id_status
 from saldera.operators.calendar import fill_months
-from saldera.reports.payables import INVOICE_KEY, numbered_invoice_lines, payables_by_reference
+from saldera.operators.joins import lookup_join
+from saldera.reports.payables import (
+    INVOICE_KEY,
+    latest_invoice_date,
+    numbered_invoice_lines,
+    payment_lines,
+    quoted_refs,
+)
 from saldera.staging.ledger import dated
+from saldera.storage.scratch import materialize
 
 # The VAT categories: on purchases, on domestic sales, and on zero-rated exports.
 INPUT = "input"
@@ -43,12 +51,16 @@ def vat_gap() -> Column:
     return or_zero(F.abs(F.col("input_vat") - F.col("output_vat")))
 
 
-def vat_summary(lines: DataFrame) -> DataFrame:
-    """Unrounded VAT per month number and category. Years merge, and ``document_count`` counts lines."""
+def vat_summary(lines: DataFrame, copies: str | None = None) -> DataFrame:
+    """Unrounded VAT per month number and category. Years merge.
+
+    ``document_count`` counts lines. If the rows are already sums of lines, ``copies`` names their number.
+    """
+    line_count = F.sum(copies) if copies else F.count("*")
     return (
         vat_lines(lines)
         .groupBy("posting_month_num", "vat_category")
-        .agg(F.sum("amount_pln").alias("total_vat"), F.count("*").alias("document_count"))
+        .agg(F.sum("amount_pln").alias("total_vat"), line_count.alias("document_count"))
     )
 
 
@@ -106,15 +118,39 @@ def zero_rated_sales(lines: DataFrame) -> DataFrame:
 
 
 def unpaid_input_vat(lines: DataFrame, max_days: int = 120) -> DataFrame:
-    """Purchase invoices whose deducted VAT has to be paid back because no payment quoted them within ``max_days``.
+    """The deducted VAT to pay back for the part of each purchase invoice that was still unpaid after ``max_days``.
 
-    The default is a term of 30 days plus the 90 that the bad-debt rule allows. The VAT is owed from ``overdue_on`` and
-    can be deducted again from ``first_payment_date``, which is null while the invoice is unpaid.
+    The default is a term of 30 days plus the 90 that the bad-debt rule allows. Only deadlines that had passed by the
+    latest invoice in the books count. A payment goes to the invoices it quotes, in proportion to their amounts.
     """
-    deducted = numbered_invoice_lines(lines).where(F.col("debit_account") == INPUT_VAT_ACCOUNT)
-    vat = deducted.groupBy(*INVOICE_KEY).agg(F.sum("amount_pln").alias("input_vat")).where(F.col("input_vat") > 0)
-    overdue = payables_by_reference(lines).where(F.col("days_outstanding") > max_days)
-    overdue_on = F.date_add("invoice_date", max_days + 1).alias("overdue_on")
-    return overdue.join(vat, INVOICE_KEY).select(
-        *INVOICE_KEY, "invoice_date", "input_vat", overdue_on, "first_payment_date"
+    gross, paid = F.col("invoice_amount"), F.col("paid_in_time")
+    invoices = materialize(
+        numbered_invoice_lines(lines)
+        .groupBy(*INVOICE_KEY)
+        .agg(
+            F.min("posting_date").alias("invoice_date"),
+            F.date_add(F.min("posting_date"), max_days + 1).alias("overdue_on"),
+            total("amount_pln").alias("invoice_amount"),
+            total("amount_pln", F.col("debit_account") == INPUT_VAT_ACCOUNT).alias("input_vat"),
+        )
+        .where(gross > 0)
+    )
+    payment = ["supplier_account", "posting_date", "wording"]
+    quotes = (
+        payment_lines(dated(lines))
+        .groupBy("supplier_account", "posting_date", F.sort_array(F.array_remove(quoted_refs(), "")).alias("quoted"))
+        .agg(F.sum("amount_pln").alias("amount"))
+        .withColumn("wording", F.xxhash64("quoted"))
+        .select(*payment, "amount", F.explode("quoted").alias("invoice_ref"))
+    )
+    # A payment quotes no more invoices than its description has words, which bounds the window.
+    share = pro_rata(F.col("amount"), gross, F.sum(gross).over(Window.partitionBy(*payment)))
+    shares = lookup_join(quotes, invoices, INVOICE_KEY).withColumn("share", share)
+    in_time = shares.where(F.col("posting_date") < F.col("overdue_on"))
+    return (
+        invoices.where((F.col("input_vat") > 0) & (F.col("overdue_on") <= latest_invoice_date(lines)))
+        .join(in_time.groupBy(*INVOICE_KEY).agg(F.sum("share").alias("paid")), INVOICE_KEY, "left")
+        .select(*invoices.columns, F.least(positive_part(F.col("paid")), gross).alias("paid_in_time"))
+        .withColumn("vat_to_repay", to_grosz(pro_rata(F.col("input_vat"), gross - paid, gross)))
+        .where(F.col("vat_to_repay") > 0)
     )

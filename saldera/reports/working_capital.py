@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldera.conventions import CUSTOMER_PREFIX, CUSTOMER_VAT_PREFIX, SUPPLIER_PREFIX
 from saldera.functions.money import or_zero, total
 from saldera.functions.periods import month_of
 from saldera.functions.tax_ids import normal_tax_id
 from saldera.operators.calendar import fill_months
 from saldera.reports.aging import customer_movements
 from saldera.reports.payables import supplier_lines
-from saldera.staging.ledger import account_sides, dated
+from saldera.staging.ledger import dated
 
 
 def working_capital_days(lines: DataFrame, trailing_months: int = 3) -> DataFrame:
@@ -19,7 +18,7 @@ def working_capital_days(lines: DataFrame, trailing_months: int = 3) -> DataFram
     The days are measured against the last ``trailing_months`` and are null where nothing was invoiced in them.
     """
     month, is_invoice = month_of("posting_date").alias("month"), F.col("is_invoice")
-    sold = customer_movements(lines).groupBy(month).agg(
+    sold = customer_movements(dated(lines)).groupBy(month).agg(
         total("amount", is_invoice).alias("sales"), total("amount").alias("receivables")
     )
     owed = F.when(is_invoice, F.col("amount_pln")).otherwise(-F.col("amount_pln"))
@@ -49,20 +48,23 @@ def working_capital_days(lines: DataFrame, trailing_months: int = 3) -> DataFram
 def netting_candidates(lines: DataFrame) -> DataFrame:
     """Firms that both owe money as customers and are owed money as suppliers, and how much could be set off.
 
-    A firm is a tax id in any spelling, and only the lines that carry one count.
+    Balances are taken per account, from all its lines, dated or not. An account belongs to the tax id, in any spelling,
+    that most of its lines carry, the lowest if tied.
     """
-    account, amount = F.col("account"), F.col("amount_pln")
-    as_customer = account.startswith(CUSTOMER_PREFIX) | account.startswith(CUSTOMER_VAT_PREFIX)
-    as_supplier = account.startswith(SUPPLIER_PREFIX)
-    debt = F.when(F.col("is_debit"), amount).otherwise(-amount)
-    spellings = (
-        account_sides(lines, "counterparty_nip")
-        .where(as_customer | as_supplier)
-        .groupBy("counterparty_nip")
-        .agg(total(debt, as_customer).alias("receivable"), total(-debt, as_supplier).alias("payable"))
+    amount, is_customer, tax_id = F.col("amount_pln"), F.col("is_customer"), F.col("normal_id")
+    sold = customer_movements(lines, "counterparty_nip").select(F.lit(True), "customer", "counterparty_nip", "amount")
+    owed = F.when(F.col("is_invoice"), amount).otherwise(-amount)
+    bought = supplier_lines(lines).select(F.lit(False), "supplier_account", "counterparty_nip", owed)
+    usual_id = F.min(F.when(tax_id != "", F.struct(-F.col("lines"), tax_id)))["normal_id"]
+    firms = (
+        sold.union(bought)
+        .toDF("is_customer", "account", "written_id", "amount")
+        .groupBy(is_customer, "account", normal_tax_id(F.col("written_id")).alias("normal_id"))
+        .agg(total("amount").alias("amount"), F.count("*").alias("lines"))
+        .groupBy(is_customer, "account")
+        .agg(usual_id.alias("normal_id"), total("amount").alias("balance"))
+        .groupBy(tax_id)
+        .agg(total("balance", is_customer).alias("receivable"), total("balance", ~is_customer).alias("payable"))
     )
-    firms = spellings.groupBy(normal_tax_id(F.col("counterparty_nip")).alias("normal_id")).agg(
-        total("receivable").alias("receivable"), total("payable").alias("payable")
-    )
-    nettable = F.when(F.col("normal_id") != "", F.least("receivable", "payable"))
+    nettable = F.when(tax_id.isNotNull(), F.least("receivable", "payable"))
     return firms.withColumn("nettable", nettable).where(F.col("nettable") > 0)

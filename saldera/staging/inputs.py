@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldera.sources.tables import Source, read_table
-from saldera.staging.ledger import attach_chart, journal_lines
+from saldera.sources.tables import Source, raw_table, read_table
+from saldera.staging.ledger import STAGING, attach_chart, classify, journal_lines, staging_query
+from saldera.storage.warehouse import Warehouse
+
+STAGING_VIEW = f"staging.{STAGING}"
+
+
+def read_all_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The classified rows of the raw ledger, also those whose amount could not be read."""
+    return classify(read_table(spark, source, "raw_ledger"))
 
 
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -14,3 +22,9 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
 def read_staged(spark: SparkSession, source: Source) -> DataFrame:
     """The journal lines with the chart of accounts attached."""
     return attach_chart(read_lines(spark, source), read_table(spark, source, "chart_of_accounts"))
+
+
+def define_staging_view(warehouse: Warehouse) -> None:
+    """Store the staged ledger as a view, which from then on follows the raw table and the chart."""
+    inputs = {"raw": raw_table("raw_ledger"), "chart": raw_table("chart_of_accounts")}
+    warehouse.define_view(STAGING_VIEW, staging_query(warehouse.spark), **inputs)

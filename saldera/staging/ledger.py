@@ -5,7 +5,7 @@ result of :func:`stage_ledger`. Jobs that need nothing from the chart of account
 and a code that the chart lists twice cannot double their figures.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldera.conventions import CREDIT_NOTE, DOCUMENT_CATEGORIES, HOME_CURRENCY, OTHER_CATEGORY
@@ -13,11 +13,10 @@ from saldera.functions.accounts import parent_account
 from saldera.functions.periods import year_and_month
 from saldera.functions.text import map_codes
 from saldera.operators.joins import broadcast_if_small
-from saldera.schemas import RAW_NAMES
-from saldera.session import built_once
+from saldera.schemas import RAW_LEDGER, RAW_NAMES
+from saldera.session import built_once, small_frame
 
-LINES_VIEW = "journal_lines"
-STAGED_VIEW = "stage_ledger"
+STAGING = "stage_ledger"
 
 
 def classify(raw: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def journal_lines(raw: DataFrame) -> DataFrame:
 def attach_chart(lines: DataFrame, chart: DataFrame) -> DataFrame:
     """Add the chart entry of each line's debit parent. A code listed twice gives two rows, an unknown one nulls."""
     on_debit_parent = F.col("debit_account_parent") == F.col("account_code")
-    return lines.drop("document_type").join(broadcast_if_small(chart), on_debit_parent, "left")
+    return lines.join(broadcast_if_small(chart), on_debit_parent, "left")
 
 
 def stage_ledger(raw: DataFrame, chart: DataFrame) -> DataFrame:
@@ -45,15 +44,18 @@ def stage_ledger(raw: DataFrame, chart: DataFrame) -> DataFrame:
     return attach_chart(journal_lines(raw), chart)
 
 
-def publish_staging(raw: DataFrame, chart: DataFrame) -> DataFrame:
-    """Publish the views ``journal_lines`` and ``stage_ledger`` for reports, checks and ad hoc SQL.
+def staging_query(spark: SparkSession) -> str:
+    """:func:`stage_ledger` as SQL over ``{raw}`` and ``{chart}``, for a view that outlives the session.
 
-    Views cost nothing to rebuild and let each reader scan only the raw columns it needs. Returns the staged ledger.
+    It is spelled out from the same column expressions, so the two cannot drift apart. It leaves out ``document_type``.
+    """
+    classified = small_frame(spark, [], RAW_LEDGER).select(*_classified_columns())
+    expressions = classified._jdf.queryExecution().analyzed().projectList()
+    columns = (expressions.apply(at).sql() for at, name in enumerate(classified.columns) if name != "document_type")
+    return f"""
+        SELECT * FROM (SELECT {", ".join(columns)} FROM {{raw}} WHERE amount_pln_raw IS NOT NULL)
+        LEFT JOIN {{chart}} ON debit_account_parent = account_code
     """
-    lines = journal_lines(raw)
-    lines.createOrReplaceTempView(LINES_VIEW)
-    attach_chart(lines, chart).createOrReplaceTempView(STAGED_VIEW)
-    return raw.sparkSession.table(STAGED_VIEW)
 
 
 def dated(lines: DataFrame) -> DataFrame:

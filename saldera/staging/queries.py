@@ -4,17 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldera.sources.tables import Source, read_table
 from saldera.staging import coverage
-from saldera.staging.inputs import read_lines
-from saldera.staging.ledger import publish_staging
+from saldera.staging.inputs import define_staging_view, read_lines, read_staged
+from saldera.staging.ledger import STAGING
+from saldera.storage.warehouse import Warehouse
 
 
 def stage_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the view of categorised journal lines that reports and checks read.
 
     Lines without a PLN amount are left out. Each other line comes once per chart entry of its debit account's parent,
-    or once with nulls if the chart has none.
+    or once with nulls if the chart has none. The session gets the view ``stage_ledger``, and a warehouse also stores
+    it.
     """
-    return publish_staging(read_table(spark, source, "raw_ledger"), read_table(spark, source, "chart_of_accounts"))
+    if isinstance(source, Warehouse):
+        define_staging_view(source)
+    staged = read_staged(spark, source).drop("document_type")
+    staged.createOrReplaceTempView(STAGING)
+    return staged
 
 
 def account_mapping(spark: SparkSession, source: Source) -> DataFrame:
