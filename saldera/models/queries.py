@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldera.models import cash_planning, cost_accounts, linking, segments, unusual_documents
 from saldera.sources.tables import Source
-from saldera.staging.inputs import read_lines
+from saldera.staging.inputs import read_all_lines, read_lines
 
 
 def suggest_cost_account(spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1)) -> DataFrame:
@@ -51,7 +51,7 @@ def score_unusual_documents(spark: SparkSession, source: Source) -> DataFrame:
 
     An auditor starts at ``audit_rank`` 1, and ``main_reason`` says what to look at.
     """
-    return unusual_documents.score_unusual_documents(read_lines(spark, source))
+    return unusual_documents.score_unusual_documents(read_all_lines(spark, source))
 
 
 def link_unidentified_counterparties(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,4 +59,4 @@ def link_unidentified_counterparties(spark: SparkSession, source: Source) -> Dat
 
     One row per document, written id and name, with the proposed id, the clues for it and how often those are right.
     """
-    return linking.link_unidentified_counterparties(read_lines(spark, source))
+    return linking.link_unidentified_counterparties(read_all_lines(spark, source))

@@ -1,6 +1,6 @@
 """Customer segments by how recently, how often and how much they buy."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +10,7 @@ from saldera.staging.ledger import dated
 from saldera.storage.scratch import materialize
 
 MEASURES = ("recency_days", "invoice_count", "revenue")
-# Customers within this many standard deviations of each other on every measure are fitted as one weighted point.
-_CELL = 0.05
-_CELLS_PER_PARTITION = 100_000
+_POINTS_PER_PARTITION = 100_000
 
 
 def buying_habits(lines: DataFrame) -> DataFrame:
@@ -31,28 +29,49 @@ def buying_habits(lines: DataFrame) -> DataFrame:
 def segment_customers(lines: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """The buying habits with a k-means ``segment``, numbered from 1 by ascending mean revenue.
 
-    The measures are skewed, so their logarithms are standardised and clustered.
+    The measures are skewed, so their logarithms are standardised and clustered. All segments are used, unless there are
+    fewer distinct points.
     """
     customers = materialize(buying_habits(lines))
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(1))
-    axes = _standardised(customers)
-    # The default solver fails when there are fewer distinct points than segments.
-    model = _fit(customers, axes, KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=0.005, solver="row"))
-    clustered = model.transform(customers.withColumn("features", array_to_vector(F.array(*axes))))
+    placed = customers.withColumn("point", F.array(*_standardised(customers)))
+    points = materialize(placed.groupBy("point").count())
+    centres = _with_every_centre_used(points, _fitted_centres(points, segments, seed), segments)
+    clustered = placed.withColumn("prediction", _nearest(centres)["number"])
     means = clustered.groupBy("prediction").agg(F.avg("revenue").alias("mean_revenue"))
     # One row per segment.
     numbers = means.withColumn("segment", F.row_number().over(Window.orderBy("mean_revenue", "prediction")))
     return clustered.join(F.broadcast(numbers), "prediction").select(*customers.columns, "segment")
 
 
-def _fit(customers: DataFrame, axes: list[Column], kmeans: KMeans) -> KMeansModel:
-    """Fit to the occupied cells of a fine grid, so that an iteration costs the same for any number of customers."""
-    cell = F.array(*(F.round(axis / _CELL) * _CELL for axis in axes))
-    cells = materialize(customers.groupBy(cell.alias("cell")).count())
+def _fitted_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """Fit to the distinct points, each weighted by its number of customers."""
     # The starting centres are drawn per partition, so a layout fixed by the data makes them the same on any cluster.
-    laid_out = cells.repartition(cells.count() // _CELLS_PER_PARTITION + 1, "cell").sortWithinPartitions("cell")
-    return kmeans.fit(laid_out.withColumn("features", array_to_vector(F.col("cell"))))
+    laid_out = points.repartition(points.count() // _POINTS_PER_PARTITION + 1, "point").sortWithinPartitions("point")
+    # The default solver fails when there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=0.005, solver="row")
+    model = kmeans.fit(laid_out.withColumn("features", array_to_vector(F.col("point"))))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _with_every_centre_used(points: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
+    """Drop the centres that no point is nearest to, and make up for them with the points that are served worst."""
+    while True:
+        assigned = points.select("point", _nearest(centres).alias("nearest"))
+        farthest = assigned.groupBy("nearest.number").agg(F.max(F.struct("nearest.distance", "point"))).collect()
+        centres = [centres[number] for number, _ in sorted(farthest)]
+        distance, point = max(worst for _, worst in farthest)
+        if len(centres) == segments or not distance:
+            return centres
+        centres.append(point)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` from ``point`` to its nearest centre, and that centre's ``number``."""
+    distances = (sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre)) for centre in centres)
+    options = (F.struct(distance.alias("distance"), F.lit(at).alias("number")) for at, distance in enumerate(distances))
+    return F.array_min(F.array(*options))
 
 
 def _standardised(customers: DataFrame) -> list[Column]:

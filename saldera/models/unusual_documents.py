@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldera.functions.accounts import main_account
+from saldera.functions.money import total
 from saldera.functions.periods import month_label
 from saldera.operators.joins import broadcast_if_small, lookup_join
 from saldera.operators.ordered import OrderedGroups
@@ -30,6 +31,8 @@ class Aspect(NamedTuple):
     context: tuple[Column, ...]
     values: tuple[Column, ...] = ()
     magnitude: Column | None = None
+    applies: Column | None = None
+    """Which lines have the aspect, unless all do."""
 
 
 def aspects() -> dict[str, Aspect]:
@@ -38,11 +41,12 @@ def aspects() -> dict[str, Aspect]:
     amount, entered = F.col("amount_pln").cast("double"), F.col("entered_at")
     debit, credit = main_account(F.col("debit_account")), main_account(F.col("credit_account"))
     implied_rate = F.try_divide(amount, F.col("amount_original").cast("double"))
-    delay = F.datediff(entered, "posting_date")
+    delay, has_amount = F.datediff(entered, "posting_date"), amount.isNotNull()
     return {
         "accounts": Aspect((kind,), (debit, credit)),
-        "amount": Aspect((kind, debit), (F.signum(amount),), _half_decades(amount)),
-        "exchange_rate": Aspect((currency,), magnitude=F.round(F.log2(F.abs(implied_rate)))),
+        "amount": Aspect((kind, debit), (F.signum(amount),), _half_decades(amount), has_amount),
+        "missing_amount": Aspect((), (has_amount,)),
+        "exchange_rate": Aspect((currency,), (), F.round(F.log2(F.abs(implied_rate))), has_amount),
         "currency": Aspect((kind,), (currency,)),
         "user": Aspect((kind,), (user,)),
         "entry_time": Aspect((user,), (F.weekday(entered) >= 5, F.floor(F.hour(entered) / 2))),
@@ -79,7 +83,7 @@ def score_unusual_documents(lines: DataFrame) -> DataFrame:
         .agg(
             F.array(*greatest).alias("surprises"),
             F.count_if(once_per_line).alias("line_count"),
-            F.sum(F.when(once_per_line, F.abs("amount_pln"))).alias("document_value"),
+            total(F.abs("amount_pln"), once_per_line).alias("document_value"),
         )
     )
     score = F.round(sum(F.col("surprises")[index] for index in range(len(names))), 6)
@@ -103,15 +107,16 @@ def _observations(lines: DataFrame, noticed: list[Aspect]) -> DataFrame:
 
     def observed(index: int, aspect: Aspect) -> Column:
         context, magnitude = F.xxhash64(F.lit(index), *aspect.context), F.lit(aspect.magnitude).cast("int")
-        return F.struct(
+        seen = F.struct(
             F.lit(index).alias("aspect"),
             context.alias("context"),
             F.xxhash64(context, *aspect.values, magnitude).alias("observation"),
             magnitude.alias("magnitude"),
         )
+        return seen if aspect.applies is None else F.when(aspect.applies, seen)
 
     observations = (observed(index, aspect) for index, aspect in enumerate(noticed))
-    return lines.select("document_number", "amount_pln", F.inline(F.array(*observations)))
+    return lines.select("document_number", "amount_pln", F.inline(F.array(*observations))).dropna(subset="aspect")
 
 
 def _half_decades(number: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldera.functions.tax_ids import tax_id_status
+from saldera.jobs import JOBS
 from saldera.models.cash_planning import daily_bank_flows, forecast_daily_cash, predict_payment_delay
 from saldera.models.cost_accounts import cost_examples, suggest_cost_account
 from saldera.models.linking import link_unidentified_counterparties
@@ -14,7 +15,7 @@ from saldera.models.segments import MEASURES, segment_customers
 from saldera.models.unusual_documents import score_unusual_documents
 from saldera.reports.payables import payables_by_reference
 from saldera.session import overriding
-from saldera.staging.inputs import read_lines
+from saldera.staging.inputs import read_all_lines, read_lines
 from tests.support import line, lines_frame, rows, sample_dir
 
 MIDYEAR, AUTUMN, YEAR_END = date(2024, 7, 1), date(2024, 10, 1), date(2024, 12, 31)
@@ -100,6 +101,28 @@ def test_customers_that_are_all_alike_form_one_segment(spark):
     assert rows(segment_customers(lines), "segment") == [(1,)] * 3
 
 
+def test_close_customers_beside_an_outlier_still_fill_five_segments(spark):
+    close = (line("FS/1", f"200-KLIENT-{number}", "700", f"1000.{number:04d}") for number in range(150))
+    segmented = segment_customers(lines_frame(spark, *close, line("FS/2", "200-KLIENT-X", "700", 10**9)))
+    assert rows(segmented.select("segment").distinct()) == [(1,), (2,), (3,), (4,), (5,)]
+    assert rows(segmented.where("segment = 5"), "customer_account") == [("200-KLIENT-X",)]
+
+
+def test_every_document_is_ranked_and_one_without_an_amount_is_odd(spark):
+    folder = sample_dir("sf0.01")
+    readable = dict(read_all_lines(spark, folder).groupBy("document_number").agg(F.count("amount_pln")).collect())
+    scores = rows(JOBS["score_unusual_documents"](spark, folder), "document_number", "score")
+    assert [number for number, _ in scores] == sorted(readable)
+    assert min(score for number, score in scores if not readable[number]) > 0
+
+
+def test_lines_without_an_amount_are_linked_too(spark):
+    folder, is_unidentified = sample_dir("sf0.01"), "counterparty_nip = '' AND trim(counterparty_name) <> ''"
+    lines = read_all_lines(spark, folder).where(is_unidentified)
+    mentions = JOBS["link_unidentified_counterparties"](spark, folder).where(is_unidentified)
+    assert mentions.agg(F.sum("line_count")).first()[0] == lines.count() > lines.dropna(subset="amount_pln").count()
+
+
 def test_planted_oddities_rank_among_the_first_documents(spark):
     usual = {"entered_by": "ks001", "entered_at_raw": "2024-01-16 10:00", "accounting_period": "2024-01"}
     planted = lines_frame(
