@@ -2,14 +2,14 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import functions as F
 
 from saldera import schemas
 from saldera.functions.parsing import DateOrder
-from saldera.history.merged_ledger import merge_export, start_ledger
+from saldera.history.merged_ledger import merge_export, merged_ledger, start_ledger
 from saldera.jobs import JOBS
 from saldera.plans.backfill import backfill
 from saldera.plans.build import REPORTS, build, report_table, stage
@@ -18,10 +18,12 @@ from saldera.quality.queries import run_checks
 from saldera.session import build_session
 from saldera.sources.cells import POLISH, ExportFormat
 from saldera.sources.load_log import log_load, log_rejections
-from saldera.sources.loader import CHART_OF_ACCOUNTS, RAW_LEDGER, load_exports, read_exports, seed_chart
+from saldera.sources.loader import RAW_LEDGER, load_exports, read_exports, seed_table, store_originals
 from saldera.sources.records import REJECTED
 from saldera.sources.writer import export_folder, write_ledger_export
-from saldera.storage.catalog import register_tables
+from saldera.staging.inputs import STAGING_VIEW, define_staging_view
+from saldera.storage.catalog import outlives_session
+from saldera.storage.compaction import TARGET_FILE_BYTES, compact_files
 from saldera.storage.warehouse import Warehouse
 from saldera.streaming import exports, receipts, sessions, totals
 from saldera.streaming.runtime import read_parquet_stream
@@ -52,7 +54,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(args: Namespace) -> bool:
     """Load exports and chart, rebuild the three main reports and run all checks."""
     try:
-        run = export_to_reports(_warehouse(args), args.exports, args.chart, _format(args), args.run_id, args.gated)
+        options = _format(args), args.run_id, args.gated, args.originals
+        run = export_to_reports(_warehouse(args), args.exports, args.chart, *options)
     except StagingRejected as rejection:
         print(rejection)
         return False
@@ -62,12 +65,14 @@ def _run(args: Namespace) -> bool:
 
 def _load(args: Namespace) -> None:
     """Replace the raw table with the acceptable files of a folder."""
-    load_exports(_warehouse(args), args.exports, _format(args))
+    load_exports(_warehouse(args), args.exports, _format(args), keep_originals=args.originals)
 
 
 def _seed(args: Namespace) -> None:
-    """Replace the chart of accounts."""
-    seed_chart(_warehouse(args), args.chart)
+    """Replace the chart of accounts and, if they are given, its dated edits and the budget."""
+    for name, path in {"chart_of_accounts": args.chart, "chart_edits": args.edits, "budget": args.budget}.items():
+        if path:
+            seed_table(_warehouse(args), name, path)
 
 
 def _build(args: Namespace) -> bool:
@@ -88,8 +93,7 @@ def _check(args: Namespace) -> bool:
 def _validate(args: Namespace) -> bool:
     """Check the header of every export file and log those that could not be loaded."""
     warehouse = _warehouse(args)
-    verdicts, _ = read_exports(warehouse.spark, args.exports, _format(args))
-    rejections = log_rejections(warehouse, verdicts)
+    rejections = log_rejections(warehouse, read_exports(warehouse.spark, args.exports, _format(args)).verdicts)
     rejections.select("file_id", "message").show(truncate=False)
     return rejections.isEmpty()
 
@@ -97,20 +101,22 @@ def _validate(args: Namespace) -> bool:
 def _merge(args: Namespace) -> bool:
     """Merge one later export into the ledger's history, unless one of its files is rejected."""
     warehouse = _warehouse(args)
-    verdicts, lines = read_exports(warehouse.spark, args.exports, _format(args))
-    if not verdicts.where(F.col("status").isin(*REJECTED)).isEmpty():
-        log_rejections(warehouse, verdicts).select("file_id", "message").show(truncate=False)
+    export = read_exports(warehouse.spark, args.exports, _format(args))
+    if not export.verdicts.where(F.col("status").isin(*REJECTED)).isEmpty():
+        log_rejections(warehouse, export.verdicts).select("file_id", "message").show(truncate=False)
         return False
     start_ledger(warehouse, warehouse.read(RAW_LEDGER))
-    if merge_export(warehouse, lines, args.export_no):
-        log_load(warehouse, verdicts, lines)
+    if args.originals and args.export_no > 0 and not merged_ledger(warehouse).holds(args.export_no):
+        store_originals(warehouse, export, args.export_no, _format(args))
+    if merge_export(warehouse, export.rows, args.export_no):
+        log_load(warehouse, export.verdicts, export.rows)
     return True
 
 
 def _backfill(args: Namespace) -> None:
     """Store the months of the staged ledger that are missing, or redo a range of months."""
     warehouse = _warehouse(args)
-    print(*backfill(warehouse, stage(warehouse), args.first, args.last, args.redo), sep="\n")
+    print(*backfill(warehouse, stage(warehouse).staged, args.first, args.last, args.redo), sep="\n")
 
 
 def _export(args: Namespace) -> None:
@@ -120,10 +126,22 @@ def _export(args: Namespace) -> None:
     print(export_folder(warehouse))
 
 
-def _publish(args: Namespace) -> None:
-    """Make stored tables visible to SQL clients, as views in a catalog database."""
-    tables = args.table or [RAW_LEDGER, CHART_OF_ACCOUNTS, *map(report_table, REPORTS)]
-    register_tables(_warehouse(args), tables, args.database)
+def _publish(args: Namespace) -> bool:
+    """Show stored tables to SQL clients, as views in a catalog database that every later write keeps current."""
+    warehouse = _warehouse(args)
+    if not outlives_session(warehouse.spark):
+        print("Nothing was published: this session's catalog is in memory and would end with the command.")
+        print("Submit it with a metastore, for example with --conf spark.sql.catalogImplementation=hive.")
+        return False
+    define_staging_view(warehouse)
+    for table in args.table or [STAGING_VIEW, *map(report_table, REPORTS)]:
+        warehouse.publish(table, args.database)
+    return True
+
+
+def _compact(args: Namespace) -> None:
+    """Merge the small files of the raw table, without changing its rows or disturbing its readers."""
+    print(compact_files(_warehouse(args), RAW_LEDGER, args.file_bytes, control_column="amount_pln_raw"))
 
 
 def _watch(args: Namespace) -> None:
@@ -164,13 +182,16 @@ def _format(args: Namespace) -> ExportFormat:
 
 
 def _parser() -> ArgumentParser:
-    stored, files, chart, live = (ArgumentParser(add_help=False) for _ in range(4))
+    stored, files, originals, chart, live = (ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     files.add_argument("--exports", required=True, help="folder of export files")
     files.add_argument("--date-order", type=DateOrder, choices=list(DateOrder), default=POLISH.date_order)
     files.add_argument("--delimiter", default=POLISH.delimiter)
     files.add_argument("--decimal-mark", default=POLISH.decimal_mark)
     files.add_argument("--group-mark", default=POLISH.group_mark)
+    originals.add_argument(
+        "--originals", action=BooleanOptionalAction, default=True, help="also store the records and untyped cells"
+    )
     chart.add_argument("--chart", required=True, help="comma-delimited chart of accounts")
     live.add_argument("--interval", help="keep running with this time between batches, such as '1 minute'")
 
@@ -182,15 +203,17 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run = add("run", _run, stored, files, chart)
+    run = add("run", _run, stored, files, originals, chart)
     run.add_argument("--run-id", help="name of the run; repeat it to resume a stopped run")
     run.add_argument("--gated", action="store_true", help="let failing checks fail the run instead of only warning")
-    add("load", _load, stored, files)
-    add("seed", _seed, stored, chart)
+    add("load", _load, stored, files, originals)
+    seed = add("seed", _seed, stored, chart)
+    seed.add_argument("--edits", help="comma-delimited dated changes to the chart")
+    seed.add_argument("--budget", help="comma-delimited budget lines")
     add("build", _build, stored)
     add("check", _check, stored)
     add("validate", _validate, stored, files)
-    merge = add("merge", _merge, stored, files)
+    merge = add("merge", _merge, stored, files, originals)
     merge.add_argument("--export-no", type=int, required=True, help="number of the export, from 1; higher is later")
     months = add("backfill", _backfill, stored)
     months.add_argument("--first", metavar="YYYY-MM")
@@ -199,7 +222,8 @@ def _parser() -> ArgumentParser:
     add("export", _export, stored)
     publish = add("publish", _publish, stored)
     publish.add_argument("--database", required=True)
-    publish.add_argument("--table", action="append", help="by default the raw table, the chart and the main reports")
+    publish.add_argument("--table", action="append", help="by default the raw table, chart, staging and main reports")
+    add("compact", _compact, stored).add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
     add("watch", _watch, stored, files, live)
     stream = add("stream", _stream, stored, live)
     stream.add_argument("name", choices=STREAMS)

@@ -9,25 +9,40 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldera.quality.checks import Checked
 from saldera.quality.suite import CheckResult, record_results, run_checks
 from saldera.reports.payables import accounts_payable
 from saldera.reports.profit_and_loss import pl_by_period
 from saldera.reports.vat import vat_summary
 from saldera.sources.loader import CHART_OF_ACCOUNTS, RAW_LEDGER
-from saldera.staging.ledger import LINES_VIEW, STAGED_VIEW, publish_staging
+from saldera.staging.inputs import STAGING_VIEW, define_staging_view
+from saldera.staging.ledger import STAGING, attach_chart, journal_lines
 from saldera.storage.warehouse import Warehouse
 
-STAGING = "stage_ledger"
-# Each report, the staging view it reads and how it is computed.
+# How each report is computed from staging.
 REPORTS = {
-    "pl_by_period": (STAGED_VIEW, pl_by_period),
-    "accounts_payable": (LINES_VIEW, accounts_payable),
-    "vat_summary": (LINES_VIEW, vat_summary),
+    "pl_by_period": lambda staging: pl_by_period(staging.staged),
+    "accounts_payable": lambda staging: accounts_payable(staging.lines),
+    "vat_summary": lambda staging: vat_summary(staging.lines),
+}
+# The column of each model whose sum ties it to the books.
+CONTROL_COLUMNS = {
+    STAGING: "amount_pln",
+    "pl_by_period": "revenue_minus_cost",
+    "accounts_payable": "invoice_amount_pln",
+    "vat_summary": "total_vat",
 }
 
 log = logging.getLogger(__name__)
 
 
+class Staging(NamedTuple):
+    """The journal lines that one build works on, without and with the chart."""
+
+    lines: DataFrame
+    staged: DataFrame
+
+
 class ModelOutcome(NamedTuple):
     """How one table fared: passed, failed (built, but a check fails) or skipped."""
 
@@ -55,27 +70,42 @@ def report_table(report: str) -> str:
     return f"reports.{report}"
 
 
-def stage(warehouse: Warehouse, raw: DataFrame | None = None, chart: DataFrame | None = None) -> DataFrame:
-    """Publish the staging views over ``raw`` and ``chart``, by default the warehouse's own tables."""
-    raw = warehouse.read(RAW_LEDGER).drop("file_id") if raw is None else raw
-    return publish_staging(raw, warehouse.read(CHART_OF_ACCOUNTS) if chart is None else chart)
+def read_model(warehouse: Warehouse, model: str) -> DataFrame:
+    """The current rows of ``stage_ledger`` or of a report, for a reader who knows only the warehouse and that name."""
+    return warehouse.read(STAGING_VIEW if model == STAGING else report_table(model))
+
+
+def stage(warehouse: Warehouse, raw: DataFrame | None = None, chart: DataFrame | None = None) -> Staging:
+    """Stage ``raw`` and ``chart``, by default the warehouse's own tables, over which it also keeps the staging view."""
+    define_staging_view(warehouse)
+    lines = journal_lines(warehouse.read(RAW_LEDGER).drop("file_id") if raw is None else raw)
+    return Staging(lines, attach_chart(lines, warehouse.read(CHART_OF_ACCOUNTS) if chart is None else chart))
+
+
+def check_staging(staging: Staging) -> list[CheckResult]:
+    """The checks of the staged ledger. The first also has its size and its control total."""
+    results = run_checks({STAGING: Checked(staging.staged, control=CONTROL_COLUMNS[STAGING])})
+    return sorted(results, key=lambda result: result.checked_rows is None)
 
 
-def build_report(warehouse: Warehouse, report: str) -> DataFrame:
-    """Replace one stored report from the published staging views, and return it."""
-    view, compute = REPORTS[report]
-    return warehouse.replace(report_table(report), compute(warehouse.spark.table(view)))
+def build_report(warehouse: Warehouse, staging: Staging, report: str) -> DataFrame:
+    """Replace one stored report, and return it."""
+    return warehouse.replace(report_table(report), REPORTS[report](staging), control_column=CONTROL_COLUMNS[report])
 
 
-def build(warehouse: Warehouse, raw: DataFrame | None = None, chart: DataFrame | None = None) -> Build:
+def build(
+    warehouse: Warehouse, raw: DataFrame | None = None, chart: DataFrame | None = None, gated: bool = True
+) -> Build:
     """Stage and check the ledger and, only if it is sound, rebuild and check the reports. Nothing is loaded.
 
     Skipped reports keep their earlier rows. A report that fails a check keeps its new rows and blocks no other.
+    Unless ``gated``, failing checks of the ledger skip nothing either.
     """
-    checks = run_checks({STAGING: stage(warehouse, raw, chart)})
+    staging = stage(warehouse, raw, chart)
+    checks = check_staging(staging)
     outcomes = [_built(STAGING, checks)]
-    if all(check.passed for check in checks):
-        checks += run_checks({report: build_report(warehouse, report) for report in REPORTS})
+    if not gated or all(check.passed for check in checks):
+        checks += run_checks({report: Checked(build_report(warehouse, staging, report)) for report in REPORTS})
         outcomes += [_built(report, checks) for report in REPORTS]
     else:
         outcomes += [_skipped(warehouse, report) for report in REPORTS]
@@ -107,4 +137,5 @@ def _built(model: str, checks: Sequence[CheckResult]) -> ModelOutcome:
 
 def _skipped(warehouse: Warehouse, report: str) -> ModelOutcome:
     name = report_table(report)
-    return ModelOutcome(report, "skipped", None, warehouse.read(name).count() if warehouse.exists(name) else 0)
+    stored_rows = warehouse.totals(name, CONTROL_COLUMNS[report]).rows if warehouse.exists(name) else 0
+    return ModelOutcome(report, "skipped", None, stored_rows)

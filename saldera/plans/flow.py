@@ -9,24 +9,14 @@ from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from saldera.plans.build import REPORTS, STAGING, build_report, report_table, stage
+from saldera.plans.build import CONTROL_COLUMNS, REPORTS, build_report, check_staging, read_model, report_table, stage
+from saldera.quality.checks import Checked
 from saldera.quality.suite import CheckResult, record_results, run_checks
 from saldera.sources.cells import POLISH, ExportFormat
-from saldera.sources.loader import load_exports, seed_chart
+from saldera.sources.loader import CHART_OF_ACCOUNTS, RAW_LEDGER, load_exports, seed_chart
+from saldera.staging.ledger import STAGING
 from saldera.storage.files import Folder
-from saldera.storage.warehouse import Warehouse
-
-# The column whose sum is recorded with each step, to tie its result to the books.
-CONTROL_COLUMNS = {
-    "load_export_files": "amount_pln_raw",
-    "stage_ledger": "amount_pln",
-    "pl_by_period": "revenue_minus_cost",
-    "accounts_payable": "invoice_amount_pln",
-    "vat_summary": "total_vat",
-}
+from saldera.storage.warehouse import Totals, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -76,15 +66,14 @@ class RunRecord:
             raise ValueError(f"This run was started with other inputs: {first}")
         self._folder.add_text(f"attempt-{len(earlier) + 1:03d}.json", json.dumps(inputs))
 
-    def perform(self, step: str, action: Callable[[], DataFrame]) -> None:
-        """Do a step and record what it stored, or how it failed, unless an earlier attempt finished it."""
+    def perform(self, step: str, action: Callable[[], Totals]) -> None:
+        """Do a step and record the totals of its result, or how it failed, unless an earlier attempt finished it."""
         finished, attempt = self.steps(), self.attempts()
         if any(outcome.step == step for outcome in finished):
             log.info("Skipping %s, which is finished", step)
             return
         try:
-            control = F.sum(CONTROL_COLUMNS[step]) if step in CONTROL_COLUMNS else F.lit(None)
-            outcome = StepOutcome(len(finished) + 1, step, attempt, *action().agg(F.count("*"), control).first())
+            outcome = StepOutcome(len(finished) + 1, step, attempt, *action())
         except Exception as error:
             self._folder.add_text(f"failure-{attempt:03d}.json", json.dumps({"step": step, "message": str(error)}))
             raise
@@ -101,31 +90,43 @@ def export_to_reports(
     export_format: ExportFormat = POLISH,
     run_id: str | None = None,
     gated: bool = False,
+    keep_originals: bool = False,
 ) -> Run:
     """Load the exports and the chart, stage them, rebuild the three reports, and run and record all checks.
 
     Each step starts only after the one before has succeeded. Calling again with the ``run_id`` of a stopped run skips
     what that run finished. Failing checks only warn, unless ``gated`` lets those of staging stop the run.
+    ``keep_originals`` also stores the export's records and untyped cells.
     """
     run_id = run_id or uuid.uuid4().hex
     record = RunRecord(warehouse, run_id)
     record.begin_attempt({"exports": export_folder, "chart": chart_file, **asdict(export_format)})
     log.info("Run %s, attempt %d", run_id, record.attempts())
 
-    record.perform("load_export_files", partial(load_exports, warehouse, export_folder, export_format, run_id))
-    record.perform("seed_chart_of_accounts", partial(seed_chart, warehouse, chart_file))
-    # Views live only as long as a session, so every attempt declares them.
-    staged = stage(warehouse)
-    record.perform(STAGING, lambda: staged)
-
-    checks = run_checks({STAGING: staged}) if gated else []
-    if not all(check.passed for check in checks):
+    def load() -> Totals:
+        load_exports(warehouse, export_folder, export_format, run_id, keep_originals)
+        return warehouse.totals(RAW_LEDGER, "amount_pln_raw")
+
+    def seed() -> Totals:
+        seed_chart(warehouse, chart_file)
+        return warehouse.totals(CHART_OF_ACCOUNTS)
+
+    def rebuild(report: str) -> Totals:
+        build_report(warehouse, staging, report)
+        return warehouse.totals(report_table(report), CONTROL_COLUMNS[report])
+
+    record.perform("load_export_files", load)
+    record.perform("seed_chart_of_accounts", seed)
+    # Staging stores no rows, so every attempt declares and checks it.
+    staging = stage(warehouse)
+    checks = check_staging(staging)
+    record.perform(STAGING, lambda: Totals(checks[0].checked_rows or 0, checks[0].control_total))
+    if gated and not all(check.passed for check in checks):
         record_results(warehouse, checks)
         raise StagingRejected(f"Run {run_id} stopped before the reports")
     for report in REPORTS:
-        record.perform(report, partial(build_report, warehouse, report))
+        record.perform(report, partial(rebuild, report))
 
-    reports = {report: warehouse.read(report_table(report)) for report in REPORTS}
-    checks += run_checks(reports if gated else {STAGING: staged, **reports})
+    checks += run_checks({report: Checked(read_model(warehouse, report)) for report in REPORTS})
     record_results(warehouse, checks)
     return Run(run_id, record.steps(), checks)

@@ -1,17 +1,16 @@
-"""Kinds of check that can be declared for any table, and how they are evaluated.
-
-A table with a ``row_count`` column is taken to stand for that many copies of each row.
-"""
+"""Kinds of check that can be declared for any table, and how they are evaluated."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saldera.schemas import TOTAL
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -58,19 +57,36 @@ class Assertion:
 Check = NotNull | AcceptedValues | Assertion
 
 
-def count_failures(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+class Checked(NamedTuple):
+    """A table to check."""
+
+    rows: DataFrame
+    copies: str | None = None
+    """A column that says for how many rows of the real table each row stands."""
+    control: str | None = None
+    """A column to total while the table is being scanned anyway."""
+
+    def weight(self) -> Column:
+        """How many rows each stands for."""
+        return F.col(self.copies) if self.copies else F.lit(1)
+
+
+def count_failures(table: Checked, checks: Sequence[Check]) -> DataFrame:
     """``check_name``, ``column_name`` and ``failures`` of every check.
 
-    All column checks share one scan, and also tell the size of the table as ``checked_rows``.
+    All column checks share one scan, and also tell the table's size as ``checked_rows`` and its ``control_total``.
     """
     counts = [
-        check.violations(table).agg(F.array(_result(check, F.count("*"), F.lit(None))))
+        check.violations(table.rows).agg(F.array(_result(check, F.count("*"))).alias("results"))
         for check in checks
         if isinstance(check, Assertion)
     ]
     if column_checks := [check for check in checks if not isinstance(check, Assertion)]:
         counts.insert(0, _column_failures(table, column_checks))
-    return reduce(DataFrame.union, counts).toDF("results").select(F.inline("results"))
+    found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    totals = {"checked_rows": "bigint", "control_total": TOTAL}
+    shown = ((F.col(name) if column_checks else F.lit(None)).cast(kind).alias(name) for name, kind in totals.items())
+    return found.select(F.inline("results"), *shown)
 
 
 def null_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -81,31 +97,24 @@ def null_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return incomplete.select(F.explode(null_columns).alias("column_name"), "*")
 
 
-def offending_values(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def offending_values(table: Checked, checks: Sequence[Check]) -> DataFrame:
     """Each ``bad_value`` that breaks an accepted-values check, with its ``column_name`` and ``row_count``."""
     offenders = [check.offending().alias(check.column) for check in checks if isinstance(check, AcceptedValues)]
-    combinations = table.groupBy(*offenders).agg(F.sum(_weight(table)).alias("row_count"))
+    combinations = table.rows.groupBy(*offenders).agg(F.sum(table.weight()).alias("row_count"))
     values = combinations.unpivot("row_count", None, "column_name", "bad_value").dropna(subset="bad_value")
     return values.groupBy("column_name", "bad_value").agg(F.sum("row_count").alias("row_count"))
 
 
-def _column_failures(table: DataFrame, checks: Sequence[NotNull | AcceptedValues]) -> DataFrame:
+def _column_failures(table: Checked, checks: Sequence[NotNull | AcceptedValues]) -> DataFrame:
     """Group by what is wrong with a row first: sound rows collapse into one, leaving little to count distinctly."""
-    findings = {f"finding_{index}": check for index, check in enumerate(checks)}
-    patterns = table.groupBy(*(check.offending().alias(name) for name, check in findings.items()))
-    rows = F.col("rows")
-    results = (_result(check, check.failures(F.col(name), rows), F.sum(rows)) for name, check in findings.items())
-    return patterns.agg(F.sum(_weight(table)).alias("rows")).agg(F.array(*results))
-
-
-def _result(check: Check, failures: Column, checked_rows: Column) -> Column:
-    return F.struct(
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.column).alias("column_name"),
-        failures.alias("failures"),
-        checked_rows.cast("bigint").alias("checked_rows"),
+    findings, rows = {f"finding_{index}": check for index, check in enumerate(checks)}, F.col("rows")
+    patterns = table.rows.groupBy(*(check.offending().alias(name) for name, check in findings.items())).agg(
+        F.sum(table.weight()).alias("rows"), F.sum(table.control or F.lit(None)).alias("control")
     )
+    results = F.array(*(_result(check, check.failures(F.col(name), rows)) for name, check in findings.items()))
+    return patterns.agg(results, F.sum(rows), F.sum("control")).toDF("results", "checked_rows", "control_total")
 
 
-def _weight(table: DataFrame) -> Column:
-    return F.col("row_count") if "row_count" in table.columns else F.lit(1)
+def _result(check: Check, failures: Column) -> Column:
+    labels = F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name")
+    return F.struct(*labels, failures.alias("failures"))

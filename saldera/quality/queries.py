@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldera.quality import consistency, suite
-from saldera.quality.checks import null_rows
+from saldera.quality import consistency, repairs, suite
+from saldera.quality.checks import Checked, null_rows
+from saldera.reports.monthly import monthly_postings
 from saldera.reports.payables import payable_status_counts
 from saldera.reports.profit_and_loss import pl_by_period
 from saldera.reports.vat import vat_summary
 from saldera.sources.tables import Source, read_table, target_for
 from saldera.staging.inputs import read_lines, read_staged
 from saldera.staging.ledger import attach_chart
+from saldera.storage.scratch import materialize
 
 
 def run_checks(spark: SparkSession, source: Source) -> DataFrame:
@@ -19,7 +21,7 @@ def run_checks(spark: SparkSession, source: Source) -> DataFrame:
     all rows are still returned.
     """
     results = suite.run_checks(_checked_tables(spark, source))
-    return suite.record_results(target_for(spark, source), results).drop("checked_rows")
+    return suite.record_results(target_for(spark, source), results).drop("checked_rows", "control_total")
 
 
 def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,12 +107,21 @@ def document_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return consistency.document_number_gaps(read_table(spark, source, "raw_ledger"))
 
 
-def _checked_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    lines = read_lines(spark, source)
-    staged = attach_chart(lines, read_table(spark, source, "chart_of_accounts"))
+def repair_ledger_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Store a copy of the raw ledger with its missing PLN amounts and posting dates filled in where possible.
+
+    Such lines reach no monthly report. Returns the stored log: one row per line with a gap, its values after the
+    repair, and where each came from.
+    """
+    return repairs.repair_ledger(target_for(spark, source), read_table(spark, source, "raw_ledger"))
+
+
+def _checked_tables(spark: SparkSession, source: Source) -> dict[str, Checked]:
+    lines, chart = read_lines(spark, source), read_table(spark, source, "chart_of_accounts")
+    monthly = materialize(monthly_postings(lines))
     return {
-        "stage_ledger": staged,
-        "pl_by_period": pl_by_period(staged),
-        "accounts_payable": payable_status_counts(lines),
-        "vat_summary": vat_summary(lines),
+        "stage_ledger": Checked(attach_chart(lines, chart)),
+        "pl_by_period": Checked(pl_by_period(attach_chart(monthly, chart))),
+        "accounts_payable": Checked(payable_status_counts(lines), copies="row_count"),
+        "vat_summary": Checked(vat_summary(monthly, copies="line_count")),
     }

@@ -18,7 +18,7 @@ from saldera.conventions import (
     VAT_GAP_BOUND,
 )
 from saldera.operators.joins import with_keys_in
-from saldera.quality.checks import AcceptedValues, Assertion, Check, NotNull, count_failures, offending_values
+from saldera.quality.checks import AcceptedValues, Assertion, Check, Checked, NotNull, count_failures, offending_values
 from saldera.reports import payables, vat
 from saldera.reports.general_ledger import side_totals
 from saldera.session import small_frame
@@ -26,7 +26,8 @@ from saldera.storage.warehouse import Warehouse
 
 CHECK_RESULTS = "quality.check_results"
 _RESULT_SCHEMA = """
-    target string, check_name string, column_name string, failures bigint, checked_rows bigint, passed boolean
+    target string, check_name string, column_name string, failures bigint,
+    checked_rows bigint, control_total decimal(28,4), passed boolean
 """
 
 log = logging.getLogger(__name__)
@@ -102,13 +103,19 @@ class CheckResult(NamedTuple):
     column_name: str
     failures: int
     checked_rows: int | None
+    control_total: Decimal | None
     passed: bool
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]] = CHECKS) -> list[CheckResult]:
+def failure_counts(tables: Mapping[str, Checked], checks: Mapping[str, Sequence[Check]] = CHECKS) -> DataFrame:
+    """The failures of every check of the given tables, each with its ``target``."""
+    counts = (count_failures(tables[name], checks[name]).select(F.lit(name).alias("target"), "*") for name in tables)
+    return reduce(DataFrame.union, counts)
+
+
+def run_checks(tables: Mapping[str, Checked], checks: Mapping[str, Sequence[Check]] = CHECKS) -> list[CheckResult]:
     """Evaluate the checks of the given tables in one job. A failing check is logged and stops no other."""
-    counts = (count_failures(table, checks[name]).select(F.lit(name), "*") for name, table in tables.items())
-    results = [CheckResult(*row, passed=row.failures == 0) for row in reduce(DataFrame.union, counts).collect()]
+    results = [CheckResult(*row, passed=row.failures == 0) for row in failure_counts(tables, checks).collect()]
     if failed := [result for result in results if not result.passed]:
         details = ", ".join(f"{r.target} {r.check_name}({r.column_name}): {r.failures}" for r in failed)
         log.warning("Checks FAILED, %d of %d: %s", len(failed), len(results), details)
@@ -121,7 +128,7 @@ def record_results(warehouse: Warehouse, results: Sequence[CheckResult]) -> Data
     return warehouse.replace(CHECK_RESULTS, small_frame(warehouse.spark, results, _RESULT_SCHEMA).coalesce(1), notes)
 
 
-def all_offending_values(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]] = CHECKS) -> DataFrame:
+def all_offending_values(tables: Mapping[str, Checked], checks: Mapping[str, Sequence[Check]] = CHECKS) -> DataFrame:
     """The values outside their accepted sets in any of the tables, with the number of rows holding each."""
     found = (
         offending_values(table, checks[name]).select(F.lit(name).alias("target"), "*")

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from saldera import cli, schemas
 from saldera.cli import main
 from saldera.history.merged_ledger import merged_ledger
 from saldera.jobs import JOBS
@@ -29,8 +30,8 @@ def test_the_steps_can_be_run_one_by_one(spark, warehouse, run, landing, chart,
     assert run("load", "--exports", landing, "--date-order", "month_first") == 0
     assert run("seed", "--chart", chart) == 0
     assert run("check") == 0 and run("build") == 0
-    assert run("publish", "--database", "finance") == 0
-    assert rows(spark.table("finance.pl_by_period")) == [(2, 10, 0, 10)]
+    assert rows(warehouse.read(report_table("pl_by_period"))) == [(2, 10, 0, 10)]
+    assert run("compact") == 0
 
     assert run("job", "trial_balance", "--output", tmp_path / "out") == 0
     balances = spark.read.parquet(str(tmp_path / "out"))
@@ -41,6 +42,54 @@ def test_the_steps_can_be_run_one_by_one(spark, warehouse, run, landing, chart,
     assert month == "2024-02" and list(Path(folder).glob("*.csv"))
 
 
+def test_published_names_show_every_later_run(spark, run, landing, chart, monkeypatch, capsys):
+    assert run("run", "--exports", landing, "--chart", chart, "--no-originals") == 0
+    assert run("publish", "--database", "finance") == 1 and "Nothing was published" in capsys.readouterr().out
+    # The session of the tests lives on, which stands in for a metastore.
+    monkeypatch.setattr(cli, "outlives_session", lambda _: True)
+    assert run("publish", "--database", "finance") == 0
+
+    def seen():
+        return rows(spark.table("finance.stage_ledger"), "amount_pln"), rows(spark.table("finance.pl_by_period"))
+
+    assert seen() == ([(10,)], [(1, 10, 0, 10)])
+    write_export(landing / "a.csv", export_record("FS/1", "700", "222-1", "25"))
+    assert run("load", "--exports", landing, "--no-originals") == 0 and seen() == ([(25,)], [(1, 10, 0, 10)])
+    assert run("build") == 0 and seen() == ([(25,)], [(1, 25, 0, 25)])
+
+
+def test_the_jobs_on_files_cells_edits_and_budget_run_on_what_was_loaded(
+    spark, warehouse, run, landing, chart, tmp_path
+):
+    write_export(landing / "b.csv", "FV/2;FV")
+    write_export(tmp_path / "resent.csv", export_record("FS/1", "700", "222-1", "12"))
+    write_export(
+        tmp_path / "edits.csv", "1,2024-01-01,700,Sales,cost,moved", header=",".join(schemas.CHART_EDITS.names)
+    )
+    write_export(tmp_path / "budget.csv", "1,2024,1,401,9.5", header=",".join(schemas.BUDGET.names))
+    assert run("load", "--exports", landing) == 0
+    assert run("seed", "--chart", chart, "--edits", tmp_path / "edits.csv", "--budget", tmp_path / "budget.csv") == 0
+    assert run("merge", "--exports", tmp_path / "resent.csv", "--export-no", 1) == 0
+
+    expected = {
+        "validate_export_files": ("status", ["ok"] * 3),
+        "find_ragged_records": ("record_text", ["FV/2;FV"]),
+        "load_report": ("numeric_errors", [0, 0, 1]),
+        "parse_export_cells": ("amount_pln_raw", [None, 10, 12]),
+        "quarantine_parse_failures": ("line_dropped", [False] * 2 + [True] * 6),
+        "date_order_impact": ("moved_amount", [10]),
+        "profile_export_columns": ("row_count", [1] * 17 + [2] * 17),
+        "upsert_documents": ("amount_pln_raw", [None, 12]),
+        "document_versions": ("total_pln", [0, 10, 12]),
+        "export_line_changes": ("document_number", ["FS/1"] * 2),
+        "restate_pl_after_exports": ("revenue_change", [2]),
+        "pl_by_dated_chart": ("cost", [10]),
+        "budget_variance": ("variance_pln", [-9.5]),
+    }
+    for name, (column, values) in expected.items():
+        assert rows(JOBS[name](spark, warehouse), column) == list(zip(values)), name
+
+
 def test_failing_checks_warn_unless_the_run_is_gated(warehouse, run, landing, chart):
     write_export(landing / "b.csv", export_record("FS/2", "700", "", "5"))
     write_export(landing / "c.csv", header="Nr_dok")

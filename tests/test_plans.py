@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from saldera.plans.backfill import MONTHLY_LEDGER, backfill, completed_months
-from saldera.plans.build import REPORTS, build, report_digest, report_table
+from saldera.plans.build import REPORTS, build, read_model, report_digest, report_table
 from saldera.plans.flow import StagingRejected, export_to_reports
 from saldera.quality.suite import CHECK_RESULTS
 from saldera.sources.load_log import LOAD_LOG
-from saldera.sources.loader import RAW_LEDGER
+from saldera.sources.loader import CHART_OF_ACCOUNTS, RAW_LEDGER
+from saldera.sources.tables import read_table
 from saldera.staging.ledger import stage_ledger
 from saldera.storage.warehouse import Warehouse
 from tests.support import chart_frame, export_record, failing, line, raw_frame, rows, write_chart, write_export
@@ -58,10 +59,22 @@ def test_a_failing_report_blocks_nothing_but_failing_staging_skips_all_reports(s
     assert warehouse.notes(CHECK_RESULTS) == {"passed": False}
 
 
+def test_another_session_finds_staging_current_and_the_reports_as_last_built(spark, warehouse, awkward_dir):
+    chart = warehouse.replace(CHART_OF_ACCOUNTS, chart_frame(spark))
+    warehouse.replace(RAW_LEDGER, raw_frame(spark, *SOUND))
+    build(warehouse)
+    raw = warehouse.replace(RAW_LEDGER, read_table(spark, awkward_dir, "raw_ledger"))
+
+    reader, staged = Warehouse(spark.newSession(), warehouse.root), stage_ledger(raw, chart).drop("document_type")
+    view = read_model(reader, "stage_ledger")
+    assert view.dtypes == staged.dtypes and rows(view) == rows(staged)
+    assert rows(read_model(reader, "vat_summary")) == [(1, "input", 23, 1)]
+
+
 def test_a_stopped_run_resumes_at_the_step_that_failed(spark, warehouse, inputs, monkeypatch):
-    view, compute = REPORTS["accounts_payable"]
+    compute = REPORTS["accounts_payable"]
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="task stopped"):
-        patch.setitem(REPORTS, "accounts_payable", (view, lambda lines: failing(compute(lines))))
+        patch.setitem(REPORTS, "accounts_payable", lambda staging: failing(compute(staging)))
         export_to_reports(warehouse, *inputs, run_id="night")
     assert [warehouse.exists(report_table(report)) for report in REPORTS] == [True, False, False]
     loaded = warehouse.parts(RAW_LEDGER)

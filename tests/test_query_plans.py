@@ -8,8 +8,9 @@ from saldera.jobs import JOBS
 from saldera.reports.payables import accounts_payable
 from saldera.reports.profit_and_loss import pl_by_period
 from saldera.reports.vat import vat_summary
+from saldera.sources.tables import read_table
 from saldera.staging.inputs import read_lines, read_staged
-from tests.support import plan_of, sample_dir
+from tests.support import measuring, plan_of, sample_dir
 
 
 def shuffles(plan):
@@ -29,7 +30,14 @@ def test_vat_reads_four_columns_and_filters_in_the_scan(spark):
 def test_profit_and_loss_shuffles_only_partial_sums(spark):
     plan = plan_of(pl_by_period(read_staged(spark, sample_dir("sf0.001"))))
     assert "BroadcastHashJoin" in plan and "partial_sum" in plan and shuffles(plan) == 1
-    assert "description" not in columns_read(plan)
+    assert "description" not in columns_read(plan) and "In(document_type, [FS,FV,NK,WB])" in plan
+
+
+def test_all_checks_together_scan_the_ledger_four_times(spark):
+    folder = sample_dir("sf0.01")
+    with measuring(spark, "inputRecords") as records_read:
+        JOBS["run_checks"](spark, folder)
+    assert round(sum(records_read) / read_table(spark, folder, "raw_ledger").count()) == 4
 
 
 def test_payables_find_the_latest_invoice_without_a_window(spark):

@@ -5,20 +5,22 @@ from decimal import Decimal
 from math import comb
 
 import pytest
+from pyspark.sql import functions as F
 
 from saldera.jobs import JOBS
-from saldera.quality.checks import AcceptedValues, NotNull, count_failures
+from saldera.quality.checks import AcceptedValues, Checked, NotNull, count_failures
 from saldera.quality.suite import CHECKS, unbalanced_totals, vat_out_of_bounds
 from saldera.reports import dashboard
 from saldera.reports.aging import payables_aging
 from saldera.reports.allocation import payables_oldest_first
 from saldera.reports.matching import match_payments_by_amount
+from saldera.reports.monthly import monthly_postings
 from saldera.reports.payables import accounts_payable, payable_status_counts, payables_by_reference
 from saldera.reports.profit_and_loss import pl_by_period
 from saldera.reports.vat import vat_settlement, vat_summary
 from saldera.session import small_frame
 from saldera.staging.inputs import read_lines
-from saldera.staging.ledger import stage_ledger
+from saldera.staging.ledger import attach_chart, stage_ledger
 from tests.support import chart_frame, line, lines_frame, raw_frame, rows
 
 SUPPLIER = "210-DOSTAWCA-1"
@@ -68,11 +70,20 @@ def test_payables_pair_each_invoice_line_with_every_payment_to_its_supplier(spar
 
 
 def test_status_counts_stand_for_the_payables_table(spark, awkward_dir):
-    lines, checked = read_lines(spark, awkward_dir), ["document_number", "payment_status"]
+    lines = read_lines(spark, awkward_dir).replace("", None, "document_number")
+    checked = [F.col("document_number").isNull(), "payment_status"]
     counted = payable_status_counts(lines).groupBy(*checked).sum("row_count")
     assert rows(counted) == rows(accounts_payable(lines).groupBy(*checked).count())
 
 
+def test_the_monthly_summary_gives_the_same_reports_as_the_lines(spark, awkward_dir):
+    lines = read_lines(spark, awkward_dir)
+    monthly = monthly_postings(lines)
+    assert rows(vat_summary(monthly, copies="line_count")) == rows(vat_summary(lines))
+    summed, full = (rows(pl_by_period(attach_chart(ledger, chart_frame(spark)))) for ledger in (monthly, lines))
+    assert summed == full
+
+
 def test_vat_categories_and_the_bound_on_their_gap(spark):
     summary = vat_summary(
         lines_frame(
@@ -122,8 +133,8 @@ def test_a_document_is_unbalanced_beyond_one_grosz(spark):
 
 def test_nulls_are_counted_by_row_and_bad_values_by_value(spark):
     table = small_frame(spark, [("PLN",), ("pln",), ("pln",), ("",), (None,), (None,), (None,)], "currency string")
-    failures = count_failures(table, [NotNull("currency"), AcceptedValues("currency", ("PLN",))])
-    assert rows(failures) == [("accepted_values", "currency", 2, 7), ("not_null", "currency", 3, 7)]
+    failures = count_failures(Checked(table), [NotNull("currency"), AcceptedValues("currency", ("PLN",))])
+    assert rows(failures) == [("accepted_values", "currency", 2, 7, None), ("not_null", "currency", 3, 7, None)]
     assert sum(map(len, CHECKS.values())) == 23
 
 
