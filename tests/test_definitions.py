@@ -1,5 +1,7 @@
 """Every job whose result is exactly determined agrees with its plain SQL definition."""
 
+from pathlib import Path
+
 import pytest
 
 from saldera.jobs import JOBS
@@ -8,6 +10,7 @@ from saldera.statements import statement, statement_files
 from tests.support import SLICING_EVERYTHING, assert_matches_sql, connect, sample_dir
 
 DEFINED = [name for name in JOBS if name in statement_files()]
+COLUMNS = dict(entry.split(": ") for entry in (Path(__file__).parent / "job_columns.txt").read_text().splitlines())
 SPLITTING_HOT_GROUPS = [
     "account_statement",
     "check_fx_conversion",
@@ -37,6 +40,7 @@ def test_with_groups_split_over_tasks(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
+def test_empty_tables_give_the_promised_columns_and_no_rows(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
     assert (result.where("NOT passed") if name == "run_checks" else result).collect() == []
