@@ -69,6 +69,12 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def cut_at(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
+    """The binary values between the bounds, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     """Runs of whole texts that exceed ``chunk_bytes`` by one text at most."""
     starts = bytes_of(texts)[1][:-1]

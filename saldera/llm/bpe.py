@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldera.llm.arrays import bytes_of
+from saldera.llm.arrays import bytes_of, cut_at
 from saldera.llm.frames import annotate, valid_text
 
 # The vocabulary used unless another is given, and the pattern that cuts text into the pieces it encodes one by one.
@@ -86,7 +86,7 @@ class Codec:
         """The packed ids of each text. No merge crosses from piece to piece, so there a join only concatenates."""
         data, bounds = bytes_of(texts)
         cuts = self._piece_bounds(texts.to_pylist(), data)
-        pieces = _cut_at(data, cuts).dictionary_encode()
+        pieces = cut_at(data, cuts).dictionary_encode()
         # A piece that is a token stays whole, whether or not merging would arrive at it.
         whole = self._packed_ids.take(pc.index_in(pieces.dictionary, self._vocabulary))
         encoded = pc.coalesce(whole, self._reduce(pieces.dictionary)).take(pieces.indices)
@@ -135,7 +135,7 @@ class Codec:
         if np.diff(bounds).max(initial=0) <= _LEAF_BYTES:
             return pa.array(map(self._merge, strings.to_pylist()), pa.binary())
         middles = (bounds[:-1] + bounds[1:]) // 2
-        halves = _cut_at(data, np.insert(bounds, np.arange(1, len(bounds)), middles)).dictionary_encode()
+        halves = cut_at(data, np.insert(bounds, np.arange(1, len(bounds)), middles)).dictionary_encode()
         encoded, entries = self._reduce(halves.dictionary), halves.indices.to_numpy()
         return self._join(encoded.take(entries[::2]), encoded.take(entries[1::2]))
 
@@ -207,10 +207,5 @@ def _decoded(codec: Codec, ids: pa.Array) -> Iterable:
     return [list(map(codec.decode, ids.to_pylist()))]
 
 
-def _cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
 def _concat(*parts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(*parts, b"")

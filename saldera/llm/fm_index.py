@@ -3,7 +3,7 @@
 import numpy as np
 
 from saldera.llm import bwt
-from saldera.llm.arrays import bounds_of, stable_order
+from saldera.llm.arrays import bounds_of, inverse, run_starts
 
 _CODE_BITS = 32
 
@@ -14,12 +14,12 @@ class BitVector:
     def __init__(self, bits: np.ndarray):
         packed = np.packbits(bits, bitorder="little")
         self._words = np.pad(packed, (0, 8 - len(packed) % 8)).view("<u8")
-        self._ones_before = bounds_of(np.bitwise_count(self._words)).astype(np.int32)
+        self._ones_through = np.cumsum(np.bitwise_count(self._words), dtype=np.int64)
 
     def rank(self, places: np.ndarray) -> np.ndarray:
         """How many bits are set before each place."""
-        words, lower_bits = places >> 6, ((1 << (places & 63)) - 1).view(np.uint64)
-        return self._ones_before[words] + np.bitwise_count(self._words[words] & lower_bits)
+        words, within = places >> 6, (places & 63).view(np.uint64)
+        return self._ones_through.take(words) - np.bitwise_count(self._words.take(words) >> within)
 
 
 class WaveletTree:
@@ -35,29 +35,30 @@ class WaveletTree:
         self.smaller = bounds_of(counts)[:-1]
         codes = ((2 * self.smaller + counts) << (_CODE_BITS - 1)) // len(symbols)
         to_part = _CODE_BITS + 1 - np.frexp(codes[1:] ^ codes[:-1])[1]
-        self._depths = np.maximum(np.append(to_part, 0), np.append(0, to_part))
+        self._depths = np.maximum(np.append(to_part, 0), np.append(0, to_part)).astype(np.uint8)
         self.stored_bits, self._levels = int(counts @ self._depths), []
-        for level in range(self._depths.max()):
-            paths = codes >> (_CODE_BITS - 1 - level)
-            turns, nodes = (paths & 1).astype(bool), paths >> 1
-            bits = BitVector(turns[symbols])
-            node_starts = bounds_of(counts * (self._depths > level))[np.searchsorted(nodes, nodes)]
-            self._levels.append((bits, turns, node_starts.astype(np.int32), bits.rank(node_starts)))
-            symbols = symbols[self._depths[symbols] > level + 1]
-            symbols = symbols[stable_order(paths[symbols])]
+        # A level holds all left children and then all right ones. The alphabet is kept in the same order as its nodes.
+        alphabet, node_starts = np.arange(len(counts)), np.zeros(len(counts), np.int64)
+        for level in range(1, self._depths.max() + 1):
+            paths = codes >> (_CODE_BITS - level)
+            turns, goes_on = (paths & 1).astype(bool), self._depths > level
+            bits = BitVector(turns.take(symbols))
+            symbols, alphabet = (_children(own, (goes_on * (1 + turns)).astype(np.int8)) for own in (symbols, alphabet))
+            child_starts = np.zeros_like(node_starts)
+            child_starts[alphabet] = np.maximum.accumulate(bounds_of(counts[alphabet])[:-1] * run_starts(paths[alphabet]))
+            lefts = np.where(turns, 0, -1)
+            self._levels.append((bits, lefts, child_starts - _followers(bits, node_starts, lefts)))
+            node_starts = child_starts
 
     def rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before the places in its column of ``places``."""
-        order = stable_order(self._depths[symbols])
-        symbols, walking = symbols[order], places.take(order, axis=1)
-        arrived = np.searchsorted(self._depths[symbols], np.arange(len(self._levels)), "right")
-        for done, (bits, turns, node_starts, ones_before) in zip(arrived, self._levels, strict=True):
+        depths = self._depths[symbols]
+        order, arrived = np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1]
+        symbols, walking = symbols[order].astype(np.int64), places.take(order, axis=1)
+        for done, (bits, lefts, shifts) in zip(arrived, self._levels, strict=False):
             sought, within = symbols[done:], walking[:, done:]
-            ones = bits.rank(within + node_starts[sought]) - ones_before[sought]
-            within[:] = np.where(turns[sought], ones, within - ones)
-        counts = np.empty_like(walking)
-        counts[:, order] = walking
-        return counts
+            np.add(_followers(bits, within, lefts.take(sought)), shifts.take(sought), out=within)
+        return walking.take(inverse(order), axis=1)
 
 
 class RangeMinimum:
@@ -95,8 +96,7 @@ class FMIndex:
         self._tree = WaveletTree(np.maximum(preceding - len(lengths) + 1, 0))
         self._documents = RangeMinimum(np.repeat(documents.astype(np.int32), lengths + 1)[positions])
         self._common = np.concatenate(([-1], _common_prefixes(collection, positions), [-1]), dtype=np.int32)
-        self._opens = _previous_smaller(self._common)
-        self._closes = self._rows - _previous_smaller(self._common[::-1].copy())[::-1]
+        self._opens, self._closes = _nearest_smaller(self._common)
 
     def matching_statistics(self, symbols: np.ndarray, lengths: np.ndarray, documents: np.ndarray) -> np.ndarray:
         """For each place in the given strings, the length of the longest match from there in an earlier document.
@@ -129,19 +129,35 @@ class FMIndex:
         return statistics
 
 
+def _children(symbols: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """The symbols of side 1 and then those of side 2, each in their order."""
+    taken = sides.take(symbols)
+    return symbols.take(np.concatenate((np.flatnonzero(taken == 1), np.flatnonzero(taken == 2))))
+
+
+def _followers(bits: BitVector, places: np.ndarray, lefts: np.ndarray) -> np.ndarray:
+    """The ones before each place, or where ``lefts`` is -1 one less than the zeros, without a branch."""
+    return (bits.rank(places) ^ lefts) + (places & lefts)
+
+
 def _common_prefixes(collection: np.ndarray, positions: np.ndarray) -> np.ndarray:
     common = np.zeros(len(positions) - 1, np.int32)
     rows, one, other = np.arange(len(common)), positions[:-1], positions[1:]
     while len(rows):
-        agree = collection[one] == collection[other]
+        agree = np.flatnonzero(collection[one] == collection[other])
         rows, one, other = rows[agree], one[agree] + 1, other[agree] + 1
         common[rows] += 1
     return common
 
 
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """The nearest place to the left with a smaller value. The first and last values are smaller than all others."""
-    nearest, pending = np.arange(-1, len(values) - 1, dtype=np.int32), np.arange(1, len(values) - 1)
-    while len(pending := pending[values[nearest[pending]] >= values[pending]]):
-        nearest[pending] = nearest[nearest[pending]]
+def _nearest_smaller(values: np.ndarray) -> np.ndarray:
+    """The nearest places to the left and to the right with a smaller value. The first and last value are -1."""
+    nearest, places = np.zeros((2, len(values)), np.int32), np.arange(len(values), dtype=np.int32)
+    for value in range(values.max(), -1, -1):
+        # With the largest values taken out, what is left on either side of each is smaller.
+        is_smaller = values < value
+        largest = np.flatnonzero(~is_smaller)
+        own, gaps = places[largest], largest - np.arange(len(largest))
+        places, values = places[is_smaller], values[is_smaller]
+        nearest[0, own], nearest[1, own] = places[gaps - 1], places[gaps]
     return nearest

@@ -17,15 +17,16 @@ window as its own anchor, and then no anchor has a second variant.
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldera.llm.arrays import bounds_of, chunks, run_starts, stable_order
+from saldera.llm.arrays import bounds_of, bucket_of, bytes_of, chunks, cut_at, run_starts, stable_order
 from saldera.llm.frames import CHUNK_BYTES, annotate, attach, row_key, text_bytes, unused_name
 from saldera.llm.winnowing import Units, winnow
 from saldera.session import shuffle_partitions
@@ -33,6 +34,10 @@ from saldera.storage.scratch import materialize, temporary_tables
 
 SHARD_BYTES = 1 << 20
 
+# A corpus has a sighting for every few words, so they travel packed, in many small buckets of routes.
+_SIGHTING = np.dtype([("route", "<i8"), ("key", "<i8"), ("place", "<i4"), ("weight", "i1")])
+_BUCKETS_PER_PARTITION, _MIN_BUCKETS, _SIGHTED_BYTES = 16, 4096, 16 << 20
+
 _KEY = ["key", "subkey"]
 _CARRIED = [*_KEY, "copies", "first_id", "last_id"]
 _PIECES = ", ".join(f"{name} bigint" for name in (*_CARRIED, "place", "anchor", "lead")) + ", text binary"
@@ -80,17 +85,18 @@ def cut_repeats(docs: DataFrame, searched: DataFrame, search: Search, cut: Calla
 
 
 def _repeated_spans(texts: DataFrame, search: Search, gram: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    sighted = texts.select("key", "copies", "text").mapInArrow(
-        partial(_sight_anchors, search, gram), "route bigint, key bigint, place int, weight tinyint"
-    )
-    shared = sighted.withColumn("weight", F.sum("weight").over(Window.partitionBy("route"))).where(F.col("weight") > 1)
-    wanted = store(shared.groupBy("key").agg(F.collect_set("place").alias("places")))
-    pieces = store(texts.join(wanted, "key").mapInArrow(partial(_spell_pieces, search, gram), _PIECES))
+    buckets = max(_MIN_BUCKETS, _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession))
+    sight = partial(_sight_anchors, search, gram, buckets)
+    sighted = texts.select("key", "copies", "text").mapInArrow(sight, "bucket int, size int, sightings binary")
+    shared = _map_shards(sighted, "bucket", _SIGHTED_BYTES, _shared_places, "key bigint, places array<int>")
+    wanted = store(shared.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places")))
+    pieces = texts.join(wanted, "key").mapInArrow(partial(_spell_pieces, search, gram), _PIECES)
+    pieces = store(pieces.withColumn("variant", F.xxhash64("text")))
 
     totals = F.sum("copies").alias("copies"), F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id")
-    variant_key = {"key": F.xxhash64("text"), "subkey": F.col("anchor")}
-    variants = pieces.groupBy("anchor", "lead", "text").agg(*totals)
-    variants = store(variants.withColumns({**variant_key, "size": F.length("text")}))
+    variant_key = {"key": F.col("variant"), "subkey": F.col("anchor")}
+    variants = pieces.groupBy("anchor", "variant", "lead", "text").agg(*totals)
+    variants = store(variants.withColumns({**variant_key, "size": F.length("text")}).drop("variant"))
     sizes = variants.groupBy("anchor").agg(F.sum("size").alias("size"))
     crowded = store(sizes.where(F.col("size") > search.shard_bytes).select("anchor").hint("rebalance"))
     if gram == search.window or crowded.isEmpty():
@@ -106,14 +112,18 @@ def _repeated_spans(texts: DataFrame, search: Search, gram: int, store: Callable
     return placed.select("holder.*", *moved, "from_id")
 
 
-def _sight_anchors(search: Search, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per piece, routed by its anchor. An anchor is shared if the weights on its route add up to two.
+def _sight_anchors(
+    search: Search, gram: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A sighting of each piece, routed by its anchor. An anchor is shared if the weights on its route add up to two.
 
     An anchor that recurs within a batch is known to be shared. One of its pieces still follows it, to tell the other
-    batches, and the rest are scattered, so a frequent anchor does not flood one task.
+    batches, and the rest go by their text, so a frequent anchor does not flood one task.
     """
     for batch in batches:
-        parts = []
+        # Repeated rows are sighted once, for all their copies.
+        _, firsts, same = np.unique(batch["key"].to_numpy(), return_index=True, return_inverse=True)
+        copies, batch, parts = np.bincount(same, batch["copies"].to_numpy()), batch.take(firsts), []
         for chunk in chunks(batch["text"], CHUNK_BYTES):
             units = search.split(batch["text"][chunk])
             pieces = winnow(units, search.window, gram)
@@ -124,13 +134,29 @@ def _sight_anchors(search: Search, gram: int, batches: Iterator[pa.RecordBatch])
         is_first = run_starts(anchors[order])
         counts = search.within_texts | is_first | run_starts(rows[order])
         groups = np.cumsum(is_first)
-        is_shared = np.bincount(groups, batch["copies"].to_numpy()[rows[order]] * counts)[groups] > 1
+        is_shared = np.bincount(groups, copies[rows[order]] * counts)[groups] > 1
 
         keys, weights = batch["key"].to_numpy()[rows], np.empty(len(rows), np.int8)
-        scattered = order[is_shared & ~is_first]
-        weights[order] = np.where(is_shared, 2, is_first)
-        anchors[scattered] = keys[scattered] + scattered
-        yield pa.record_batch({"route": anchors, "key": keys, "place": places.astype(np.int32), "weight": weights})
+        weights[order], scattered = np.where(is_shared, 2, is_first), order[is_shared & ~is_first]
+        anchors[scattered] = keys[scattered]
+        own_buckets = bucket_of(anchors, 0, 31) % buckets
+        order, sizes = stable_order(own_buckets), np.bincount(own_buckets) * _SIGHTING.itemsize
+        packed = np.rec.fromarrays([column[order] for column in (anchors, keys, places, weights)], _SIGHTING)
+        filled = np.flatnonzero(sizes).astype(np.int32)
+        sightings = cut_at(packed.tobytes(), bounds_of(sizes[filled]))
+        yield pa.record_batch({"bucket": filled, "size": sizes[filled].astype(np.int32), "sightings": sightings})
+
+
+def _shared_places(buckets: pa.RecordBatch) -> pa.RecordBatch:
+    """For each text, the places of its pieces whose route in these buckets weighs two or more."""
+    sightings = bytes_of(buckets["sightings"])[0].view(_SIGHTING)
+    routes = pa.array(sightings["route"].copy()).dictionary_encode().indices.to_numpy()
+    shared = np.flatnonzero(np.bincount(routes, sightings["weight"])[routes] > 1)
+    keys = pa.array(sightings["key"][shared]).dictionary_encode()
+    placed = np.sort(keys.indices.to_numpy().astype(np.int64) << 32 | sightings["place"][shared])
+    placed = placed[run_starts(placed)]
+    places = pa.ListArray.from_arrays(bounds_of(np.bincount(placed >> 32)), placed.astype(np.int32))
+    return pa.record_batch({"key": keys.dictionary, "places": places})
 
 
 def _spell_pieces(search: Search, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,33 +176,38 @@ def _spell_pieces(search: Search, gram: int, batches: Iterator[pa.RecordBatch])
 
 
 def _search_shards(variants: DataFrame, search: Search) -> DataFrame:
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, search.shard_bytes):
-            found = search.match(shard, search.window)
-            from_id = pa.nulls(len(found.variant), pa.int64()) if found.from_id is None else found.from_id
-            keys = {name: shard[name].take(found.variant) for name in _KEY}
-            yield pa.record_batch({**keys, "start": found.start, "end": found.end, "from_id": from_id})
+    def searched(shard: pa.RecordBatch) -> pa.RecordBatch:
+        found = search.match(shard, search.window)
+        from_id = pa.nulls(len(found.variant), pa.int64()) if found.from_id is None else found.from_id
+        keys = {name: shard[name].take(found.variant) for name in _KEY}
+        return pa.record_batch({**keys, "start": found.start, "end": found.end, "from_id": from_id})
 
-    dealt = variants.repartition(shuffle_partitions(variants.sparkSession), "anchor")
-    return dealt.sortWithinPartitions("anchor").mapInArrow(searched, _SPANS)
+    return _map_shards(variants, "anchor", search.shard_bytes, searched, _SPANS)
 
 
-def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup variants that are sorted by anchor into shards of about ``shard_bytes``, never parting an anchor."""
-    rest = []
-    for batch in batches:
-        batch = pa.concat_batches([*rest, batch])
-        firsts = np.flatnonzero(run_starts(batch["anchor"].to_numpy()))
-        cuts = firsts[run_starts(bounds_of(batch["size"].to_numpy())[firsts] // shard_bytes)].tolist()
-        yield from (batch[start:end] for start, end in zip(cuts, cuts[1:], strict=False))
-        rest = [batch[cuts[-1] :]]
-    yield from rest
+def _map_shards(
+    rows: DataFrame, group: str, shard_bytes: int, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Do ``work`` on shards whose rows have a ``size`` of about ``shard_bytes`` in all, never parting a group."""
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []
+        for batch in batches:
+            batch = pa.concat_batches([*rest, batch])
+            firsts = np.flatnonzero(run_starts(batch[group].to_numpy()))
+            cuts = firsts[run_starts(bounds_of(batch["size"].to_numpy())[firsts] // shard_bytes)].tolist()
+            yield from (batch[start:end] for start, end in pairwise(cuts))
+            rest = [batch[cuts[-1] :]]
+        yield from rest
+
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), group).sortWithinPartitions(group)
+    return dealt.mapInArrow(lambda batches: map(work, shards(batches)), schema)
 
 
 def _gaps(span_lists: pa.Array) -> Iterator[list[slice]]:
     bounds = bounds_of(pc.list_value_length(span_lists).fill_null(0).to_numpy()).tolist()
     starts, ends = (column.to_numpy() for column in span_lists.flatten().flatten())
-    for low, high in zip(bounds, bounds[1:], strict=False):
+    for low, high in pairwise(bounds):
         if low == high:
             yield [slice(None)]
             continue
