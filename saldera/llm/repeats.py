@@ -88,8 +88,8 @@ def _repeated_spans(texts: DataFrame, search: Search, gram: int, store: Callable
     buckets = max(_MIN_BUCKETS, _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession))
     sight = partial(_sight_anchors, search, gram, buckets)
     sighted = texts.select("key", "copies", "text").mapInArrow(sight, "bucket int, size int, sightings binary")
-    shared = _map_shards(sighted, "bucket", _SIGHTED_BYTES, _shared_places, "key bigint, places array<int>")
-    wanted = store(shared.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places")))
+    shared = _map_shards(sighted, "bucket", _SIGHTED_BYTES, _shared_places, "key bigint, place int")
+    wanted = store(shared.groupBy("key").agg(F.collect_list("place").alias("places")))
     pieces = texts.join(wanted, "key").mapInArrow(partial(_spell_pieces, search, gram), _PIECES)
     pieces = store(pieces.withColumn("variant", F.xxhash64("text")))
 
@@ -148,15 +148,14 @@ def _sight_anchors(
 
 
 def _shared_places(buckets: pa.RecordBatch) -> pa.RecordBatch:
-    """For each text, the places of its pieces whose route in these buckets weighs two or more."""
+    """The ``key`` and ``place`` of each piece whose route in these buckets weighs two or more, text by text."""
     sightings = bytes_of(buckets["sightings"])[0].view(_SIGHTING)
     routes = pa.array(sightings["route"].copy()).dictionary_encode().indices.to_numpy()
     shared = np.flatnonzero(np.bincount(routes, sightings["weight"])[routes] > 1)
     keys = pa.array(sightings["key"][shared]).dictionary_encode()
     placed = np.sort(keys.indices.to_numpy().astype(np.int64) << 32 | sightings["place"][shared])
     placed = placed[run_starts(placed)]
-    places = pa.ListArray.from_arrays(bounds_of(np.bincount(placed >> 32)), placed.astype(np.int32))
-    return pa.record_batch({"key": keys.dictionary, "places": places})
+    return pa.record_batch({"key": keys.dictionary.take(placed >> 32), "place": placed.astype(np.int32)})
 
 
 def _spell_pieces(search: Search, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
