@@ -1,5 +1,6 @@
 """The Spark session the jobs are tuned for. They also run on any session you bring."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import lru_cache, wraps
@@ -23,6 +24,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without a web page nobody reads the detailed plans that Spark would write out at every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # A run repeats the same steps, so their compiled code is worth keeping. No session has classes of its own, and
+    # looking for them would slow down every compilation.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Without native libraries Hadoop starts a process for most operations on a local file. These settings spare stream
@@ -34,6 +41,10 @@ LOCAL_DISK_SETTINGS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# Batch jobs want throughput rather than short pauses, and on Linux there is a cheaper way to start those processes.
+LOCAL_JAVA_OPTIONS = ["-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    LOCAL_JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
 
 
 class Tally:
@@ -61,6 +72,7 @@ def build_session(app_name: str = "saldera", settings: Mapping[str, str] | None
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine, with one shuffle partition per core."""
     local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), **LOCAL_DISK_SETTINGS}
+    local["spark.driver.extraJavaOptions"] = " ".join(LOCAL_JAVA_OPTIONS)
     return build_session(settings={**local, **(settings or {})})
 
 
