@@ -41,10 +41,6 @@ LOCAL_DISK_SETTINGS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
-# Batch jobs want throughput rather than short pauses, and on Linux there is a cheaper way to start those processes.
-LOCAL_JAVA_OPTIONS = ["-XX:+UseParallelGC"]
-if sys.platform == "linux":
-    LOCAL_JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
 
 
 class Tally:
@@ -72,7 +68,9 @@ def build_session(app_name: str = "saldera", settings: Mapping[str, str] | None
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine, with one shuffle partition per core."""
     local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), **LOCAL_DISK_SETTINGS}
-    local["spark.driver.extraJavaOptions"] = " ".join(LOCAL_JAVA_OPTIONS)
+    if sys.platform == "linux":
+        # A cheaper way for Hadoop to start the processes that remain.
+        local["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
     return build_session(settings={**local, **(settings or {})})
 
 
