@@ -56,7 +56,7 @@ class Matches(NamedTuple):
 
 @dataclass(frozen=True)
 class Search:
-    """What to look for. ``match`` gets a shard's ``text``, ``lead``, ``copies``, ``first_id`` and ``last_id``."""
+    """What to look for. ``match`` gets a shard of variants: ``text``, ``anchor``, ``lead``, ``copies`` and ids."""
 
     window: int
     split: Callable[[pa.Array], Units]
