@@ -45,7 +45,8 @@ class WaveletTree:
             bits = BitVector(turns.take(symbols))
             symbols, alphabet = (_children(own, (goes_on * (1 + turns)).astype(np.int8)) for own in (symbols, alphabet))
             child_starts = np.zeros_like(node_starts)
-            child_starts[alphabet] = np.maximum.accumulate(bounds_of(counts[alphabet])[:-1] * run_starts(paths[alphabet]))
+            firsts = bounds_of(counts[alphabet])[:-1] * run_starts(paths[alphabet])
+            child_starts[alphabet] = np.maximum.accumulate(firsts)
             lefts = np.where(turns, 0, -1)
             self._levels.append((bits, lefts, child_starts - _followers(bits, node_starts, lefts)))
             node_starts = child_starts
