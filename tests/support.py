@@ -6,7 +6,7 @@ import math
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime
 from decimal import Decimal
 from itertools import zip_longest
@@ -14,6 +14,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,8 +145,10 @@ def measuring(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     scheduler = context._jsc.sc()
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    values += [getattr(scheduler.statusStore().lastStageAttempt(stage), metric)() for stage in stages]
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # A long session forgets its skipped stages at once.
+        with suppress(Py4JJavaError):
+            values.append(getattr(scheduler.statusStore().lastStageAttempt(stage), metric)())
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -25,6 +25,11 @@ from saldera.sources.writer import export_folder, write_ledger_export
 from tests.support import HEADER, export_record, failing, line, measuring, quoted_record, raw_frame, rows, write_export
 
 
+def splits_of(size):
+    """Settings that cut files into splits of this size, several of them to a task."""
+    return {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.maxPartitionNum": "8"}
+
+
 def logged(warehouse):
     """The entries of the load log, read as plain JSON."""
     files = (file for folder in warehouse.parts(LOAD_LOG).values() for file in Path(folder).glob("*.json"))
@@ -111,7 +116,7 @@ def test_large_files_are_read_in_splits_whatever_these_cut_through(spark, landin
     for name, content in contents.items():
         (landing / name).write_bytes(content.encode())
 
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+    with overriding(spark, splits_of(split_bytes)):
         lines = read_text_lines(spark.read, str(landing))
         assert lines.select("split_start").distinct().count() > 3
         records = cut_records(lines).records
@@ -130,9 +135,7 @@ def test_any_jumble_of_quotes_is_cut_as_by_reading_the_file_in_one_piece(spark,
     ]
     for number, content in enumerate(contents):
         (landing / f"{number:02d}").write_bytes(content.encode())
-    with overriding(
-        spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}
-    ):
+    with overriding(spark, splits_of(split_bytes)):
         records, tallies = cut_records(read_text_lines(spark.read, str(landing)))
     expected = [
         (f"{number:02d}", text)
@@ -154,7 +157,7 @@ def test_broken_quotes_lose_no_row_at_any_split_size_and_are_logged(spark, wareh
     ]
     content = "\r\n".join(["\N{BYTE ORDER MARK}", HEADER, *(record(*numbered) for numbered in enumerate(written)), ""])
     (landing / "a.csv").write_bytes(content.encode())
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+    with overriding(spark, splits_of(split_bytes)):
         loaded = rows(load_exports(warehouse, str(landing)), "document_number", "description")
     assert [text for _, text in loaded] == [*written[:2], "a;b\uffff", written[3], "two\r\nlines", *written[5:]]
     assert [
@@ -166,9 +169,7 @@ def test_a_load_shuffles_only_summaries_and_the_records_that_cross_splits(spark,
     random = Random(1)
     descriptions = ["\n".join(random.randbytes(60).hex() for _ in range(3)) for _ in range(10_000)]
     write_export(landing / "a.csv", *(export_record("FV/1", "401", "210", "1", opis=text) for text in descriptions))
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "500000"}), measuring(
-        spark, "shuffleWriteBytes"
-    ) as shuffled:
+    with overriding(spark, splits_of(500_000)), measuring(spark, "shuffleWriteBytes") as shuffled:
         loaded = load_exports(warehouse, str(landing))
     assert 0 < sum(shuffled) < 0.01 * (landing / "a.csv").stat().st_size
     assert rows(loaded, "description") == sorted(zip(descriptions))
