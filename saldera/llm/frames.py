@@ -56,6 +56,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def word_windows(words: Column, width: int) -> Column:
+    """Every run of ``width`` words of a computed array, joined by spaces. Fewer words, or none, are one run."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+    # Inside a lambda, slice copies the whole array on every call, which takes time quadratic in a text's length.
+    return F.transform(starts, lambda start: F.concat_ws(" ", *(F.get(words, start + at) for at in range(width))))
+
+
 def unused_name() -> str:
     """A name for a working column that no caller's column has."""
     return f"_{uuid.uuid4().hex}"

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldera.llm.frames import let, valid_text
+from saldera.llm.frames import let, valid_text, word_windows
 from saldera.storage.scratch import materialize
 
 REPEAT_WORDS = 5
@@ -136,7 +136,6 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
 
 def _repeat_words(words: Column) -> Column:
     """Sorting brings equal windows together. Each repeated one adds the words up to the next, or its five."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WORDS + 1)
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -153,7 +152,7 @@ def _repeat_words(words: Column) -> Column:
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(any_repeat, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
 
-    return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WORDS))), in_repeats)
+    return let(word_windows(words, REPEAT_WORDS), in_repeats)
 
 
 def _log_odds(probability):

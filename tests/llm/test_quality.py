@@ -1,5 +1,6 @@
 """The rule-based and the learned quality filter. The junk here is made up, by garbling invented prose."""
 
+import time
 from collections import Counter
 from random import Random
 
@@ -38,6 +39,14 @@ def test_signals_equal_plain_counting(spark):
     assert all(0 <= probability <= 1 for _, _, probability in found)
 
 
+def test_a_million_words_are_counted_in_linear_time(spark):
+    half = " ".join(map(str, range(500_000)))
+    started = time.monotonic()
+    ((signals,),) = results(score_by_rules(docs_frame(spark, [(1, f"{half} between {half}")])), "signals")
+    # In quadratic time this takes many minutes.
+    assert (signals[0], signals[4]) == (1_000_001, 1_000_000) and time.monotonic() - started < 120
+
+
 def test_accuracies_are_recovered_from_agreement_alone():
     generator, accuracies = np.random.default_rng(1), np.array([0.95, 0.85, 0.75, 0.6, 0.9])
     truth = np.where(generator.random((50_000, 1)) < 0.7, 1, -1)
