@@ -1,6 +1,7 @@
 """Components and chains of graphs given as DataFrames of edges.
 
-Each pass is written to shared storage, so plans stay short and a lost executor costs one pass at most.
+Each pass is written to shared storage, so plans stay short and a lost executor costs one pass at most. The edges of a
+hub are spread over tasks wherever they look up its label.
 """
 
 from functools import reduce
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldera.operators import small_graphs
-from saldera.operators.joins import lookup_join
+from saldera.operators.joins import lookup_join, salted_join
 from saldera.storage.scratch import materialize
 
 # Ship the helper with its tasks, so that executors need not have this package installed.
@@ -38,8 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower = F.least(_ranked("src", seed), _ranked("dst", seed)) if seed else F.struct(F.col("src").alias("node"))
         ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), lower.alias("lower"))
         merges.append(materialize(ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))))
-        for end in ("src", "dst"):
-            edges = edges.join(merges[-1].toDF(end, "merged"), end).withColumn(end, F.col("merged")).drop("merged")
+        moved = salted_join(edges, merges[-1].toDF("src", "new_src"), ["src"])
+        moved = salted_join(moved, merges[-1].toDF("dst", "new_dst"), ["dst"], counted=edges)
+        edges = moved.select("new_src", "new_dst").toDF("src", "dst")
 
     def merged_further(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = lookup_join(earlier, later.toDF("component", "final"), ["component"], "left")
@@ -61,7 +63,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         if state.where(~is_root).isEmpty() or state.where(is_root & (F.col("depth") > 2**passes // 2)).isEmpty():
             break
         ahead = state.toDF("target", "next_target", "next_is_root", "next_depth")
-        jumped = state.where(~is_root).join(ahead, "target")
+        jumped = salted_join(state.where(~is_root), ahead, ["target"])
         jumped = jumped.select("node", "next_target", "next_is_root", F.col("depth") + F.col("next_depth"))
         state = materialize(state.where(is_root).union(jumped))
     return state.where("is_root").select("node", F.col("target").alias("root"), "depth")
@@ -122,7 +124,8 @@ def _lowest_reachable(edges: DataFrame, seed: int) -> DataFrame:
     nodes = flows.select(*flow, F.explode(F.array("src", "dst")).alias("node")).distinct()
     labels = materialize(nodes.withColumn("label", _ranked("node", seed)))
     while True:
-        offers = flows.join(labels.withColumnRenamed("node", "src"), [*flow, "src"]).select(*flow, "dst", "label")
+        offered = labels.withColumnRenamed("node", "src")
+        offers = salted_join(flows, offered, [*flow, "src"]).select(*flow, "dst", "label")
         held = labels.select(*flow, "node", "label", F.col("label").alias("own"))
         options = held.union(offers.select("*", F.lit(None))).groupBy(*flow, "node")
         labels = materialize(options.agg(F.min("label").alias("label"), (F.min("label") < F.min("own")).alias("fell")))

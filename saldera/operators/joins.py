@@ -44,6 +44,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str | Column],
     return rows.join(lookup.hint("broadcast" if is_small else "rebalance"), list(on), how)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
+    """Inner-join distinct ``rows`` with a stored ``lookup`` of one row per key, whatever the session does about skew.
+
+    A small lookup is broadcast. Otherwise a key with more rows than an average partition is dealt into strips of that
+    size, and its lookup row is copied to each. There are fewer such keys than partitions, which bounds their broadcast.
+    If ``rows`` are not stored, pass a stored table with the same keys as ``counted``.
+    """
+    on, counted = list(on), rows if counted is None else counted
+    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), on)
+    average = counted.count() // shuffle_partitions(rows.sparkSession) + 1
+    sizes = counted.groupBy(*on).agg(F.ceil(F.count("*") / average).alias("_strips"))
+    hot, strips = F.broadcast(materialize(sizes.where(F.col("_strips") > 1))), F.coalesce("_strips", F.lit(1))
+    dealt = rows.join(hot, on, "left").withColumn("_strip", F.pmod(F.xxhash64(*rows.columns), strips))
+    copied = lookup.join(hot, on, "left").withColumn("_strip", F.explode(F.sequence(F.lit(0), strips - 1)))
+    return dealt.drop("_strips").join(copied.drop("_strips"), [*on, "_strip"]).drop("_strip")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

@@ -9,9 +9,10 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
+from saldera.operators import joins
 from saldera.operators.graphs import connected_components, follow_to_roots, strong_components
 from saldera.operators.hot_keys import hot_keys
-from saldera.operators.joins import broadcast_if_small, lookup_join, tiled_join
+from saldera.operators.joins import broadcast_if_small, lookup_join, salted_join, tiled_join
 from saldera.operators.medians import lower_median
 from saldera.operators.ordered import OrderedGroups
 from saldera.operators.similarity import similar_sets
@@ -19,6 +20,8 @@ from saldera.operators.subset_sums import smallest_sums
 from saldera.session import overriding, small_frame
 from tests.support import SLICING_EVERYTHING, plan_of, rows
 
+WITHOUT_HELP_FOR_SKEW = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def largest_task_share(frame):
     """The share of the rows that the busiest task of the frame's last stage produces."""
@@ -119,6 +122,28 @@ def test_a_lookup_too_large_to_broadcast_still_splits_a_hot_key(spark):
         assert largest_task_share(lookup_join(many.withColumn("weight", F.rand(1)), lookup, ["key"], "left")) < 0.25
 
 
+def test_a_salted_join_equals_a_join_and_spreads_a_hot_key_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 101 > 0, F.col("id"))
+    many, lookup = spark.range(4000).select(key.alias("key"), "id"), spark.range(3000).selectExpr("id AS key", "-id")
+    with overriding(spark, {**WITHOUT_HELP_FOR_SKEW, "spark.sql.shuffle.partitions": "32"}):
+        joined, unsalted = salted_join(many, lookup, ["key"]), many.join(lookup, "key")
+        assert joined.columns == unsalted.columns and rows(joined) == rows(unsalted)
+        assert largest_task_share(joined) < 0.2 and largest_task_share(unsalted) > 0.5
+        assert salted_join(many.limit(0), lookup, ["key"]).isEmpty()
+
+
+def test_graphs_around_a_hub_are_solved_when_no_labels_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    spokes = [(leaf, 50) for leaf in range(40)]
+    edges = small_frame(spark, [*spokes, (50, 60), (60, 0), (70, 71)], "src int, dst int")
+    assert sorted(Counter(rows(connected_components(edges), "component")).values()) == [2, 42]
+    cycles = strong_components(edges.withColumn("graph", F.lit(1)), task_edges=2)
+    assert rows(cycles, "node", "component", "size") == [(0, 0, 3), (50, 0, 3), (60, 0, 3)]
+    links = small_frame(spark, [*spokes, (50, 60)], "node int, target int").selectExpr("*", "target = 60 AS is_root")
+    assert rows(follow_to_roots(links)) == [*((leaf, 60, 2) for leaf in range(40)), (50, 60, 1)]
+
+
 def test_connected_components_of_a_long_path_a_star_and_random_edges(spark):
     random = Random(5)
     edges = [*pairwise(range(120)), *((300, leaf) for leaf in range(200, 260))]
