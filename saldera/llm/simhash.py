@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from saldera.llm.frames import annotate, attach, flip_masks, row_key, text_bytes
 from saldera.operators.graphs import connected_components
-from saldera.operators.joins import broadcast_if_small, lookup_join, with_keys_in
+from saldera.operators.joins import broadcast_if_small, salted_join, with_keys_in
 from saldera.session import shuffle_partitions
 from saldera.storage.scratch import materialize, temporary_tables
 
@@ -110,8 +110,8 @@ def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         distinct = store(members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
         roots = connected_components(hamming_links(distinct, radius)).toDF("fingerprint", "root")
         linked = store(distinct.join(roots, "fingerprint"))
-        names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+        names = store(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
         alone = distinct.join(broadcast_if_small(linked), "fingerprint", "left_anti")
-        components = lookup_join(linked, names, ["root"]).select("fingerprint", "root", "component_id")
-        components = components.union(alone.select("fingerprint", "fingerprint", "first_id"))
-        return materialize(lookup_join(members, components, ["fingerprint"]))
+        components = salted_join(linked, names, ["root"]).select("fingerprint", "root", "component_id")
+        components = store(components.union(alone.select("fingerprint", "fingerprint", "first_id")))
+        return materialize(salted_join(members, components, ["fingerprint"]))
