@@ -17,7 +17,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldera.llm.frames import attach, flip_masks, let, row_key, valid_text
+from saldera.llm.frames import attach, flip_masks, let, row_key, valid_text, word_windows
 from saldera.operators.joins import broadcast_if_small
 from saldera.storage.scratch import materialize
 
@@ -84,12 +84,15 @@ def weighted_similarity(one: Column, other: Column, shingle_words: int) -> Colum
     """The weighted Jaccard similarity of two word arrays. A shingle weighs its characters times its occurrences."""
 
     def shingles(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        return F.sort_array(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, shingle_words))))
+        return F.sort_array(word_windows(words, shingle_words))
 
     def numbered(own: Column) -> Column:
-        """Numbering the repeats of a shingle lets set operations count them."""
-        return F.transform(own, lambda shingle, at: F.concat_ws("#", shingle, at - F.array_position(own, shingle)))
+        """Numbering the repeats of a shingle lets set operations count them. Only a repeat looks for its first."""
+
+        def number(shingle: Column, at: Column) -> Column:
+            return F.when(F.get(own, at - 1) == shingle, at + 1 - F.array_position(own, shingle)).otherwise(0)
+
+        return F.transform(own, lambda shingle, at: F.concat_ws("#", shingle, number(shingle, at)))
 
     def weight(occurrences: Column) -> Column:
         return F.aggregate(occurrences, F.lit(0.0), lambda total, shingle: total + F.instr(shingle, "#") - 1)
