@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from saldera.llm.frames import annotate, attach, flip_masks, row_key, text_bytes
 from saldera.operators.graphs import connected_components
-from saldera.operators.joins import broadcast_if_small, salted_join, with_keys_in
+from saldera.operators.joins import broadcast_if_small, broadcast_or_merge, broadcasting_at_most, salted_join
 from saldera.session import shuffle_partitions
 from saldera.storage.scratch import materialize, temporary_tables
 
@@ -21,6 +21,8 @@ SEED = 42
 # Beyond this radius a fingerprint has too many variants for a shuffle.
 MAX_RADIUS = 4
 _SHINGLES_AT_ONCE = 1 << 15
+# Every table here grows with the corpus, and as a hash table on the driver it takes several times its size on disk.
+_BROADCAST_BYTES = 1 << 20
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -57,10 +59,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     firsts = _members(docs, shingle_words, radius).groupBy("root").agg(first).select("first.*")
     firsts = materialize(firsts.select(*row_key(), "copies"))
     rows = docs.select("doc_id", "text", F.struct("*").alias("row")).withColumns(row_key()).select(*row_key(), "row")
-    kept = rows.join(broadcast_if_small(firsts).where(F.col("copies") == 1), list(row_key()), "left_semi")
+    single = broadcast_or_merge(firsts.where(F.col("copies") == 1), _BROADCAST_BYTES)
+    kept = rows.join(single, list(row_key()), "left_semi")
     # Only a row that is itself repeated has to meet its copies.
     if not (repeated := firsts.where(F.col("copies") > 1)).isEmpty():
-        kept = kept.union(with_keys_in(rows, repeated.drop("copies")).dropDuplicates(list(row_key())))
+        repeated = broadcast_or_merge(materialize(repeated.drop("copies")), _BROADCAST_BYTES)
+        kept = kept.union(rows.join(repeated, list(row_key()), "left_semi").dropDuplicates(list(row_key())))
     return kept.select("row.*")
 
 
@@ -102,7 +106,7 @@ def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     def fingerprints(texts: pa.Array) -> Iterable:
         return [[fingerprint(text, shingle_words) for text in texts.to_pylist()]]
 
-    with temporary_tables(docs.sparkSession) as store:
+    with temporary_tables(docs.sparkSession) as store, broadcasting_at_most(docs.sparkSession, _BROADCAST_BYTES):
         keyed = docs.select("doc_id", "text").withColumns(row_key())
         printed = annotate(keyed, fingerprints, "fingerprint bigint", text_bytes())
         members = store(printed.groupBy(*row_key(), "doc_id", "fingerprint").agg(F.count("*").alias("copies")))
@@ -111,7 +115,7 @@ def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         roots = connected_components(hamming_links(distinct, radius)).toDF("fingerprint", "root")
         linked = store(distinct.join(roots, "fingerprint"))
         names = store(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
-        alone = distinct.join(broadcast_if_small(linked), "fingerprint", "left_anti")
+        alone = distinct.join(broadcast_or_merge(linked, _BROADCAST_BYTES), "fingerprint", "left_anti")
         components = salted_join(linked, names, ["root"]).select("fingerprint", "root", "component_id")
         components = store(components.union(alone.select("fingerprint", "fingerprint", "first_id")))
         return materialize(salted_join(members, components, ["fingerprint"]))

@@ -4,11 +4,18 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from saldera.llm.simhash import drop_near_duplicates, fingerprint, hamming_links, near_duplicates
 from saldera.session import small_frame
 from tests.llm import plain
 from tests.llm.support import ODD_ROWS, docs_frame, prose, results
+from tests.support import measuring
+
+
+def paired_docs(spark, count):
+    """Made-up documents, of which each with an odd id copies the one before it."""
+    return spark.range(count).selectExpr("id AS doc_id", "concat('note ', id DIV 2) AS text")
 
 
 def test_fingerprints_follow_the_majority_of_shingle_hashes():
@@ -56,3 +63,12 @@ def test_one_row_of_each_component_stays_whatever_its_ids(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert results(kept, "doc_id") == Counter((doc_id,) for doc_id in (3, 900, 903, 904, 905, 905, None))
+
+
+@pytest.mark.parametrize("rows_repeat", [False, True], ids=["distinct_rows", "repeated_rows"])
+def test_dropping_copies_from_a_large_corpus_sends_no_table_to_the_driver(spark, rows_repeat):
+    docs = paired_docs(spark, 240_000)
+    with measuring(spark, "resultSize") as sent:
+        kept = drop_near_duplicates(docs.union(docs) if rows_repeat else docs, radius=0)
+        counts = kept.agg(F.count("*"), F.count_distinct("doc_id"), F.count_if(F.col("doc_id") % 2 == 1)).first()
+    assert tuple(counts) == (120_000, 120_000, 0) and max(sent) < 300_000
