@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from saldera.llm.frames import annotate, attach, flip_masks, row_key, text_bytes
 from saldera.operators.graphs import connected_components
-from saldera.operators.joins import broadcast_if_small, broadcast_or_merge, broadcasting_at_most, salted_join
+from saldera.operators.joins import broadcast_or_merge, broadcasting_at_most, salted_join
 from saldera.session import shuffle_partitions
 from saldera.storage.scratch import materialize, temporary_tables
 
@@ -47,7 +47,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     has a null id. Rows that share an id are judged each by its own text.
     """
     members = _members(docs, shingle_words, radius).select(*row_key(), "fingerprint", "component_id")
-    return attach(docs, broadcast_if_small(members), row_key())
+    return attach(docs, broadcast_or_merge(members, _BROADCAST_BYTES), row_key())
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:

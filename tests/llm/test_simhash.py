@@ -72,3 +72,10 @@ def test_dropping_copies_from_a_large_corpus_sends_no_table_to_the_driver(spark,
         kept = drop_near_duplicates(docs.union(docs) if rows_repeat else docs, radius=0)
         counts = kept.agg(F.count("*"), F.count_distinct("doc_id"), F.count_if(F.col("doc_id") % 2 == 1)).first()
     assert tuple(counts) == (120_000, 120_000, 0) and max(sent) < 300_000
+
+
+def test_labelling_a_large_corpus_sends_no_table_to_the_driver(spark):
+    with measuring(spark, "resultSize") as sent:
+        found = near_duplicates(paired_docs(spark, 240_000), radius=0)
+        counts = found.agg(F.count("*"), F.count_if(F.expr("component_id = doc_id - doc_id % 2"))).first()
+    assert tuple(counts) == (240_000, 240_000) and max(sent) < 300_000
