@@ -43,22 +43,26 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 400-byte string that occurs twice out of the texts, and drop the documents that this leaves blank.
+    """Cut out every passage of 400 bytes or over 50 words that occurs twice, and drop the documents left blank.
 
     A text that loses nothing stays as it is, even if null or empty. For the others ``n_chars`` is counted again.
+    Benchmark items can be as short as the passages that only their words give away, and the next stage would not see
+    one that is cut. So a document that loses such a passage is dropped here if its whole text holds an item.
     """
     is_cut, kept, row = F.col("n_removed") > 0, F.col("kept_text"), F.col("row")
     shortened = row.withField("text", kept)
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length(kept))
-    left = remove_repeated_bytes(_wrapped(docs), min_bytes=400).where(~is_cut | kept.rlike(r"\S"))
-    return left.select(F.when(is_cut, shortened).otherwise(row).alias("row")).select("row.*")
+    left = remove_repeated_bytes(_wrapped(docs), min_bytes=400, min_words=51).where(~is_cut | kept.rlike(r"\S"))
+    whole = F.when(F.col("n_removed_by_words") > 0, F.col("text")).alias("text")
+    left = materialize(left.select("doc_id", whole, F.when(is_cut, shortened).otherwise(row).alias("row")))
+    may_hide_leak = F.col("text").isNotNull()
+    return left.where(~may_hide_leak).select("row.*").union(_without_leaks(left.where(may_hide_leak), sf_dir))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that contains a benchmark item. Null and empty texts contain none."""
-    found = find_contamination(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).select("row.*")
+    return _without_leaks(_wrapped(docs), sf_dir)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -94,6 +98,12 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
+def _without_leaks(wrapped: DataFrame, sf_dir: str) -> DataFrame:
+    """The ``row`` of each wrapped document whose ``text`` holds no benchmark item."""
+    found = find_contamination(wrapped, read_corpus_table(wrapped.sparkSession, sf_dir, "benchmark"))
+    return found.where(~F.col("contaminated")).select("row.*")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")

@@ -14,9 +14,9 @@ An anchor with more variants than a shard holds is split. Its variants go throug
 window as its own anchor, and then no anchor has a second variant.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -66,22 +66,27 @@ class Search:
     shard_bytes: int = SHARD_BYTES
 
 
-def cut_repeats(docs: DataFrame, searched: DataFrame, search: Search, cut: Callable, schema: str) -> DataFrame:
-    """Add to ``docs`` the row that ``cut(text, gaps)`` returns for each, having looked for repeats among ``searched``.
+def cut_repeats(
+    docs: DataFrame, searched: DataFrame, searches: Sequence[Search], cut: Callable, schema: str
+) -> DataFrame:
+    """Add to ``docs`` the row that ``cut(text, *gaps)`` returns for each, having looked for repeats among ``searched``.
 
-    ``gaps`` are the slices of units before, between and after the maximal repeated runs of that text.
+    For each search, ``gaps`` has the slices of its units before, between and after that text's maximal repeated runs.
     """
     doc_id = F.col("doc_id").cast("bigint")
     texts = searched.select(*row_key().values(), F.lit(1).cast("bigint"), doc_id, doc_id, text_bytes())
-    spans = unused_name()
-    with temporary_tables(docs.sparkSession) as store:
-        found = _repeated_spans(texts.toDF(*_CARRIED, "text"), search, (search.window + 1) // 2, store)
-        by_text = materialize(found.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end")).alias(spans)))
+    spans = [unused_name() for _ in searches]
+
+    def spans_by_text(search: Search, name: str) -> DataFrame:
+        with temporary_tables(docs.sparkSession) as store:
+            found = _repeated_spans(texts.toDF(*_CARRIED, "text"), search, (search.window + 1) // 2, store)
+            return materialize(found.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end")).alias(name)))
 
-    def cut_all(texts: pa.Array, span_lists: pa.Array) -> Iterable:
-        return zip(*map(cut, texts.to_pylist(), _gaps(span_lists)), strict=True)
+    def cut_all(texts: pa.Array, *span_lists: pa.Array) -> Iterable:
+        return zip(*map(cut, texts.to_pylist(), *map(_gaps, span_lists)), strict=True)
 
-    return annotate(attach(docs, by_text, row_key()), cut_all, schema, text_bytes(), F.col(spans)).drop(spans)
+    by_text = reduce(lambda some, more: some.join(more, _KEY, "full"), map(spans_by_text, searches, spans))
+    return annotate(attach(docs, by_text, row_key()), cut_all, schema, text_bytes(), *map(F.col, spans)).drop(*spans)
 
 
 def _repeated_spans(texts: DataFrame, search: Search, gram: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:

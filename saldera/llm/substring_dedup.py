@@ -30,7 +30,7 @@ def remove_earlier_passages(docs: DataFrame, min_words: int = 13, shard_bytes: i
         raise ValueError("min_words must be positive")
     search = Search(min_words, word_units, _earlier_matches, within_texts=False, shard_bytes=shard_bytes)
     numbered = docs.where(F.col("doc_id").isNotNull())
-    return cut_repeats(docs, numbered, search, _cut, "n_words bigint, n_removed bigint, kept_text string")
+    return cut_repeats(docs, numbered, [search], _cut, "n_words bigint, n_removed bigint, kept_text string")
 
 
 def _cut(text: bytes, gaps: list[slice]) -> tuple:

@@ -4,23 +4,31 @@ Text reaches the transforms as :mod:`saldera.llm.repeats` describes. Their symbo
 from each piece's anchor. Equal windows have their anchor in the same place, so they fall into the same blocks: all but
 one block's worth of a window is whole symbols, and the rest is the end of the symbol before and the start of the one
 after. That takes an eighth of the suffixes and an eighth of the merging passes, and it is still exact to the byte.
+Where passages are also measured in words, the symbols of a second search are those words.
 """
 
+import re
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from saldera.llm import bwt
 from saldera.llm.arrays import bounds_of, bytes_of, owners_of, run_starts
 from saldera.llm.repeats import SHARD_BYTES, Matches, Search, cut_repeats
-from saldera.llm.winnowing import byte_units
+from saldera.llm.winnowing import byte_units, word_units
 
 BLOCK = 8
 # The most suffixes that are sorted together, give or take a piece.
 _SORTED_SYMBOLS = 1 << 14
+_WORD = re.compile(rb"\S+")
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else, in any document.
 
     All occurrences go, also overlapping ones and those within one document, so repeated rows erase each other. Adds
@@ -28,12 +36,21 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
     the remains of characters that a cut went through. Null, empty and shorter texts lose nothing. ``doc_id`` may be
     null or shared. ``min_bytes`` is a multiple of 8, and ``shard_bytes`` sets a task's memory without changing any
     result.
+
+    With ``min_words``, the words of every run of that many that also starts anywhere else go too, however few bytes
+    they have, and so does the white space between two such words. Words lie between ASCII white space of any kind and
+    length. Both rules are judged on the input, and ``n_removed_by_words`` counts the bytes that only this one removes.
     """
     if min_bytes < 2 * BLOCK or min_bytes % BLOCK:
         raise ValueError(f"min_bytes must be a multiple of {BLOCK}, and at least {2 * BLOCK}")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     results = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary, kept_text string"
     search = Search(min_bytes, byte_units, _repeated_windows, within_texts=True, shard_bytes=shard_bytes)
-    return cut_repeats(docs, docs, search, _cut, results)
+    if min_words is None:
+        return cut_repeats(docs, docs, [search], _cut, results)
+    by_words = Search(min_words, word_units, _repeated_words, within_texts=True, shard_bytes=shard_bytes)
+    return cut_repeats(docs, docs, [search, by_words], _cut_with_words, f"{results}, n_removed_by_words bigint")
 
 
 def _cut(text: bytes, gaps: list[slice]) -> tuple:
@@ -42,6 +59,24 @@ def _cut(text: bytes, gaps: list[slice]) -> tuple:
     return len(text), len(text) - len(kept), len(gaps) - 1, kept, readable
 
 
+def _cut_with_words(text: bytes, byte_gaps: list[slice], word_gaps: list[slice]) -> tuple:
+    gaps = _common_gaps(text, byte_gaps, word_gaps) if len(word_gaps) > 1 else byte_gaps
+    return *_cut(text, gaps), sum(len(text[gap]) for gap in byte_gaps) - sum(len(text[gap]) for gap in gaps)
+
+
+def _common_gaps(text: bytes, byte_gaps: list[slice], word_gaps: list[slice]) -> list[slice]:
+    """The slices of bytes that lie in neither a repeated run of bytes nor one of words."""
+    words = list(_WORD.finditer(text))
+    runs = [(before.stop, after.start) for before, after in pairwise(byte_gaps)]
+    runs += [(words[before.stop].start(), words[after.start - 1].end()) for before, after in pairwise(word_gaps)]
+    gaps, reached = [], 0
+    for start, end in sorted(runs):
+        if start > reached or not gaps:
+            gaps.append(slice(reached, start))
+        reached = max(reached, end)
+    return [*gaps, slice(reached, None)]
+
+
 def _repeated_windows(shard: pa.RecordBatch, window: int) -> Matches:
     """The runs of windows that occur twice in a shard, counting each variant as often as it has copies."""
     sizes, indents = np.diff(bytes_of(shard["text"])[1]), -shard["lead"].to_numpy() % BLOCK
@@ -52,9 +87,8 @@ def _repeated_windows(shard: pa.RecordBatch, window: int) -> Matches:
     collection = bwt.terminated(np.unique(blocks, return_inverse=True)[1], lengths)
     blocks, bounds, owners = np.insert(blocks, np.cumsum(lengths), 0), bounds_of(lengths + 1), owners_of(lengths + 1)
 
-    cuts = bounds[:-1][run_starts(bounds[:-1] // _SORTED_SYMBOLS)]
     depth = window // BLOCK - 1
-    merged = bwt.merge([bwt.transform(part) for part in np.split(collection, cuts[1:])], depth)
+    merged = _merged_suffixes(collection, bounds, depth)
     copies = shard["copies"].to_numpy()[owners]
     interval_starts = merged.common < depth
     repeated = _weighs_two(interval_starts, copies[merged.positions])
@@ -80,6 +114,28 @@ def _repeated_windows(shard: pa.RecordBatch, window: int) -> Matches:
     return Matches(variants, opened, opened + np.diff(firsts, append=len(starts)) - 1 + window)
 
 
+def _repeated_words(shard: pa.RecordBatch, window: int) -> Matches:
+    """As :func:`_repeated_windows`, for windows of words."""
+    words = pc.split_pattern(shard["text"], " ")
+    symbols, lengths = words.flatten().dictionary_encode().indices.to_numpy(), pc.list_value_length(words).to_numpy()
+    bounds, owners = bounds_of(lengths + 1), owners_of(lengths + 1)
+    merged = _merged_suffixes(bwt.terminated(symbols, lengths), bounds, window)
+    copies = shard["copies"].to_numpy()[owners]
+    starts = np.sort(merged.positions[_weighs_two(merged.common < window, copies[merged.positions])])
+    starts = starts[starts + window < bounds[owners[starts] + 1]]
+
+    firsts = np.flatnonzero(run_starts(starts - np.arange(len(starts))))
+    variants = owners[starts[firsts]]
+    opened = starts[firsts] - bounds[variants]
+    return Matches(variants, opened, opened + np.diff(firsts, append=len(starts)) - 1 + window)
+
+
+def _merged_suffixes(collection: np.ndarray, bounds: np.ndarray, depth: int) -> bwt.Merged:
+    """The suffixes of the strings between ``bounds``, in order by their first ``depth`` symbols."""
+    cuts = bounds[:-1][run_starts(bounds[:-1] // _SORTED_SYMBOLS)]
+    return bwt.merge([bwt.transform(part) for part in np.split(collection, cuts[1:])], depth)
+
+
 def _weighs_two(group_starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """True for the rows of every group whose weights add up to two or more."""
     groups = np.cumsum(group_starts)

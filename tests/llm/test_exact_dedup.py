@@ -1,5 +1,6 @@
 """Both exact deduplications and their indexes against brute force."""
 
+import re
 from collections import Counter
 from os.path import commonprefix
 from random import Random
@@ -104,6 +105,28 @@ def test_earlier_passages_are_removed_as_by_brute_force(spark, width, shard_byte
     assert found == Counter(plain.without_earlier_passages(docs, width))
 
 
+@pytest.mark.parametrize(("width", "shard_bytes"), [(5, 1 << 20), (9, 100)], ids=["whole_anchors", "split_anchors"])
+def test_repeated_runs_of_words_go_with_the_repeated_bytes_as_by_brute_force(spark, width, shard_bytes):
+    docs = patchwork(Random(width), 150, ["a ", "b ", "A\n", "é", " \t", "\0", "long"], 12 * width) + ODD_ROWS
+    texts, expected = [(text or "").encode() for _, text in docs], Counter()
+
+    def covered(sequences: list, size: int) -> list[set[int]]:
+        windows = [[own[at : at + size] for at in range(len(own) - size + 1)] for own in sequences]
+        counts = Counter(window for own in windows for window in own)
+        return [{at + n for at, run in enumerate(own) if counts[run] > 1 for n in range(size)} for own in windows]
+
+    in_bytes, in_words = covered(texts, 40), covered([tuple(text.split()) for text in texts], width)
+    for (doc_id, _), text, by_bytes, numbers in zip(docs, texts, in_bytes, in_words, strict=True):
+        words, gone = list(re.finditer(rb"\S+", text)), set(by_bytes)
+        for n in numbers:
+            gone.update(range(words[n].start(), words[n + 1].start() if n + 1 in numbers else words[n].end()))
+        kept = bytes(byte for at, byte in enumerate(text) if at not in gone)
+        expected[doc_id, len(text), len(gone), sum(at - 1 not in gone for at in gone), kept, len(gone - by_bytes)] += 1
+    with overriding(spark, AS_AT_SCALE):
+        cut = remove_repeated_bytes(docs_frame(spark, docs), 40, shard_bytes, min_words=width)
+        assert results(cut, *BYTE_RESULTS, "n_removed_by_words") == expected
+
+
 def test_399_shared_bytes_stay_and_400_go_even_deep_in_a_long_text(spark):
     random = Random(3)
     short, exact, filler = (random.randbytes(size).hex() for size in (200, 199, 1_500_000))

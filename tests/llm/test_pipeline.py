@@ -62,3 +62,20 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 def test_the_whole_run_copes_with_nothing_to_learn_from(spark, tmp_path, docs, expected):
     write_tables(spark, tmp_path, docs, lang=None)
     assert rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == expected
+
+
+def test_a_shared_passage_of_over_50_words_goes_however_few_bytes_it_has(spark, tmp_path):
+    long, short = (" ".join(f"{mark}{number}" for number in range(words)) for mark, words in (("a", 51), ("b", 50)))
+    texts = [f"one {long} two", "three\n" + long.replace(" ", " \n"), long, f"four {short}", f"five {short}"]
+    docs = write_tables(spark, tmp_path, list(enumerate(texts)))
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    expected = [(0, "one  two"), (1, "three\n"), (3, texts[3]), (4, texts[4])]
+    assert rows(left, "doc_id", "text", "n_chars") == [(doc_id, text, len(text)) for doc_id, text in expected]
+
+
+def test_cutting_a_short_shared_passage_does_not_hide_the_benchmark_item_in_it(spark, tmp_path):
+    passage = " ".join([ITEM, *map(str, range(25))])
+    docs = write_tables(spark, tmp_path, [(1, f"one {passage} two"), (2, f"three {passage} four"), (3, CLEAN)])
+    for stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, str(tmp_path))
+    assert len(passage) < 390 and rows(docs, "doc_id") == [(3,)]
