@@ -53,23 +53,30 @@ def merge(shards: Sequence[Transform], depth: int) -> Merged:
     by them, which puts one more symbol in order (Holt and McMillan, "Merging of multi-string BWTs with applications",
     2014). Rows that agree so far form a block, and the pass that parts two neighbours gives their common prefix,
     counted up to ``depth`` (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm", 2017).
-    Positions count through the shards' collections laid end to end.
+    A row that is alone in its block has its final place, and later passes skip it. Positions count through the shards'
+    collections laid end to end.
     """
     bases = bounds_of([len(shard.positions) for shard in shards])
     placed = list(zip(shards, bases, strict=False))
     preceding = np.concatenate([shard.preceding for shard in shards])
-    # For each row, the row of the same shard whose suffix starts one symbol earlier.
-    earlier = np.concatenate([inverse(stable_order(shard.preceding)) + base for shard, base in placed])
+    # For each row, the rows of the same shard whose suffixes start one symbol later and one earlier.
+    later = np.concatenate([stable_order(shard.preceding) + base for shard, base in placed])
+    earlier = inverse(later)
 
-    interleave = np.arange(bases[-1])
+    interleave, places, unsettled = np.tile(np.arange(bases[-1]), (3, 1))
     blocks, common = np.zeros((2, bases[-1]), np.int32)
+    dealt = stable_order(preceding)
+    # One pile per symbol, numbered so far apart that a place or a block can be added.
+    piles = np.cumsum(run_starts(preceding[dealt])) * bases[-1]
     for _ in range(depth):
-        symbols = preceding[interleave]
-        dealt = stable_order(symbols)
-        interleave = earlier[interleave[dealt]]
-        parted = run_starts(symbols[dealt], blocks[dealt])
+        rows = earlier[interleave[dealt]]
+        interleave[unsettled], places[rows] = rows, unsettled
+        parted = run_starts(piles + blocks[dealt])
         if parted.all():
             break
-        blocks = np.cumsum(parted, dtype=np.int32)
-        common += ~parted
+        blocks[unsettled] = np.maximum.accumulate(unsettled * parted)
+        common[unsettled] += ~parted
+        tied = np.flatnonzero(~(parted & np.roll(parted, -1)))
+        unsettled, piles = unsettled[tied], piles[tied]
+        dealt = np.sort(piles + places[later[rows[tied]]]) - piles
     return Merged(np.concatenate([shard.positions + base for shard, base in placed])[interleave], common)

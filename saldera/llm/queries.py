@@ -89,9 +89,21 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when every 400-byte string that occurs twice is removed, with a digest of the rest."""
-    cut = remove_repeated_bytes(read_corpus_table(spark, folder, "documents"), min_bytes=400)
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", _digest("kept_bytes").alias("kept_sha256"))
+    """What each document loses when every 400-byte string that occurs twice is removed, with a digest of the rest.
+
+    A passage of over 50 words can be shorter than that. The last three columns say the same for when those go too.
+    """
+    cut = remove_repeated_bytes(read_corpus_table(spark, folder, "documents"), min_bytes=400, min_words=51)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_removed") - F.col("n_removed_by_words")).alias("n_removed"),
+        F.col("n_spans_by_bytes").alias("n_spans"),
+        _digest("kept_by_bytes").alias("kept_sha256"),
+        F.col("n_removed").alias("n_removed_with_words"),
+        F.col("n_spans").alias("n_spans_with_words"),
+        _digest("kept_bytes").alias("kept_sha256_with_words"),
+    )
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,13 @@ after. That takes an eighth of the suffixes and an eighth of the merging passes,
 Where passages are also measured in words, the symbols of a second search are those words.
 """
 
-import re
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saldera.llm import bwt
 from saldera.llm.arrays import bounds_of, bytes_of, owners_of, run_starts
@@ -23,7 +23,7 @@ from saldera.llm.winnowing import byte_units, word_units
 BLOCK = 8
 # The most suffixes that are sorted together, give or take a piece.
 _SORTED_SYMBOLS = 1 << 14
-_WORD = re.compile(rb"\S+")
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 
 
 def remove_repeated_bytes(
@@ -40,6 +40,7 @@ def remove_repeated_bytes(
     With ``min_words``, the words of every run of that many that also starts anywhere else go too, however few bytes
     they have, and so does the white space between two such words. Words lie between ASCII white space of any kind and
     length. Both rules are judged on the input, and ``n_removed_by_words`` counts the bytes that only this one removes.
+    ``n_spans_by_bytes`` and ``kept_by_bytes`` are what ``n_spans`` and ``kept_bytes`` would be without it.
     """
     if min_bytes < 2 * BLOCK or min_bytes % BLOCK:
         raise ValueError(f"min_bytes must be a multiple of {BLOCK}, and at least {2 * BLOCK}")
@@ -50,7 +51,9 @@ def remove_repeated_bytes(
     if min_words is None:
         return cut_repeats(docs, docs, [search], _cut, results)
     by_words = Search(min_words, word_units, _repeated_words, within_texts=True, shard_bytes=shard_bytes)
-    return cut_repeats(docs, docs, [search, by_words], _cut_with_words, f"{results}, n_removed_by_words bigint")
+    results += ", n_removed_by_words bigint, n_spans_by_bytes bigint, kept_by_bytes binary"
+    cut = cut_repeats(docs, docs, [search, by_words], _cut_with_words, results)
+    return cut.withColumn("kept_by_bytes", F.coalesce("kept_by_bytes", "kept_bytes"))
 
 
 def _cut(text: bytes, gaps: list[slice]) -> tuple:
@@ -61,14 +64,18 @@ def _cut(text: bytes, gaps: list[slice]) -> tuple:
 
 def _cut_with_words(text: bytes, byte_gaps: list[slice], word_gaps: list[slice]) -> tuple:
     gaps = _common_gaps(text, byte_gaps, word_gaps) if len(word_gaps) > 1 else byte_gaps
-    return *_cut(text, gaps), sum(len(text[gap]) for gap in byte_gaps) - sum(len(text[gap]) for gap in gaps)
+    kept_by_bytes = b"".join(text[gap] for gap in byte_gaps)
+    by_words = len(kept_by_bytes) - sum(len(text[gap]) for gap in gaps)
+    # Most texts lose nothing more by their words, and need not go back to the JVM once more.
+    return *_cut(text, gaps), by_words, len(byte_gaps) - 1, kept_by_bytes if by_words else None
 
 
 def _common_gaps(text: bytes, byte_gaps: list[slice], word_gaps: list[slice]) -> list[slice]:
     """The slices of bytes that lie in neither a repeated run of bytes nor one of words."""
-    words = list(_WORD.finditer(text))
+    is_space = np.frombuffer((b" " + text + b" ").translate(_IS_SPACE), bool)
+    starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
     runs = [(before.stop, after.start) for before, after in pairwise(byte_gaps)]
-    runs += [(words[before.stop].start(), words[after.start - 1].end()) for before, after in pairwise(word_gaps)]
+    runs += [(starts[before.stop], ends[after.start - 1]) for before, after in pairwise(word_gaps)]
     gaps, reached = [], 0
     for start, end in sorted(runs):
         if start > reached or not gaps:

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import groupby
+from itertools import compress, groupby
 
 import xxhash
 
@@ -38,6 +38,25 @@ def without_repeated_bytes(docs: list[tuple], width: int) -> list[tuple]:
     return results
 
 
+def without_repeated_bytes_or_words(docs: list[tuple], width: int, word_width: int) -> list[tuple]:
+    """As :func:`without_repeated_bytes`, when repeated runs of words go too."""
+
+    def in_repeats(sequences: list, size: int) -> list[list[bool]]:
+        counts = Counter(window for own in sequences for window in windows_of(own, size))
+        return [covered([counts[window] > 1 for window in windows_of(own, size)], size, len(own)) for own in sequences]
+
+    texts, results = [(text or "").encode() for _, text in docs], []
+    by_bytes, by_words = in_repeats(texts, width), in_repeats([tuple(text.split()) for text in texts], word_width)
+    for (doc_id, _), text, gone, flags in zip(docs, texts, by_bytes, by_words, strict=True):
+        words = list(re.finditer(rb"\S+", text))
+        for at, word in compress(enumerate(words), flags):
+            start = words[at - 1].end() if at and flags[at - 1] else word.start()
+            gone[start : word.end()] = [True] * (word.end() - start)
+        kept = bytes(byte for byte, is_gone in zip(text, gone, strict=True) if not is_gone)
+        results.append((doc_id, len(text), sum(gone), sum(is_gone for is_gone, _ in groupby(gone)), kept))
+    return results
+
+
 def without_earlier_passages(docs: list[tuple], width: int) -> list[tuple]:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``."""
     first = {}

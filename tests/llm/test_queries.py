@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -49,9 +50,38 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
 
 
 def test_the_digests_of_kept_bytes_equal_brute_force(spark):
-    expected = plain.without_repeated_bytes(sample("documents", "doc_id", "text"), 400)
+    docs = sample("documents", "doc_id", "text")
+    by_bytes, with_words = (
+        [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in expected]
+        for expected in (plain.without_repeated_bytes(docs, 400), plain.without_repeated_bytes_or_words(docs, 400, 51))
+    )
     found = rows(queries.suffix_array_dedup(spark, sample_dir("sf0.001")))
-    assert found == sorted((*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in expected)
+    assert found == sorted(own + more[2:] for own, more in zip(by_bytes, with_words, strict=True))
+
+
+def test_51_repeated_words_under_400_bytes_are_reported_beside_the_repeated_bytes(spark, tmp_path):
+    # The texts are made up for the test.
+    fifty, passage = (" ".join(f"{stem}{n}" for n in range(words)) for stem, words in (("v", 50), ("w", 51)))
+    long = "z" * 401
+    # A text, then its number of cuts and what is left: by bytes alone, and by bytes and words.
+    cases = [
+        (f"a {passage} b", (0, f"a {passage} b"), (1, "a  b")),
+        (f"c {passage} d {long} e", (1, f"c {passage} d  e"), (2, "c  d  e")),
+        (f"f {fifty} g", (0, f"f {fifty} g"), (0, f"f {fifty} g")),
+        (f"h {fifty} i", (0, f"h {fifty} i"), (0, f"h {fifty} i")),
+        (long, (1, ""), (1, "")),
+        (None, (0, ""), (0, "")),
+    ]
+    docs = pa.table({"doc_id": range(len(cases)), "text": [text for text, *_ in cases]})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+
+    def losses(text: str | None, spans: int, kept: str) -> tuple:
+        return len(text or "") - len(kept), spans, hashlib.sha256(kept.encode()).hexdigest()
+
+    assert rows(queries.suffix_array_dedup(spark, str(tmp_path))) == [
+        (doc_id, len(text or ""), *losses(text, *by_bytes), *losses(text, *with_words))
+        for doc_id, (text, by_bytes, with_words) in enumerate(cases)
+    ]
 
 
 def test_documents_that_hold_an_item_word_for_word_are_contaminated_and_few_others(spark):
